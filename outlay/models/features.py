@@ -1,0 +1,26 @@
+"""Tokens that describe an expense to a model."""
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from outlay.functions.text import word_set
+
+# Bounds the size of a model however many items and vendors there are. A name too rare to be in the
+# vocabulary is still described by its words.
+VOCABULARY_SIZE = 2**15
+
+
+def whole_text(column: str) -> Column:
+    """One token for a column's exact value, null being a value too."""
+    return F.array(F.concat_ws("=", F.lit(column), column))
+
+
+def words_of(column: str) -> Column:
+    """One token for each distinct word of a column."""
+    return F.transform(word_set(F.coalesce(column, F.lit(""))), lambda word: F.concat(F.lit(f"{column}:"), word))
+
+
+def token_vectorizer(output_column: str = "features") -> CountVectorizer:
+    """Turns the ``tokens`` column into indicators of the commonest tokens."""
+    return CountVectorizer(inputCol="tokens", outputCol=output_column, vocabSize=VOCABULARY_SIZE, binary=True)

@@ -1,0 +1,35 @@
+"""The few folder operations that DataFrames lack, on whichever file system a path names."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
+    folder = f"{parent}/{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {folder}")
+    file_system.deleteOnExit(location)
+    return folder
