@@ -28,5 +28,5 @@ def field_count(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """A header's names as spelt, without byte-order mark and enclosing quotes."""
-    text = F.concat(F.lit(","), F.regexp_replace(line, "^\ufeff", ""))
+    text = F.concat(F.lit(","), F.regexp_replace(line, "^\N{BYTE ORDER MARK}", ""))
     return F.transform(F.regexp_extract_all(text, F.lit(_FIELD_AFTER_COMMA), 1), _unquote)

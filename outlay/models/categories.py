@@ -71,7 +71,6 @@ class CategoryModel:
         return scored.select(*rows.columns, F.coalesce("settled_category", "guessed_category").alias("predicted_category"))
 
 
-def accuracy(predicted: DataFrame) -> float | None:
-    """The share of labelled rows whose category was predicted; None without such rows."""
-    is_right = F.col("category").eqNullSafe(F.col("predicted_category"))
-    return predicted.where(is_labelled()).agg(F.avg(is_right.cast("int"))).first()[0]
+def accuracy() -> Column:
+    """An aggregate over predictions: the share of labelled rows whose category was predicted."""
+    return F.avg(F.when(is_labelled(), F.col("category").eqNullSafe(F.col("predicted_category")).cast("int")))

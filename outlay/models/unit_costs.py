@@ -75,6 +75,6 @@ class CostModel:
         return scored.select(*rows.columns, F.exp(_within(F.col("prediction"), self.log_costs)).alias("predicted_cost"))
 
 
-def mean_log_error(predicted: DataFrame) -> float | None:
-    """The mean absolute log of predicted over actual cost; None without positive costs."""
-    return predicted.where("cost > 0").agg(F.avg(F.abs(F.log("predicted_cost") - F.log("cost")))).first()[0]
+def mean_log_error() -> Column:
+    """An aggregate over predictions: the mean absolute log of predicted over positive actual cost."""
+    return F.avg(F.abs(F.log("predicted_cost") - F.log("cost")))

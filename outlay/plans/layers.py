@@ -11,7 +11,7 @@ from outlay.functions.dates import Years
 from outlay.plans import gold
 from outlay.plans.bronze import ingest_reports
 from outlay.plans.concurrency import side_by_side
-from outlay.plans.silver import store_rejects, store_silver
+from outlay.plans.silver import REJECTS, store_rejects, store_silver
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table, Verification, distinct_values
 
@@ -37,6 +37,8 @@ def reload_years(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.p
     years = distinct_values(bronze_rows, YEAR)
     lake.bronze().store(bronze_rows, years)
     store_silver(lake, years)
+    if lake.silver(REJECTS).exists():
+        store_rejects(lake, years)
     publish(lake, years)
     return years
 

@@ -42,12 +42,12 @@ def store_rejects(lake: Lake, years: Years | None = None) -> Table:
     return lake.silver(REJECTS).store(rejected, years)
 
 
-def build_silver_strictly(lake: Lake) -> DataFrame:
+def build_silver_strictly(lake: Lake, years: Years | None = None) -> DataFrame:
     """Publish only the report years without any unreadable cell, and return each year's verdict.
 
     A failing year keeps whatever silver held for it before.
     """
-    readability = cleaning.readability_by_year(lake.bronze().read(), lake.config.cleaning)
+    readability = cleaning.readability_by_year(lake.bronze().read(years), lake.config.cleaning)
     verdicts = materialize(readability.withColumn("published", F.greatest(*cleaning.REJECT_REASONS) == 0)).rows
     silver = store_silver(lake, distinct_values(verdicts.where("published"), YEAR))
     return null_safe_join(verdicts, silver.read().groupBy(YEAR).count(), [YEAR], "left").select(

@@ -14,6 +14,7 @@ from outlay.models.price_levels import price_levels
 from outlay.models.segments import segment_vendors
 from outlay.models.unit_costs import CostModel, mean_log_error
 from outlay.queries.inputs import SILVER, load
+from outlay.scale.scratch import materialize
 from outlay.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,9 @@ def predict_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = load(spark, data_dir, SILVER).select("expenseid", YEAR, "items", "vendor", "category")
     model = CategoryModel.fit(silver.where(F.col(YEAR) < FIRST_HELD_OUT_YEAR))
     predicted = model.predict(silver.where(~is_labelled() | (F.col(YEAR) >= FIRST_HELD_OUT_YEAR)))
-    log.info("category accuracy from %d on: %s", FIRST_HELD_OUT_YEAR, accuracy(predicted))
-    return predicted
+    scored = materialize(predicted, accuracy=accuracy())
+    log.info("category accuracy on the held-out years: %s", scored.metrics["accuracy"])
+    return scored.rows
 
 
 def predict_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,9 @@ def predict_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = load(spark, data_dir, SILVER).select("expenseid", YEAR, "items", "category", "vendor", "date", "cost")
     model = CostModel.fit(silver.where(F.col(YEAR) < FIRST_HELD_OUT_YEAR))
     predicted = model.predict(silver.where(F.col("cost").isNull() | (F.col(YEAR) >= FIRST_HELD_OUT_YEAR)))
-    log.info("mean absolute log error of costs from %d on: %s", FIRST_HELD_OUT_YEAR, mean_log_error(predicted))
-    return as_doubles(predicted)
+    scored = materialize(predicted, error=mean_log_error())
+    log.info("mean absolute log error of costs on the held-out years: %s", scored.metrics["error"])
+    return as_doubles(scored.rows)
 
 
 def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,18 @@ def lookup_join(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str =
     if lookup.byte_size <= _broadcast_limit(spark):
         return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
 
+    # Spark would judge by the compressed files, which can be far smaller than the table in memory.
+    entries = lookup.rows.hint("merge")
     partitions = _shuffle_partitions(spark)
     hot_hashes = _hot_key_hashes(rows, keys, partitions)
     if not hot_hashes:
-        return null_safe_join(rows, lookup.rows, keys, how)
+        return null_safe_join(rows, entries, keys, how)
 
     # The input partition is the salt: it separates exact copies, and a retried task repeats it.
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", salt), lookup.rows.withColumn("_salt", every_salt)
+    salted, copied = rows.withColumn("_salt", salt), entries.withColumn("_salt", every_salt)
     return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 

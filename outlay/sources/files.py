@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files below a folder, relative to it; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        root = file_system.makeQualified(location).toString()
+        files = file_system.listFiles(location, True)
+        while files.hasNext():
+            yield files.next().getPath().toString().removeprefix(root).lstrip("/")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, location = _locate(spark, source)

@@ -19,8 +19,8 @@ SAMPLE_SIZE = 5
 _PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
-class ColumnMismatch(ValueError):
-    """Rows were offered to a table whose columns they do not share."""
+class LayoutMismatch(ValueError):
+    """A write was refused because the stored table has other columns or other partitions."""
 
 
 @dataclass(frozen=True)
@@ -79,14 +79,21 @@ class Table:
         rows = self.spark.table(self.full_name)
         return rows if years is None else rows.where(in_years(years))
 
-    def create(self, layout: StructType) -> None:
-        """Create the table without rows if it is absent."""
-        self.schema.create()
-        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
-        statement = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.format}"
-        if self.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})"
-        self.spark.sql(statement)
+    def prepare(self, layout: StructType) -> list[str]:
+        """Create the table for such rows, or check that it takes them; return its columns in order."""
+        if not self.exists():
+            self._create(layout)
+        stored = self.spark.catalog.listColumns(self.full_name)
+        expected, offered = {column.name.lower() for column in stored}, {name.lower() for name in layout.names}
+        if expected != offered:
+            raise LayoutMismatch(
+                f"rows for {self.full_name} lack the columns {sorted(expected - offered)} "
+                f"and have the unknown columns {sorted(offered - expected)}"
+            )
+        partitions = tuple(column.name for column in stored if column.isPartition)
+        if partitions != self.partition_by:
+            raise LayoutMismatch(f"{self.full_name} is partitioned by {partitions}, not by {self.partition_by}")
+        return [column.name for column in stored]
 
     def attach(self, path: str) -> "Table":
         """Register existing files under the table's name, without copying them."""
@@ -138,7 +145,7 @@ class Table:
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes touch by ``merge(their rows, changes)``."""
-        self.create(changes.schema)
+        self.prepare(changes.schema)
         fixed = materialize(changes, partitions=self._partition_values())
         touched = [value for (value,) in fixed.metrics["partitions"]]
         if touched:
@@ -162,17 +169,16 @@ class Table:
             log.info("%s sample: %s", self.full_name, row)
         return verification
 
+    def _create(self, layout: StructType) -> None:
+        self.schema.create()
+        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
+        statement = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.format}"
+        if self.partition_by:
+            statement += f" PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})"
+        self.spark.sql(statement)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order; the table is created for them if it is absent."""
-        self.create(rows.schema)
-        stored = self.read().columns
-        expected, offered = {name.lower() for name in stored}, {name.lower() for name in rows.columns}
-        if expected != offered:
-            raise ColumnMismatch(
-                f"rows for {self.full_name} lack the columns {sorted(expected - offered)} "
-                f"and have the unknown columns {sorted(offered - expected)}"
-            )
-        return rows.select(*map(_quoted, stored))
+        return rows.select(*map(_quoted, self.prepare(rows.schema)))
 
     def _partition_values(self) -> Column:
         """An aggregate of the first partition column's values, each wrapped so that null is kept."""

@@ -24,7 +24,7 @@ STATE_BUCKETS = 8
 def ingest_reports(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> StreamingJob:
     """Append each report that lands in the input folder to the bronze table, by its own header."""
     bronze = lake.bronze(partition_by=BY_YEAR_AND_BATCH)
-    bronze.create(batched_layout(StructType.fromDDL(TEXT_BRONZE_LAYOUT)))
+    bronze.prepare(batched_layout(StructType.fromDDL(TEXT_BRONZE_LAYOUT)))
 
     def write(lines: DataFrame, batch_no: int) -> None:
         append_batch(bronze, ReportFiles(lines).bronze_rows(), batch_no)
@@ -47,7 +47,7 @@ def clean_expenses(lake: Lake, bronze: DataFrame) -> StreamingJob:
     silver = lake.silver(partition_by=BY_YEAR_AND_BATCH)
     contents = {silver: cleaned, lake.silver(REJECTS, BY_YEAR_AND_BATCH): rejected}
     for table, content in contents.items():
-        table.create(batched_layout(content(bronze).schema))
+        table.prepare(batched_layout(content(bronze).schema))
 
     def write(rows: DataFrame, batch_no: int) -> None:
         side_by_side(rows.sparkSession, lambda table: append_batch(table, contents[table](rows), batch_no), contents)
@@ -62,7 +62,7 @@ def summarise_categories(lake: Lake, silver: DataFrame) -> StreamingJob:
     """
     totals = summaries.category_spend(silver)
     summary = lake.gold("gold_live_category_summary", partition_by=())
-    summary.create(summaries.flag_top_categories(totals).schema)
+    summary.prepare(summaries.flag_top_categories(totals).schema)
 
     def write(rows: DataFrame, _: int) -> None:
         summary.overwrite(summaries.flag_top_categories(rows))
@@ -74,7 +74,7 @@ def summarise_weeks(lake: Lake, silver: DataFrame) -> StreamingJob:
     """Keep weekly spend per category current. A batch revises only the weeks that it has rows for."""
     totals = trends.weekly_spend(silver).withColumn("calendar_year", F.year("week_start"))
     weeks = lake.gold("gold_weekly_spend", partition_by=("calendar_year",))
-    weeks.create(totals.schema)
+    weeks.prepare(totals.schema)
 
     def revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
         return null_safe_join(stored, revised, ["week_start", "category"], "left_anti").unionByName(revised)
@@ -103,7 +103,7 @@ def drop_copies(lake: Lake, bronze: DataFrame) -> StreamingJob:
     anonymous = rows.where(F.col("expenseid").isNull())
     passed = first_arrivals.select(*RAW_COLUMNS).union(anonymous.select(*RAW_COLUMNS))
     output = lake.bronze("distinct_expenses", partition_by=(BATCH,))
-    output.create(batched_layout(passed.schema))
+    output.prepare(batched_layout(passed.schema))
 
     def write(batch: DataFrame, batch_no: int) -> None:
         append_batch(output, batch, batch_no)
@@ -118,7 +118,7 @@ def apply_corrections(lake: Lake, corrections: DataFrame, buckets: int = STATE_B
     """
     valid = changes.valid_corrections(corrections).withColumn("bucket", F.pmod(F.hash("expenseid"), F.lit(buckets)))
     state = lake.bronze("correction_state", partition_by=("bucket",))
-    state.create(valid.schema)
+    state.prepare(valid.schema)
 
     def keep_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return changes.latest_changes(stored.unionByName(arriving))
@@ -136,7 +136,7 @@ def alert_on_prices(lake: Lake, silver: DataFrame, history: DataFrame) -> Stream
     """
     baselines = materialize(prices.cost_baselines(history))
     alerts = lake.gold("gold_price_alerts", partition_by=(BATCH,))
-    alerts.create(batched_layout(prices.price_alerts(history.limit(0), baselines).schema))
+    alerts.prepare(batched_layout(prices.price_alerts(history.limit(0), baselines).schema))
 
     def write(rows: DataFrame, batch_no: int) -> None:
         append_batch(alerts, prices.price_alerts(rows, baselines), batch_no)
