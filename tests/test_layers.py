@@ -96,10 +96,11 @@ def test_a_stopped_run_is_finished_without_rewriting_anything(lake, rows, steps)
     tables = [lake.bronze(), lake.silver(), gold.gold_table(lake, gold.CATEGORY_LOADS)]
 
     def files():
-        return {path for table in tables if table.exists() for path in table.read().inputFiles()}
+        return {path for table in tables if table.exists() for year in files_by_year(table).values() for path in year}
 
     assert not backfill(lake).advance(rows, max_steps=steps)
-    written = {path for table in tables if table.exists() for paths in files_by_year(table).values() for path in paths}
+    written = files()
+    assert written
     assert backfill(lake).advance()
     assert written < files()
     assert_finished(lake)
