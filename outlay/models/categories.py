@@ -1,24 +1,26 @@
 """Predicting an expense's category from its item and vendor.
 
-An item that has nearly always been filed under one category keeps it. All others, which are new,
-rare or generic like "service fee", go to a naive Bayes model of the item's and the vendor's words.
+A clue is an exact item or vendor text, or one word of it. Each clue points to the category it was
+most often filed under, with a confidence that grows with its agreement and its rows, and the most
+confident clue of a row decides (Yarowsky, "Decision Lists for Lexical Ambiguity Resolution", 1994).
+So "copy paper" speaks for itself, a new model of it is known by its words, and a "service fee"
+follows its vendor.
+
+The model is a table with one row per clue. It grows with the data and never leaves the executors.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.models.features import token_vectorizer, whole_text, words_of
+from outlay.functions.text import word_set
 from outlay.scale.joins import lookup_join
 from outlay.scale.scratch import Stored, materialize
 
-SETTLED_MIN_ROWS = 3
-SETTLED_MIN_SHARE = 0.8
-SMOOTHING = 0.1
+FIELDS = ("items", "vendor")
+# Standard errors by which a clue's observed agreement is discounted.
+CAUTION = 1.5
 
 
 def is_labelled() -> Column:
@@ -26,49 +28,64 @@ def is_labelled() -> Column:
     return F.col("category").isNotNull() & (F.col("category") != "")
 
 
-def _with_tokens(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("tokens", F.concat(words_of("items"), words_of("vendor"), whole_text("items")))
+def _texts(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``field`` of each row, with its ``text``."""
+    return rows.unpivot(list(keep), list(FIELDS), "field", "text")
+
+
+def _clues() -> Column:
+    """Each clue of a ``text``. The empty clue is in every text, and so points to the commonest category."""
+    words = word_set(F.coalesce("text", F.lit("")))
+    return F.explode(F.array_compact(F.concat(F.array(F.lit(""), F.concat(F.lit("="), "text")), words))).alias("clue")
+
+
+def _confidence(agreeing: Column, seen: Column) -> Column:
+    """The lower end of Wilson's score interval for the share of rows that agree."""
+    spread = CAUTION * F.sqrt(agreeing * (1 - agreeing / seen) + CAUTION**2 / 4)
+    return (agreeing + CAUTION**2 / 2 - spread) / (seen + CAUTION**2)
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``text_model`` is absent when there was no labelled row to learn from."""
+    """``rules`` has each ``field`` and ``clue`` with its ``verdict``: a confidence and a category."""
 
-    settled_items: Stored
-    text_model: PipelineModel | None
+    rules: Stored
 
     @classmethod
     def fit(cls, silver: DataFrame) -> "CategoryModel":
-        """Learn from the labelled rows, equal ones being merged into one weighted example."""
-        examples = materialize(silver.where(is_labelled()).groupBy("items", "vendor", "category").count())
+        """Learn from the labelled rows. They are counted first, so only distinct texts are cut into words."""
         commonest = F.min(F.struct(-F.col("rows"), "category"))["category"]
-        settled_items = materialize(
-            examples.rows.where(F.col("items").isNotNull())
-            .groupBy("items", "category")
-            .agg(F.sum("count").alias("rows"))
-            .groupBy("items")
-            .agg(commonest.alias("settled_category"), F.max("rows").alias("agreeing"), F.sum("rows").alias("seen"))
-            .where((F.col("agreeing") >= SETTLED_MIN_ROWS) & (F.col("agreeing") >= F.col("seen") * SETTLED_MIN_SHARE))
-            .select("items", "settled_category")
+        verdict = F.struct(_confidence(F.max("rows"), F.sum("rows")).alias("confidence"), commonest.alias("category"))
+        return cls(
+            materialize(
+                _texts(silver.where(is_labelled()), "category")
+                .groupBy("field", "text", "category")
+                .count()
+                .select("field", _clues(), "category", "count")
+                .groupBy("field", "clue", "category")
+                .agg(F.sum("count").alias("rows"))
+                .groupBy("field", "clue")
+                .agg(verdict.alias("verdict"))
+            )
         )
-        if not examples.row_count:
-            return cls(settled_items, None)
-
-        stages = [
-            StringIndexer(inputCol="category", outputCol="label"),
-            token_vectorizer(),
-            NaiveBayes(weightCol="count", smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        ]
-        indexer, *scoring = Pipeline(stages=stages).fit(_with_tokens(examples.rows)).stages
-        naming = IndexToString(inputCol="prediction", outputCol="guessed_category", labels=indexer.labels)
-        return cls(settled_items, PipelineModel([*scoring, naming]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, which depends on a row's items and vendor alone."""
-        if self.text_model is None:
-            return rows.withColumn("predicted_category", F.lit(None).cast("string"))
-        scored = self.text_model.transform(_with_tokens(lookup_join(rows, self.settled_items, ["items"], "left")))
-        return scored.select(*rows.columns, F.coalesce("settled_category", "guessed_category").alias("predicted_category"))
+        """Add ``predicted_category``, which depends on a row's items and vendor alone.
+
+        It is null only if the model had no labelled row to learn from.
+        """
+        clues = _texts(rows).distinct().select("field", "text", _clues())
+        verdicts = materialize(
+            lookup_join(clues, self.rules, ["field", "clue"])
+            .groupBy("field", "text")
+            .agg(F.max("verdict").alias("verdict"))
+        )
+        judged = rows
+        for field in FIELDS:
+            of_field = verdicts.rows.where(F.col("field") == field).drop("field").toDF(field, f"{field}_verdict")
+            judged = lookup_join(judged, verdicts.narrowed(of_field), [field], "left")
+        strongest = F.greatest(*(f"{field}_verdict" for field in FIELDS))
+        return judged.select(*rows.columns, strongest["category"].alias("predicted_category"))
 
 
 def accuracy() -> Column:

@@ -4,10 +4,10 @@ The model is ``mean log cost(vendor, item) = item effect + vendor effect``, fitt
 with a ridge penalty that pulls vendors with few items toward zero. Given the vendor effects, an
 item's effect is a plain mean, so only the vendor effects are unknowns. They are found by
 preconditioned conjugate gradients: every vector is a table with one row per vendor, and a step
-costs two passes over the vendor-item pairs.
+costs two passes over the vendor-item pairs, in which numbers stand in for the names.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.scale.joins import lookup_join
@@ -15,63 +15,74 @@ from outlay.scale.scratch import Stored, materialize
 
 RIDGE = 1
 
+_VECTORS = ("pair_count", "effect", "residual", "direction")
 
-def _excess_over_item_means(pairs: DataFrame, value: Column, keep: list[str]) -> DataFrame:
-    """Per vendor: ``excess``, the sum of how far its pairs' values lie above their items' means."""
-    means = materialize(pairs.groupBy("items").agg(F.avg(value).alias("item_mean")))
-    return (
-        lookup_join(pairs, means, ["items"])
-        .groupBy("vendor")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.sum(value - F.col("item_mean")).alias("excess"),
-            *(F.max(name).alias(name) for name in keep),
-        )
+
+def _with_response(links: DataFrame, state: Stored) -> Stored:
+    """Add the ``response``: how fast each vendor's residual falls as all effects move along ``direction``."""
+    directions = state.narrowed(state.rows.select("vendor_no", "direction"))
+    items = materialize(
+        lookup_join(links, directions, ["vendor_no"]).groupBy("item_no").agg(F.avg("direction").alias("absorbed"))
+    )
+    response = F.col("direction") * (F.col("pair_count") + RIDGE) - F.col("absorbed")
+    return materialize(
+        lookup_join(links, items, ["item_no"])
+        .unionByName(state.rows, allowMissingColumns=True)
+        .groupBy("vendor_no")
+        .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "absorbed")))
+        .select("vendor_no", *_VECTORS, response.alias("response")),
+        curvature=F.sum(F.col("direction") * F.col("response")),
     )
 
 
-def _solve_vendor_effects(pairs: DataFrame, tolerance: float, max_steps: int) -> Stored:
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+def _solve_vendor_effects(links: DataFrame, vendors: Stored, tolerance: float, max_steps: int) -> Stored:
+    """The ``effect`` of each ``vendor_no``, starting from the vendors' residuals at no effect."""
     # How far a vendor's effect is from the one that the current item effects call for.
-    correction = residual / (F.col("pair_count") + RIDGE)
-    response = F.col("excess") + RIDGE * direction
-
-    stored = materialize(
-        _excess_over_item_means(pairs, F.col("log_cost"), keep=[]).withColumns(
-            {"effect": F.lit(0.0), "residual": F.col("excess"), "direction": F.lit(0.0)}
-        )
-    )
-    state, last_error = stored.rows, float("inf")
+    correction = F.col("residual") / (F.col("pair_count") + RIDGE)
+    stored, last_error = vendors, float("inf")
+    state = vendors.rows.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     for _ in range(max_steps):
-        error, worst = state.agg(F.sum(residual * correction), F.max(F.abs(correction))).first()
+        measures = (F.sum(F.col("residual") * correction), F.max(F.abs(correction)), F.avg(correction))
+        error, worst, shift = state.agg(*measures).first()
         if worst is None or worst < tolerance:
-            return stored.narrowed(state.select("vendor", "pair_count", "effect"))
+            return stored.narrowed(state.select("vendor_no", "effect"))
 
-        turned = state.select("vendor", effect, residual, (correction + direction * (error / last_error)).alias("direction"))
-        along = lookup_join(pairs, stored.narrowed(turned), ["vendor"])
-        stored = materialize(
-            _excess_over_item_means(along, direction, keep=["effect", "residual", "direction"]),
-            curvature=F.sum(direction * response),
-        )
+        # The effects sum to zero at the solution. Leaving the common shift out of every step removes
+        # the direction in which the iteration is slowest.
+        direction = correction - shift + F.col("direction") * (error / last_error)
+        turned = state.withColumn("direction", direction).select("vendor_no", *_VECTORS)
+        stored, last_error = _with_response(links, stored.narrowed(turned)), error
         stride = error / stored.metrics["curvature"]
-        state = stored.rows.withColumns({"effect": effect + stride * direction, "residual": residual - stride * response})
-        last_error = error
+        state = stored.rows.withColumns(
+            {
+                "effect": F.col("effect") + stride * F.col("direction"),
+                "residual": F.col("residual") - stride * F.col("response"),
+            }
+        )
     raise ArithmeticError(f"vendor effects are not within {tolerance} after {max_steps} steps")
 
 
 def price_levels(silver: DataFrame, tolerance: float = 0.0009, max_steps: int = 200) -> DataFrame:
     """The effect of each vendor and each item on log cost. A positive vendor effect means dearer."""
+    pair_count, number = F.count("*").alias("pair_count"), F.monotonically_increasing_id()
     pairs = materialize(
         silver.where("vendor IS NOT NULL AND items IS NOT NULL AND cost > 0")
         .groupBy("vendor", "items")
         .agg(F.avg(F.log("cost")).alias("log_cost"))
     ).rows
-    vendors = _solve_vendor_effects(pairs, tolerance, max_steps)
-    items = (
-        lookup_join(pairs, vendors, ["vendor"])
+    items = materialize(pairs.groupBy("items").agg(F.avg("log_cost").alias("item_mean")).withColumn("item_no", number))
+    beside_items = lookup_join(pairs, items, ["items"])
+    residual = F.sum(F.col("log_cost") - F.col("item_mean")).alias("residual")
+    vendors = materialize(beside_items.groupBy("vendor").agg(pair_count, residual).withColumn("vendor_no", number))
+    links = materialize(lookup_join(beside_items, vendors, ["vendor"]).select("vendor_no", "item_no")).rows
+
+    effects = _solve_vendor_effects(links, vendors, tolerance, max_steps)
+    vendor_effects = lookup_join(vendors.rows, effects, ["vendor_no"]).select("vendor", "pair_count", "effect")
+    item_effects = (
+        lookup_join(pairs, vendors.narrowed(vendor_effects), ["vendor"])
         .groupBy("items")
-        .agg(F.count("*").alias("pair_count"), F.avg(F.col("log_cost") - F.col("effect")).alias("effect"))
+        .agg(pair_count, F.avg(F.col("log_cost") - F.col("effect")).alias("effect"))
     )
-    return vendors.rows.selectExpr("'vendor' AS kind", "vendor AS name", "pair_count", "effect").union(
-        items.selectExpr("'item'", "items", "pair_count", "effect")
+    return vendor_effects.selectExpr("'vendor' AS kind", "vendor AS name", "pair_count", "effect").union(
+        item_effects.selectExpr("'item'", "items", "pair_count", "effect")
     )

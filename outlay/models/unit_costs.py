@@ -1,78 +1,114 @@
 """Predicting what a purchase should cost.
 
-Prices differ by factors, so the model is a ridge regression of log cost on the item, the item's
-words, the category, the vendor and a yearly drift. An unseen item is priced by its words and its
-category.
+Prices differ by factors, so the model adds up effects on log cost, each fitted to what the ones
+before it leave unexplained:
+
+1. The item's words. Each votes for the mean price of the items that contain it, and a word whose
+   items agree ("diesel") outvotes one whose items do not ("premium").
+2. The item itself, as far as it has rows to show that it differs from what its words suggest.
+3. A yearly drift.
+4. The vendor, likewise as far as it has rows.
+
+The model is a table of words, one of items and one of vendors, which grow with the data and never
+leave the executors.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.models.features import token_vectorizer, whole_text, words_of
-from outlay.scale.scratch import materialize
+from outlay.functions.text import word_set
+from outlay.scale.joins import lookup_join
+from outlay.scale.scratch import Stored, materialize
 
-RIDGE = 0.05
-MAX_STEPS = 15
+# Imagined rows without any effect, which hold back the effects of rarely seen items and vendors.
+ITEM_PRIOR_ROWS = 1
+VENDOR_PRIOR_ROWS = 8
+# Added to a word's squared deviations, so that a word seen in one item does not count as certain.
+WORD_PRIOR_SCATTER = 0.3
+# The drift is followed for this many years around an item's purchases; beyond, the date is likelier wrong.
+DRIFT_YEARS = 5
 
 
-def _tokens() -> Column:
-    return F.concat(words_of("items"), whole_text("category"), whole_text("vendor"))
+def _words(items: DataFrame) -> DataFrame:
+    """One row per ``word`` of each item. The empty word is in every item, and so votes for the overall mean."""
+    return items.withColumn("word", F.explode(F.array_append(word_set(F.coalesce("items", F.lit(""))), "")))
 
 
-def _within(value: Column, limits: tuple[float, float]) -> Column:
-    """The value held within the limits; the upper one for null."""
-    return F.greatest(F.least(value, F.lit(limits[1])), F.lit(limits[0]))
+def _years_from_usual(year: Column) -> Column:
+    years = F.zeroifnull(year - F.col("item_year"))
+    return F.when(F.abs(years) <= DRIFT_YEARS, years).otherwise(0)
 
 
-def _with_features(rows: DataFrame, year: Column, years: tuple[float, float]) -> DataFrame:
-    return rows.withColumns({"tokens": _tokens(), "age": years[1] - _within(year, years)})
+@dataclass(frozen=True)
+class ItemPrices:
+    """The first two effects: what is known of each item bought before, and of each word."""
+
+    items: Stored
+    words: Stored
+
+    @classmethod
+    def fit(cls, purchases: DataFrame) -> "ItemPrices":
+        """Learn from rows with ``items``, ``log_cost`` and ``year``."""
+        items = materialize(
+            purchases.groupBy("items").agg(
+                F.count("*").alias("item_rows"), F.avg("log_cost").alias("item_mean"), F.avg("year").alias("item_year")
+            )
+        )
+        variance = F.var_pop("item_mean") + WORD_PRIOR_SCATTER / F.count("*")
+        votes = (F.avg("item_mean").alias("word_mean"), (variance**-2).alias("word_weight"))
+        return cls(items, materialize(_words(items.rows).groupBy("word").agg(*votes)))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``item_level`` of log cost, and the ``item_year`` around which that was paid."""
+        voted = (
+            lookup_join(_words(rows.select("items").distinct()), self.words, ["word"])
+            .groupBy("items")
+            .agg((F.sum(F.col("word_mean") * F.col("word_weight")) / F.sum("word_weight")).alias("vote"))
+        )
+        trust = F.col("item_rows") / (F.col("item_rows") + ITEM_PRIOR_ROWS)
+        level = F.col("vote") + F.zeroifnull((F.col("item_mean") - F.col("vote")) * trust)
+        known = lookup_join(voted, self.items, ["items"], "left")
+        levels = materialize(known.select("items", level.alias("item_level"), "item_year"))
+        return lookup_join(rows, levels, ["items"], "left")
 
 
 @dataclass(frozen=True)
 class CostModel:
-    """``regression`` is absent when there was no positive cost to learn from.
-
-    Years and predictions are held within the ranges learned from, so a date that is decades off
-    cannot produce a wild price.
-    """
+    """All four effects. ``drift`` is the yearly change of log cost."""
 
-    regression: PipelineModel | None
-    years: tuple[float, float] = (0, 0)
-    log_costs: tuple[float, float] = (0, 0)
+    item_prices: ItemPrices
+    vendors: Stored
+    drift: float
 
     @classmethod
     def fit(cls, silver: DataFrame) -> "CostModel":
-        """Learn from the rows with a positive cost, equal purchases being one weighted example."""
-        examples = materialize(
-            silver.where("cost > 0")
-            .groupBy("items", "category", "vendor", F.year("date").alias("year"))
-            .agg(F.avg(F.log("cost")).alias("label"), F.count("*").alias("weight")),
-            log_costs=F.array(F.min("label"), F.max("label")),
-            years=F.percentile_approx("year", [0.01, 0.99], 1000),
+        """Learn from the rows with a positive cost."""
+        purchases = silver.where("cost > 0").select(
+            "items", "vendor", F.log("cost").alias("log_cost"), F.year("date").alias("year")
         )
-        if not examples.row_count:
-            return cls(None)
-
-        years = tuple(examples.metrics["years"] or (0, 0))
-        stages = [
-            token_vectorizer("indicators"),
-            VectorAssembler(inputCols=["indicators", "age"], outputCol="features"),
-            LinearRegression(weightCol="weight", regParam=RIDGE, maxIter=MAX_STEPS, solver="l-bfgs"),
-        ]
-        regression = Pipeline(stages=stages).fit(_with_features(examples.rows, F.col("year"), years))
-        return cls(regression, years, tuple(examples.metrics["log_costs"]))
+        item_prices = ItemPrices.fit(purchases)
+        excess, years = F.col("log_cost") - F.col("item_level"), _years_from_usual(F.col("year"))
+        sums = {"excess": excess, "years": years, "products": excess * years, "squares": years * years}
+        vendors = materialize(
+            item_prices.attach(purchases)
+            .groupBy("vendor")
+            .agg(F.count("*").alias("rows"), *(F.sum(value).alias(name) for name, value in sums.items())),
+            drift=F.try_divide(F.sum("products"), F.sum("squares")),
+        )
+        drift = vendors.metrics["drift"] or 0.0
+        effect = (F.col("excess") - drift * F.col("years")) / (F.col("rows") + VENDOR_PRIOR_ROWS)
+        return cls(item_prices, vendors.narrowed(vendors.rows.select("vendor", effect.alias("vendor_effect"))), drift)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, which depends on a row's items, category, vendor and date alone."""
-        if self.regression is None:
-            return rows.withColumn("predicted_cost", F.lit(None).cast("double"))
-        scored = self.regression.transform(_with_features(rows, F.year("date"), self.years))
-        return scored.select(*rows.columns, F.exp(_within(F.col("prediction"), self.log_costs)).alias("predicted_cost"))
+        """Add ``predicted_cost``, which depends on a row's items, vendor and date alone.
+
+        It is null only if the model had no positive cost to learn from.
+        """
+        known = lookup_join(self.item_prices.attach(rows), self.vendors, ["vendor"], "left")
+        log_cost = F.col("item_level") + self.drift * _years_from_usual(F.year("date")) + F.zeroifnull("vendor_effect")
+        return known.select(*rows.columns, F.exp(log_cost).alias("predicted_cost"))
 
 
 def mean_log_error() -> Column:
