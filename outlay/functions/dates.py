@@ -37,6 +37,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """A count of months that runs on across year ends, for telling how far months are apart."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def month_label(day: Column | str) -> Column:
     """The month written as in 2024-03."""
     return F.date_format(day, "yyyy-MM")

@@ -16,7 +16,8 @@ _NUMBER_BELOW_COST_LIMIT = r"^[+-]?(?=\.?\d)0*+\d{0,12}(\.\d*)?\z"
 
 def parse_cost(text: Column) -> Column:
     """A unit cost written like ``$1,234.50`` or ``-9.1``; null for anything else."""
-    number = F.trim(F.translate(text, "$,", ""))
+    # Two plain replacements work on the bytes; translate or a pattern would decode every character.
+    number = F.trim(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
     return F.when(number.rlike(_NUMBER_BELOW_COST_LIMIT), number.try_cast(COST_TYPE))
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from outlay.columns import YEAR
 from outlay.functions.money import whole_quotient
 from outlay.operators.summaries import total_spend
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import lookup_join, null_safe_join
 from outlay.scale.ordering import exact_distribution, ordered_scan
 from outlay.scale.scratch import materialize
 
+_ID_BLOCK_BITS = 8
+
 
 def largest_expenses(silver: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` largest lines of each report year, in an order that leaves no choice."""
@@ -81,18 +83,30 @@ def monetary_unit_sample(silver: DataFrame, points: int = 100) -> DataFrame:
     """A repeatable sample of each report year's expenses, drawn in proportion to their amounts.
 
     The expenses are laid end to end in id order. The year's total is cut into ``points`` equal
-    stretches, and the expense at the middle of each stretch is hit.
+    stretches, and the expense at the middle of each stretch is hit. The points are first located
+    among blocks of neighbouring ids, so only the expenses of the blocks that are hit get sorted.
     """
-    claimed = silver.where("expenseid IS NOT NULL AND total_cost > 0")
-    expenses = total_spend(claimed, [YEAR, "expenseid"], "amount")
-    through, total = F.col("running_amount"), F.col("group_amount")
 
-    def points_up_to(amount: Column) -> Column:
-        return whole_quotient(amount * (2 * points) + total, total * 2)
+    def hits(through: Column) -> Column:
+        total = F.col("group_amount")
+        ends = (through - F.col("amount"), through)
+        before, after = (whole_quotient(end * (2 * points) + total, total * 2) for end in ends)
+        return (after - before).cast("int")
 
-    hits = points_up_to(through) - points_up_to(through - F.col("amount"))
+    claimed = silver.where("expenseid IS NOT NULL AND total_cost > 0").select(
+        YEAR, F.shiftright("expenseid", _ID_BLOCK_BITS).alias("block"), "expenseid", "total_cost"
+    )
+    hit_blocks = (
+        ordered_scan(total_spend(claimed, [YEAR, "block"], "amount"), [YEAR], ["block"], sums=["amount"])
+        .where(hits(F.col("running_amount")) > 0)
+        .selectExpr(YEAR, "block", "running_amount - amount AS before_block", "group_amount")
+    )
+    through = F.col("before_block") + F.sum("amount").over(Window.partitionBy(YEAR, "block").orderBy("expenseid"))
+    # At most one block per point and report year is hit.
+    candidates = null_safe_join(claimed, F.broadcast(hit_blocks), [YEAR, "block"])
     return (
-        ordered_scan(expenses, [YEAR], ["expenseid"], sums=["amount"])
-        .select(YEAR, "expenseid", "amount", through.alias("cumulative_amount"), hits.cast("int").alias("hits"))
+        total_spend(candidates, [*hit_blocks.columns, "expenseid"], "amount")
+        .withColumn("cumulative_amount", through)
+        .select(YEAR, "expenseid", "amount", "cumulative_amount", hits(F.col("cumulative_amount")).alias("hits"))
         .where("hits > 0")
     )

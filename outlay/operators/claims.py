@@ -1,8 +1,8 @@
 """Expenses that may have been claimed twice.
 
 Two claims match when their ids differ, their vendor, item and amount are equal, and their dates
-are close. The days of one charge fall into bursts, within which no gap is too wide for a match;
-matches never leave a burst, and all ids of a burst are linked through chains of matches.
+are close. Few claims have a match, so a first pass over hashes sifts out the rest, and only the
+remaining rows are shuffled with their texts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,24 +17,22 @@ _CHARGE = ("vendor", "items", "total_cost")
 
 
 def _suspect_claims(silver: DataFrame, max_days: int) -> DataFrame:
-    """The distinct claims in bursts of at least two ids, each with its burst's ``least_id``."""
-    claims = silver.where(
-        "expenseid IS NOT NULL AND vendor IS NOT NULL AND items IS NOT NULL AND date IS NOT NULL AND total_cost > 0"
-    ).select(*_CHARGE, F.unix_date("date").alias("day"), "expenseid")
+    """Every distinct claim that has a match, among a few that have none.
 
-    # The windows see one row per day, however many claims a charge has.
-    calendar = Window.partitionBy(*_CHARGE).orderBy("day")
-    burst = Window.partitionBy(*_CHARGE, "burst")
-    suspect_days = materialize(
-        claims.groupBy(*_CHARGE, "day")
-        .agg(F.min("expenseid").alias("least_id"), F.max("expenseid").alias("greatest_id"))
-        .withColumn("gap", F.col("day") - F.lag("day").over(calendar))
-        .withColumn("burst", F.count_if(F.col("gap") > max_days).over(calendar))
-        .withColumns({"least_id": F.min("least_id").over(burst), "greatest_id": F.max("greatest_id").over(burst)})
-        .where("least_id < greatest_id")
-        .select(*_CHARGE, "day", "least_id")
+    The calendar is cut into periods. A claim belongs to its own period and to the one ``max_days``
+    later, so two matching claims share the period of the later one.
+    """
+    period_days = 4 * (max_days + 1)
+    periods = (F.xxhash64(*_CHARGE, F.floor((F.col("day") + ahead) / period_days)) for ahead in (0, max_days))
+    claims = (
+        silver.dropna(subset=["expenseid", "vendor", "items", "date"])
+        .where("total_cost > 0")
+        .select(*_CHARGE, F.unix_date("date").alias("day"), "expenseid")
+        .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
     )
-    return lookup_join(claims, suspect_days, [*_CHARGE, "day"]).distinct()
+    has_two_ids = (F.min("expenseid") < F.max("expenseid")).alias("has_two_ids")
+    contested = materialize(claims.groupBy("period").agg(has_two_ids).where("has_two_ids").select("period"))
+    return materialize(lookup_join(claims, contested, ["period"], "left_semi").drop("period").distinct()).rows
 
 
 def matching_claims(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
@@ -43,7 +41,7 @@ def matching_claims(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFr
     Claims are joined on exact days, so the work follows the number of matches. That number is
     quadratic where one charge is claimed very often; ``claim_cases`` stays linear there.
     """
-    claims = materialize(_suspect_claims(silver, max_days).drop("least_id")).rows
+    claims = _suspect_claims(silver, max_days)
     reaching = claims.withColumn("days_apart", F.explode(F.sequence(F.lit(0), F.lit(max_days)))).select(
         *_CHARGE, (F.col("day") + F.col("days_apart")).alias("day"), F.col("expenseid").alias("other_id"), "days_apart"
     )
@@ -56,13 +54,28 @@ def matching_claims(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFr
     )
 
 
-def claim_cases(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
-    """Each matched id with its case: all ids joined to it by chains of matches, named by the least.
+def _burst_links(claims: DataFrame, max_days: int) -> DataFrame:
+    """Links that connect the same ids as all matches do, but number fewer than the claims.
 
-    No pairs are formed: each claim is linked to the least id of its burst only.
+    The days of a charge fall into bursts, within which no gap is too wide for a match. All ids of a
+    burst are joined by chains of matches, so it is enough to link each of them to the least.
     """
-    links = _suspect_claims(silver, max_days).selectExpr("expenseid AS source", "least_id AS target")
-    members = connected_components(links)
+    # The windows see one row per day, however many claims a charge has.
+    calendar = Window.partitionBy(*_CHARGE).orderBy("day")
+    days = materialize(
+        claims.groupBy(*_CHARGE, "day")
+        .agg(F.min("expenseid").alias("least_id"))
+        .withColumn("gap", F.col("day") - F.lag("day").over(calendar))
+        .withColumn("burst", F.count_if(F.col("gap") > max_days).over(calendar))
+        .select(*_CHARGE, "day", F.min("least_id").over(Window.partitionBy(*_CHARGE, "burst")).alias("target"))
+    )
+    links = lookup_join(claims, days, [*_CHARGE, "day"]).selectExpr("expenseid AS source", "target")
+    return links.where("source <> target")
+
+
+def claim_cases(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
+    """Each matched id with its case: all ids joined to it by chains of matches, named by the least."""
+    members = connected_components(_burst_links(_suspect_claims(silver, max_days), max_days))
     cases = materialize(
         members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )

@@ -5,18 +5,20 @@ bounded by the calendar, however often an item is bought.
 """
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
-from outlay.functions.dates import month_label, month_start
+from outlay.functions.dates import month_label, month_number, month_start
 from outlay.functions.money import divide_to_cents
 from outlay.scale.joins import lookup_join
-from outlay.scale.scratch import Stored
+from outlay.scale.scratch import Stored, materialize
 
 ALERT_COLUMNS = ("expenseid", YEAR, "items", "vendor", "date", "cost")
 
+_CHARGE = ("vendor", "items", "cost")
 _PURCHASE = "items IS NOT NULL AND quantity > 0 AND total_cost > 0"
 _DATED_CHARGE = "vendor IS NOT NULL AND items IS NOT NULL AND date IS NOT NULL AND cost > 0"
 _YEARLY_CHARGE = "items IS NOT NULL AND report_year IS NOT NULL AND cost > 0"
@@ -84,17 +86,36 @@ def cheapest_vendors(silver: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_recurring(charges: DataFrame, min_months: int) -> DataFrame:
+    """The rows of every charge that occurs in ``min_months`` consecutive months, and of a few others.
+
+    Most charges occur once. They are sifted out on a hash and a ring of 64 month bits, so that their
+    texts are never shuffled.
+    """
+    hashed = charges.withColumn("charge_hash", F.xxhash64(*_CHARGE))
+    month_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month_number("date"), F.lit(64)))
+    turned = (
+        F.shiftrightunsigned("months", by).bitwiseOR(F.shiftleft("months", 64 - by)) for by in range(min_months)
+    )
+    recurring = materialize(
+        hashed.groupBy("charge_hash")
+        .agg(F.bit_or(month_bit).alias("months"))
+        .where(reduce(lambda common, months: common.bitwiseAND(months), turned) != 0)
+        .select("charge_hash")
+    )
+    return lookup_join(hashed, recurring, ["charge_hash"], "left_semi")
+
+
 def subscriptions(silver: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which a vendor charged the same unit cost for the same item."""
-    charge = ("vendor", "items", "cost")
     # Counting back one month per earlier charge leads to the same month throughout an unbroken run.
-    run = F.add_months("month", -F.row_number().over(Window.partitionBy(*charge).orderBy("month")))
+    run = F.add_months("month", -F.row_number().over(Window.partitionBy(*_CHARGE).orderBy("month")))
     return (
-        silver.where(_DATED_CHARGE)
-        .groupBy(*charge, month_start("date").alias("month"))
+        _possibly_recurring(silver.where(_DATED_CHARGE), min_months)
+        .groupBy(*_CHARGE, month_start("date").alias("month"))
         .agg(F.count("*").alias("row_count"), F.sum("total_cost").alias("spend"))
         .withColumn("run", run)
-        .groupBy(*charge, "run")
+        .groupBy(*_CHARGE, "run")
         .agg(
             month_label(F.min("month")).alias("first_month"),
             month_label(F.max("month")).alias("last_month"),

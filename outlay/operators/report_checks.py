@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from outlay.functions.csv_text import field_count, has_open_quote, header_names
 from outlay.functions.dates import ISO_DATE, parse_date_as
-from outlay.functions.text import is_blank, parse_whole_number
+from outlay.functions.text import is_blank
 from outlay.scale.joins import lookup_join
 from outlay.scale.scratch import materialize
 
 EXPECTED_NAMES = ["expenseid", "category", "items", "cost", "quantity", "date", "remarks", "vendor"]
 MISSPELT_QUANTITY = "quanitity"
+# The types that a column can be found to have, narrowest first.
+_TYPES = ["int", "bigint", "double", "date", "string"]
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -63,14 +65,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fits_by_type(value: Column) -> dict[str, Column]:
-    """Whether untrimmed text fits each type, narrowest type first."""
-    return {
-        "int": parse_whole_number(value, "int").isNotNull(),
-        "bigint": parse_whole_number(value, "bigint").isNotNull(),
-        "double": value.rlike(r"^[+-]?(?=\.?\d)\d*+\.?\d*+\z"),
-        "date": parse_date_as(value, ISO_DATE).isNotNull(),
-    }
+def _narrowest_type(value: Column) -> Column:
+    """The place in ``_TYPES`` of the first type that fits the untrimmed text."""
+    place = _TYPES.index
+    whole = value.try_cast("bigint")
+    whole_type = (
+        F.when(whole.try_cast("int").isNotNull(), place("int"))
+        .when(whole.isNotNull(), place("bigint"))
+        .otherwise(place("double"))
+    )
+    # Signs, the point and the digits sort between these two, so most text is spared the patterns.
+    starts_like_words = (value < "+") | (value >= ":")
+    return (
+        F.when(starts_like_words, place("string"))
+        .when(value.rlike(r"^[+-]?\d++\z"), whole_type)
+        .when(value.rlike(r"^[+-]?(?=\.?\d)\d*+\.\d*+\z"), place("double"))
+        .when(parse_date_as(value, ISO_DATE).isNotNull(), place("date"))
+        .otherwise(place("string"))
+    )
 
 
 def infer_column_types(headers: DataFrame, records: DataFrame) -> DataFrame:
@@ -78,17 +90,19 @@ def infer_column_types(headers: DataFrame, records: DataFrame) -> DataFrame:
 
     The inputs are the ``headers`` and ``records`` of a ``ReportFiles``.
     """
-    fits = _fits_by_type(F.col("value"))
     evidence = (
         records.select("file", F.posexplode("fields").alias("index", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy("file", "index")
-        .agg(F.count("*").alias("value_count"), *(F.bool_and(fit).alias(name) for name, fit in fits.items()))
+        .groupBy("file", "index", _narrowest_type(F.col("value")).alias("type"))
+        .count()
     )
-    narrowest = F.coalesce(*(F.when(F.bool_and(name), name) for name in fits), F.lit("string"))
+    # Each numeric type holds the narrower ones, but a date holds no number.
+    date = _TYPES.index("date")
+    mixes_dates_and_numbers = (F.max("type") == date) & (F.min("type") < date)
+    common_type = F.when(~mixes_dates_and_numbers, F.get(F.lit(_TYPES), F.max("type"))).otherwise("string")
     return (
         headers.select("file", "file_path", F.posexplode("names").alias("index", "column_name"))
         .join(evidence, ["file", "index"], "left")
         .groupBy("file_path", (F.col("index") + 1).alias("position"), "column_name")
-        .agg(narrowest.alias("inferred_type"), F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"))
+        .agg(common_type.alias("inferred_type"), F.coalesce(F.sum("count"), F.lit(0)).alias("value_count"))
     )

@@ -98,23 +98,23 @@ def exact_distribution(
     neighbours in decimal arithmetic. Equal values are counted first, so only distinct ones are sorted.
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("copies"))
+    copies, end = F.col("copies"), F.col("running_copies")
 
-    def holds(position: Column) -> Column:
-        end = F.col("running_copies")
-        return (position >= end - F.col("copies")) & (position < end)
+    def weight(percent: int) -> Column:
+        """The hundredths that a distinct value contributes to a percentile; not positive for most values."""
+        position = (F.col("group_copies") - 1) * percent
+        return F.least(F.lit(100), position - (end - copies - 1) * 100, end * 100 - position)
 
     def percentile(percent: int) -> Column:
-        hundredths = (F.col("group_copies") - 1) * percent
-        below, beyond = F.call_function("div", hundredths, F.lit(100)), hundredths % 100
-        weight = F.when(holds(below), 100 - beyond).otherwise(0) + F.when(holds(below + 1), beyond).otherwise(0)
-        return F.sum(F.col(value) * (weight.cast("decimal(3,0)") * F.lit(Decimal("0.01"))))
+        share = F.when(weight(percent) > 0, weight(percent).cast("decimal(3,0)") * F.lit(Decimal("0.01")))
+        return F.sum(share * F.col(value))
 
     return (
         ordered_scan(counted, groups, [value], sums=["copies"])
         .groupBy(*groups)
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.col(value) * F.col("copies")).alias("total"),
+            F.sum(copies).alias("row_count"),
+            F.sum(F.col(value) * copies).alias("total"),
             F.max(value).alias("greatest"),
             *(percentile(percent).alias(name) for name, percent in percents.items()),
         )
