@@ -16,7 +16,6 @@ from outlay.operators import summaries
 from outlay.operators.cleaning import clean_expenses
 from outlay.plans.concurrency import side_by_side
 from outlay.scale.joins import null_safe_join
-from outlay.scale.scratch import materialize
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
@@ -132,7 +131,7 @@ def add_batch(lake: Lake, bronze_rows: DataFrame, batch_name: str, is_late: bool
     keys = (YEAR, "category")
     late_rows = F.count_if(F.lit(is_late)).alias("late_rows")
     totals = clean_expenses(bronze_rows, lake.config.cleaning).groupBy(*keys).agg(*summaries.subtotals(), late_rows)
-    batch = materialize(summaries.with_mean_cost(totals).withColumn("batches", F.lit([batch_name]))).rows
+    batch = summaries.with_mean_cost(totals).withColumn("batches", F.lit([batch_name]))
 
     def absorb(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         absorbed = stored.where(F.array_contains("batches", batch_name)).select(*keys)

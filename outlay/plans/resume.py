@@ -67,5 +67,5 @@ class ResumableRun:
             F.lit(layer).alias("layer"),
             F.lit(years).cast("array<int>").alias("years"),
         )
-        self._progress.append(entry)
+        self._progress.insert(entry)
         log.info("run %s finished %s for the report years %s", self._name, layer, years)

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -9,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from outlay.sources.files import temporary_folder
+from outlay.sources.files import TemporaryFolder
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,8 +33,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return temporary_folder(spark, shared_root(spark), f"outlay-{purpose}")
+    """A new, empty folder on shared storage. It lasts as long as its ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"outlay-{purpose}")
+    if (scope := _open_scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long run piles none up.
+
+    Whatever was computed from them must have been written elsewhere by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 @dataclass(frozen=True)

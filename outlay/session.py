@@ -1,19 +1,40 @@
-"""A Spark session for work on one machine. On a cluster, use the session that the platform provides."""
+"""Spark sessions set up for the jobs. The library gives the same results in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_COMMON_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A task writes to several report years at once instead of first sorting its rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+_CLUSTER_SETTINGS = {
+    # Streaming state lives on the executors' disks, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # A local task starts in milliseconds, so smaller inputs are worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Listing a local disk is faster than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # Sessions share one class loader and a larger cache, so generated code is compiled only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The default manager starts a process for each rename on a local disk.
+    # On a local disk Hadoop starts a process for each checksum file it creates and each rename of a
+    # checkpoint file. These classes do neither.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -21,6 +42,15 @@ _LOCAL_SETTINGS = {
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A local session with one shuffle partition per core. ``settings`` take precedence."""
-    merged = _LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | dict(settings or {})
+    """A session on this machine with one shuffle partition per core. ``settings`` take precedence."""
+    merged = _COMMON_SETTINGS | _LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | dict(settings or {})
     return SparkSession.builder.master(f"local[{cores}]").appName("outlay").config(map=merged).getOrCreate()
+
+
+def cluster_session() -> SparkSession:
+    """The session that ``spark-submit`` provides. What the cluster configures takes precedence."""
+    spark = SparkSession.builder.getOrCreate()
+    for key, value in (_COMMON_SETTINGS | _CLUSTER_SETTINGS).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

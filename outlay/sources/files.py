@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +29,12 @@ def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
             yield files.next().getPath().toString().removeprefix(root).lstrip("/")
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The relative path of one file that Spark would read. Markers and unfinished writes are not read."""
+    visible = (path for path in file_paths(spark, folder) if not any(part[0] in "._" for part in path.split("/")))
+    return next(visible, None)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, location = _locate(spark, source)
@@ -36,11 +42,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
-    folder = f"{parent}/{prefix}-{uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    if not file_system.mkdirs(location):
-        raise OSError(f"could not create {folder}")
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if not self._file_system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from outlay.columns import YEAR
 from outlay.config import LakeConfig
 from outlay.scale.scratch import scratch_folder, shared_root
+from outlay.sources.files import child_names
 from outlay.sources.tables import Schema, Table
 
 BY_YEAR = (YEAR,)
@@ -24,6 +25,19 @@ class Lake:
     spark: SparkSession
     config: LakeConfig = LakeConfig()
 
+    @classmethod
+    def open(cls, spark: SparkSession, config: LakeConfig) -> "Lake":
+        """The lake with all tables that earlier sessions stored under its location.
+
+        Without a metastore, Spark's catalog forgets its tables when the session ends.
+        """
+        lake = cls(spark, config)
+        if config.location:
+            for schema_name in (config.bronze_schema, config.silver_schema, config.gold_schema):
+                for name in child_names(spark, f"{config.location}/{schema_name}"):
+                    lake._table(schema_name, name).reopen()
+        return lake
+
     @classmethod
     def scratch(cls, spark: SparkSession, **settings) -> "Lake":
         """An empty lake with schemas of its own, whose files last until the application ends."""
@@ -46,12 +60,15 @@ class Lake:
         return self.config.input_folder
 
     def bronze(self, name: str = "expenses", partition_by: tuple[str, ...] = BY_YEAR) -> Table:
+        """A table of the bronze layer, by default the raw expenses."""
         return self._table(self.config.bronze_schema, name, partition_by)
 
     def silver(self, name: str = "expenses", partition_by: tuple[str, ...] = BY_YEAR) -> Table:
+        """A table of the silver layer, by default the cleaned expenses."""
         return self._table(self.config.silver_schema, name, partition_by)
 
     def gold(self, name: str, partition_by: tuple[str, ...] = BY_YEAR) -> Table:
+        """A table of the gold layer."""
         return self._table(self.config.gold_schema, name, partition_by)
 
     def checkpoint_for(self, table: Table) -> str:
@@ -59,7 +76,7 @@ class Lake:
         folder = self.config.checkpoint_folder or f"{shared_root(self.spark)}/outlay-streams"
         return f"{folder}/{table.schema.catalog}.{table.schema.name}.{table.name}"
 
-    def _table(self, schema_name: str, name: str, partition_by: tuple[str, ...]) -> Table:
+    def _table(self, schema_name: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
         location = self.config.location and f"{self.config.location}/{schema_name}"
         schema = Schema(self.spark, self.config.catalog, schema_name, location)
         return Table(schema, name, self.config.table_format, partition_by)

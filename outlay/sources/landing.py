@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 LANDED_REPORT = r"/report=([^/]+)/part=[^/]+/[^/]+$"
 
 
@@ -32,27 +32,24 @@ def land_reports(
 
     ``subfolders`` names further columns, constant within a report, by which reports are filed.
     """
-    report = [*subfolders, "report"]
     placed = lines.select(
-        *subfolders,
-        F.url_encode("file_path").alias("report"),
-        F.floor(F.col("line_no") / lines_per_part).alias("part"),
-        "line_no",
-        "line_text",
+        *subfolders, "file_path", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text"
     )
     repeated_headers = (
-        placed.groupBy(*report, "part")
+        placed.groupBy(*subfolders, "file_path", "part")
         .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-        .withColumn("header", F.min("opening").over(Window.partitionBy(*report)))
+        .withColumn("header", F.min("opening").over(Window.partitionBy("file_path")))
         .where(F.col("opening.line_no") != F.col("header.line_no"))
-        .select(*report, "part", "header.*")
+        .select(*subfolders, "file_path", "part", "header.*")
     )
+    part = [*subfolders, "report", "part"]
     (
         placed.unionByName(repeated_headers)
-        .repartition(*report, "part")
-        .sortWithinPartitions(*report, "part", "line_no")
-        .drop("line_no")
+        .withColumn("report", F.url_encode("file_path"))
+        .repartition(*part)
+        .sortWithinPartitions(*part, "line_no")
+        .select(*part, "line_text")
         .write.mode("append")
-        .partitionBy(*report, "part")
+        .partitionBy(*part)
         .text(folder)
     )

@@ -8,6 +8,8 @@ data lines are not shuffled as long as the list of headers is small enough to br
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from outlay.sources.landing import LANDED_REPORT, landed_path, percent_decoded
 # A report is a .csv file, compressed or not, or a folder of headered parts that is named like one.
 _PART_OF_CSV_FOLDER = r"(?i)(?<=\.csv)/[^/]+$"
 _REPORT_FILE = rf"{_PART_OF_CSV_FOLDER}|\.csv(\.gz|\.bz2)?$|{LANDED_REPORT}"
+_POSSIBLE_FILE_NAMES = "{*.[cC][sS][vV]*,part-*}"
 _ONLY_CONTROL_CHARACTERS = r"^[\x00-\x20]*\z"
 
 
@@ -47,21 +50,31 @@ def _lineage(path: Column) -> dict[str, Column]:
     return {"source_file": F.substring_index(path, "/", -1), YEAR: report_year(path)}
 
 
-def _is_wanted(years: Years | None) -> Column:
-    """A condition on the file's path alone, which Spark applies before opening any file."""
-    file = F.col("_metadata.file_path")
+def _is_wanted(file: Column, years: Years | None) -> Column:
     is_report = file.rlike(_REPORT_FILE)
     return is_report if years is None else is_report & is_one_of(report_year(report_path(file)), years)
 
 
-def text_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, years: Years | None = None
-) -> DataFrame:
-    """The lines of all reports below a folder: ``file``, ``split_start`` and ``line_text``."""
+def _may_be_wanted(years: Years | None) -> Column:
+    """A condition on the path by which Spark skips other years' files without opening them.
+
+    Spark tests it again on every line, so it is kept cheap and lets a few files too many through.
+    """
+    if years is None:
+        return F.lit(True)
+    file = F.col("_metadata.file_path")
+    tests = [file.contains(f"{year:04d}") for year in years if year is not None]
+    if None in years:
+        tests.append(report_year(report_path(file)).isNull())
+    return reduce(or_, tests, F.lit(False))
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, years: Years | None = None) -> DataFrame:
+    """The lines of the files below a folder that may be reports: ``file``, ``split_start`` and ``line_text``."""
     return (
         reader.schema("value string")
-        .text(folder, recursiveFileLookup=True)
-        .where(_is_wanted(years))
+        .text(folder, recursiveFileLookup=True, pathGlobFilter=_POSSIBLE_FILE_NAMES)
+        .where(_may_be_wanted(years))
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -72,7 +85,11 @@ def text_lines(
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each physical report file: ``file_path``, ``line_no`` from 1, and ``line_text``."""
-    lines = text_lines(spark.read, folder).withColumns({"seen": F.monotonically_increasing_id(), "one": F.lit(1)})
+    lines = (
+        text_lines(spark.read, folder)
+        .where(_is_wanted(F.col("file"), years=None))
+        .withColumns({"seen": F.monotonically_increasing_id(), "one": F.lit(1)})
+    )
     return ordered_scan(lines, ["file"], ["split_start", "seen"], sums=["one"]).select(
         percent_decoded(F.col("file")).alias("file_path"), F.col("running_one").alias("line_no"), "line_text"
     )
@@ -85,12 +102,17 @@ class ReportFiles:
         """Take the files that ``text_lines`` found; without a folder, they are opened one by one."""
         self._spark, self._folder, self._years = lines.sparkSession, folder, years
         # The CSV reader skips lines of only tabs or control characters, so they are picked up here.
-        is_skipped = F.col("line_text").rlike(_ONLY_CONTROL_CHARACTERS)
+        is_skipped = (F.col("line_text") < "!") & F.col("line_text").rlike(_ONLY_CONTROL_CHARACTERS)
         self._marks = materialize(
             lines.where(((F.col("split_start") == 0) | is_skipped) & ~is_blank("line_text"))
             .withColumn("seen", F.monotonically_increasing_id())
             .groupBy("file", F.when(is_skipped, F.col("seen")).alias("skipped_at"))
-            .agg(header_names(F.min_by("line_text", "seen")).alias("fields")),
+            # As an aggregate, the exact test of the path runs once per file and not once per line.
+            .agg(
+                header_names(F.min_by("line_text", "seen")).alias("fields"),
+                _is_wanted(F.first("file"), years).alias("is_wanted"),
+            )
+            .where("is_wanted"),
             width=F.max(F.size("fields")),
         )
 
@@ -106,7 +128,10 @@ class ReportFiles:
         )
 
     def records(self) -> DataFrame:
-        """One row per data line: its physical ``file`` and its ``fields``, null where empty or missing."""
+        """One row per data line: its physical ``file`` and its ``fields``, null where empty or missing.
+
+        Only the lines of files that ``headers`` lists belong to the set.
+        """
         skipped = self._marks.rows.where(F.col("skipped_at").isNotNull()).select("file", "fields")
         if not self._marks.row_count:
             return skipped
@@ -114,8 +139,8 @@ class ReportFiles:
         declared = [f"field_{number}" for number in range(self._marks.metrics["width"] + 1)]
         return (
             self._spark.read.schema(", ".join(f"{name} string" for name in declared))
-            .csv(self._paths(), header=True, escape='"', recursiveFileLookup=True)
-            .where(_is_wanted(self._years))
+            .csv(self._paths(), header=True, escape='"', recursiveFileLookup=True, pathGlobFilter=_POSSIBLE_FILE_NAMES)
+            .where(_may_be_wanted(self._years))
             .select(F.col("_metadata.file_path").alias("file"), F.array(*declared[:-1]).alias("fields"))
             .union(skipped)
         )

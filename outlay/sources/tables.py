@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql.types import StructType
 from outlay.columns import YEAR
 from outlay.functions.dates import Years, in_years, is_one_of
 from outlay.scale.scratch import materialize
+from outlay.sources.files import any_data_file
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 5
 # Formats without row-level SQL, whose rows are removed by dropping partitions.
 _PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BY_PARTITION = "('partitionOverwriteMode' = 'dynamic')"
 
 
 class LayoutMismatch(ValueError):
@@ -56,7 +60,10 @@ class Schema:
 
 @dataclass(frozen=True)
 class Table:
-    """A table that need not exist yet. Every write matches columns by name."""
+    """A table that need not exist yet. Every write matches columns by name.
+
+    Partition columns hold whole numbers, such as report years.
+    """
 
     schema: Schema
     name: str
@@ -71,7 +78,13 @@ class Table:
     def full_name(self) -> str:
         return _quoted(self.schema.catalog, self.schema.name, self.name)
 
+    @property
+    def folder(self) -> str | None:
+        """Where the files are kept, unless that is left to the catalog."""
+        return self.schema.location and f"{self.schema.location}/{self.name}"
+
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.full_name)
 
     def read(self, years: Years | None = None) -> DataFrame:
@@ -82,39 +95,66 @@ class Table:
     def prepare(self, layout: StructType) -> list[str]:
         """Create the table for such rows, or check that it takes them; return its columns in order."""
         if not self.exists():
+            self._require_vacant_folder()
             self._create(layout)
-        stored = self.spark.catalog.listColumns(self.full_name)
-        expected, offered = {column.name.lower() for column in stored}, {name.lower() for name in layout.names}
+        columns = self.read().columns
+        expected, offered = {name.lower() for name in columns}, {name.lower() for name in layout.names}
         if expected != offered:
             raise LayoutMismatch(
                 f"rows for {self.full_name} lack the columns {sorted(expected - offered)} "
                 f"and have the unknown columns {sorted(offered - expected)}"
             )
-        partitions = tuple(column.name for column in stored if column.isPartition)
-        if partitions != self.partition_by:
+        if (partitions := self.as_stored().partition_by) != self.partition_by:
             raise LayoutMismatch(f"{self.full_name} is partitioned by {partitions}, not by {self.partition_by}")
-        return [column.name for column in stored]
+        return columns
+
+    def as_stored(self) -> "Table":
+        """This table with the partition columns that the catalog has for it."""
+        lines = [row["col_name"] for row in self.spark.sql(f"DESCRIBE TABLE {self.full_name}").collect()]
+        section = dropwhile(lambda line: line != "# Partition Information", lines)
+        return replace(self, partition_by=tuple(line for line in section if line and not line.startswith("#")))
 
     def attach(self, path: str) -> "Table":
-        """Register existing files under the table's name, without copying them."""
+        """Register files that lie elsewhere under the table's name, to be read without copying them."""
         self.schema.create()
         self.spark.catalog.createTable(self.full_name, path=path, source=self.format)
+        self.as_stored()._recover_partitions()
         return self
 
+    def reopen(self) -> None:
+        """Register the files that an earlier session left in the table's folder, if the catalog forgot them."""
+        if self.exists() or (path := any_data_file(self.spark, self.folder)) is None:
+            return
+        found = replace(self, partition_by=tuple(part.partition("=")[0] for part in path.split("/")[:-1]))
+        stored = self.spark.read.load(self.folder, self.format)
+        # A partition column that holds only null would get no type from its folder's name.
+        found._create(stored.withColumns({name: F.lit(0) for name in found.partition_by}).schema)
+        found._recover_partitions()
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and columns, and return its new row count."""
-        self.schema.create()
+        if not self.exists():
+            self._require_vacant_folder()
+            self.schema.create()
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.saveAsTable(
-            self.full_name, self.format, "overwrite", list(self.partition_by), overwriteSchema=True
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.option("overwriteSchema", True)
+        if self.folder:
+            writer = writer.options(path=self.folder, partitionOverwriteMode="static")
+        writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
+        if self.folder and self.format in _PLAIN_FILE_FORMATS:
+            # The catalog keeps a writer's options for all later writes.
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES {_BY_PARTITION}")
         self._refresh()
         return self._report(written.get["rows"])
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows to the table, and return its new row count."""
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows to the table."""
         self._conform(rows).write.insertInto(self.full_name)
         self._refresh()
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows to the table, and return its new row count."""
+        self.insert(rows)
         return self.count()
 
     def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
@@ -128,7 +168,7 @@ class Table:
         if values:
             rows = rows.observe(written, self._partition_values().alias("values"))
         # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
-        statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic')"
+        statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH {_BY_PARTITION}"
         rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
         if values:
             for value in set(values) - {filled for (filled,) in written.get["values"]}:
@@ -145,7 +185,8 @@ class Table:
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes touch by ``merge(their rows, changes)``."""
-        self.prepare(changes.schema)
+        if not self.exists():
+            self.prepare(changes.schema)
         fixed = materialize(changes, partitions=self._partition_values())
         touched = [value for (value,) in fixed.metrics["partitions"]]
         if touched:
@@ -169,16 +210,30 @@ class Table:
             log.info("%s sample: %s", self.full_name, row)
         return verification
 
+    def _require_vacant_folder(self) -> None:
+        if self.folder and any_data_file(self.spark, self.folder):
+            raise FileExistsError(
+                f"{self.folder} holds files, but the catalog has no table {self.full_name}; "
+                "if an earlier session wrote them, use Lake.open"
+            )
+
     def _create(self, layout: StructType) -> None:
         self.schema.create()
         columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
         statement = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.format}"
         if self.partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})"
-        self.spark.sql(statement)
+        if self.folder:
+            self.spark.sql(statement + " LOCATION {folder}", folder=self.folder)
+        else:
+            self.spark.sql(statement)
+
+    def _recover_partitions(self) -> None:
+        if self.partition_by and self.format in _PLAIN_FILE_FORMATS:
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(_quoted, self.prepare(rows.schema)))
+        return rows.selectExpr(*map(_quoted, self.prepare(rows.schema)))
 
     def _partition_values(self) -> Column:
         """An aggregate of the first partition column's values, each wrapped so that null is kept."""
@@ -186,10 +241,15 @@ class Table:
 
     def _empty_partition(self, value: int | None) -> None:
         column, literal = _quoted(self.partition_by[0]), "NULL" if value is None else f"{value:d}"
-        if self.format in _PLAIN_FILE_FORMATS:
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({column} = {literal})")
-        else:
+        if self.format not in _PLAIN_FILE_FORMATS:
             self.spark.sql(f"DELETE FROM {self.full_name} WHERE {column} <=> {literal}")
+            return
+        if self.folder:
+            # The catalog would leave the files of a table with its own folder behind.
+            partition = f"{self.folder}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
+            nothing = self.read().limit(0).write.option("partitionOverwriteMode", "static")
+            nothing.save(partition, self.format, "overwrite", list(self.partition_by))
+        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({column} = {literal})")
 
     def _refresh(self) -> None:
         """Forget cached file listings: a streaming batch writes through a session of its own."""

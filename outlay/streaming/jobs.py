@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.columns import RAW_COLUMNS, TEXT_BRONZE_LAYOUT
+from outlay.functions.money import whole_quotient
 from outlay.operators import changes, cleaning, prices, summaries, trends
 from outlay.plans.concurrency import side_by_side
 from outlay.plans.silver import REJECTS
@@ -18,7 +19,8 @@ from outlay.sources.reports import ReportFiles, text_lines
 from outlay.streaming.sinks import BATCH, BY_YEAR_AND_BATCH, StreamingJob, append_batch, batched_layout
 
 FILES_PER_BATCH = 10_000
-STATE_BUCKETS = 8
+STATE_BUCKETS = 4096
+IDS_PER_RANGE = 2**20
 
 
 def ingest_reports(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> StreamingJob:
@@ -111,12 +113,17 @@ def drop_copies(lake: Lake, bronze: DataFrame) -> StreamingJob:
     return StreamingJob.writing(lake, output, passed, write, "update")
 
 
-def apply_corrections(lake: Lake, corrections: DataFrame, buckets: int = STATE_BUCKETS) -> StreamingJob:
+def apply_corrections(
+    lake: Lake, corrections: DataFrame, buckets: int = STATE_BUCKETS, ids_per_range: int = IDS_PER_RANGE
+) -> StreamingJob:
     """Keep each corrected expense's latest change. A delete stays, so that no older upsert revives it.
 
-    The table is cut into ``buckets`` by id, a number that must not change once it holds rows.
+    Ranges of neighbouring ids are dealt in turn to the table's ``buckets``, and a batch rewrites
+    only the buckets it has ids for: few, when it corrects recent expenses. Neither number may
+    change once the table holds rows.
     """
-    valid = changes.valid_corrections(corrections).withColumn("bucket", F.pmod(F.hash("expenseid"), F.lit(buckets)))
+    id_range = whole_quotient(F.col("expenseid"), F.lit(ids_per_range))
+    valid = changes.valid_corrections(corrections).withColumn("bucket", F.pmod(id_range, F.lit(buckets)).cast("int"))
     state = lake.bronze("correction_state", partition_by=("bucket",))
     state.prepare(valid.schema)
 

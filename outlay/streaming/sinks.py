@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from outlay.columns import YEAR
+from outlay.scale.scratch import scratch_scope
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
@@ -52,7 +53,12 @@ class StreamingJob:
         output_mode: str = "append",
     ) -> "StreamingJob":
         """The job that passes each batch of the stream, with its number, to ``write``."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+
+        def write_and_tidy(rows: DataFrame, batch_no: int) -> None:
+            with scratch_scope():
+                write(rows, batch_no)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy)
         return cls(table, writer.option("checkpointLocation", lake.checkpoint_for(table)))
 
     def start(self, interval: str) -> StreamingQuery:
