@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
 from outlay.functions.dates import load_lag_days
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import materialize
 
 SHOWN_COLUMNS = ("expenseid", YEAR, "date", "category", "vendor", "items", "cost", "quantity", "total_cost")
@@ -30,9 +30,15 @@ _ITEM_MEASURES = ("log_cost", "log_quantity")
 _POWERS = (0, 1, 2)
 
 
+def _powers(measure: str) -> dict[int, Column]:
+    """What one row adds to a measure's count, sum and sum of squares."""
+    value = F.col(measure)
+    return dict(zip(_POWERS, (F.when(value.isNotNull(), 1.0), value, value * value)))
+
+
 def _moments(measures: tuple[str, ...]) -> dict[str, Column]:
     """The count, sum and sum of squares of each measure."""
-    return {f"{name}_{power}": F.zeroifnull(F.sum(F.col(name) ** power)) for name in measures for power in _POWERS}
+    return {f"{name}_{power}": F.zeroifnull(F.sum(term)) for name in measures for power, term in _powers(name).items()}
 
 
 def _category_norm(measure: str) -> tuple[Column, Column]:
@@ -42,7 +48,7 @@ def _category_norm(measure: str) -> tuple[Column, Column]:
 
 
 def _item_norm(measure: str) -> tuple[Column, Column]:
-    count, total, squares = (F.col(f"item_{measure}_{power}") - F.col(measure) ** power for power in _POWERS)
+    count, total, squares = (F.col(f"item_{measure}_{power}") - own for power, own in _powers(measure).items())
     wider_mean, wider_variance = _category_norm(measure)
     scatter = squares - F.zeroifnull(F.try_divide(total**2, count))
     weight = count + PRIOR_ROWS
@@ -84,8 +90,12 @@ def _with_norms(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("vendor_rows_here"))
         .withColumn("vendor_rows", F.sum("vendor_rows_here").over(vendor))
     )
-    rows = lookup_join(rows, cells.narrowed(cells.rows.drop(*moments)), ["items", "category"])
-    return lookup_join(lookup_join(rows, vendors, ["vendor", "category"], "left"), categories, ["category"])
+    return lookup_joins(
+        rows,
+        Lookup(vendors, ["vendor", "category"], "left"),
+        Lookup(cells.narrowed(cells.rows.drop(*moments)), ["items", "category"]),
+        Lookup(categories, ["category"]),
+    )
 
 
 def anomaly_scores(silver: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.text import word_set
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_join, lookup_joins
 from outlay.scale.scratch import Stored, materialize
 
 FIELDS = ("items", "vendor")
@@ -47,7 +47,7 @@ def _confidence(agreeing: Column, seen: Column) -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``rules`` has each ``field`` and ``clue`` with its ``verdict``: a confidence and a category."""
+    """``rules`` has one row per ``field`` and ``clue``, with its ``confidence`` and its ``verdict``, a category."""
 
     rules: Stored
 
@@ -55,7 +55,6 @@ class CategoryModel:
     def fit(cls, silver: DataFrame) -> "CategoryModel":
         """Learn from the labelled rows. They are counted first, so only distinct texts are cut into words."""
         commonest = F.min(F.struct(-F.col("rows"), "category"))["category"]
-        verdict = F.struct(_confidence(F.max("rows"), F.sum("rows")).alias("confidence"), commonest.alias("category"))
         return cls(
             materialize(
                 _texts(silver.where(is_labelled()), "category")
@@ -64,8 +63,8 @@ class CategoryModel:
                 .select("field", _clues(), "category", "count")
                 .groupBy("field", "clue", "category")
                 .agg(F.sum("count").alias("rows"))
-                .groupBy("field", "clue")
-                .agg(verdict.alias("verdict"))
+                .groupBy("clue", "field")
+                .agg(_confidence(F.max("rows"), F.sum("rows")).alias("confidence"), commonest.alias("verdict"))
             )
         )
 
@@ -77,15 +76,19 @@ class CategoryModel:
         clues = _texts(rows).distinct().select("field", "text", _clues())
         verdicts = materialize(
             lookup_join(clues, self.rules, ["field", "clue"])
-            .groupBy("field", "text")
-            .agg(F.max("verdict").alias("verdict"))
+            .groupBy("text", "field")
+            .agg(F.max(F.struct("confidence", "verdict")).alias("best"))
+            .select("field", "text", "best.*")
         )
-        judged = rows
-        for field in FIELDS:
-            of_field = verdicts.rows.where(F.col("field") == field).drop("field").toDF(field, f"{field}_verdict")
-            judged = lookup_join(judged, verdicts.narrowed(of_field), [field], "left")
-        strongest = F.greatest(*(f"{field}_verdict" for field in FIELDS))
-        return judged.select(*rows.columns, strongest["category"].alias("predicted_category"))
+
+        def verdicts_on(field: str) -> Lookup:
+            verdict = F.struct("confidence", "verdict").alias(f"by_{field}")
+            of_field = verdicts.rows.where(F.col("field") == field).select(F.col("text").alias(field), verdict)
+            return Lookup(verdicts.narrowed(of_field), [field], "left")
+
+        strongest = F.greatest(*(f"by_{field}" for field in FIELDS))
+        judged = lookup_joins(rows, *map(verdicts_on, FIELDS))
+        return judged.select(*rows.columns, strongest["verdict"].alias("predicted_category"))
 
 
 def accuracy() -> Column:

@@ -25,6 +25,8 @@ MAX_GROWTH = 0.25
 OWN_TREND_ROWS = 20_000
 # Imagined rows added to every month, which pull a sparse category's season toward flat.
 FLAT_SEASON_ROWS = 30
+# A month with more than this many times its year's median rows is taken for a runaway load.
+SWOLLEN_MONTH_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,14 @@ class Forecast:
     naive_error: float
 
 
+def _without_spikes(months: DataFrame) -> DataFrame:
+    """The months with each swollen one scaled back to its year's median rows, so that it is not expected again."""
+    usual_rows = F.percentile("rows", 0.5).over(Window.partitionBy("category", "year"))
+    is_swollen = F.col("rows") > usual_rows * SWOLLEN_MONTH_FACTOR + FLAT_SEASON_ROWS
+    scale = F.when(is_swollen, usual_rows / F.col("rows")).otherwise(1)
+    return months.withColumns({name: F.col(name) * scale for name in ("rows", "spend")})
+
+
 def _projected(yearly: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each series carried forward to its target year by its median yearly step."""
     series = Window.partitionBy(*keys).orderBy("year")
@@ -83,7 +93,8 @@ def forecast_spend(silver: DataFrame, backtest_year: int) -> Forecast:
     ).rows
     targets = F.explode(F.lit([backtest_year, backtest_year + 1]))
     history = (
-        months.withColumn("target", targets)
+        _without_spikes(months)
+        .withColumn("target", targets)
         .where("year < target")
         .withColumn("age", F.max("year").over(Window.partitionBy("target")) - F.col("year"))
         .where(F.col("age") < HISTORY_YEARS)

@@ -4,12 +4,14 @@ A vendor's profile is the share of its spend in each category. Equal profiles ar
 weighted point, so they always share a segment and the many single-category vendors cost nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.summaries import total_spend
@@ -19,6 +21,9 @@ from outlay.scale.scratch import Stored, materialize
 # Profiles and centres are dense, with one entry per category.
 MAX_CATEGORIES = 10_000
 _MAX_STARTS = 10
+_GOOD_ENOUGH_SHARE = 0.22
+
+Assigner = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -53,33 +58,61 @@ def _profiles(silver: DataFrame) -> tuple[DataFrame, list[str]]:
     return mixes.select("vendor", "total_spend", profile.alias("profile")), categories
 
 
-def _assign(points: Stored, segment_count: int) -> Stored:
-    """The distinct profiles with their segments, none of which is left empty."""
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry)
+
+
+def _k_means(points: DataFrame, segment_count: int, seed: int) -> Assigner:
+    if segment_count < 2:
+        return lambda rows: rows.withColumn("segment", F.lit(0))
+    features = array_to_vector("profile")
+    start = "random" if seed else "k-means||"
+    model = KMeans(
+        k=segment_count, weightCol="count", predictionCol="segment", initMode=start, seed=seed, maxIter=100
+    ).fit(points.withColumn("features", features))
+    return lambda rows: model.transform(rows.withColumn("features", features))
+
+
+def _explained_share(centres: DataFrame, squared_lengths: float) -> float:
+    """The share of the profiles' scatter around their mean that lies between the few centres."""
+    weights, places = map(np.array, zip(*centres.select("vendor_count", "centre").collect()))
+    around_origin = np.sum((weights @ places) ** 2) / weights.sum()
+    return (weights @ np.sum(places**2, axis=1) - around_origin) / max(squared_lengths - around_origin, 1e-12)
+
+
+def _cluster(profiles: DataFrame, segment_count: int) -> tuple[Assigner, Stored]:
+    """A rule that gives profiles their ``segment`` and leaves none empty, and each segment's ``centre``.
+
+    K-means can settle on a poor solution, so it is started again while it explains too little.
+    """
+    points = materialize(
+        profiles.groupBy("profile").count(), squared_lengths=F.sum(_squared_length(F.col("profile")) * F.col("count"))
+    )
+    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"), F.col("count")))
     wanted = min(segment_count, points.row_count)
-    if wanted < 2:
-        return materialize(points.rows.withColumn("segment", F.lit(0)))
-    features = points.rows.withColumn("features", array_to_vector("profile"))
+    solutions = {}
     for seed in range(_MAX_STARTS):
-        start = "random" if seed else "k-means||"
-        k_means = KMeans(k=wanted, weightCol="count", predictionCol="segment", initMode=start, seed=seed, maxIter=100)
-        assigned = materialize(
-            k_means.fit(features).transform(features).drop("features"), used=F.size(F.collect_set("segment"))
+        assign = _k_means(points.rows, wanted, seed)
+        centres = materialize(
+            assign(points.rows).groupBy("segment").agg(mean.alias("centre"), F.sum("count").alias("vendor_count"))
         )
-        if assigned.metrics["used"] == wanted:
-            return assigned
-    raise ArithmeticError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
+        if wanted < 2:
+            return assign, centres
+        if centres.row_count == wanted:
+            solutions[_explained_share(centres.rows, points.metrics["squared_lengths"])] = assign, centres
+            if max(solutions) >= _GOOD_ENOUGH_SHARE:
+                break
+    if not solutions:
+        raise ArithmeticError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
+    return solutions[max(solutions)]
 
 
 def segment_vendors(silver: DataFrame, segment_count: int = 8) -> Segmentation:
     """Segment the vendors that have positive spend in any category."""
     vendors, categories = _profiles(silver)
-    points = _assign(materialize(vendors.groupBy("profile").count()), segment_count)
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"), F.col("count")))
-    centres = materialize(points.rows.groupBy("segment").agg(mean.alias("centre"), F.sum("count").alias("vendor_count")))
-
-    squares = F.zip_with("profile", "centre", lambda share, mean_share: (share - mean_share) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    placed = lookup_join(lookup_join(vendors, points, ["profile"]), centres, ["segment"])
+    assign, centres = _cluster(vendors, segment_count)
+    distance = F.sqrt(_squared_length(F.zip_with("profile", "centre", lambda share, mean_share: share - mean_share)))
+    placed = lookup_join(assign(vendors), centres, ["segment"])
     shares = F.map_from_arrays(F.lit(categories).cast("array<string>"), "centre")
     return Segmentation(
         vendors=placed.select("vendor", "total_spend", "segment", distance.alias("distance")),

@@ -3,14 +3,15 @@
 Prices differ by factors, so the model adds up effects on log cost, each fitted to what the ones
 before it leave unexplained:
 
-1. The item's words. Each votes for the mean price of the items that contain it, and a word whose
-   items agree ("diesel") outvotes one whose items do not ("premium").
-2. The item itself, as far as it has rows to show that it differs from what its words suggest.
+1. The words of the item and its category. Each votes for the mean price of the products that have
+   it, and a word whose products agree ("diesel") outvotes one whose products do not ("premium").
+2. The product itself, which is an item within a category, as far as it has rows to show that it
+   differs from what its words suggest.
 3. A yearly drift.
 4. The vendor, likewise as far as it has rows.
 
-The model is a table of words, one of items and one of vendors, which grow with the data and never
-leave the executors.
+The model is a table of words, one of products and one of vendors, which grow with the data and
+never leave the executors.
 """
 
 from dataclasses import dataclass
@@ -19,66 +20,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.text import word_set
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_join, lookup_joins
 from outlay.scale.scratch import Stored, materialize
 
-# Imagined rows without any effect, which hold back the effects of rarely seen items and vendors.
-ITEM_PRIOR_ROWS = 1
+PRODUCT = ("items", "category")
+# Imagined rows without any effect, which hold back the effects of rarely seen products and vendors.
+PRODUCT_PRIOR_ROWS = 2
 VENDOR_PRIOR_ROWS = 8
-# Added to a word's squared deviations, so that a word seen in one item does not count as certain.
+# Added to a word's squared deviations, so that a word seen in one product does not count as certain.
 WORD_PRIOR_SCATTER = 0.3
-# The drift is followed for this many years around an item's purchases; beyond, the date is likelier wrong.
+# The drift is followed for this many years around a product's purchases; beyond, the date is likelier wrong.
 DRIFT_YEARS = 5
 
 
-def _words(items: DataFrame) -> DataFrame:
-    """One row per ``word`` of each item. The empty word is in every item, and so votes for the overall mean."""
-    return items.withColumn("word", F.explode(F.array_append(word_set(F.coalesce("items", F.lit(""))), "")))
+def _words(products: DataFrame) -> DataFrame:
+    """One row per ``word`` of each product. All have the empty word, which so votes for the overall mean."""
+    general = F.array(F.lit(""), F.concat_ws("=", F.lit("category"), "category"))
+    return products.withColumn("word", F.explode(F.array_union(general, word_set(F.coalesce("items", F.lit(""))))))
 
 
 def _years_from_usual(year: Column) -> Column:
-    years = F.zeroifnull(year - F.col("item_year"))
+    years = year - F.col("usual_year")
     return F.when(F.abs(years) <= DRIFT_YEARS, years).otherwise(0)
 
 
 @dataclass(frozen=True)
-class ItemPrices:
-    """The first two effects: what is known of each item bought before, and of each word."""
+class ProductPrices:
+    """The first two effects: what is known of each product bought before, and of each word."""
 
-    items: Stored
+    products: Stored
     words: Stored
 
     @classmethod
-    def fit(cls, purchases: DataFrame) -> "ItemPrices":
-        """Learn from rows with ``items``, ``log_cost`` and ``year``."""
-        items = materialize(
-            purchases.groupBy("items").agg(
-                F.count("*").alias("item_rows"), F.avg("log_cost").alias("item_mean"), F.avg("year").alias("item_year")
+    def fit(cls, purchases: DataFrame) -> "ProductPrices":
+        """Learn from rows with a product, ``log_cost`` and ``year``."""
+        products = materialize(
+            purchases.groupBy(*PRODUCT).agg(
+                F.count("*").alias("rows"), F.avg("log_cost").alias("own_mean"), F.avg("year").alias("usual_year")
             )
         )
-        variance = F.var_pop("item_mean") + WORD_PRIOR_SCATTER / F.count("*")
-        votes = (F.avg("item_mean").alias("word_mean"), (variance**-2).alias("word_weight"))
-        return cls(items, materialize(_words(items.rows).groupBy("word").agg(*votes)))
+        variance = F.var_pop("own_mean") + WORD_PRIOR_SCATTER / F.count("*")
+        votes = (F.avg("own_mean").alias("word_mean"), (variance**-2).alias("word_weight"))
+        return cls(products, materialize(_words(products.rows).groupBy("word").agg(*votes)))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``item_level`` of log cost, and the ``item_year`` around which that was paid."""
+    def levels(self, products: DataFrame) -> Lookup:
+        """For distinct products, known or not: the ``level`` of log cost, and the ``usual_year`` it was paid in."""
         voted = (
-            lookup_join(_words(rows.select("items").distinct()), self.words, ["word"])
-            .groupBy("items")
+            lookup_join(_words(products), self.words, ["word"])
+            .groupBy(*PRODUCT)
             .agg((F.sum(F.col("word_mean") * F.col("word_weight")) / F.sum("word_weight")).alias("vote"))
         )
-        trust = F.col("item_rows") / (F.col("item_rows") + ITEM_PRIOR_ROWS)
-        level = F.col("vote") + F.zeroifnull((F.col("item_mean") - F.col("vote")) * trust)
-        known = lookup_join(voted, self.items, ["items"], "left")
-        levels = materialize(known.select("items", level.alias("item_level"), "item_year"))
-        return lookup_join(rows, levels, ["items"], "left")
+        trust = F.col("rows") / (F.col("rows") + PRODUCT_PRIOR_ROWS)
+        level = F.col("vote") + F.zeroifnull((F.col("own_mean") - F.col("vote")) * trust)
+        known = lookup_join(voted, self.products, PRODUCT, "left")
+        return Lookup(materialize(known.select(*PRODUCT, level.alias("level"), "usual_year")), PRODUCT, "left")
 
 
 @dataclass(frozen=True)
 class CostModel:
     """All four effects. ``drift`` is the yearly change of log cost."""
 
-    item_prices: ItemPrices
+    prices: ProductPrices
     vendors: Stored
     drift: float
 
@@ -86,28 +88,29 @@ class CostModel:
     def fit(cls, silver: DataFrame) -> "CostModel":
         """Learn from the rows with a positive cost."""
         purchases = silver.where("cost > 0").select(
-            "items", "vendor", F.log("cost").alias("log_cost"), F.year("date").alias("year")
+            *PRODUCT, "vendor", F.log("cost").alias("log_cost"), F.year("date").alias("year")
         )
-        item_prices = ItemPrices.fit(purchases)
-        excess, years = F.col("log_cost") - F.col("item_level"), _years_from_usual(F.col("year"))
-        sums = {"excess": excess, "years": years, "products": excess * years, "squares": years * years}
+        prices = ProductPrices.fit(purchases)
+        excess, years = F.col("log_cost") - F.col("level"), _years_from_usual(F.col("year"))
+        sums = {"excess": excess, "years": years, "co_movement": excess * years, "squared_years": years * years}
         vendors = materialize(
-            item_prices.attach(purchases)
+            lookup_joins(purchases, prices.levels(prices.products.rows.select(*PRODUCT)))
             .groupBy("vendor")
             .agg(F.count("*").alias("rows"), *(F.sum(value).alias(name) for name, value in sums.items())),
-            drift=F.try_divide(F.sum("products"), F.sum("squares")),
+            drift=F.try_divide(F.sum("co_movement"), F.sum("squared_years")),
         )
         drift = vendors.metrics["drift"] or 0.0
         effect = (F.col("excess") - drift * F.col("years")) / (F.col("rows") + VENDOR_PRIOR_ROWS)
-        return cls(item_prices, vendors.narrowed(vendors.rows.select("vendor", effect.alias("vendor_effect"))), drift)
+        return cls(prices, vendors.narrowed(vendors.rows.select("vendor", effect.alias("vendor_effect"))), drift)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, which depends on a row's items, vendor and date alone.
+        """Add ``predicted_cost``, which depends on a row's items, category, vendor and date alone.
 
         It is null only if the model had no positive cost to learn from.
         """
-        known = lookup_join(self.item_prices.attach(rows), self.vendors, ["vendor"], "left")
-        log_cost = F.col("item_level") + self.drift * _years_from_usual(F.year("date")) + F.zeroifnull("vendor_effect")
+        levels = self.prices.levels(rows.select(*PRODUCT).distinct())
+        known = lookup_joins(rows, levels, Lookup(self.vendors, ["vendor"], "left"))
+        log_cost = F.col("level") + self.drift * _years_from_usual(F.year("date")) + F.zeroifnull("vendor_effect")
         return known.select(*rows.columns, F.exp(log_cost).alias("predicted_cost"))
 
 

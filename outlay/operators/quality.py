@@ -85,11 +85,11 @@ def id_gaps(silver: DataFrame) -> DataFrame:
 def sample_by_year(rows: DataFrame, sample_size: int) -> DataFrame:
     """Up to ``sample_size`` random rows of each report year, beside the year's full row count."""
     details = [name for name in rows.columns if name != YEAR]
-    counts = rows.groupBy(YEAR).agg(F.count("*").alias("row_count"))
+    counts = F.broadcast(rows.groupBy(YEAR).agg(F.count("*").alias("row_count")))  # One row per year.
     # Only the rows with the lowest draws are sorted. The chance that too few remain is below 1e-30.
     shortlist = 10 * sample_size + 100
     return (
-        null_safe_join(rows.withColumn("draw", F.rand(seed=0)), F.broadcast(counts), [YEAR])
+        null_safe_join(rows.withColumn("draw", F.rand(seed=0)), counts, [YEAR])
         .where(F.col("draw") * F.col("row_count") < shortlist)
         .withColumn("sample_no", F.row_number().over(Window.partitionBy(YEAR).orderBy("draw")))
         .where(F.col("sample_no") <= sample_size)

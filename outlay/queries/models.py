@@ -45,7 +45,7 @@ def predict_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast monthly spend per category for the last full year, as a backtest, and for the next."""
     forecast = forecast_spend(load(spark, data_dir, SILVER), FIRST_HELD_OUT_YEAR)
-    log.info("backtest error %.2f, against %.2f for repeating the year before", forecast.backtest_error, forecast.naive_error)
+    log.info("backtest error %.2f; repeating the year before: %.2f", forecast.backtest_error, forecast.naive_error)
     return as_doubles(forecast.rows)
 
 

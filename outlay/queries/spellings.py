@@ -12,7 +12,8 @@ def _edit_distance_sql(one: str, other: str) -> str:
 
     def coded(text: str) -> str:
         return f"""coalesce(array_to_string(
-            [chr(instr({one} || {other}, {text}[place])::INTEGER) FOR place IN range(1, length({text}) + 1)], ''), '')"""
+            [chr(instr({one} || {other}, {text}[place])::INTEGER)
+             FOR place IN range(1, length({text}) + 1)], ''), '')"""
 
     return f"""CASE WHEN strlen({one} || {other}) = length({one} || {other}) THEN levenshtein({one}, {other})
                     ELSE levenshtein({coded(one)}, {coded(other)}) END"""

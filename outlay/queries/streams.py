@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.columns import BRONZE_COLUMNS, SILVER_COLUMNS
+from outlay.columns import BRONZE_COLUMNS, SILVER_COLUMNS, YEAR
 from outlay.functions.money import as_doubles
+from outlay.operators.prices import ALERT_COLUMNS
 from outlay.queries.inputs import BRONZE, CORRECTIONS, LATE, REPORT_LINES, SILVER, load
 from outlay.queries.sql_parts import (
     RAW_FIELDS_SQL,
@@ -42,7 +43,7 @@ FLAGGED_CLEANED_EXPENSES_SQL = f"""
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep category spend and each year's top category current as silver rows arrive."""
-    feed = Feed.of_rows(load(spark, data_dir, SILVER).select("report_year", "category", "expenseid", "cost", "total_cost"))
+    feed = Feed.of_rows(load(spark, data_dir, SILVER).select(YEAR, "category", "expenseid", "cost", "total_cost"))
     return as_doubles(replay(jobs.summarise_categories(Lake.scratch(spark), feed.stream()), feed))
 
 
@@ -98,7 +99,7 @@ LATEST_CORRECTIONS_SQL = f"""
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each arriving expense that costs over 1.5 times its item's mean of the year before."""
-    silver = load(spark, data_dir, SILVER).select("expenseid", "report_year", "items", "vendor", "date", "cost")
+    silver = load(spark, data_dir, SILVER).select(*ALERT_COLUMNS)
     feed = Feed.of_rows(silver)
     job = jobs.alert_on_prices(Lake.scratch(spark), feed.stream(), history=silver)
     return as_doubles(replay(job, feed).drop(BATCH))

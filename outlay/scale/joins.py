@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from outlay.scale.scratch import Stored, materialize
 
 TILE_ROWS = 2_000
-_MAX_HOT_KEYS = 1_000
+_MAX_HOT_KEYS = 10_000
+_MIN_COUNTERS = 1_000
+_HASH_TABLE_BYTES = 64 * 2**20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,42 +32,69 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that alone would fill half of an average shuffle partition."""
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS))
-    frequent, total = rows.agg(sketch, F.count("*")).first()
-    return [key_hash for key_hash, count in frequent if 2 * count * partitions > total]
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, and how rows are joined to it: inner, left, left_semi or left_anti."""
 
+    table: Stored
+    keys: Sequence[str]
+    how: str = "inner"
 
-def lookup_join(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a table with one row per key (inner, left, left_semi or left_anti).
 
-    The table is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, and the rows of each hot key are dealt out over all
-    partitions, each of which gets a copy of that key's entry.
+def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
+    """For each lookup, the hashes of the keys that alone would fill half of an average shuffle partition."""
+    partitions = _shuffle_partitions(rows.sparkSession)
+    # No more than twice as many keys as partitions can be that frequent.
+    wanted = min(2 * partitions, _MAX_HOT_KEYS)
+    counters = F.lit(max(_MIN_COUNTERS, 10 * wanted))
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*each.keys), F.lit(wanted), counters) for each in lookups)
+    total, *leaders = rows.agg(F.count("*"), *sketches).first()
+    return [[key for key, count in frequent if 2 * count * partitions > total] for frequent in leaders]
+
+
+def _shuffled_lookup(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
+    partitions = _shuffle_partitions(rows.sparkSession)
+    # Left to itself, Spark would judge by the compressed files and might broadcast after all. A hash
+    # join spares the rows a sort, but must hold a partition of the table in memory.
+    strategy = "shuffle_hash" if lookup.table.byte_size <= partitions * _HASH_TABLE_BYTES else "merge"
+    entries, keys = lookup.table.rows, lookup.keys
+    if hot_hashes:
+        # The input partition is the salt: it separates exact copies, and any salt finds its entry.
+        is_hot = F.xxhash64(*keys).isin(hot_hashes)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+        rows = rows.withColumn("_salt", F.when(is_hot, F.col("_origin") % partitions).otherwise(0))
+        entries, keys = entries.withColumn("_salt", every_salt), [*keys, "_salt"]
+    return null_safe_join(rows, entries.hint(strategy), keys, lookup.how).drop("_salt")
+
+
+def lookup_joins(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Join many rows to several tables, each on columns that the rows have from the start.
+
+    A table is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    For the others, one pass over the key columns finds the hot keys. The rows of a hot key are then
+    dealt out over all partitions, each of which gets a copy of that key's entry.
     """
-    spark = rows.sparkSession
-    if lookup.byte_size <= _broadcast_limit(spark):
-        return null_safe_join(rows, F.broadcast(lookup.rows), keys, how)
-
-    # Spark would judge by the compressed files, which can be far smaller than the table in memory.
-    entries = lookup.rows.hint("merge")
-    partitions = _shuffle_partitions(spark)
-    hot_hashes = _hot_key_hashes(rows, keys, partitions)
-    if not hot_hashes:
-        return null_safe_join(rows, entries, keys, how)
-
-    # The input partition is the salt: it separates exact copies, and a retried task repeats it.
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", salt), entries.withColumn("_salt", every_salt)
-    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+    limit = _broadcast_limit(rows.sparkSession)
+    small = [lookup for lookup in lookups if lookup.table.byte_size <= limit]
+    large = [lookup for lookup in lookups if lookup.table.byte_size > limit]
+    # The shuffles come first, while the rows are still narrow.
+    if large:
+        hot_hashes = _hot_key_hashes(rows, large)
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+        for lookup, hashes in zip(large, hot_hashes):
+            rows = _shuffled_lookup(rows, lookup, hashes)
+        rows = rows.drop("_origin")
+    for lookup in small:
+        rows = null_safe_join(rows, F.broadcast(lookup.table.rows), lookup.keys, lookup.how)
+    return rows
+
+
+def lookup_join(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_joins`` with a single table."""
+    return lookup_joins(rows, Lookup(table, keys, how))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join where a key may have many distinct rows on both sides.
 
     A crowded key's matches are cut into tiles of about ``tile_rows`` by ``tile_rows``, which are

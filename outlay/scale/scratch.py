@@ -16,6 +16,8 @@ from outlay.sources.files import TemporaryFolder
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_TEXT_TYPES = (StringType, BinaryType)
+_NESTED_TYPES = (ArrayType, MapType, StructType)
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,25 +55,32 @@ def scratch_scope() -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows on shared storage, with their number and uncompressed size as measured on writing."""
+    """Rows on shared storage, with their number and the bytes of their texts as measured on writing."""
 
     rows: DataFrame
     row_count: int
-    byte_size: int
+    text_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def byte_size(self) -> int:
+        """The size of the rows in memory, which the size of their compressed files does not tell."""
+        layout = self.rows.schema
+        has_text = any(isinstance(field.dataType, _TEXT_TYPES + _NESTED_TYPES) for field in layout)
+        return self.row_count * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(layout)) + has_text * self.text_bytes
+
     def narrowed(self, rows: DataFrame) -> "Stored":
         """A filter, renaming or projection of these rows, for which the measures are upper bounds."""
         return replace(self, rows=rows)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) * _FIELD_BYTES
+def _text_bytes(layout: StructType) -> Column:
+    size = F.lit(0).cast("long")
+    for field in layout:
+        if isinstance(field.dataType, _TEXT_TYPES):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, _NESTED_TYPES):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))) * _FIELD_BYTES
     return size
 
 
@@ -83,13 +92,13 @@ def materialize(rows: DataFrame, **metrics: Column) -> Stored:
     rows.observe(
         observation,
         F.count("*").alias("row_count"),
-        F.sum(_row_bytes(rows.schema)).alias("byte_size"),
+        F.sum(_text_bytes(rows.schema)).alias("text_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).write.parquet(path)
     measured = observation.get
     return Stored(
         rows=spark.read.schema(rows.schema).parquet(path),
         row_count=measured["row_count"],
-        byte_size=measured["byte_size"] or 0,
+        text_bytes=measured["text_bytes"] or 0,
         metrics={name: measured[name] for name in metrics},
     )
