@@ -2,141 +2,96 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from outlay.columns import SILVER_COLUMNS, YEAR
+from outlay import commands
 from outlay.config import CleaningRules, LakeConfig
-from outlay.operators.report_checks import check_headers
-from outlay.plans import bronze, gold, layers, silver
-from outlay.session import local_session
-from outlay.sources.exports import export_by_year
+from outlay.plans.analyses import ANALYSES
+from outlay.session import cluster_session, local_session
 from outlay.sources.lake import Lake
-from outlay.sources.reports import numbered_lines
-from outlay.streaming import jobs
-
-SHOWN_ROWS = 50
-
-
-def _passes(findings: DataFrame) -> bool:
-    """Whether there are no findings; otherwise the first of them are shown."""
-    if findings.isEmpty():
-        return True
-    findings.show(SHOWN_ROWS, truncate=100)
-    return False
-
-
-def _run(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Take the reports through bronze and silver to all gold tables."""
-    for verification in layers.run_layers(lake, arguments.years):
-        print(f"{verification.row_count:>12,}  {verification.table}")
-    gold.gold_table(lake, gold.TOP_CATEGORY).read().orderBy(YEAR, "top_category").show(SHOWN_ROWS)
-    return _reconcile(lake, arguments)
-
-
-def _bronze(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Load the reports, uncleaned, into the bronze table."""
-    bronze.ingest_reports(lake, arguments.years)
-    lake.bronze().verify()
-    return True
-
-
-def _silver(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Clean the bronze table into silver, and store the rows with unreadable cells."""
-    silver.store_rejects(lake, arguments.years).verify()
-    if arguments.strict:
-        return _passes(silver.build_silver_strictly(lake, arguments.years).where("NOT published"))
-    silver.build_silver(lake, arguments.years)
-    lake.silver().verify()
-    return True
-
-
-def _gold(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Publish all gold tables from silver."""
-    for table in gold.publish_gold(lake, arguments.years):
-        table.verify()
-    return True
-
-
-def _reconcile(lake: Lake, _: argparse.Namespace) -> bool:
-    """Fail if any report year's rows or spend differ between the layers."""
-    return _passes(layers.reconcile(lake).where("NOT balanced"))
-
-
-def _check(lake: Lake, _: argparse.Namespace) -> bool:
-    """Fail if a report has a faulty header or malformed lines, which are put in quarantine."""
-    lines = numbered_lines(lake.spark, lake.input_folder)
-    findings = (check_headers(lines).where("NOT is_valid"), bronze.quarantine_lines(lake, lines).read())
-    return all([_passes(each) for each in findings])
-
-
-def _watch(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Append the reports that have landed since the last call to the bronze table."""
-    job = jobs.ingest_reports(lake)
-    if arguments.every:
-        job.start(arguments.every).awaitTermination()
-    else:
-        job.drain()
-    job.table.count_by_year()
-    return True
-
-
-def _export(lake: Lake, arguments: argparse.Namespace) -> bool:
-    """Write silver as CSV, one folder per report year."""
-    export_by_year(lake.silver().read().select(*SILVER_COLUMNS), arguments.folder)
-    return True
+from outlay.sources.tables import SAMPLE_SIZE
 
 
 def _report_year(text: str) -> int | None:
     return None if text == "undated" else int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _lake_options() -> argparse.ArgumentParser:
     defaults = LakeConfig()
-    lake = argparse.ArgumentParser(add_help=False)
+    parser = argparse.ArgumentParser(add_help=False)
+    lake = parser.add_argument_group("lake")
     lake.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not in the submitted session")
+    lake.add_argument("--location", help="folder under which the schemas and their tables are kept")
     lake.add_argument("--catalog", default=defaults.catalog)
     lake.add_argument("--bronze-schema", default=defaults.bronze_schema)
     lake.add_argument("--silver-schema", default=defaults.silver_schema)
     lake.add_argument("--gold-schema", default=defaults.gold_schema)
     lake.add_argument("--table-format", default=defaults.table_format)
-    lake.add_argument("--location", help="folder under which missing schemas are created")
     lake.add_argument("--checkpoint-folder", help="folder for the progress of streams")
     lake.add_argument("--date-format", action="append", help="accepted date format; may be repeated")
-    reports = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--fill-blank-remarks", action="store_true", help="treat blank remarks like missing ones")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    reports, years, table, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reports.add_argument("input_folder", help="folder with the CSV reports")
-    years = argparse.ArgumentParser(add_help=False)
     years.add_argument("--years", nargs="+", type=_report_year, help="replace only these years, or 'undated'")
-
-    parser = argparse.ArgumentParser(prog="outlay", description="Layered expense analytics on Spark.")
+    table.add_argument("layer", choices=commands.LAYERS)
+    table.add_argument("table", nargs="?", default="expenses")
+    trigger.add_argument("--every", help="keep running at an interval like '5 minutes'")
+
+    parser = argparse.ArgumentParser(
+        prog="outlay",
+        description="Layered expense analytics on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.set_defaults(input_folder=None)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=[*parents, lake])
+    subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def command(name: str, action: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(
+            name,
+            help=action.__doc__,
+            description=action.__doc__,
+            parents=[*options, _lake_options()],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(action=action)
         return added
 
-    command("run", _run, reports, years)
-    command("bronze", _bronze, reports, years)
-    command("silver", _silver, years).add_argument(
-        "--strict", action="store_true", help="publish only years without unreadable cells"
-    )
-    command("gold", _gold, years)
-    command("reconcile", _reconcile)
-    command("check", _check, reports)
-    command("watch", _watch, reports).add_argument("--every", help="keep running at an interval like '5 minutes'")
-    command("export", _export).add_argument("folder", help="a new or empty folder, or an earlier export")
+    command("check", commands.check_reports, reports)
+    command("run", commands.run_layers, reports, years)
+    command("bronze", commands.load_bronze, reports, years)
+    silver = command("silver", commands.build_silver, years)
+    silver.add_argument("--strict", action="store_true", help="publish only years without unreadable cells")
+    command("gold", commands.publish_gold, years)
+    backfill = command("backfill", commands.backfill, reports)
+    backfill.add_argument("--name", required=True, help="the run to start or to continue")
+    backfill.add_argument("--max-steps", type=int, help="stop after this many years of silver or gold")
+    command("append", commands.append_reports, reports)
+    command("restate", commands.restate_reports, reports)
+    command("correct", commands.apply_corrections).add_argument("path", help="Parquet files with the corrections")
+    command("reconcile", commands.reconcile)
+    command("verify", commands.verify_table, table).add_argument("--rows", type=int, default=SAMPLE_SIZE)
+    command("compact", commands.compact_table, table)
+    command("views", commands.publish_views, table)
+    analyse = command("analyse", commands.publish_analyses)
+    analyse.add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME", help="one of the analyses below")
+    analyse.epilog = "analyses:\n" + "\n".join(f"  {name:30}{each.purpose}" for name, each in ANALYSES.items())
+    command("watch", commands.watch_reports, reports, trigger)
+    stream = command("stream", commands.run_stream, trigger)
+    stream.add_argument("job", choices=commands.STREAMING_JOBS)
+    stream.add_argument("folder", help="folder in which the job's rows arrive as Parquet files")
+    command("export", commands.export_silver).add_argument("folder", help="a new or empty folder, or an earlier export")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return 0 if it found nothing wrong."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("outlay").setLevel(logging.INFO)
-    config = LakeConfig(
+def _config(arguments: argparse.Namespace) -> LakeConfig:
+    return LakeConfig(
         input_folder=arguments.input_folder,
         catalog=arguments.catalog,
         bronze_schema=arguments.bronze_schema,
@@ -145,7 +100,22 @@ def main(argv: Sequence[str] | None = None) -> int:
         table_format=arguments.table_format,
         location=arguments.location,
         checkpoint_folder=arguments.checkpoint_folder,
-        cleaning=CleaningRules(tuple(arguments.date_format or CleaningRules.date_formats)),
+        cleaning=CleaningRules(
+            date_formats=tuple(arguments.date_format or CleaningRules.date_formats),
+            blank_remarks_are_missing=arguments.fill_blank_remarks,
+        ),
     )
-    spark = local_session(arguments.local) if arguments.local else SparkSession.builder.getOrCreate()
-    return 0 if arguments.action(Lake(spark, config), arguments) else 1
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return 0 if it found nothing wrong."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("outlay").setLevel(logging.INFO)
+    spark = spark or (local_session(arguments.local) if arguments.local else cluster_session())
+    try:
+        arguments.action(Lake.open(spark, _config(arguments)), arguments)
+    except commands.CheckFailed as failure:
+        logging.getLogger(__name__).error("%s", failure)
+        return 1
+    return 0

@@ -22,9 +22,9 @@ class CleaningRules:
 class LakeConfig:
     """Where reports arrive and where their tables are kept.
 
-    ``location`` is the folder under which missing schemas are created; without it the catalog
+    ``location`` is the folder under which schemas and tables are kept; without it the catalog
     decides. ``checkpoint_folder`` holds the progress of streaming jobs; without it that is kept
-    under ``spark.checkpoint.dir``.
+    under ``location``, or else under ``spark.checkpoint.dir``.
     """
 
     input_folder: str | None = None

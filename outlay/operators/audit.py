@@ -79,6 +79,29 @@ def first_digits(silver: DataFrame) -> DataFrame:
     )
 
 
+def split_purchases(silver: DataFrame, approval_limit: int = 1000) -> DataFrame:
+    """Purchases of one item from one vendor on one day that reach the limit only as several smaller expenses.
+
+    An expense counts once with its greatest amount, however often it was loaded.
+    """
+    purchase = ("vendor", "items", "date")
+    return (
+        silver.dropna(subset=[*purchase, "expenseid"])
+        .where("total_cost > 0")
+        .groupBy(*purchase, "expenseid")
+        .agg(F.max("total_cost").alias("amount"))
+        .where(F.col("amount") < approval_limit)
+        .groupBy(*purchase)
+        .agg(
+            F.count("*").alias("expense_count"),
+            F.min("expenseid").alias("first_id"),
+            F.max("amount").alias("largest_amount"),
+            F.sum("amount").alias("total_spend"),
+        )
+        .where(F.col("total_spend") >= approval_limit)
+    )
+
+
 def monetary_unit_sample(silver: DataFrame, points: int = 100) -> DataFrame:
     """A repeatable sample of each report year's expenses, drawn in proportion to their amounts.
 

@@ -69,9 +69,7 @@ def line_amount(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Colu
     return line_total(cells["cost"][1], cells["quantity"][1])
 
 
-def clean_expenses(
-    bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: Sequence[str] = ()
-) -> DataFrame:
+def clean_expenses(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """One silver row per bronze row, followed by the columns named in ``keep``.
 
     Column names may come in any case and order, and cost, quantity and date as text or typed.
@@ -113,6 +111,11 @@ def clean_and_unite(tables: Sequence[DataFrame], rules: CleaningRules = DEFAULT_
     return reduce(lambda united, table: united.unionByName(table), cleaned)
 
 
+def with_numeric_ids(silver: DataFrame) -> DataFrame:
+    """The rows with ``expenseid`` as a number. An id that is not one becomes null."""
+    return silver.withColumn("expenseid", parse_whole_number(F.trim(F.col("expenseid").cast("string")), "bigint"))
+
+
 def explain_dates(bronze: DataFrame, rules: CleaningRules) -> DataFrame:
     """Each row's date text beside the day, format and month that the rules read from it."""
     text = F.col("date")

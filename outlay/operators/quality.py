@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import RAW_COLUMNS, YEAR
+from outlay.config import CleaningRules
+from outlay.functions.money import sum_or_zero
 from outlay.functions.text import is_blank
+from outlay.operators.cleaning import DEFAULT_RULES, is_rejected
+from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join, null_safe_join
 from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize
 
+_CONTENT = ("items", "category", "cost", "quantity", "date", "vendor")
 _WORD_BITS = 64
 
 
@@ -37,15 +42,75 @@ def column_profile(bronze: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> D
     )
 
 
+def load_quality(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, days: int = 28) -> DataFrame:
+    """Each load day's share of rows with unreadable cells, against that of the ``days`` before it.
+
+    A day ``is_alarming`` if it has more such rows than chance explains, as when a sender changes a
+    format: over four standard deviations more than expected, with one row of allowance for small loads.
+    """
+    daily = bronze.groupBy(F.to_date("ingestion_timestamp").alias("day")).agg(
+        F.count("*").alias("rows"), F.count_if(is_rejected(bronze, rules)).alias("rejected")
+    )
+
+    def on_the_day(name: str) -> Column:
+        return F.sum(F.when(F.col("days_later") == 0, F.col(name)))
+
+    def before(name: str) -> Column:
+        return F.sum(F.when(F.col("days_later") > 0, F.col(name)))
+
+    expected = F.col("row_count") * F.col("usual_share") + 1
+    return (
+        daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .groupBy(F.date_add("day", "days_later").alias("load_date"))
+        .agg(
+            on_the_day("rows").alias("row_count"),
+            on_the_day("rejected").alias("rejected_rows"),
+            (on_the_day("rejected") / on_the_day("rows")).alias("rejected_share"),
+            (before("rejected") / before("rows")).alias("usual_share"),
+        )
+        .where(F.col("row_count").isNotNull())
+        .withColumn("is_alarming", F.coalesce(F.col("rejected_rows") > expected + 4 * F.sqrt(expected), F.lit(False)))
+    )
+
+
+def _with_repeated_id(silver: DataFrame) -> DataFrame:
+    """The rows whose id occurs more than once. Finding them from the id column alone keeps wide rows unshuffled."""
+    identified = silver.where(F.col("expenseid").isNotNull())
+    repeated = materialize(identified.groupBy("expenseid").count().where("count > 1").select("expenseid"))
+    return lookup_join(identified, repeated, ["expenseid"], "left_semi")
+
+
+def repeated_spend(silver: DataFrame) -> DataFrame:
+    """By how much copies and resent rows overstate each category's spend in each report year.
+
+    Of the rows of a report year that agree in id, content and amount, all but one are repeats.
+    """
+    surplus = F.col("count") - 1
+    repeats = (
+        _with_repeated_id(silver)
+        .groupBy(YEAR, "expenseid", *_CONTENT, "total_cost")
+        .count()
+        .select(YEAR, "category", surplus.alias("repeats"), (surplus * F.col("total_cost")).alias("overstated"))
+    )
+    return (
+        total_spend(silver, [YEAR, "category"], "reported")
+        .unionByName(repeats, allowMissingColumns=True)
+        .groupBy(YEAR, "category")
+        .agg(
+            sum_or_zero("reported").alias("reported_spend"),
+            sum_or_zero("repeats").alias("repeated_rows"),
+            sum_or_zero("overstated").alias("repeated_spend"),
+        )
+        .withColumn("net_spend", F.col("reported_spend") - F.col("repeated_spend"))
+    )
+
+
 def id_conflicts(silver: DataFrame) -> DataFrame:
     """Ids on several rows: a ``copy`` within a load, ``resent`` in another, or in ``conflict``."""
-    # Finding the repeated ids from the id column alone keeps the costly distinct counts to few rows.
-    ids = silver.where(F.col("expenseid").isNotNull())
-    repeated = materialize(ids.groupBy("expenseid").count().where("count > 1").select("expenseid"))
-    version = F.struct("items", "category", "cost", "quantity", "date", "vendor")
+    version = F.struct(*_CONTENT)
     kind = F.when(F.col("version_count") > 1, "conflict").when(F.col("load_count") > 1, "resent").otherwise("copy")
     return (
-        lookup_join(ids, repeated, ["expenseid"], "left_semi")
+        _with_repeated_id(silver)
         .groupBy("expenseid")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,5 +1,7 @@
 """Jobs that fill and maintain the bronze layer, which keeps rows as they were delivered."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from outlay.columns import YEAR
@@ -13,6 +15,14 @@ from outlay.sources.reports import read_reports
 from outlay.sources.tables import Table, distinct_values
 
 
+@dataclass(frozen=True)
+class Merge:
+    """The report years that a merge rewrote, and the table's row count afterwards."""
+
+    years: list[int | None]
+    row_count: int
+
+
 def ingest_reports(lake: Lake, years: Years | None = None) -> dict[int | None, int]:
     """Load the input folder's reports, or those of some years, and return the rows per year."""
     reports = read_reports(lake.spark, lake.input_folder, years)
@@ -24,8 +34,8 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> Table:
     return lake.bronze("quarantined_lines", partition_by=()).store(malformed_lines(lines))
 
 
-def merge_corrections(lake: Lake, corrections: DataFrame) -> int:
-    """Apply each expense's latest correction to the bronze table, and return its row count.
+def merge_corrections(lake: Lake, corrections: DataFrame) -> Merge:
+    """Apply each expense's latest correction to the bronze table.
 
     Only the report years that lose or gain a row are rewritten. Merging twice equals merging once.
     """
@@ -37,7 +47,8 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> int:
     changed_ids = winners.narrowed(winners.rows.select("expenseid"))
     losing = lookup_join(target.read(), changed_ids, ["expenseid"], "left_semi")
     years = distinct_values(losing.unionByName(changes.corrected_rows(winners.rows)), YEAR)
-    return target.store(changes.apply_changes(target.read(years), winners), years).count()
+    target.store(changes.apply_changes(target.read(years), winners), years)
+    return Merge(years, target.count())
 
 
 def store_history(lake: Lake, corrections: DataFrame) -> Table:

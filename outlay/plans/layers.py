@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outlay.columns import YEAR
 from outlay.functions.dates import Years
 from outlay.plans import gold
-from outlay.plans.bronze import ingest_reports
+from outlay.plans.bronze import ingest_reports, merge_corrections
 from outlay.plans.concurrency import side_by_side
 from outlay.plans.silver import REJECTS, store_rejects, store_silver
 from outlay.sources.lake import Lake
@@ -29,17 +29,36 @@ def run_layers(lake: Lake, years: Years | None = None) -> list[Verification]:
     return side_by_side(lake.spark, Table.verify, tables)
 
 
-def reload_years(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.publish_gold) -> list[int | None]:
-    """Replace, in every layer, each report year that the rows belong to, and return those years.
+def refresh_years(lake: Lake, years: Years, publish: Publisher = gold.publish_gold) -> None:
+    """Rebuild some report years of silver and gold from bronze. The files of other years stay as they are.
 
-    The files of all other years stay as they are.
+    This is also how a job that stopped after changing bronze is finished.
     """
-    years = distinct_values(bronze_rows, YEAR)
-    lake.bronze().store(bronze_rows, years)
     store_silver(lake, years)
     if lake.silver(REJECTS).exists():
         store_rejects(lake, years)
     publish(lake, years)
+
+
+def reload_years(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.publish_gold) -> list[int | None]:
+    """Replace, in every layer, each report year that the rows belong to, and return those years."""
+    years = lake.bronze().replace_partitions(bronze_rows)
+    refresh_years(lake, years, publish)
+    return years
+
+
+def append_rows(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.publish_gold) -> list[int | None]:
+    """Add late rows to bronze, refresh the report years that they belong to, and return those years."""
+    years = distinct_values(bronze_rows, YEAR)
+    lake.bronze().append(bronze_rows)
+    refresh_years(lake, years, publish)
+    return years
+
+
+def apply_corrections(lake: Lake, corrections: DataFrame, publish: Publisher = gold.publish_gold) -> list[int | None]:
+    """Merge corrections into bronze, refresh the report years that they change, and return those years."""
+    years = merge_corrections(lake, corrections).years
+    refresh_years(lake, years, publish)
     return years
 
 

@@ -112,3 +112,19 @@ CLAIM_CASES_SQL = f"""
         UNION SELECT expenseid, there FROM reach JOIN links ON reached = here)
     SELECT expenseid, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY expenseid
 """
+
+
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-day purchases that were claimed in parts, each below an approval limit of 1,000 dollars."""
+    return as_doubles(audit.split_purchases(load(spark, data_dir, SILVER)))
+
+
+SPLIT_PURCHASES_SQL = """
+    WITH expenses AS (
+        SELECT DISTINCT ON (vendor, items, date, expenseid) * FROM silver_expenses
+        WHERE vendor IS NOT NULL AND items IS NOT NULL AND date IS NOT NULL AND expenseid IS NOT NULL AND total_cost > 0
+        ORDER BY total_cost DESC)
+    SELECT vendor, items, date, count(*) AS expense_count, min(expenseid) AS first_id,
+           max(total_cost)::DOUBLE AS largest_amount, sum(total_cost)::DOUBLE AS total_spend
+    FROM expenses WHERE total_cost < 1000 GROUP BY vendor, items, date HAVING sum(total_cost) >= 1000
+"""

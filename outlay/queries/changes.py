@@ -6,7 +6,7 @@ from outlay.columns import BRONZE_COLUMNS, YEAR
 from outlay.functions.dates import in_years
 from outlay.functions.money import as_doubles
 from outlay.operators import changes
-from outlay.plans import bronze
+from outlay.plans import bronze, gold, layers
 from outlay.queries.inputs import BRONZE, CORRECTIONS, LATE, RESTATED, load
 from outlay.queries.sql_parts import (
     BRONZE_FIELDS_SQL,
@@ -15,6 +15,7 @@ from outlay.queries.sql_parts import (
     RAW_FIELDS_SQL,
     VALID_CORRECTIONS_SQL,
     WINNING_CORRECTIONS_SQL,
+    cleaned_sql,
 )
 from outlay.sources.lake import Lake
 from outlay.sources.tables import distinct_values
@@ -92,3 +93,19 @@ RESTATEMENT_CHANGES_SQL = f"""
     FROM lines GROUP BY report_year, expenseid
     HAVING list_sort(list(content) FILTER (side = -1)) IS DISTINCT FROM list_sort(list(content) FILTER (side = 1))
 """
+
+
+def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed of corrections through bronze and silver into the stored category spend."""
+    lake = Lake.scratch(spark)
+    layers.reload_years(lake, load(spark, data_dir, BRONZE), gold.publish_category_loads)
+    layers.apply_corrections(lake, load(spark, data_dir, CORRECTIONS), gold.publish_category_loads)
+    categories = gold.gold_table(lake, gold.CATEGORY_LOADS).read()
+    return as_doubles(categories.select(YEAR, "category", "row_count", "total_spend", "last_loaded"))
+
+
+CORRECTED_CATEGORY_SPEND_SQL = f"""
+    SELECT report_year, category, count(*) AS row_count, sum(total_cost)::DOUBLE AS total_spend,
+           max(ingestion_timestamp) AS last_loaded
+    FROM {cleaned_sql(f"({CORRECTED_BRONZE_SQL})")} GROUP BY report_year, category
+"""

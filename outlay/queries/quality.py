@@ -6,7 +6,7 @@ from outlay.columns import SILVER_COLUMNS, YEAR
 from outlay.functions.money import as_doubles
 from outlay.operators import quality
 from outlay.queries.inputs import BRONZE, SILVER, lake_over_silver, load
-from outlay.queries.sql_parts import RAW_FIELDS_SQL, SILVER_FIELDS_SQL
+from outlay.queries.sql_parts import RAW_FIELDS_SQL, SILVER_FIELDS_SQL, UNREADABLE_CELLS_SQL
 from outlay.scale.scratch import scratch_folder
 from outlay.sources.exports import export_by_year, read_export
 from outlay.sources.tables import SAMPLE_SIZE
@@ -72,3 +72,40 @@ ID_GAPS_SQL = """
           FROM (SELECT DISTINCT expenseid FROM silver_expenses WHERE expenseid IS NOT NULL))
     WHERE higher - 1 > expenseid
 """
+
+
+def repeated_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's reported spend per year, and what remains of it without copies and resent rows."""
+    return as_doubles(quality.repeated_spend(load(spark, data_dir, SILVER)))
+
+
+REPEATED_SPEND_SQL = """
+    WITH lines AS (
+        SELECT *, coalesce(total_cost, 0) AS amount, expenseid IS NOT NULL AND 1 < row_number() OVER (
+            PARTITION BY report_year, expenseid, items, category, cost, quantity, date, vendor, total_cost) AS is_repeat
+        FROM silver_expenses)
+    SELECT report_year, category, sum(amount)::DOUBLE AS reported_spend, count(*) FILTER (is_repeat) AS repeated_rows,
+           coalesce(sum(amount) FILTER (is_repeat), 0)::DOUBLE AS repeated_spend,
+           coalesce(sum(amount) FILTER (NOT is_repeat), 0)::DOUBLE AS net_spend
+    FROM lines GROUP BY report_year, category
+"""
+
+
+def load_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load day's share of unreadable rows, with an alarm when it jumps above the four weeks before."""
+    return quality.load_quality(load(spark, data_dir, BRONZE))
+
+
+LOAD_QUALITY_SQL = f"""
+    WITH days AS (
+        SELECT ingestion_timestamp::DATE AS load_date, count(*) AS row_count,
+               count(*) FILTER (bad_cost OR bad_quantity OR bad_date) AS rejected_rows
+        FROM (SELECT ingestion_timestamp, {UNREADABLE_CELLS_SQL} FROM bronze_expenses) GROUP BY ALL),
+    shares AS (
+        SELECT *, rejected_rows / row_count AS rejected_share,
+               sum(rejected_rows) OVER earlier / sum(row_count) OVER earlier AS usual_share,
+               row_count * usual_share + 1 AS expected
+        FROM days
+        WINDOW earlier AS (ORDER BY load_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+    SELECT * EXCLUDE (expected), (rejected_rows > expected + 4 * sqrt(expected)) IS TRUE AS is_alarming FROM shares
+"""

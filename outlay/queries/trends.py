@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.functions.money import as_doubles
-from outlay.operators import trends
+from outlay.operators import accruals, trends
 from outlay.queries.inputs import SILVER, load
 
 
@@ -90,3 +90,24 @@ CUT_OFF_SQL = """
           FROM silver_expenses)
     GROUP BY report_year, expense_year
 """
+
+
+def late_claim_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend still to be claimed for each category's last twelve months, by how late claims usually come."""
+    return as_doubles(accruals.late_claim_accruals(load(spark, data_dir, SILVER)))
+
+
+ACCRUALS_SQL = """
+    WITH lines AS (
+        SELECT category, date, total_cost, date_diff('month', date, ingestion_timestamp::DATE) AS lag,
+               date_diff('month', date, (max(ingestion_timestamp) OVER ())::DATE) AS age
+        FROM silver_expenses WHERE date IS NOT NULL AND total_cost > 0 QUALIFY lag BETWEEN 0 AND 12),
+    recent AS (
+        SELECT category, strftime(date, '%Y-%m') AS month, age, sum(total_cost)::DOUBLE AS known_spend
+        FROM lines WHERE age < 12 GROUP BY ALL)
+    SELECT recent.category, month, known_spend,
+           (sum(total_cost) FILTER (lag <= recent.age))::DOUBLE / sum(total_cost)::DOUBLE AS known_share,
+           known_spend * (1 / known_share - 1) AS accrual
+    FROM recent LEFT JOIN lines settled ON settled.age >= 12 AND settled.category IS NOT DISTINCT FROM recent.category
+    GROUP BY recent.category, month, known_spend
+"""

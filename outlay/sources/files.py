@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -23,7 +29,7 @@ def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of all files below a folder, relative to it; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
-        root = file_system.makeQualified(location).toString()
+        root = qualified(spark, folder)
         files = file_system.listFiles(location, True)
         while files.hasNext():
             yield files.next().getPath().toString().removeprefix(root).lstrip("/")

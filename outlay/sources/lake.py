@@ -1,6 +1,7 @@
 """The three layers of a lake and the tables in them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 from outlay.columns import YEAR
 from outlay.config import LakeConfig
 from outlay.scale.scratch import scratch_folder, shared_root
-from outlay.sources.files import child_names
+from outlay.sources.files import child_names, qualified
 from outlay.sources.tables import Schema, Table
 
 BY_YEAR = (YEAR,)
@@ -42,13 +43,11 @@ class Lake:
     def scratch(cls, spark: SparkSession, **settings) -> "Lake":
         """An empty lake with schemas of its own, whose files last until the application ends."""
         prefix = f"scratch_{uuid4().hex[:12]}"
-        folder = scratch_folder(spark, "lake")
         config = LakeConfig(
             bronze_schema=f"{prefix}_bronze",
             silver_schema=f"{prefix}_silver",
             gold_schema=f"{prefix}_gold",
-            location=folder,
-            checkpoint_folder=f"{folder}/streams",
+            location=scratch_folder(spark, "lake"),
             **settings,
         )
         return cls(spark, config)
@@ -73,10 +72,15 @@ class Lake:
 
     def checkpoint_for(self, table: Table) -> str:
         """The folder that records the progress of the stream feeding this table."""
-        folder = self.config.checkpoint_folder or f"{shared_root(self.spark)}/outlay-streams"
+        folder = self.config.checkpoint_folder or f"{self._location or shared_root(self.spark)}/streams"
         return f"{folder}/{table.schema.catalog}.{table.schema.name}.{table.name}"
 
+    @cached_property
+    def _location(self) -> str | None:
+        """The location in full, since the catalog would read a relative path from its own folder."""
+        return self.config.location and qualified(self.spark, self.config.location)
+
     def _table(self, schema_name: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
-        location = self.config.location and f"{self.config.location}/{schema_name}"
+        location = self._location and f"{self._location}/{schema_name}"
         schema = Schema(self.spark, self.config.catalog, schema_name, location)
         return Table(schema, name, self.config.table_format, partition_by)

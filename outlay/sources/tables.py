@@ -40,6 +40,10 @@ def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _literal(value: int | None) -> str:
+    return "NULL" if value is None else f"{value:d}"
+
+
 @dataclass(frozen=True)
 class Schema:
     """A catalog schema, created at ``location`` when a table first needs it."""
@@ -157,23 +161,22 @@ class Table:
         self.insert(rows)
         return self.count()
 
-    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> list[int | None]:
         """Replace the partitions that the rows fall in, and leave the files of all others alone.
 
-        Those ``values`` of the first partition column for which no row arrives are emptied.
-        The rows may be derived from this very table.
+        Returns the values of the first partition column that got rows; those ``values`` that got
+        none are emptied. The rows may be derived from this very table.
         """
-        rows = self._conform(rows)
         written = Observation()
-        if values:
-            rows = rows.observe(written, self._partition_values().alias("values"))
+        rows = self._conform(rows).observe(written, self._partition_values().alias("values"))
         # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
         statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH {_BY_PARTITION}"
         rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
-        if values:
-            for value in set(values) - {filled for (filled,) in written.get["values"]}:
-                self._empty_partition(value)
+        filled = {value for (value,) in written.get["values"]}
+        for value in set(values) - filled:
+            self._empty_partition(value)
         self._refresh()
+        return sorted(filled, key=_nulls_last)
 
     def store(self, rows: DataFrame, years: Years | None = None) -> "Table":
         """Make the rows the content of the given report years, or of the whole table."""
@@ -193,6 +196,13 @@ class Table:
             stored = self.read().where(is_one_of(F.col(self.partition_by[0]), touched))
             self.replace_partitions(merge(stored, fixed.rows).hint("rebalance", *self.partition_by))
 
+    def year_view(self, year: int | None) -> "Table":
+        """Create or replace a view of one report year, named like ``expenses_2024``."""
+        view = replace(self, name=f"{self.name}_{'undated' if year is None else year}", partition_by=())
+        rows = f"SELECT * FROM {self.full_name} WHERE {YEAR} <=> {_literal(year)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name} WITH SCHEMA EVOLUTION AS {rows}")
+        return view
+
     def count(self) -> int:
         """The stored row count, which is also logged."""
         return self._report(self.read().count())
@@ -240,7 +250,7 @@ class Table:
         return F.collect_set(F.array(self.partition_by[0]))
 
     def _empty_partition(self, value: int | None) -> None:
-        column, literal = _quoted(self.partition_by[0]), "NULL" if value is None else f"{value:d}"
+        column, literal = _quoted(self.partition_by[0]), _literal(value)
         if self.format not in _PLAIN_FILE_FORMATS:
             self.spark.sql(f"DELETE FROM {self.full_name} WHERE {column} <=> {literal}")
             return

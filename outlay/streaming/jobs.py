@@ -3,7 +3,7 @@
 No job sets a watermark: a claim counts however late it arrives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,12 @@ STATE_BUCKETS = 4096
 IDS_PER_RANGE = 2**20
 
 
+def arriving_rows(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder. The files already there give its columns."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def ingest_reports(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> StreamingJob:
     """Append each report that lands in the input folder to the bronze table, by its own header."""
     bronze = lake.bronze(partition_by=BY_YEAR_AND_BATCH)

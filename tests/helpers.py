@@ -14,7 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from outlay.queries.inputs import TABLES, table_path
 
 RAW_FIELDS = [(name, pa.string()) for name in ("category", "items", "cost", "quanitity", "date", "remarks", "vendor")]
-LINEAGE_FIELDS = [("source_file", pa.string()), ("report_year", pa.int32()), ("ingestion_timestamp", pa.timestamp("us"))]
+LINEAGE_FIELDS = [
+    ("source_file", pa.string()),
+    ("report_year", pa.int32()),
+    ("ingestion_timestamp", pa.timestamp("us")),
+]
 BRONZE = pa.schema([("expenseid", pa.int64()), *RAW_FIELDS, *LINEAGE_FIELDS])
 SILVER = pa.schema(
     [
@@ -102,6 +106,10 @@ def _order(row):
     return [repr(cell) for cell in row if not isinstance(cell, float)], [c for c in row if isinstance(c, float)]
 
 
+def _sorted(rows):
+    return sorted(rows if isinstance(rows, list) else tuples(rows), key=_order)
+
+
 def _close(one, other):
     both_floats = isinstance(one, float) and isinstance(other, float)
     return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-9) if both_floats else one == other
@@ -109,7 +117,7 @@ def _close(one, other):
 
 def assert_same_rows(actual, expected):
     """The same rows equally often, in any order; doubles may differ in their last digits."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
@@ -138,6 +146,14 @@ def files_by_year(table):
     return found
 
 
+def forget_tables(lake):
+    """Leave the lake as a new session without a metastore finds it: files, but no tables."""
+    config = lake.config
+    for schema in filter(lake.spark.catalog.databaseExists, (config.bronze_schema, config.silver_schema)):
+        for table in lake.spark.sql(f"SHOW TABLES IN {schema}").collect():
+            lake.spark.sql(f"DROP TABLE {schema}.{table.tableName}")
+
+
 @contextmanager
 def settings(spark, changed):
     before = {key: spark.conf.get(key) for key in changed}

@@ -41,7 +41,11 @@ SHARED = {
     "remarks": [None, "", "  ", "null", "N/A", 'say "hi", then\\', "領収書 👍", "long, " * 4000],
     "source_file": ["ExpenseReport_2024.csv", "ExpenseReport_undated.csv"],
     "report_year": [None, 2021, 2023, 2024, 2024, 2025],
-    "ingestion_timestamp": [datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 59, 59, 999999), datetime(2025, 1, 1)],
+    "ingestion_timestamp": [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 12, 31, 23, 59, 59, 999999),
+        datetime(2025, 1, 1),
+    ],
 }
 RAW = SHARED | {
     "cost": [None, "", " ", "$", "20", "$1,234.50", "-$9.10", " 3.455 ", ".5", "5.", "+0.00005", "12,50", "(5.00)"]
@@ -71,7 +75,8 @@ def _silver(chance):
     choices = TYPED | {"cost": COSTS, "total_cost": AMOUNTS, "remarks": [*SHARED["remarks"][1:], "a\r\nb\rc\n"]}
     changes = [{"report_year": 2018, "category": name, "cost": None, "total_cost": None} for name in ("A", "B", None)]
     changes += [{"report_year": 2019, "category": name} for name in ("A", None)]
-    changes += [{"items": "licence", "date": date(2023 + month // 12, month % 12 + 1, 28)} for month in (9, 10, 11, 12, 14)]
+    changes += [{"items": "licence", "date": date(2023 + no // 12, no % 12 + 1, 28)} for no in (9, 10, 11, 12, 14)]
+    changes += [{"items": "server", "expenseid": no, "total_cost": Decimal(500)} for no in (700, 700, 701, None)]
     changes += [{"expenseid": 500 + day, "date": date(2024, 5, day)} for day in (1, 4, 7, 7, 10, 14)]
     return _draw(chance, choices, 900) + [PLAIN_SILVER_ROW | change for change in changes]
 
@@ -102,12 +107,13 @@ def _report_lines(chance):
     reports = {"raw/ExpenseReport_2026.csv": [HEADER]}
     reports["raw/typed_2020.csv"] = ["a,b,c,d,e", "1,2147483648,1.,2024-02-29,", "-2,+3,99999999999999999999,,"]
     for path, header in headers.items():
-        names = [name.lower().replace("quantity", "quanitity") for name in next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}")]))]
+        bare_header = header.lstrip("\N{BYTE ORDER MARK}")
+        names = [name.lower().replace("quantity", "quanitity") for name in next(csv.reader([bare_header]))]
         lines = [
             _csv_line([row.get(name, "x") for name in names], chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
             for row in _draw(chance, RAW, 30)
         ]
-        reports[path] = [header, *lines, "", "   ", "\t", ",,,", "7,short", "#8," * 12, header.lstrip("\N{BYTE ORDER MARK}")]
+        reports[path] = [header, *lines, "", "   ", "\t", ",,,", "7,short", "#8," * 12, bare_header]
     rows = [
         {"file_path": path, "line_no": 3 * number + 2, "line_text": text}
         for path, lines in reports.items()

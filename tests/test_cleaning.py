@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from outlay.columns import SILVER_COLUMNS
 from outlay.config import CleaningRules
 from outlay.functions.money import divide_to_cents
-from outlay.operators.cleaning import clean_and_unite, clean_expenses, rejected_rows
+from outlay.operators.cleaning import clean_and_unite, clean_expenses, rejected_rows, with_numeric_ids
 from tests.helpers import bronze_rows, settings, table_of, tuples, values
 
 # The damaged cells are made up for the test.
@@ -111,7 +111,9 @@ def test_a_missing_column_is_an_error(spark):
 
 def test_rules_add_date_formats_and_treat_blank_remarks_as_missing(spark):
     rules = CleaningRules(("dd/MM/yyyy", "MM/dd/yyyy"), missing_remark="-", blank_remarks_are_missing=True)
-    bronze = bronze_rows(spark, {"date": "01/05/2024", "remarks": " "}, {"date": "01/13/2024"}, {"date": "01/05/+02024"})
+    bronze = bronze_rows(
+        spark, {"date": "01/05/2024", "remarks": " "}, {"date": "01/13/2024"}, {"date": "01/05/+02024"}
+    )
     assert tuples(clean_expenses(bronze, rules).select("date", "remarks")) == [
         (date(2024, 5, 1), "-"),
         (date(2024, 1, 13), "approved"),
@@ -137,4 +139,6 @@ def test_an_expense_is_cleaned_alike_whatever_types_it_arrived_in(spark):
 
 def test_text_ids_unite_with_numeric_ones(spark):
     numeric = bronze_rows(spark, {"expenseid": 7})
-    assert values(clean_and_unite([numeric, numeric.withColumn("expenseid", F.lit("E-8"))]), "expenseid") == ["7", "E-8"]
+    united = clean_and_unite([numeric, numeric.withColumn("expenseid", F.lit("E-8"))])
+    assert values(united, "expenseid") == ["7", "E-8"]
+    assert values(with_numeric_ids(united), "expenseid") == [7, None]

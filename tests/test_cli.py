@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 
 from outlay.cli import main
-from tests.helpers import values, write_report
+from outlay.plans import gold
+from tests.helpers import bronze_rows, corrections, forget_tables, tuples, values, write_report
 
 
 @pytest.fixture
@@ -12,9 +13,8 @@ def outlay(lake):
     options = [
         *("--bronze-schema", config.bronze_schema, "--silver-schema", config.silver_schema),
         *("--gold-schema", config.gold_schema, "--location", config.location),
-        *("--checkpoint-folder", config.checkpoint_folder),
     ]
-    return lambda *arguments: main([*map(str, arguments), *options])
+    return lambda *arguments: main([*map(str, arguments), *options], lake.spark)
 
 
 @pytest.fixture
@@ -24,6 +24,10 @@ def reports(tmp_path):
     return tmp_path / "raw"
 
 
+def yearly_spend(lake):
+    return dict(tuples(gold.gold_table(lake, gold.BY_YEAR).read()))
+
+
 def test_run_and_export(outlay, lake, reports, tmp_path, capsys):
     assert outlay("run", reports, "--date-format", "MM/dd/yyyy") == 0
     assert "Travel" in capsys.readouterr().out
@@ -50,3 +54,40 @@ def test_check_fails_on_a_malformed_line(outlay, reports, capsys):
 def test_watched_reports_can_be_cleaned_in_batch(outlay, lake, reports):
     assert [outlay("watch", reports), outlay("watch", reports), outlay("silver")] == [0, 0, 0]
     assert lake.silver().count_by_year() == {2024: 1, None: 1}
+
+
+def test_a_backfill_is_continued_in_a_later_session(outlay, lake, reports, capsys):
+    assert outlay("backfill", reports, "--name", "history", "--max-steps", 1) == 0
+    assert "steps remain" in capsys.readouterr().out
+    forget_tables(lake)
+    assert outlay("backfill", reports, "--name", "history") == 0
+    assert "finished" in capsys.readouterr().out
+    assert yearly_spend(lake) == {2024: 10, None: 1}
+
+
+def test_restatements_late_reports_and_corrections_reach_gold(spark, outlay, lake, reports, tmp_path):
+    assert outlay("restate", reports) == 0
+    late = write_report(tmp_path, "late/ExpenseReport_2024.csv", "3,fuel,diesel,$4,1,,,Pump")
+    assert outlay("append", late.parent) == 0
+    assert yearly_spend(lake) == {2024: 14, None: 1}
+
+    corrections(spark, {"expenseid": 3, "cost": "$40"}).write.parquet(str(tmp_path / "feed"))
+    assert outlay("correct", tmp_path / "feed") == 0
+    assert yearly_spend(lake) == {2024: 50, None: 1}
+
+
+def test_a_table_fed_by_a_stream_can_be_maintained(spark, outlay, lake, tmp_path, caplog):
+    bronze_rows(spark, {}, {"expenseid": 2}).repartition(2).write.parquet(str(tmp_path / "inbox"))
+    for command in (["stream", "clean", tmp_path / "inbox"], ["compact", "silver"], ["views", "silver"]):
+        assert outlay(*command) == 0
+    assert len(lake.silver().read().inputFiles()) == 1
+
+    assert outlay("verify", "silver", "expenses_2024", "--rows", 1) == 0
+    assert "`expenses_2024` holds 2 rows" in caplog.text
+    assert caplog.text.count("sample:") == 1
+
+
+def test_the_help_lists_the_analyses(capsys):
+    with pytest.raises(SystemExit):
+        main(["analyse", "--help"])
+    assert "vendor_pareto" in capsys.readouterr().out

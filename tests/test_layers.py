@@ -29,7 +29,8 @@ def test_a_run_can_be_repeated_whole_or_for_one_year(spark, tmp_path):
     first, second = ({each.table: each.row_count for each in layers.run_layers(lake)} for _ in range(2))
     assert first == second
     assert len(first) == 11
-    assert [first[table.full_name] for table in (lake.bronze(), lake.silver(), lake.silver(silver.REJECTS))] == [3, 3, 1]
+    expense_tables = (lake.bronze(), lake.silver(), lake.silver(silver.REJECTS))
+    assert [first[table.full_name] for table in expense_tables] == [3, 3, 1]
 
     yearly = [lake.bronze(), lake.silver(), *(gold.gold_table(lake, n) for n in (gold.BY_VENDOR, gold.YEARLY_SUMMARY))]
     before = [files_by_year(table)[2024] for table in yearly]
@@ -69,7 +70,26 @@ def test_reconciliation_notices_lost_rows_and_stale_gold(spark, lake, rows):
     layers.reload_years(lake, rows, gold.publish_breakdowns)
     lake.bronze().append(bronze_rows(spark, {"report_year": None}))
     lake.silver().store(clean_expenses(bronze_rows(spark, {"report_year": 2023, "cost": "11"})), years=[2023])
-    assert dict(tuples(layers.reconcile(lake).select("report_year", "balanced"))) == {2023: False, 2024: True, None: False}
+    balanced = dict(tuples(layers.reconcile(lake).select("report_year", "balanced")))
+    assert balanced == {2023: False, 2024: True, None: False}
+
+    layers.refresh_years(lake, [2023, None], gold.publish_breakdowns)
+    assert all(values(layers.reconcile(lake), "balanced"))
+
+
+def test_appended_rows_reach_gold_without_rewriting_other_years(spark, lake, rows):
+    layers.reload_years(lake, rows, gold.publish_category_loads)
+    before = files_by_year(lake.silver())[2024]
+    assert layers.append_rows(lake, bronze_rows(spark, {"report_year": 2023}), gold.publish_category_loads) == [2023]
+    assert values(gold.gold_table(lake, gold.CATEGORY_LOADS).read([2023]), "total_spend") == [20]
+    assert files_by_year(lake.silver())[2024] == before
+
+
+def test_a_correction_that_empties_a_year_removes_it_from_every_layer(spark, lake, rows):
+    layers.reload_years(lake, rows, gold.publish_category_loads)
+    moved = corrections(spark, {"expenseid": 1, "report_year": 2025})
+    assert layers.apply_corrections(lake, moved, gold.publish_category_loads) == [2023, 2025]
+    assert set(values(layers.layer_totals(lake, gold.CATEGORY_LOADS), "report_year")) == {2024, 2025, None}
 
 
 def test_the_strict_gate_writes_nothing_of_a_failing_year(lake, rows):
@@ -136,7 +156,9 @@ def test_a_run_needs_its_input_until_bronze_is_finished(lake, rows):
 
 
 def test_a_batch_counts_once_and_leaves_other_years_alone(spark, lake, rows):
-    late = bronze_rows(spark, {"category": "meals", "cost": "0.01"}, {"report_year": None, "category": None}, {"category": "new"})
+    late = bronze_rows(
+        spark, {"category": "meals", "cost": "0.01"}, {"report_year": None, "category": None}, {"category": "new"}
+    )
     table = gold.add_batch(lake, rows, "first")
     before = files_by_year(table)[2023]
     # As if a first attempt had committed one year and then failed.
@@ -163,8 +185,9 @@ def test_merging_rewrites_only_the_years_concerned_and_can_be_repeated(spark, la
         {"change_id": 5, "expenseid": 1, "change_type": "DELETE"},
         {"change_id": 6, "expenseid": None, "change_type": "delete"},
     )
-    assert [bronze.merge_corrections(lake, feed) for _ in range(2)] == [3, 3]
+    assert [bronze.merge_corrections(lake, feed).row_count for _ in range(2)] == [3, 3]
     assert_same_rows(
-        table.read().selectExpr("int(expenseid)", "report_year", "cost"), [(1, 2023, "10"), (None, 2024, "TBD"), (2, 2025, "8")]
+        table.read().selectExpr("int(expenseid)", "report_year", "cost"),
+        [(1, 2023, "10"), (None, 2024, "TBD"), (2, 2025, "8")],
     )
     assert files_by_year(table)[2023] == before

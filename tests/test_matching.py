@@ -45,7 +45,8 @@ def test_category_suggestions(spark, max_distance):
 
 def test_vendor_clusters(spark):
     chance = random.Random(5)
-    texts = chance.sample(mistyped(chance, ["Eastgate", "Öbel & 𐐨o 24", "Northline Rail", "aaaaaaaaa"], 300, "aAö- 7"), 260)
+    names = ["Eastgate", "Öbel & 𐐨o 24", "Northline Rail", "aaaaaaaaa"]
+    texts = chance.sample(mistyped(chance, names, 300, "aAö- 7"), 260)
     counts = Counter([*texts, "", "?", "!"])
     form = {text: "".join(c for c in text.lower() if c.isalpha() or c.isdecimal()) for text in counts}
 
@@ -70,7 +71,8 @@ def test_similar_items(spark, threshold):
     for size in (1, 2, 3, 4, 5, 8, 9, 10, 14, 25, 40):
         words = chance.sample(vocabulary, size)
         for _ in range(14):
-            varied = chance.sample(words, size - chance.randint(0, size // 4)) + chance.sample(vocabulary, chance.randint(0, 2))
+            varied = chance.sample(words, size - chance.randint(0, size // 4))
+            varied += chance.sample(vocabulary, chance.randint(0, 2))
             texts.add(chance.choice([str.upper, str.lower])(chance.choice([" ", ", ", "_"]).join(varied)))
 
     sets = {text: {"".join(run) for is_word, run in groupby(text.lower(), str.isalnum) if is_word} for text in texts}
@@ -93,12 +95,34 @@ def test_cases_follow_chains_across_days_and_through_reused_ids(spark):
     unmatched = [claim(30, 13), claim(30, 14), claim(None, 14), claim(31, 0, None), claim(32, 0, None)]
     silver = silver_rows(spark, *chain, *chain, *through_reused_id, *unmatched)
 
-    assert sorted(tuples(claims.matching_claims(silver).drop("amount"))) == [(3, 20, 1), (7, 8, 3), (7, 20, 0), (8, 9, 3)]
+    pairs = claims.matching_claims(silver).drop("amount")
+    assert sorted(tuples(pairs)) == [(3, 20, 1), (7, 8, 3), (7, 20, 0), (8, 9, 3)]
     assert sorted(tuples(claims.claim_cases(silver))) == [(expenseid, 3, 5) for expenseid in (3, 7, 8, 9, 20)]
 
 
+@pytest.mark.parametrize("max_days", [0, 3, 10])
+def test_claims_match_on_whichever_days_they_fall(spark, max_days):
+    chance = random.Random(8)
+    # The days lie on both sides of 1970, from which they are counted.
+    claimed = [(chance.randrange(300), chance.randrange(-20_000, -19_400)) for _ in range(250)]
+    distances = {}
+    for (one, day), (other, other_day) in combinations(sorted(claimed), 2):
+        if one != other and (apart := abs(day - other_day)) <= max_days:
+            distances[one, other] = min(apart, distances.get((one, other), apart))
+
+    silver = silver_rows(spark, *(claim(*each) for each in claimed))
+    pairs = [(*pair, apart) for pair, apart in distances.items()]
+    cases = [(member, min(case), len(case)) for case in linked_groups(distances) for member in case]
+    assert_same_rows(claims.matching_claims(silver, max_days).drop("amount"), pairs)
+    assert_same_rows(claims.claim_cases(silver, max_days), cases)
+
+
 def test_a_charge_claimed_very_often_is_one_case_without_forming_its_pairs(spark):
     silver = spark.range(200_000).selectExpr(
-        "id AS expenseid", "'v' AS vendor", "'i' AS items", "5.00 AS total_cost", "DATE '2024-01-01' + int(id % 3) AS date"
+        "id AS expenseid",
+        "'v' AS vendor",
+        "'i' AS items",
+        "5.00 AS total_cost",
+        "DATE '2024-01-01' + int(id % 3) AS date",
     )
     assert tuples(claims.claim_cases(silver).groupBy("group_id", "group_size").count()) == [(0, 200_000, 200_000)]

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from outlay.models.segments import segment_vendors
 from outlay.models.unit_costs import CostModel
 from outlay.queries import models
 from outlay.queries.inputs import SILVER, load, table_path
-from tests.helpers import assert_same_rows, run_sql, silver_rows, tuples, values
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings, silver_rows, tuples, values
 
 NULL = "<null>"
 
@@ -82,6 +83,41 @@ def test_held_out_answers_never_reach_a_model(spark, data_dirs, tmp_path, query,
     assert_same_rows(*(query(spark, folder).drop(column) for folder in folders))
 
 
+@pytest.mark.parametrize(
+    "query", [models.predict_expense_category, models.predict_unit_cost, models.expense_anomaly_scores]
+)
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, data_dirs, query):
+    broadcast = tuples(query(spark, data_dirs["odd"]))
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(query(spark, data_dirs["odd"]), broadcast)
+
+
+def test_a_new_item_is_known_by_its_words_and_a_generic_one_by_its_vendor(spark):
+    shops = {"Fuel": ("diesel", "Pump"), "Meals": ("lunch", "Kettle")}
+    bought = [
+        {"category": category, "items": item, "vendor": vendor}
+        for category, (own_item, vendor) in shops.items()
+        for item in (own_item, "service fee")
+    ]
+    model = CategoryModel.fit(silver_rows(spark, *bought * 20, bought[0]))
+    asked = {("Team LUNCH", None): "Meals", ("service fee", "Kettle"): "Meals", ("unheard of", "Nobody"): "Fuel"}
+    predicted = model.predict(silver_rows(spark, *({"items": item, "vendor": vendor} for item, vendor in asked)))
+    assert {(row.items, row.vendor): row.predicted_category for row in predicted.collect()} == asked
+
+
+def test_a_generic_item_is_priced_by_its_category_and_follows_the_drift(spark):
+    prices = {"Fuel": 2, "Legal": 500}
+    bought = [
+        {"items": "fee", "category": name, "date": date(2020 + age, 6, 1), "cost": price * Decimal("1.1") ** age}
+        for name, price in prices.items()
+        for age in range(4)
+    ]
+    asked = silver_rows(spark, *({"items": "fee", "category": name, "date": date(2024, 6, 1)} for name in prices))
+    predicted = CostModel.fit(silver_rows(spark, *bought * 25)).predict(asked)
+    expected = {name: price * 1.1**4 for name, price in prices.items()}
+    assert dict(tuples(predicted.select("category", "predicted_cost"))) == pytest.approx(expected, rel=0.02)
+
+
 def test_models_learn_from_a_single_row(spark):
     known = silver_rows(spark, {"items": None, "vendor": None, "date": None})
     unseen = silver_rows(spark, {"category": None, "date": date(9999, 1, 1)})
@@ -106,10 +142,8 @@ def test_forecast(spark, data_dirs, tables):
 
     months = [f"{year}-{month:02d}" for year in (2025, 2026) for month in range(1, 13)]
     known = {category for category, month in spend if month < "2025"}
-    assert_same_rows(
-        [row[:3] for row in rows],
-        [(name, month, spend.get((name, month), 0.0) if month < "2026" else None) for name in known for month in months],
-    )
+    actuals = [(*key, spend.get(key, 0.0) if key[1] < "2026" else None) for key in product(known, months)]
+    assert_same_rows([row[:3] for row in rows], actuals)
     assert all(0 <= predicted < np.inf for *_, predicted in rows)
     backtest = [row for row in rows if row[2] is not None]
     error = sum(abs(predicted - actual) for *_, actual, predicted in backtest)
@@ -118,6 +152,12 @@ def test_forecast(spark, data_dirs, tables):
     assert error < naive or tables == "odd"
 
 
+def test_a_runaway_load_is_not_expected_again(spark):
+    steady = [{"report_year": year, "date": date(year, month, 9)} for year in (2023, 2024) for month in range(1, 13)]
+    forecast = forecast_spend(silver_rows(spark, *steady * 10, *[steady[-1]] * 500), backtest_year=2025)
+    assert values(forecast.rows, "forecast_spend") == pytest.approx([100] * 24)
+
+
 def test_the_backtest_does_not_see_its_own_year(spark, data_dirs, tmp_path):
     folders = (data_dirs["sample"], with_newest_year_changed(spark, data_dirs["sample"], tmp_path, "total_cost", "1"))
     forecasts = (models.forecast_category_spend(spark, folder) for folder in folders)

@@ -10,6 +10,7 @@ from outlay.queries import (
     cleaning,
     ingest,
     layers,
+    maintenance,
     prices,
     quality,
     spellings,
@@ -53,14 +54,19 @@ STATEMENTS = {
     layers.reload_restated_years: layers.RESTATED_CATEGORY_LOADS_SQL,
     layers.refresh_gold_incrementally: layers.REFRESHED_CATEGORY_SPEND_SQL,
     layers.reconcile_layer_totals: layers.RECONCILIATION_SQL,
+    maintenance.compact_bronze_files: maintenance.COMPACTED_ROWS_SQL,
+    maintenance.publish_year_views: maintenance.YEAR_VIEW_MEASURES_SQL,
     changes.merge_expense_corrections: changes.CORRECTED_BRONZE_SQL,
     changes.expense_version_history: changes.VERSION_HISTORY_SQL,
     changes.dedupe_latest_load: changes.LATEST_LOADS_SQL,
     changes.restatement_diff: changes.RESTATEMENT_CHANGES_SQL,
+    changes.propagate_corrections: changes.CORRECTED_CATEGORY_SPEND_SQL,
     quality.export_yearly_csv: quality.SILVER_ROWS_SQL,
     quality.bronze_column_profile: quality.COLUMN_PROFILE_SQL,
     quality.expense_id_conflicts: quality.ID_CONFLICTS_SQL,
     quality.expense_id_gaps: quality.ID_GAPS_SQL,
+    quality.repeated_spend_by_category: quality.REPEATED_SPEND_SQL,
+    quality.load_quality_trend: quality.LOAD_QUALITY_SQL,
     audit.largest_expenses_per_year: audit.LARGEST_EXPENSES_SQL,
     audit.category_spend_percentiles: audit.AMOUNT_PERCENTILES_SQL,
     audit.item_cost_outliers: audit.COST_OUTLIERS_SQL,
@@ -68,11 +74,13 @@ STATEMENTS = {
     audit.audit_sample_by_value: audit.MONETARY_UNIT_SAMPLE_SQL,
     audit.duplicate_claim_pairs: audit.MATCHING_CLAIMS_SQL,
     audit.duplicate_claim_groups: audit.CLAIM_CASES_SQL,
+    audit.split_purchases: audit.SPLIT_PURCHASES_SQL,
     trends.category_year_over_year: trends.YEAR_OVER_YEAR_SQL,
     trends.category_year_to_date: trends.YEAR_TO_DATE_SQL,
     trends.category_month_pivot: trends.MONTH_SHEET_SQL,
     trends.spend_as_of_month_end: trends.SPEND_KNOWN_BY_LOAD_MONTH_SQL,
     trends.late_and_out_of_period_spend: trends.CUT_OFF_SQL,
+    trends.late_claim_accruals: trends.ACCRUALS_SQL,
     vendors.top_vendors_per_category: vendors.TOP_VENDORS_SQL,
     vendors.vendor_pareto: vendors.PARETO_CLASSES_SQL,
     vendors.vendor_concentration: vendors.CONCENTRATION_SQL,
@@ -115,7 +123,7 @@ def results(request, spark, data_dirs):
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["larger", "odd", "empty"])
 def test_query_matches_its_statement(results, data_dirs, tables, query):
     actual, expected = results[query, tables].result(), run_sql(STATEMENTS[query], data_dirs[tables])
     if query in STAMPED_WITH_THE_CLOCK:

@@ -52,7 +52,8 @@ def test_the_table_is_scanned_once_and_aggregated_before_the_first_shuffle(spark
 
 
 def test_only_the_needed_columns_are_read(spark, sample):
-    assert "ReadSchema: struct<total_cost:decimal(18,2),vendor:string>" in physical_plan(summaries.spend_by_vendor(spark, sample))
+    plan = physical_plan(summaries.spend_by_vendor(spark, sample))
+    assert "ReadSchema: struct<total_cost:decimal(18,2),vendor:string>" in plan
 
 
 @pytest.mark.parametrize(
@@ -67,7 +68,9 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, sample, query):
     [
         audit.duplicate_claim_pairs,
         changes.restatement_diff,
+        prices.recurring_charges,
         quality.expense_id_conflicts,
+        quality.repeated_spend_by_category,
         spellings.category_spelling_fixes,
         spellings.similar_item_descriptions,
     ],

@@ -8,7 +8,7 @@ import pytest
 
 from outlay.columns import BRONZE_COLUMNS, RAW_COLUMNS
 from outlay.operators.cleaning import clean_expenses
-from outlay.operators.report_checks import check_headers, malformed_lines
+from outlay.operators.report_checks import check_headers, infer_column_types, malformed_lines
 from outlay.sources.landing import land_reports
 from outlay.sources.reports import ReportFiles, numbered_lines, read_reports, read_typed_report
 from tests.helpers import AS_IF_LARGE, HEADER, LINES, assert_same_rows, frame, settings, tuples, values, write_report
@@ -26,11 +26,13 @@ def lines_of(spark, *texts, path="raw/ExpenseReport_2024.csv"):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     write_report(tmp_path, "a/ExpenseReport_2024.csv", LINE, header="\N{BYTE ORDER MARK}" + HEADER, line_end="\r\n")
     turned = "VENDOR,Extra,remarks,Date,Quantity,Cost,Items,Category,ExpenseID,Cost"
-    write_report(tmp_path, "unit_1999/b +%20[x]_2025.CSV", "Northline,x,ok,2024-03-01,2,$5,ticket,Travel,1,9", header=turned)
+    turned_line = "Northline,x,ok,2024-03-01,2,$5,ticket,Travel,1,9"
+    write_report(tmp_path, "unit_1999/b +%20[x]_2025.CSV", turned_line, header=turned)
     write_report(tmp_path, "ExpenseReport_2022.csv/part-00000.csv", LINE)
     (tmp_path / "undated.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{LINE}".encode()))
     write_report(tmp_path, "ExpenseReport_2026.csv")
-    write_report(tmp_path, "notes_2024.txt", LINE)
+    for no_report in ("notes_2024.txt", "ExpenseReport_2022.csv.bak", "part-list"):
+        write_report(tmp_path, no_report, LINE)
 
     assert_same_rows(
         read_reports(spark, str(tmp_path)).drop("ingestion_timestamp"),
@@ -41,7 +43,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
             (*CELLS, "undated.csv.gz", None),
         ],
     )
-    assert set(values(read_reports(spark, str(tmp_path), years=[2022, None]), "report_year")) == {2022, None}
+    assert set(values(read_reports(spark, str(tmp_path), years=[1999, 2022, None]), "report_year")) == {2022, None}
 
 
 def test_fields_stay_as_written(spark, tmp_path):
@@ -55,7 +57,8 @@ def test_fields_stay_as_written(spark, tmp_path):
         "ExpenseID,Items,Remarks": ("ExpenseID", "Items", "Remarks"),
     }
     write_report(tmp_path, "r.csv", *lines, "", "   ", *lines, header="ExpenseID,Items,Remarks")
-    assert_same_rows(read_reports(spark, str(tmp_path)).select("expenseid", "items", "remarks"), list(lines.values()) * 2)
+    bronze = read_reports(spark, str(tmp_path))
+    assert_same_rows(bronze.select("expenseid", "items", "remarks"), list(lines.values()) * 2)
 
 
 @pytest.mark.parametrize("conditions", [TINY_SPLITS, TINY_SPLITS | AS_IF_LARGE])
@@ -85,6 +88,27 @@ def test_a_file_that_lands_during_a_load_is_left_for_the_next(spark, tmp_path):
     assert values(files.bronze_rows(), "source_file") == ["first.csv"]
 
 
+def test_files_of_other_years_are_not_opened(spark, tmp_path):
+    write_report(tmp_path, "ExpenseReport_2024.csv", LINE)
+    (tmp_path / "ExpenseReport_2023.csv.gz").write_bytes(b"no archive")
+    assert read_reports(spark, str(tmp_path), years=[2024, None]).count() == 1
+
+
+def test_a_columns_type_must_fit_all_its_values(spark, tmp_path):
+    columns = {
+        ("1", "-2147483648"): "int",
+        ("1", "2147483648"): "bigint",
+        ("1", "9" * 20): "double",
+        ("+1", ".5"): "double",
+        ("2024-02-29", ""): "date",
+        **dict.fromkeys([("2024-02-29", "1"), ("1", " 2"), ("1", "$2"), ("1", "."), ("", "")], "string"),
+    }
+    write_report(tmp_path, "r.csv", *map(",".join, zip(*columns)), header=",".join("c" * len(columns)))
+    files = ReportFiles.in_folder(spark, str(tmp_path))
+    inferred = infer_column_types(files.headers(), files.records()).orderBy("position")
+    assert values(inferred, "inferred_type") == list(columns.values())
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     bronze = read_reports(spark, str(tmp_path))
     assert (bronze.columns, bronze.count()) == (list(BRONZE_COLUMNS), 0)

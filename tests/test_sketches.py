@@ -29,8 +29,10 @@ def test_distinct_vendors(spark, data_dir):
     groups = defaultdict(list)
     named = load(spark, data_dir, SILVER).where("vendor IS NOT NULL")
     for year, category, vendor in tuples(named.select("report_year", "category", "vendor")):
-        for key in [("year_category", year, category), ("year", year, None), ("category", None, category), ("all", None, None)]:
-            groups[key].append(vendor)
+        groups["year_category", year, category].append(vendor)
+        groups["year", year, None].append(vendor)
+        groups["category", None, category].append(vendor)
+        groups["all", None, None].append(vendor)
 
     result = tuples(estimates.approx_distinct_vendors(spark, data_dir))
     assert Counter(row[:4] for row in result) == Counter((*key, len(vendors)) for key, vendors in groups.items())

@@ -77,7 +77,8 @@ def test_a_stream_without_its_checkpoint_refuses_to_double_a_table(spark, tmp_pa
 
 
 def test_cleaning_fills_silver_and_the_rejects_once(spark, lake, through):
-    silver = through(jobs.clean_expenses, bronze_rows(spark, {}, {"cost": "TBD"}), bronze_rows(spark, {}, {"date": "soon"}))
+    first, second = bronze_rows(spark, {}, {"cost": "TBD"}), bronze_rows(spark, {}, {"date": "soon"})
+    silver = through(jobs.clean_expenses, first, second)
     assert sorted(values(silver, "rejected")) == [False, False, True, True]
     assert_same_rows(
         lake.silver(REJECTS).read().select("cost", "date", "reason"),
@@ -102,7 +103,7 @@ def test_a_late_claim_revises_a_week_long_past(spark, through):
 
 def test_copies_are_dropped_across_restarts(spark, through):
     first = bronze_rows(spark, {"vendor": None}, {"vendor": None}, {"expenseid": None})
-    second = bronze_rows(spark, {"vendor": None, "report_year": 2025}, {"cost": "11"}, {"cost": "11"}, {"expenseid": None})
+    second = bronze_rows(spark, {"vendor": None, "report_year": 2025}, *[{"cost": "11"}] * 2, {"expenseid": None})
     passed = through(jobs.drop_copies, first, second)
     assert_same_rows(passed.select("expenseid", "cost"), [(1, "10"), (1, "11"), (None, "10"), (None, "10")])
 
@@ -115,12 +116,29 @@ def test_only_a_newer_upsert_revives_a_deleted_expense(spark, through):
         {"change_id": 9, "expenseid": 2},
     )
     state = through(jobs.apply_corrections, deletes, upserts, buckets=2)
-    assert_same_rows(state.select("expenseid", "is_deleted", "cost"), [(1, True, None), (2, False, "10"), (3, True, None)])
+    assert_same_rows(
+        state.select("expenseid", "is_deleted", "cost"), [(1, True, None), (2, False, "10"), (3, True, None)]
+    )
+
+
+def test_a_batch_rewrites_only_its_id_ranges_and_leaves_no_scratch_files(spark, lake, tmp_path):
+    def state_files_after(*ids):
+        corrections(spark, *({"change_id": n, "expenseid": n} for n in ids)).write.parquet(str(tmp_path), "append")
+        job = jobs.apply_corrections(lake, jobs.arriving_rows(spark, str(tmp_path)), ids_per_range=100)
+        job.drain()
+        return dict(tuples(job.table.read().select("expenseid", "_metadata.file_path")))
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(shared.iterdir())
+    before, after = state_files_after(1, 101), state_files_after(102)
+    assert after[1] == before[1]
+    assert after[101] == after[102] != before[101]
+    assert set(shared.iterdir()) == folders
 
 
 def test_alerts_need_last_years_baseline_and_more_than_half_again(spark, through):
     history = silver_rows(spark, {"report_year": 2023})
     first = silver_rows(spark, {"cost": Decimal(15)}, {"cost": Decimal("15.0001")})
-    second = silver_rows(spark, {"cost": Decimal(99)}, {"cost": Decimal(99)}, {"cost": Decimal(98), "report_year": 2025})
+    second = silver_rows(spark, *[{"cost": Decimal(99)}] * 2, {"cost": Decimal(98), "report_year": 2025})
     alerts = through(jobs.alert_on_prices, first, second, history=history)
     assert sorted(values(alerts, "cost")) == [Decimal("15.0001"), 99, 99]

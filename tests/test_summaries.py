@@ -34,7 +34,8 @@ def test_ties_repeat_a_years_rows_and_the_null_year_has_no_top(silver):
 
 def test_without_ties_each_category_has_one_row(silver):
     summary = summaries.combined_summary(summaries.category_spend(silver), keep_ties=False)
-    assert_same_rows(summary.select("report_year", "top_category"), [(2024, "Fuel")] * 3 + [(2020, "Fuel"), (None, None)])
+    expected = [(2024, "Fuel")] * 3 + [(2020, "Fuel"), (None, None)]
+    assert_same_rows(summary.select("report_year", "top_category"), expected)
 
 
 def test_a_vendor_named_like_a_category_is_matched_within_its_year(silver):

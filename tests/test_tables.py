@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -5,9 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import Lake
+from outlay.plans.maintenance import compact, publish_year_views
 from outlay.sources.exports import export_by_year, read_export
 from outlay.sources.tables import LayoutMismatch
-from tests.helpers import assert_same_rows, bronze_rows, files_by_year, settings, silver_rows, values
+from tests.helpers import (
+    assert_same_rows,
+    bronze_rows,
+    files_by_year,
+    forget_tables,
+    settings,
+    silver_rows,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -65,6 +76,57 @@ def test_replacing_a_year_of_an_unpartitioned_table_is_refused(lake, rows):
     assert lake.bronze().count() == 4
 
 
+def test_a_lake_without_a_location_leaves_the_files_to_the_catalog(spark, lake, rows):
+    table = Lake(spark, replace(lake.config, location=None)).bronze().store(rows)
+    table.store(rows.where("report_year = 2023"), years=[2023, None])
+    assert table.count_by_year() == {2023: 1, 2024: 2}
+    assert table.overwrite(rows.limit(1)) == 1
+
+
+@pytest.mark.parametrize("kept", [[2024, None], [None]])
+def test_a_later_session_finds_the_tables_as_they_were_left(spark, lake, table, rows, kept):
+    table.store(rows.limit(0), years={2023, 2024} - set(kept))
+    layout, stored = table.read().dtypes, tuples(table.read())
+    forget_tables(lake)
+
+    reopened = Lake.open(spark, lake.config).bronze()
+    assert reopened.read().dtypes == layout
+    assert_same_rows(reopened.read(), stored)
+    assert reopened.store(rows, years=[2023]).count() == len(stored) + 1
+    assert reopened.store(rows).count() == 4
+
+
+def test_files_that_the_catalog_does_not_know_are_never_overwritten(spark, lake, table, rows):
+    forget_tables(lake)
+    for write in (table.overwrite, table.append):
+        with pytest.raises(FileExistsError, match="Lake.open"):
+            write(rows.limit(1))
+    assert spark.read.parquet(table.folder).count() == 4
+
+
+def test_attached_files_keep_their_partitions(lake, table):
+    assert lake.silver().attach(table.folder).count_by_year() == {2023: 1, 2024: 2, None: 1}
+
+
+def test_compaction_merges_small_files_only_and_keeps_every_row(spark, lake, rows):
+    table = lake.bronze().store(rows.coalesce(1))
+    table.insert(bronze_rows(spark, {}, {"report_year": None}))
+    stored, before = tuples(table.read()), files_by_year(table)
+
+    assert compact(table, small_file_bytes=100) == []
+    assert [compact(table), compact(table)] == [[2024, None], []]
+    assert_same_rows(table.read(), stored)
+    assert {len(files) for files in files_by_year(table).values()} == {1}
+    assert files_by_year(table)[2023] == before[2023]
+
+
+def test_year_views_follow_their_table(table, rows):
+    views = {view.name: view for view in publish_year_views(table)}
+    assert list(views) == ["expenses_2023", "expenses_2024", "expenses_undated"]
+    table.overwrite(rows.union(rows).drop("remarks"))
+    assert [view.count() for view in views.values()] == [2, 4, 2]
+
+
 def test_verification_counts_all_rows_and_samples_some(table):
     verification = table.verify(sample_size=3)
     assert (verification.row_count, len(verification.sample)) == (4, 3)
