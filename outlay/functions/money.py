@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from outlay.functions.numbers import whole_quotient
+
 COST_LIMIT = 10**12
 COST_TYPE = DecimalType(17, 4)
 # Wide enough for the greatest cost times the greatest 32-bit quantity.
@@ -31,11 +33,6 @@ def line_total(cost: Column, quantity: Column) -> Column:
     return F.round(cost * quantity, 2).cast(LINE_TOTAL_TYPE)
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient of two decimals, cut toward zero."""
-    return F.call_function("div", dividend, divisor)
-
-
 def divide_to_cents(amount: Column, count: Column) -> Column:
     """``amount / count`` in cents, halves away from zero; null when the count is zero.
 

@@ -18,15 +18,13 @@ RIDGE = 1
 _VECTORS = ("pair_count", "effect", "residual", "direction")
 
 
-def _with_response(links: DataFrame, state: Stored) -> Stored:
+def _with_response(links: DataFrame, items: Stored, state: Stored) -> Stored:
     """Add the ``response``: how fast each vendor's residual falls as all effects move along ``direction``."""
     directions = state.narrowed(state.rows.select("vendor_no", "direction"))
-    items = materialize(
-        lookup_join(links, directions, ["vendor_no"]).groupBy("item_no").agg(F.avg("direction").alias("absorbed"))
-    )
+    item_moves = lookup_join(links, directions, ["vendor_no"]).groupBy("item_no").agg(F.avg("direction"))
     response = F.col("direction") * (F.col("pair_count") + RIDGE) - F.col("absorbed")
     return materialize(
-        lookup_join(links, items, ["item_no"])
+        lookup_join(links, items.narrowed(item_moves.toDF("item_no", "absorbed")), ["item_no"])
         .unionByName(state.rows, allowMissingColumns=True)
         .groupBy("vendor_no")
         .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "absorbed")))
@@ -35,7 +33,7 @@ def _with_response(links: DataFrame, state: Stored) -> Stored:
     )
 
 
-def _solve_vendor_effects(links: DataFrame, vendors: Stored, tolerance: float, max_steps: int) -> Stored:
+def _solve_vendor_effects(links: DataFrame, items: Stored, vendors: Stored, tolerance: float, max_steps: int) -> Stored:
     """The ``effect`` of each ``vendor_no``, starting from the vendors' residuals at no effect."""
     # How far a vendor's effect is from the one that the current item effects call for.
     correction = F.col("residual") / (F.col("pair_count") + RIDGE)
@@ -51,7 +49,7 @@ def _solve_vendor_effects(links: DataFrame, vendors: Stored, tolerance: float, m
         # the direction in which the iteration is slowest.
         direction = correction - shift + F.col("direction") * (error / last_error)
         turned = state.withColumn("direction", direction).select("vendor_no", *_VECTORS)
-        stored, last_error = _with_response(links, stored.narrowed(turned)), error
+        stored, last_error = _with_response(links, items, stored.narrowed(turned)), error
         stride = error / stored.metrics["curvature"]
         state = stored.rows.withColumns(
             {
@@ -76,7 +74,7 @@ def price_levels(silver: DataFrame, tolerance: float = 0.0009, max_steps: int =
     vendors = materialize(beside_items.groupBy("vendor").agg(pair_count, residual).withColumn("vendor_no", number))
     links = materialize(lookup_join(beside_items, vendors, ["vendor"]).select("vendor_no", "item_no")).rows
 
-    effects = _solve_vendor_effects(links, vendors, tolerance, max_steps)
+    effects = _solve_vendor_effects(links, items, vendors, tolerance, max_steps)
     vendor_effects = lookup_join(vendors.rows, effects, ["vendor_no"]).select("vendor", "pair_count", "effect")
     item_effects = (
         lookup_join(pairs, vendors.narrowed(vendor_effects), ["vendor"])

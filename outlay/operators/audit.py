@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
-from outlay.functions.money import whole_quotient
+from outlay.functions.numbers import whole_quotient
 from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join, null_safe_join
 from outlay.scale.ordering import exact_distribution, ordered_scan

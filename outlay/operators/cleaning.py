@@ -63,6 +63,11 @@ def is_rejected(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Colu
     return reduce(lambda either, other: either | other, unreadable_cells(bronze, rules).values())
 
 
+def mark_rejected(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The bronze rows with ``is_rejected`` as the column ``rejected``."""
+    return bronze.withColumn("rejected", is_rejected(bronze, rules))
+
+
 def line_amount(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The ``total_cost`` that cleaning would give a bronze row."""
     cells = _typed_cells(bronze, rules)

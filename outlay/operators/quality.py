@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import RAW_COLUMNS, YEAR
-from outlay.config import CleaningRules
 from outlay.functions.money import sum_or_zero
+from outlay.functions.numbers import WORD_BITS, single_bit
 from outlay.functions.text import is_blank
-from outlay.operators.cleaning import DEFAULT_RULES, is_rejected
 from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join, null_safe_join
 from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize
 
 _CONTENT = ("items", "category", "cost", "quantity", "date", "vendor")
-_WORD_BITS = 64
 
 
 def column_profile(bronze: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -42,14 +40,14 @@ def column_profile(bronze: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> D
     )
 
 
-def load_quality(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, days: int = 28) -> DataFrame:
-    """Each load day's share of rows with unreadable cells, against that of the ``days`` before it.
+def load_quality(bronze: DataFrame, days: int = 28) -> DataFrame:
+    """Each load day's share of rows marked as ``rejected``, against that of the ``days`` before it.
 
     A day ``is_alarming`` if it has more such rows than chance explains, as when a sender changes a
     format: over four standard deviations more than expected, with one row of allowance for small loads.
     """
     daily = bronze.groupBy(F.to_date("ingestion_timestamp").alias("day")).agg(
-        F.count("*").alias("rows"), F.count_if(is_rejected(bronze, rules)).alias("rejected")
+        F.count("*").alias("rows"), F.count_if("rejected").alias("rejected")
     )
 
     def on_the_day(name: str) -> Column:
@@ -127,20 +125,18 @@ def id_gaps(silver: DataFrame) -> DataFrame:
 
     Ids are packed into 64-bit bitmaps before the shuffle, which shrinks running numbers 64-fold.
     """
-    bit = F.pmod("expenseid", F.lit(_WORD_BITS))
-    bitmap = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int")))
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda no: F.getbit("bitmap", no) == 1)
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda no: F.getbit("bitmap", no) == 1)
     ids = F.transform(set_bits, lambda no: F.col("base") + no)
     words = (
         silver.where(F.col("expenseid").isNotNull())
-        .groupBy((F.col("expenseid") - bit).alias("base"))
-        .agg(bitmap.alias("bitmap"))
+        .groupBy((F.col("expenseid") - F.pmod("expenseid", F.lit(WORD_BITS))).alias("base"))
+        .agg(F.bit_or(single_bit(F.col("expenseid"))).alias("bitmap"))
         .withColumn("first_id", F.col("base") + set_bits[0])
     )
     return (
         ordered_scan(words, groups=[], order=["base"], leads=["first_id"])
         .withColumn("lower", ids)
-        .withColumn("higher", F.array_append(F.slice("lower", 2, _WORD_BITS), F.col("next_first_id")))
+        .withColumn("higher", F.array_append(F.slice("lower", 2, WORD_BITS), F.col("next_first_id")))
         .select(F.inline(F.arrays_zip("lower", "higher")))
         .where("higher - 1 > lower")
         .selectExpr("lower + 1 AS gap_start", "higher - 1 AS gap_end", "higher - 1 - lower AS missing_count")

@@ -9,12 +9,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.functions.money import whole_quotient
+from outlay.functions.numbers import single_bit, whole_quotient
 from outlay.functions.text import letters_and_digits, word_set
 from outlay.scale.components import connected_components
 from outlay.scale.joins import lookup_join, tiled_join
 from outlay.scale.scratch import materialize
 
+_DIGEST_LENGTH = 64
+
 
 def _usage(silver: DataFrame, column: str) -> DataFrame:
     return (
@@ -66,19 +68,29 @@ def category_suggestions(silver: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
+def _key(text: Column) -> Column:
+    """A short text itself, and a digest for a long one, whose many signatures would each repeat it."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def _typo_links(forms: DataFrame) -> DataFrame:
-    """Links that connect the forms one edit apart.
+    """Links that connect the keys of forms that are one edit apart.
 
-    A form's patterns have a wildcard in place of one character or between two. Two forms share a
-    pattern exactly if they are one edit apart, so a pattern has at most one form per character of
-    the alphabet, and linking each to the least of them is enough.
+    Each form is listed whole and with each one character left out. Two forms are one edit apart if
+    what remains of one is the other, or if the same remains after leaving out the same place. So a
+    remainder has at most one form per place and character, and a star of links among them is enough.
     """
-    head, tail = F.left("form", "at"), F.substr("form", F.col("at") + F.col("covered") + 1)
+    remainder = F.concat(F.left("form", "at"), F.substr("form", F.col("at") + 2))
+    left_out = F.when(F.col("at") < F.length("form"), F.col("at"))
+    whole_form = F.min(F.when(F.col("at").isNull(), F.col("source"))).over(Window.partitionBy("remainder"))
+    least_alike = F.min("source").over(Window.partitionBy("remainder", "at"))
     return (
-        forms.withColumn("covered", _each(0, 1))
-        .withColumn("at", _each(0, F.length("form") - F.col("covered")))
-        .select(F.col("form").alias("source"), F.concat(head, F.lit("?"), tail).alias("pattern"))
-        .select("source", F.min("source").over(Window.partitionBy("pattern")).alias("target"))
+        forms.withColumn("source", _key(F.col("form")))
+        .withColumn("at", _each(0, F.length("form")))
+        .select("source", _key(remainder).alias("remainder"), left_out.alias("at"))
+        .withColumns({"whole_form": whole_form, "forms": F.count("*").over(Window.partitionBy("remainder"))})
+        .where("forms > 1")
+        .select("source", F.coalesce("whole_form", least_alike).alias("target"))
         .where("source <> target")
     )
 
@@ -91,10 +103,10 @@ def vendor_clusters(silver: DataFrame, min_typo_length: int = 8) -> DataFrame:
     """
     vendors = materialize(_usage(silver, "vendor").withColumn("form", letters_and_digits("vendor"))).rows
     long_forms = vendors.select("form").where(F.length("form") >= min_typo_length).distinct()
-    components = materialize(connected_components(_typo_links(long_forms)).withColumnRenamed("node", "form"))
+    components = materialize(connected_components(_typo_links(long_forms)))
     # A name without letters or digits equals no form, so it can name a cluster of its own.
-    cluster = F.coalesce("component", F.nullif("form", F.lit("")), "vendor")
-    members = lookup_join(vendors, components, ["form"], "left").withColumn("cluster", cluster)
+    nodes = vendors.withColumn("node", _key(F.coalesce(F.nullif("form", F.lit("")), "vendor")))
+    members = lookup_join(nodes, components, ["node"], "left").withColumn("cluster", F.coalesce("component", "node"))
     clusters = materialize(
         members.groupBy("cluster").agg(
             F.min(F.struct(-F.col("row_count"), "vendor"))["vendor"].alias("canonical_vendor"),
@@ -107,44 +119,53 @@ def vendor_clusters(silver: DataFrame, min_typo_length: int = 8) -> DataFrame:
     )
 
 
-def _rarest_first(word_sets: DataFrame) -> DataFrame:
-    """One row per word of each set, with its ``rarity_rank`` from 0 within the set."""
-    words = word_sets.select("words", F.explode("words").alias("word"))
+def _rarest_first(texts: DataFrame) -> DataFrame:
+    """One row per ``word`` of each distinct word set, with its ``rarity_rank`` from 0 within the set.
+
+    Of the set itself only its ``set_key``, its ``size`` and its ``bitmap`` remain, which has a bit for each word.
+    """
+    words = texts.select("set_key", F.size("words").alias("size"), F.explode("words").alias("word")).distinct()
     frequencies = materialize(words.groupBy("word").agg(F.count("*").alias("frequency")))
-    rank = F.row_number().over(Window.partitionBy("words").orderBy("frequency", "word")) - 1
-    return lookup_join(words, frequencies, ["word"]).select("words", "word", rank.alias("rarity_rank"))
+    by_rarity = Window.partitionBy("set_key").orderBy("frequency", "word")
+    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lookup_join(words, frequencies, ["word"]).select(
+        *words.columns,
+        F.bit_or(single_bit(F.hash("word"))).over(whole_set).alias("bitmap"),
+        (F.row_number().over(by_rarity) - 1).alias("rarity_rank"),
+    )
 
 
-def _similar_word_sets(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of different word sets whose Jaccard similarity reaches the threshold, once.
+def _candidate_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of different word sets whose Jaccard similarity reaches the threshold, and a few others.
 
     Two sets of given sizes need a known overlap, so the rarest word they share is among the few
     rarest of both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-    They meet on that word and the smaller size, and are then compared in full.
+    They meet on that word and the smaller size. Their bitmaps then cannot differ in more bits than
+    the sets may differ in words.
     """
 
     def at_least(share: Fraction, count: Column) -> Column:
         return whole_quotient(count * share.numerator + share.denominator - 1, F.lit(share.denominator)).cast("int")
 
-    size = F.size("words")
-    overlap = at_least(threshold / (1 + threshold), size + F.col("smaller_size"))
+    size, smaller_size = F.col("size"), F.col("smaller_size")
+    overlap = at_least(threshold / (1 + threshold), size + smaller_size)
     signatures = materialize(
-        _rarest_first(word_sets)
+        _rarest_first(texts)
         .where(F.col("rarity_rank") <= size - at_least(threshold, size))
         .withColumn("smaller_size", _each(at_least(threshold, size), size))
         .where(F.col("rarity_rank") <= size - overlap)
         .drop("rarity_rank")
     ).rows
-    smaller = signatures.where(F.col("smaller_size") == size).withColumnRenamed("words", "other_words")
+    smaller = signatures.where(smaller_size == size).selectExpr(
+        "word", "smaller_size", "set_key AS other_key", "bitmap AS other_bitmap"
+    )
     # Sets of one size that must overlap wholly would be equal.
     larger = signatures.where(overlap < size)
-    shared = F.size(F.array_intersect("words", "other_words"))
-    either = size + F.col("smaller_size") - shared
     return (
         tiled_join(larger, smaller, ["word", "smaller_size"])
-        .where((size > F.col("smaller_size")) | (F.col("words") < F.col("other_words")))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("words", "other_words", (shared / either).alias("similarity"))
+        .where((size > smaller_size) | (F.col("set_key") < F.col("other_key")))
+        .where(F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap"))) <= size + smaller_size - 2 * overlap)
+        .select("set_key", "other_key")
         .distinct()
     )
 
@@ -152,15 +173,21 @@ def _similar_word_sets(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
 def similar_items(silver: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of item texts whose word sets have a Jaccard similarity of at least ``threshold``."""
     texts = materialize(
-        silver.where(F.col("items").isNotNull()).select("items").distinct().withColumn("words", word_set("items"))
+        silver.where(F.col("items").isNotNull())
+        .select("items")
+        .distinct()
+        .withColumn("words", word_set("items"))
+        .withColumn("set_key", _key(F.array_join("words", " ")))
     ).rows.where(F.size("words") > 0)
-    word_sets = texts.select("words").distinct()
-    equal_sets = word_sets.selectExpr("words", "words AS other_words", "1.0D AS similarity")
-    set_pairs = materialize(_similar_word_sets(word_sets, threshold).unionByName(equal_sets)).rows
-    other_texts = texts.selectExpr("items AS other_items", "words AS other_words")
+    equal_sets = texts.groupBy("set_key").count().where("count > 1").selectExpr("set_key", "set_key AS other_key")
+    set_pairs = materialize(_candidate_sets(texts, threshold).unionByName(equal_sets)).rows
+    other_texts = texts.toDF("other_items", "other_words", "other_key")
+    shared, either = (F.size(combine("words", "other_words")) for combine in (F.array_intersect, F.array_union))
     both = ("items", "other_items")
     return (
-        tiled_join(tiled_join(set_pairs, texts, ["words"]), other_texts, ["other_words"])
-        .where("words <> other_words OR items < other_items")
-        .select(F.least(*both).alias("first_item"), F.greatest(*both).alias("second_item"), "similarity")
+        tiled_join(tiled_join(set_pairs, texts, ["set_key"]), other_texts, ["other_key"])
+        .where("set_key <> other_key OR items < other_items")
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select(F.least(*both), F.greatest(*both), shared / either)
+        .toDF("first_item", "second_item", "similarity")
     )

@@ -122,15 +122,12 @@ def yearly_summary(categories: DataFrame, vendors: DataFrame, keep_ties: bool =
 def with_monthly_json(silver: DataFrame) -> DataFrame:
     """Category spend per report year, beside that whole year's months as one JSON object."""
     cells = total_spend(silver, [YEAR, "category", month_start("date").alias("month")], "total_cost")
-    # Null for an undated or unpriced cell, which collect_list leaves out. Filtering instead would
-    # give the two uses of the cells different scans.
-    entry = F.concat(F.lit('"'), month_label("month"), F.lit('":'), F.col("total_spend").cast("string"))
-    entries = F.array_join(F.sort_array(F.collect_list(entry)), ",")
-    months = (
-        total_spend(cells, [YEAR, "month"])
-        .groupBy(YEAR)
-        .agg(F.concat(F.lit("{"), entries, F.lit("}")).alias("monthly_spend"))
-    )
+    # Undated and unpriced cells are left out while collecting. Filtering them before would give the
+    # two uses of the cells different scans.
+    is_known = F.col("month").isNotNull() & F.col("total_spend").isNotNull()
+    entries = F.sort_array(F.collect_list(F.when(is_known, F.struct(month_label("month"), "total_spend"))))
+    as_json = F.to_json(F.map_from_entries(entries)).alias("monthly_spend")
+    months = total_spend(cells, [YEAR, "month"]).groupBy(YEAR).agg(as_json)
     return null_safe_join(total_spend(cells, [YEAR, "category"]), months, [YEAR])
 
 

@@ -1,8 +1,7 @@
 """The analyses that can be run on a lake, each of which is published as the gold table ``gold_<name>``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from inspect import getdoc
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,118 +15,124 @@ from outlay.models.segments import segment_vendors
 from outlay.models.unit_costs import CostModel
 from outlay.operators import audit, claims, prices, quality, sketches, spellings, summaries, trends, vendors
 from outlay.operators.accruals import late_claim_accruals
-from outlay.operators.cleaning import with_numeric_ids
+from outlay.operators.cleaning import mark_rejected, with_numeric_ids
 from outlay.scale.scratch import scratch_scope
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Analysis:
-    """What an analysis tells, and how it is computed from a lake's tables."""
+def _silver(lake: Lake) -> DataFrame:
+    return lake.silver().read()
 
-    purpose: str
-    compute: Callable[[Lake], DataFrame]
+
+def _numbered_silver(lake: Lake) -> DataFrame:
+    return with_numeric_ids(_silver(lake))
 
 
-def _purpose(operator: Callable) -> str:
-    return getdoc(operator).splitlines()[0].replace("``", "")
+def _bronze(lake: Lake) -> DataFrame:
+    return lake.bronze().read()
 
 
-def _of_silver(operator: Callable[[DataFrame], DataFrame]) -> Analysis:
-    return Analysis(_purpose(operator), lambda lake: operator(lake.silver().read()))
+def _marked_bronze(lake: Lake) -> DataFrame:
+    return mark_rejected(_bronze(lake), lake.config.cleaning)
 
 
-def _of_numbered_silver(operator: Callable[[DataFrame], DataFrame]) -> Analysis:
-    """For operators that calculate with expense ids, which reports deliver as text."""
-    return Analysis(_purpose(operator), lambda lake: operator(with_numeric_ids(lake.silver().read())))
+@dataclass(frozen=True)
+class Analysis:
+    """An operator, what its result tells, and the rows of a lake that it works on."""
+
+    name: str
+    operator: Callable[[DataFrame], DataFrame]
+    purpose: str
+    rows_of: Callable[[Lake], DataFrame] = _silver
 
 
 def _category_ranks(silver: DataFrame) -> DataFrame:
-    """The figures of each category, ranked by spend within its report year."""
     return summaries.rank_by_spend(summaries.category_spend(silver))
 
 
 def _distinct_vendors(silver: DataFrame) -> DataFrame:
-    """Estimated numbers of vendors per year and category, per year, per category and overall."""
     return sketches.distinct_vendors(sketches.vendor_sketches(silver))
 
 
 def _missing_categories(silver: DataFrame) -> DataFrame:
-    """The uncategorised expenses, each with the category that its item and vendor suggest."""
     return CategoryModel.fit(silver).predict(silver.where(~is_labelled()))
 
 
 def _missing_costs(silver: DataFrame) -> DataFrame:
-    """The expenses without a unit cost, each with the cost to be expected."""
     return CostModel.fit(silver).predict(silver.where(F.col("cost").isNull()))
 
 
 def _forecast(silver: DataFrame) -> DataFrame:
-    """Monthly spend per category for the year after the newest report, with a backtest on that report."""
-    (newest,) = silver.agg(F.max(YEAR)).first()
-    if newest is None:
-        raise ValueError("a forecast needs at least one report with a year")
-    return forecast_spend(silver, newest).rows
+    decembers = silver.where((F.year("date") == F.col(YEAR)) & (F.month("date") == 12))
+    (last_full_year,) = decembers.agg(F.max(YEAR)).first()
+    if last_full_year is None:
+        raise ValueError("a forecast needs a report that reaches the December of its year")
+    return forecast_spend(silver, backtest_year=last_full_year).rows
 
 
 def _segments(silver: DataFrame) -> DataFrame:
-    """Vendors grouped into eight segments by the mix of categories bought from them."""
     return segment_vendors(silver).vendors
 
 
-ANALYSES: Mapping[str, Analysis] = {
-    "bronze_column_profile": Analysis(
-        _purpose(quality.column_profile), lambda lake: quality.column_profile(lake.bronze().read())
-    ),
-    "load_quality_trend": Analysis(
-        _purpose(quality.load_quality), lambda lake: quality.load_quality(lake.bronze().read(), lake.config.cleaning)
-    ),
-    "expense_id_conflicts": _of_silver(quality.id_conflicts),
-    "expense_id_gaps": _of_numbered_silver(quality.id_gaps),
-    "repeated_spend_by_category": _of_silver(quality.repeated_spend),
-    "category_spelling_fixes": _of_silver(spellings.category_suggestions),
-    "vendor_name_clusters": _of_silver(spellings.vendor_clusters),
-    "similar_item_descriptions": _of_silver(spellings.similar_items),
-    "category_spend_rank": _of_silver(_category_ranks),
-    "monthly_spend_json": _of_silver(summaries.with_monthly_json),
-    "spend_cube": _of_silver(summaries.cube),
-    "category_year_over_year": _of_silver(trends.year_over_year),
-    "category_year_to_date": _of_silver(trends.year_to_date),
-    "category_month_pivot": _of_silver(trends.month_sheet),
-    "spend_as_of_month_end": _of_silver(trends.spend_known_by_load_month),
-    "late_and_out_of_period_spend": _of_silver(trends.cut_off_check),
-    "late_claim_accruals": _of_silver(late_claim_accruals),
-    "top_vendors_per_category": _of_silver(vendors.top_vendors),
-    "vendor_pareto": _of_silver(vendors.pareto_classes),
-    "vendor_concentration": _of_silver(vendors.concentration),
-    "vendor_rolling_spend": _of_silver(vendors.rolling_spend),
-    "vendor_turnover_by_year": _of_silver(vendors.turnover),
-    "category_price_index": _of_silver(prices.price_and_volume_index),
-    "item_price_changes": _of_silver(prices.price_changes),
-    "cheapest_vendor_savings": _of_silver(prices.cheapest_vendors),
-    "recurring_charges": _of_silver(prices.subscriptions),
-    "largest_expenses_per_year": _of_silver(audit.largest_expenses),
-    "category_spend_percentiles": _of_silver(audit.amount_percentiles),
-    "item_cost_outliers": _of_silver(audit.cost_outliers),
-    "first_digit_audit": _of_silver(audit.first_digits),
-    "audit_sample_by_value": _of_numbered_silver(audit.monetary_unit_sample),
-    "split_purchases": _of_silver(audit.split_purchases),
-    "duplicate_claim_pairs": _of_silver(claims.matching_claims),
-    "duplicate_claim_groups": _of_silver(claims.claim_cases),
-    "approx_distinct_vendors": _of_silver(_distinct_vendors),
-    "approx_spend_quantiles": _of_silver(sketches.amount_quantiles),
-    "approx_frequent_vendors": _of_silver(sketches.frequent_vendors),
-    "missing_categories": _of_silver(_missing_categories),
-    "missing_costs": _of_silver(_missing_costs),
-    "forecast_category_spend": _of_silver(_forecast),
-    "vendor_segments": _of_silver(_segments),
-    "vendor_price_levels": _of_silver(price_levels),
-    "expense_anomaly_scores": _of_silver(anomaly_scores),
-}
+_DATA_QUALITY = (
+    Analysis("bronze_column_profile", quality.column_profile, "nulls, blanks and padding in each raw column", _bronze),
+    Analysis("load_quality_trend", quality.load_quality, "unreadable rows per load day, with alarms", _marked_bronze),
+    Analysis("expense_id_conflicts", quality.id_conflicts, "ids that were copied, resent or reused"),
+    Analysis("expense_id_gaps", quality.id_gaps, "ranges missing from the expense numbers", _numbered_silver),
+    Analysis("repeated_spend_by_category", quality.repeated_spend, "spend overstated by copies and resent rows"),
+    Analysis("category_spelling_fixes", spellings.category_suggestions, "the common spelling of each category"),
+    Analysis("vendor_name_clusters", spellings.vendor_clusters, "the spellings of each vendor under one name"),
+    Analysis("similar_item_descriptions", spellings.similar_items, "items described in nearly the same words"),
+)
+_REPORTING = (
+    Analysis("category_spend_rank", _category_ranks, "categories ranked by spend within each year"),
+    Analysis("monthly_spend_json", summaries.with_monthly_json, "category spend beside the year's months as JSON"),
+    Analysis("spend_cube", summaries.cube, "all subtotals by year, category and vendor"),
+    Analysis("category_year_over_year", trends.year_over_year, "category spend against the year before"),
+    Analysis("category_year_to_date", trends.year_to_date, "monthly and running spend per category"),
+    Analysis("category_month_pivot", trends.month_sheet, "categories down, months across"),
+    Analysis("category_spend_percentiles", audit.amount_percentiles, "exact median and tail of line amounts"),
+    Analysis("approx_spend_quantiles", sketches.amount_quantiles, "cheap estimates of each year's percentiles"),
+    Analysis("spend_as_of_month_end", trends.spend_known_by_load_month, "how each year's total grew with its loads"),
+    Analysis("late_and_out_of_period_spend", trends.cut_off_check, "spend dated outside its report year"),
+    Analysis("late_claim_accruals", late_claim_accruals, "spend of recent months that is still to be claimed"),
+)
+_VENDORS_AND_PRICES = (
+    Analysis("top_vendors_per_category", vendors.top_vendors, "the three leading vendors of each category"),
+    Analysis("vendor_pareto", vendors.pareto_classes, "the vendors behind 80 and 95 percent of spend"),
+    Analysis("vendor_concentration", vendors.concentration, "how much each category depends on few vendors"),
+    Analysis("vendor_rolling_spend", vendors.rolling_spend, "each vendor's spend over the trailing thirty days"),
+    Analysis("vendor_turnover_by_year", vendors.turnover, "new, retained, returning and lapsed vendors"),
+    Analysis("approx_distinct_vendors", _distinct_vendors, "estimated numbers of vendors by year and category"),
+    Analysis("approx_frequent_vendors", sketches.frequent_vendors, "vendors with one percent of a year's lines"),
+    Analysis("category_price_index", prices.price_and_volume_index, "yearly change split into price and volume"),
+    Analysis("item_price_changes", prices.price_changes, "each change in a vendor's price for an item"),
+    Analysis("cheapest_vendor_savings", prices.cheapest_vendors, "what using the cheapest vendor would have saved"),
+    Analysis("recurring_charges", prices.subscriptions, "charges repeated in three or more consecutive months"),
+)
+_AUDIT = (
+    Analysis("largest_expenses_per_year", audit.largest_expenses, "the ten largest lines of each year"),
+    Analysis("item_cost_outliers", audit.cost_outliers, "unit costs five times off their item's median"),
+    Analysis("first_digit_audit", audit.first_digits, "leading digits against Benford's law"),
+    Analysis("audit_sample_by_value", audit.monetary_unit_sample, "a repeatable sample by value", _numbered_silver),
+    Analysis("split_purchases", audit.split_purchases, "purchases claimed in parts below 1,000 dollars each"),
+    Analysis("duplicate_claim_pairs", claims.matching_claims, "equal charges under two ids within three days"),
+    Analysis("duplicate_claim_groups", claims.claim_cases, "chains of such claims joined into cases"),
+    Analysis("expense_anomaly_scores", anomaly_scores, "how unusual each expense is, and why"),
+)
+_MODELS = (
+    Analysis("missing_categories", _missing_categories, "a category for each uncategorised expense"),
+    Analysis("missing_costs", _missing_costs, "an estimate of each missing unit cost"),
+    Analysis("forecast_category_spend", _forecast, "monthly spend after the last full year, with a backtest"),
+    Analysis("vendor_segments", _segments, "eight groups of vendors by their mix of categories"),
+    Analysis("vendor_price_levels", price_levels, "how dear each vendor is for the items it sells"),
+)
+ANALYSES = {each.name: each for each in _DATA_QUALITY + _REPORTING + _VENDORS_AND_PRICES + _AUDIT + _MODELS}
 
 
 def publish_analysis(lake: Lake, name: str) -> Table:
     """Run one of the ``ANALYSES`` on the whole lake and replace its gold table."""
+    analysis = ANALYSES[name]
     with scratch_scope():
-        return lake.gold(f"gold_{name}", partition_by=()).store(ANALYSES[name].compute(lake))
+        return lake.gold(f"gold_{name}", partition_by=()).store(analysis.operator(analysis.rows_of(lake)))

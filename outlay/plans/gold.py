@@ -15,7 +15,8 @@ from outlay.functions.dates import Years
 from outlay.operators import summaries
 from outlay.operators.cleaning import clean_expenses
 from outlay.plans.concurrency import side_by_side
-from outlay.scale.joins import null_safe_join
+from outlay.scale.joins import lookup_join, null_safe_join
+from outlay.scale.scratch import materialize
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
@@ -86,7 +87,11 @@ def publish_gold(lake: Lake, years: Years | None = None, with_summaries: bool =
 def publish_yearly_summary(lake: Lake, years: Years | None = None) -> Table:
     """Publish and verify the yearly summary alone, straight from silver."""
     silver = lake.silver().read(years)
-    summary = summaries.yearly_summary(summaries.category_spend(silver), summaries.vendor_spend(silver))
+    categories = materialize(summaries.category_spend(silver))
+    # Only the few vendors named like a category are shown, so the others need not be summed.
+    names = categories.narrowed(categories.rows.select(YEAR, F.col("category").alias("vendor")))
+    namesakes = summaries.vendor_spend(lookup_join(silver, names, [YEAR, "vendor"], "left_semi"))
+    summary = summaries.yearly_summary(categories.rows, namesakes)
     table = gold_table(lake, YEARLY_SUMMARY).store(summary, years)
     table.verify()
     return table

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.columns import SILVER_COLUMNS, YEAR
 from outlay.functions.money import as_doubles
 from outlay.operators import quality
+from outlay.operators.cleaning import mark_rejected
 from outlay.queries.inputs import BRONZE, SILVER, lake_over_silver, load
 from outlay.queries.sql_parts import RAW_FIELDS_SQL, SILVER_FIELDS_SQL, UNREADABLE_CELLS_SQL
 from outlay.scale.scratch import scratch_folder
@@ -93,7 +94,7 @@ REPEATED_SPEND_SQL = """
 
 def load_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load day's share of unreadable rows, with an alarm when it jumps above the four weeks before."""
-    return quality.load_quality(load(spark, data_dir, BRONZE))
+    return quality.load_quality(mark_rejected(load(spark, data_dir, BRONZE)))
 
 
 LOAD_QUALITY_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.columns import BRONZE_COLUMNS, SILVER_COLUMNS, YEAR
 from outlay.functions.money import as_doubles
 from outlay.operators.prices import ALERT_COLUMNS
+from outlay.operators.summaries import FIGURES
 from outlay.queries.inputs import BRONZE, CORRECTIONS, LATE, REPORT_LINES, SILVER, load
 from outlay.queries.sql_parts import (
     RAW_FIELDS_SQL,
@@ -44,7 +45,8 @@ FLAGGED_CLEANED_EXPENSES_SQL = f"""
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep category spend and each year's top category current as silver rows arrive."""
     feed = Feed.of_rows(load(spark, data_dir, SILVER).select(YEAR, "category", "expenseid", "cost", "total_cost"))
-    return as_doubles(replay(jobs.summarise_categories(Lake.scratch(spark), feed.stream()), feed))
+    job = jobs.summarise_categories(Lake.scratch(spark), feed.stream())
+    return as_doubles(replay(job, feed).select(YEAR, "category", *FIGURES, "is_top"))
 
 
 FLAGGED_TOP_CATEGORIES_SQL = f"""

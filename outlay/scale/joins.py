@@ -1,6 +1,7 @@
 """Joins that stay balanced under hot keys. In all of them a null key matches a null key."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from outlay.scale.scratch import Stored, materialize
 
 TILE_ROWS = 2_000
-_MAX_HOT_KEYS = 10_000
-_MIN_COUNTERS = 1_000
+# Any further key holds at most half a percent of the rows, and is joined without salt.
+_MAX_HOT_KEYS = 200
+_STRIPES = 100
 _HASH_TABLE_BYTES = 64 * 2**20
 
 
@@ -28,7 +30,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -42,18 +45,23 @@ class Lookup:
 
 
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """For each lookup, the hashes of the keys that alone would fill half of an average shuffle partition."""
-    partitions = _shuffle_partitions(rows.sparkSession)
-    # No more than twice as many keys as partitions can be that frequent.
-    wanted = min(2 * partitions, _MAX_HOT_KEYS)
-    counters = F.lit(max(_MIN_COUNTERS, 10 * wanted))
-    sketches = (F.call_function("approx_top_k", F.xxhash64(*each.keys), F.lit(wanted), counters) for each in lookups)
-    total, *leaders = rows.agg(F.count("*"), *sketches).first()
-    return [[key for key, count in frequent if 2 * count * partitions > total] for frequent in leaders]
+    """For each lookup, the hashes of the keys that alone would fill half of an average shuffle partition.
+
+    The input is sketched in stripes, so that no single task has to merge the sketches of all others.
+    """
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*each.keys), F.lit(_MAX_HOT_KEYS)) for each in lookups)
+    stripes = rows.groupBy(F.spark_partition_id() % _STRIPES).agg(F.count("*").alias("rows"), F.array(*sketches))
+    total, counts = 0, [Counter() for _ in lookups]
+    for _, stripe_rows, leaders in stripes.collect():
+        total += stripe_rows
+        for counter, frequent in zip(counts, leaders):
+            counter.update(dict(frequent))
+    least = total / (2 * shuffle_partitions(rows.sparkSession))
+    return [[key for key, count in counter.items() if count > least] for counter in counts]
 
 
 def _shuffled_lookup(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
-    partitions = _shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     # Left to itself, Spark would judge by the compressed files and might broadcast after all. A hash
     # join spares the rows a sort, but must hold a partition of the table in memory.
     strategy = "shuffle_hash" if lookup.table.byte_size <= partitions * _HASH_TABLE_BYTES else "merge"
@@ -124,7 +132,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
                 F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"_{other}_tile"),
             )
             # A stated count keeps Spark from merging partitions that are small only before the join.
-            .repartition(_shuffle_partitions(rows.sparkSession), *tile_keys)
+            .repartition(shuffle_partitions(rows.sparkSession), *tile_keys)
         )
 
     joined = null_safe_join(dealt(left, "left", "right"), dealt(right, "right", "left"), tile_keys)

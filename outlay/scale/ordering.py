@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.scale.joins import null_safe_join
+from outlay.scale.joins import null_safe_join, shuffle_partitions
 from outlay.scale.scratch import materialize
 
 
@@ -28,6 +28,8 @@ def _scan_slices(
     scanned = (
         rows.repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # The windows need a shuffle by slice. One by hash would put several slices into one task.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .select(
             "*",
             (F.row_number().over(piece) == 1).alias("_opens_piece"),

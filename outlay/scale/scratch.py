@@ -70,7 +70,7 @@ class Stored:
         return self.row_count * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(layout)) + has_text * self.text_bytes
 
     def narrowed(self, rows: DataFrame) -> "Stored":
-        """A filter, renaming or projection of these rows, for which the measures are upper bounds."""
+        """Rows for which these measures are upper bounds, such as a filter or a projection of the stored ones."""
         return replace(self, rows=rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.columns import RAW_COLUMNS, TEXT_BRONZE_LAYOUT
-from outlay.functions.money import whole_quotient
+from outlay.functions.numbers import whole_quotient
 from outlay.operators import changes, cleaning, prices, summaries, trends
 from outlay.plans.concurrency import side_by_side
 from outlay.plans.silver import REJECTS
@@ -46,8 +46,7 @@ def clean_expenses(lake: Lake, bronze: DataFrame) -> StreamingJob:
     rules = lake.config.cleaning
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("rejected", cleaning.is_rejected(rows, rules))
-        return cleaning.clean_expenses(marked, rules, keep=["rejected"])
+        return cleaning.clean_expenses(cleaning.mark_rejected(rows, rules), rules, keep=["rejected"])
 
     def rejected(rows: DataFrame) -> DataFrame:
         return cleaning.rejected_rows(rows.drop(BATCH), rules)
@@ -69,11 +68,11 @@ def summarise_categories(lake: Lake, silver: DataFrame) -> StreamingJob:
     The state is one row per year and category, and the small table is rewritten from it.
     """
     totals = summaries.category_spend(silver)
-    summary = lake.gold("gold_live_category_summary", partition_by=())
+    summary = lake.gold("gold_live_category_summary")
     summary.prepare(summaries.flag_top_categories(totals).schema)
 
     def write(rows: DataFrame, _: int) -> None:
-        summary.overwrite(summaries.flag_top_categories(rows))
+        summary.replace_partitions(summaries.flag_top_categories(rows))
 
     return StreamingJob.writing(lake, summary, totals, write, "complete")
 

@@ -9,6 +9,7 @@ import pytest
 from outlay import Lake
 from outlay.operators import audit, prices, quality
 from outlay.operators.accruals import late_claim_accruals
+from outlay.operators.cleaning import mark_rejected
 from outlay.plans import bronze, silver
 from outlay.plans.analyses import ANALYSES, publish_analysis
 from outlay.plans.concurrency import side_by_side
@@ -30,7 +31,8 @@ def test_a_changed_date_format_raises_an_alarm_and_a_stray_cell_does_not(spark):
         loaded = {"ingestion_timestamp": datetime(2024, 3, day, 23)}
         return [loaded | {"date": "01.03.2024"}] * unreadable + [loaded] * (20 - unreadable)
 
-    days = quality.load_quality(bronze_rows(spark, *load(1, 0), *load(2, 1), *load(9, 20))).orderBy("load_date")
+    loads = mark_rejected(bronze_rows(spark, *load(1, 0), *load(2, 1), *load(9, 20)))
+    days = quality.load_quality(loads).orderBy("load_date")
     assert tuples(days.select("rejected_share", "usual_share", "is_alarming")) == [
         (0, None, False),
         (1 / 20, 0, False),

@@ -9,7 +9,7 @@ from itertools import combinations, groupby
 import pytest
 
 from outlay.operators import claims, spellings
-from tests.helpers import assert_same_rows, linked_groups, silver_rows, tuples
+from tests.helpers import assert_same_rows, linked_groups, silver_rows, tuples, values
 
 
 def edit_distance(one, other):
@@ -85,6 +85,15 @@ def test_similar_items(spark, threshold):
     assert_same_rows(spellings.similar_items(silver, threshold), expected)
 
 
+def test_very_long_texts_are_compared_in_full(spark):
+    # Made up for the test: a long remark that has slipped into the item and vendor columns.
+    long = " ".join(f"w{number}" for number in range(1500))
+    texts = [long, long + "x", long[: len(long) // 2]]
+    silver = silver_rows(spark, *({"items": text, "vendor": text} for text in texts))
+    assert tuples(spellings.similar_items(silver)) == [(long, long + "x", 1499 / 1501)]
+    assert sorted(values(spellings.vendor_clusters(silver), "cluster_size")) == [1, 2, 2]
+
+
 def claim(expenseid, day, items="ticket"):
     return {"expenseid": expenseid, "date": date(2023, 12, 25) + timedelta(day), "items": items}
 
