@@ -1,10 +1,13 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"(^|/)[._]")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -37,8 +40,7 @@ def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The relative path of one file that Spark would read. Markers and unfinished writes are not read."""
-    visible = (path for path in file_paths(spark, folder) if not any(part[0] in "._" for part in path.split("/")))
-    return next(visible, None)
+    return next((path for path in file_paths(spark, folder) if path and not _HIDDEN.search(path)), None)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

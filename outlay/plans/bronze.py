@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from outlay.columns import YEAR
-from outlay.functions.dates import Years
+from outlay.functions.years import Years
 from outlay.operators import changes
 from outlay.operators.report_checks import malformed_lines
 from outlay.scale.joins import lookup_join

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
-from outlay.functions.dates import Years
+from outlay.functions.years import Years
 from outlay.operators import summaries
 from outlay.operators.cleaning import clean_expenses
-from outlay.plans.concurrency import side_by_side
+from outlay.scale.concurrency import side_by_side
 from outlay.scale.joins import lookup_join, null_safe_join
 from outlay.scale.scratch import materialize
 from outlay.sources.lake import Lake

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
-from outlay.functions.dates import Years
+from outlay.functions.years import Years
 from outlay.plans import gold
 from outlay.plans.bronze import ingest_reports, merge_corrections
-from outlay.plans.concurrency import side_by_side
 from outlay.plans.silver import REJECTS, store_rejects, store_silver
+from outlay.scale.concurrency import side_by_side
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table, Verification, distinct_values
 

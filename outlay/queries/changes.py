@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.columns import BRONZE_COLUMNS, YEAR
-from outlay.functions.dates import in_years
 from outlay.functions.money import as_doubles
+from outlay.functions.years import in_years
 from outlay.operators import changes
 from outlay.plans import bronze, gold, layers
 from outlay.queries.inputs import BRONZE, CORRECTIONS, LATE, RESTATED, load

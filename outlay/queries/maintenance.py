@@ -39,7 +39,7 @@ def publish_year_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEAR_VIEW_MEASURES_SQL = """
-    SELECT 'expenses_' || coalesce(report_year::VARCHAR, 'undated') AS view_name, count(*) AS row_count,
-           sum(total_cost)::DOUBLE AS total_spend
+    SELECT 'expenses_' || coalesce(replace(report_year::VARCHAR, '-', 'minus_'), 'undated') AS view_name,
+           count(*) AS row_count, sum(total_cost)::DOUBLE AS total_spend
     FROM silver_expenses GROUP BY ALL
 """

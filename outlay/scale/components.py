@@ -9,7 +9,7 @@ Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import Stored, materialize
 
 
@@ -21,14 +21,15 @@ def _choose_leaders(links: DataFrame, pass_no: int) -> Stored:
     return materialize(links.select(F.inline(reach)).groupBy("node").agg(F.min_by("near", rank).alias("leader")))
 
 
-def _follow(rows: DataFrame, leaders: Stored, column: str) -> DataFrame:
-    """Replace each node in the column by its leader, if it has one."""
-    lookup = leaders.narrowed(leaders.rows.withColumnRenamed("node", column))
-    return lookup_join(rows, lookup, [column], "left").withColumn(column, F.coalesce("leader", column)).drop("leader")
+def _follow(rows: DataFrame, leaders: Stored, *columns: str) -> DataFrame:
+    """Replace each node in the columns by its leader, if it has one."""
+    lookups = (Lookup(leaders.narrowed(leaders.rows.toDF(name, f"{name}_leader")), [name], "left") for name in columns)
+    replaced = {name: F.coalesce(f"{name}_leader", name) for name in columns}
+    return lookup_joins(rows, *lookups).withColumns(replaced).select(*rows.columns)
 
 
 def _contract(links: DataFrame, leaders: Stored) -> Stored:
-    merged = _follow(_follow(links, leaders, "source"), leaders, "target")
+    merged = _follow(links, leaders, "source", "target")
     return materialize(
         merged.where(F.col("source") != F.col("target"))
         .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))

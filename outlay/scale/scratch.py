@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from outlay.sources.files import TemporaryFolder
+from outlay.files import TemporaryFolder
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8

@@ -8,6 +8,8 @@ _COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A task writes to several report years at once instead of first sorting its rows by year.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A sketch for every year and category fits in memory; by default a task would sort beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
 _CLUSTER_SETTINGS = {
@@ -21,7 +23,11 @@ _CLUSTER_SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.memory": "4g",
+    # One JVM does all the work: favour throughput over short pauses, and leave room for generated code.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+    ),
     # A local task starts in milliseconds, so smaller inputs are worth spreading over the cores.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outlay.columns import YEAR
-from outlay.sources.files import file_paths
+from outlay.files import file_paths
 
 # Values may hold line breaks, so a file is read by one task and has to stay small.
 ROWS_PER_FILE = 500_000

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from outlay.columns import YEAR
 from outlay.config import LakeConfig
+from outlay.files import child_names, qualified
 from outlay.scale.scratch import scratch_folder, shared_root
-from outlay.sources.files import child_names, qualified
 from outlay.sources.tables import Schema, Table
 
 BY_YEAR = (YEAR,)

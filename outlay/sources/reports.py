@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from outlay.columns import BRONZE_COLUMNS, RAW_COLUMNS, YEAR
 from outlay.functions.csv_text import header_names
-from outlay.functions.dates import Years, is_one_of
 from outlay.functions.text import is_blank
+from outlay.functions.years import Years, is_one_of
 from outlay.scale.joins import lookup_join
 from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize

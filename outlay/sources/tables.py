@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.columns import YEAR
-from outlay.functions.dates import Years, in_years, is_one_of
+from outlay.files import any_data_file
+from outlay.functions.years import Years, in_years, is_one_of
 from outlay.scale.scratch import materialize
-from outlay.sources.files import any_data_file
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 5
-# Formats without row-level SQL, whose rows are removed by dropping partitions.
+# Formats that are only folders of files, without the transactions and row-level SQL of a table format.
 _PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BY_PARTITION = "('partitionOverwriteMode' = 'dynamic')"
@@ -136,19 +136,16 @@ class Table:
         found._recover_partitions()
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table's rows and columns, and return its new row count."""
-        if not self.exists():
-            self._require_vacant_folder()
-            self.schema.create()
+        """Replace the table's rows and columns, and return its new row count.
+
+        A partitioned table whose columns stay the same keeps its old rows until all new ones are written.
+        """
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.option("overwriteSchema", True)
-        if self.folder:
-            writer = writer.options(path=self.folder, partitionOverwriteMode="static")
-        writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
-        if self.folder and self.format in _PLAIN_FILE_FORMATS:
-            # The catalog keeps a writer's options for all later writes.
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES {_BY_PARTITION}")
-        self._refresh()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self._is_plain and len(self.partition_by) == 1 and self._has_layout_of(rows):
+            self.replace_partitions(rows, self._stored_partitions())
+        else:
+            self._recreate(rows)
         return self._report(written.get["rows"])
 
     def insert(self, rows: DataFrame) -> None:
@@ -169,9 +166,12 @@ class Table:
         """
         written = Observation()
         rows = self._conform(rows).observe(written, self._partition_values().alias("values"))
-        # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
-        statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH {_BY_PARTITION}"
-        rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
+        if self._is_plain:
+            # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
+            statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH {_BY_PARTITION}"
+            rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
+        else:
+            rows.writeTo(self.full_name).overwritePartitions()
         filled = {value for (value,) in written.get["values"]}
         for value in set(values) - filled:
             self._empty_partition(value)
@@ -198,7 +198,8 @@ class Table:
 
     def year_view(self, year: int | None) -> "Table":
         """Create or replace a view of one report year, named like ``expenses_2024``."""
-        view = replace(self, name=f"{self.name}_{'undated' if year is None else year}", partition_by=())
+        suffix = "undated" if year is None else str(year).replace("-", "minus_")
+        view = replace(self, name=f"{self.name}_{suffix}", partition_by=())
         rows = f"SELECT * FROM {self.full_name} WHERE {YEAR} <=> {_literal(year)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view.full_name} WITH SCHEMA EVOLUTION AS {rows}")
         return view
@@ -220,6 +221,30 @@ class Table:
             log.info("%s sample: %s", self.full_name, row)
         return verification
 
+    @property
+    def _is_plain(self) -> bool:
+        return self.format in _PLAIN_FILE_FORMATS
+
+    def _has_layout_of(self, rows: DataFrame) -> bool:
+        return self.exists() and self.as_stored() == self and dict(self.read().dtypes) == dict(rows.dtypes)
+
+    def _stored_partitions(self) -> list[int | None]:
+        names = (name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect())
+        return [None if name == _NULL_PARTITION else int(name) for name in names]
+
+    def _recreate(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self._require_vacant_folder()
+            self.schema.create()
+        writer = rows.write.option("overwriteSchema", True)
+        if self.folder:
+            writer = writer.options(path=self.folder, partitionOverwriteMode="static")
+        writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
+        if self.folder and self._is_plain:
+            # The catalog keeps a writer's options for all later writes.
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES {_BY_PARTITION}")
+        self._refresh()
+
     def _require_vacant_folder(self) -> None:
         if self.folder and any_data_file(self.spark, self.folder):
             raise FileExistsError(
@@ -239,7 +264,7 @@ class Table:
             self.spark.sql(statement)
 
     def _recover_partitions(self) -> None:
-        if self.partition_by and self.format in _PLAIN_FILE_FORMATS:
+        if self.partition_by and self._is_plain:
             self.spark.catalog.recoverPartitions(self.full_name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -251,7 +276,7 @@ class Table:
 
     def _empty_partition(self, value: int | None) -> None:
         column, literal = _quoted(self.partition_by[0]), _literal(value)
-        if self.format not in _PLAIN_FILE_FORMATS:
+        if not self._is_plain:
             self.spark.sql(f"DELETE FROM {self.full_name} WHERE {column} <=> {literal}")
             return
         if self.folder:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from outlay.columns import RAW_COLUMNS, TEXT_BRONZE_LAYOUT
 from outlay.functions.numbers import whole_quotient
 from outlay.operators import changes, cleaning, prices, summaries, trends
-from outlay.plans.concurrency import side_by_side
 from outlay.plans.silver import REJECTS
+from outlay.scale.concurrency import side_by_side
 from outlay.scale.joins import null_safe_join
 from outlay.scale.scratch import materialize
 from outlay.sources.lake import Lake

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from outlay.files import child_names, move
 from outlay.scale.scratch import scratch_folder
-from outlay.sources.files import child_names, move
 from outlay.sources.landing import land_reports
 from outlay.streaming.sinks import StreamingJob
 

@@ -12,8 +12,8 @@ from outlay.operators.accruals import late_claim_accruals
 from outlay.operators.cleaning import mark_rejected
 from outlay.plans import bronze, silver
 from outlay.plans.analyses import ANALYSES, publish_analysis
-from outlay.plans.concurrency import side_by_side
 from outlay.queries.inputs import landed_reports
+from outlay.scale.concurrency import side_by_side
 from tests.helpers import assert_same_rows, bronze_rows, silver_rows, tuples, values
 
 

@@ -38,6 +38,19 @@ def test_overwriting_replaces_rows_and_columns(spark, table, rows):
     assert_same_rows(table.read(), [(1.5, 2023)])
 
 
+def test_overwriting_with_the_same_columns_leaves_no_old_year(table, rows):
+    assert table.overwrite(rows.where("report_year = 2024")) == 2
+    assert table.count_by_year() == {2024: 2}
+    assert [table.overwrite(rows.limit(0)), table.count()] == [0, 0]
+
+
+def test_a_failed_overwrite_leaves_the_old_rows(table, rows):
+    failing = F.when(F.col("report_year").isNull(), F.raise_error("disk full")).otherwise("1")
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(rows.repartition(3).withColumn("cost", failing))
+    assert_same_rows(table.read().select(*rows.columns), rows)
+
+
 def test_appending_matches_columns_by_name(table, rows):
     assert table.append(rows.select(*reversed(rows.columns))) == 8
     assert_same_rows(table.read().select(*rows.columns), rows.union(rows))
