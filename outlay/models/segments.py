@@ -1,44 +1,46 @@
 """Grouping vendors by the mix of categories bought from them, with k-means.
 
-A vendor's profile is the share of its spend in each category. Equal profiles are clustered as one
-weighted point, so they always share a segment and the many single-category vendors cost nothing.
+A vendor's profile is the share of its spend in each category. K-means needs dense points, so it
+works on the leading categories; the rare ones beyond them hold next to nothing of any centre. The
+centres and distances that are reported cover all categories.
+
+Equal points are clustered as one with a weight, so they always share a segment and the many
+single-category vendors cost nothing.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join
 from outlay.scale.scratch import Stored, materialize
 
-# Profiles and centres are dense, with one entry per category.
-MAX_CATEGORIES = 10_000
+LEADING_CATEGORIES = 256
 _MAX_STARTS = 10
 _GOOD_ENOUGH_SHARE = 0.22
 
-Assigner = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Each vendor's segment and distance to its centre, and each centre's share per category."""
+    """Each vendor's segment and distance to its centre, and each centre's positive shares per category."""
 
     vendors: DataFrame
     centres: DataFrame
 
 
-def _profiles(silver: DataFrame) -> tuple[DataFrame, list[str]]:
+def _profiles(silver: DataFrame) -> DataFrame:
+    """Each vendor's ``total_spend``, and its ``profile`` as a map from category to share."""
     purchases = silver.where("vendor IS NOT NULL AND category IS NOT NULL AND total_cost > 0")
     # Whole cents divide to the same double whenever the ratios are equal; dollars need not.
     cents = (F.col("spend") * 100).cast("double")
-    mixes = materialize(
+    profile = F.transform_values("cents", lambda _, part: part / F.col("total_cents"))
+    return materialize(
         total_spend(purchases, ["vendor", "category"], "spend")
         .groupBy("vendor")
         .agg(
@@ -46,75 +48,75 @@ def _profiles(silver: DataFrame) -> tuple[DataFrame, list[str]]:
             F.sum(cents).alias("total_cents"),
             F.map_from_entries(F.collect_list(F.struct("category", cents))).alias("cents"),
         )
+        .select("vendor", "total_spend", profile.alias("profile"))
     ).rows
-    found = mixes.select(F.explode(F.map_keys("cents"))).distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"vendors cannot be segmented by more than {MAX_CATEGORIES} categories")
-    categories = sorted(row[0] for row in found)
-    profile = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda category: F.zeroifnull(F.try_element_at("cents", category)) / F.col("total_cents"),
-    )
-    return mixes.select("vendor", "total_spend", profile.alias("profile")), categories
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry)
-
-
-def _k_means(points: DataFrame, segment_count: int, seed: int) -> Assigner:
-    if segment_count < 2:
-        return lambda rows: rows.withColumn("segment", F.lit(0))
-    features = array_to_vector("profile")
-    start = "random" if seed else "k-means||"
-    model = KMeans(
-        k=segment_count, weightCol="count", predictionCol="segment", initMode=start, seed=seed, maxIter=100
-    ).fit(points.withColumn("features", features))
-    return lambda rows: model.transform(rows.withColumn("features", features))
+def _with_points(vendors: DataFrame, dimensions: int) -> DataFrame:
+    """Add each vendor's dense ``point``: its shares of the leading categories."""
+    weights = vendors.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
+    leading = sorted(row["key"] for row in weights.orderBy(F.desc("weight"), "key").take(dimensions))
+    shares = (F.zeroifnull(F.try_element_at("profile", F.lit(category))) for category in leading)
+    return vendors.withColumn("point", F.array(*shares).cast("array<double>"))
 
 
-def _explained_share(centres: DataFrame, squared_lengths: float) -> float:
-    """The share of the profiles' scatter around their mean that lies between the few centres."""
-    weights, places = map(np.array, zip(*centres.select("vendor_count", "centre").collect()))
-    around_origin = np.sum((weights @ places) ** 2) / weights.sum()
-    return (weights @ np.sum(places**2, axis=1) - around_origin) / max(squared_lengths - around_origin, 1e-12)
+def _explained_share(model: KMeansModel, sizes: dict[int, int]) -> float:
+    """The share of the points' scatter around their mean that lies between the centres."""
+    centres, weights = np.array(model.clusterCenters())[list(sizes)], np.array(list(sizes.values()))
+    between = weights @ np.sum((centres - np.average(centres, axis=0, weights=weights)) ** 2, axis=1)
+    return between / (between + model.summary.trainingCost)
 
 
-def _cluster(profiles: DataFrame, segment_count: int) -> tuple[Assigner, Stored]:
-    """A rule that gives profiles their ``segment`` and leaves none empty, and each segment's ``centre``.
+def _cluster(vendors: DataFrame, segment_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A rule that gives points their ``segment`` and leaves none empty.
 
     K-means can settle on a poor solution, so it is started again while it explains too little.
     """
-    points = materialize(
-        profiles.groupBy("profile").count(), squared_lengths=F.sum(_squared_length(F.col("profile")) * F.col("count"))
-    )
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile"), F.col("count")))
+    points = materialize(vendors.groupBy("point").count())
     wanted = min(segment_count, points.row_count)
-    solutions = {}
+    if wanted < 2:
+        return lambda rows: rows.withColumn("segment", F.lit(0))
+
+    vector = array_to_vector("point")
+    features, models = points.rows.withColumn("features", vector), {}
     for seed in range(_MAX_STARTS):
-        assign = _k_means(points.rows, wanted, seed)
-        centres = materialize(
-            assign(points.rows).groupBy("segment").agg(mean.alias("centre"), F.sum("count").alias("vendor_count"))
-        )
-        if wanted < 2:
-            return assign, centres
-        if centres.row_count == wanted:
-            solutions[_explained_share(centres.rows, points.metrics["squared_lengths"])] = assign, centres
-            if max(solutions) >= _GOOD_ENOUGH_SHARE:
+        start = "random" if seed else "k-means||"
+        k_means = KMeans(k=wanted, weightCol="count", predictionCol="segment", initMode=start, seed=seed, maxIter=100)
+        model = k_means.fit(features)
+        sizes = dict(model.transform(features).groupBy("segment").sum("count").collect())
+        if len(sizes) == wanted:
+            models[_explained_share(model, sizes)] = model
+            if max(models) >= _GOOD_ENOUGH_SHARE:
                 break
-    if not solutions:
+    if not models:
         raise ArithmeticError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
-    return solutions[max(solutions)]
+    return lambda rows: models[max(models)].transform(rows.withColumn("features", vector))
+
+
+def _centres(shares: DataFrame) -> Stored:
+    """Each segment's mean ``share`` per category, and the ``squared_length`` of that whole centre."""
+    segment = Window.partitionBy("segment")
+    return materialize(
+        shares.groupBy("segment", "category")
+        .agg(F.sum("own").alias("summed"))
+        # Every vendor's shares add up to one.
+        .withColumn("vendor_count", F.round(F.sum("summed").over(segment)).cast("long"))
+        .selectExpr("segment", "vendor_count", "category", "summed / vendor_count AS share")
+        .withColumn("squared_length", F.sum(F.col("share") ** 2).over(segment))
+    )
 
 
-def segment_vendors(silver: DataFrame, segment_count: int = 8) -> Segmentation:
+def segment_vendors(silver: DataFrame, segment_count: int = 8, dimensions: int = LEADING_CATEGORIES) -> Segmentation:
     """Segment the vendors that have positive spend in any category."""
-    vendors, categories = _profiles(silver)
-    assign, centres = _cluster(vendors, segment_count)
-    distance = F.sqrt(_squared_length(F.zip_with("profile", "centre", lambda share, mean_share: share - mean_share)))
-    placed = lookup_join(assign(vendors), centres, ["segment"])
-    shares = F.map_from_arrays(F.lit(categories).cast("array<string>"), "centre")
+    vendors = _with_points(_profiles(silver), dimensions)
+    assign, shown = _cluster(vendors, segment_count), ("vendor", "total_spend", "segment")
+    shares = assign(vendors).select(*shown, F.explode("profile").alias("category", "own"))
+    centres = _centres(shares)
+
+    # A centre's squared length is its squared distance to an empty profile, which each own share then changes.
+    own, share = F.col("own"), F.col("share")
+    distance = F.sqrt(F.greatest(F.max("squared_length") + F.sum(own * (own - 2 * share)), F.lit(0.0)))
     return Segmentation(
-        vendors=placed.select("vendor", "total_spend", "segment", distance.alias("distance")),
-        centres=centres.rows.select("segment", "vendor_count", F.explode(shares).alias("category", "share")),
+        vendors=lookup_join(shares, centres, ["segment", "category"]).groupBy(*shown).agg(distance.alias("distance")),
+        centres=centres.rows.drop("squared_length"),
     )

@@ -2,7 +2,7 @@
 
 A step is one report year of one layer. It is entered in a progress table only after its write has
 committed, and every write replaces whole years. So a step that was cut short is simply done again,
-and a finished one is never rewritten.
+and a finished one is never rewritten. Years that are not in the input are left alone.
 """
 
 import logging
@@ -10,12 +10,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.columns import YEAR
 from outlay.plans import gold
 from outlay.plans.layers import Publisher
 from outlay.plans.silver import store_silver
 from outlay.sources.lake import Lake
-from outlay.sources.tables import distinct_values
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +36,7 @@ class ResumableRun:
         if "bronze" not in finished:
             if bronze_rows is None:
                 raise ValueError(f"run {self._name!r} has not stored bronze yet and needs its input rows")
-            finished["bronze"] = distinct_values(self._lake.bronze().store(bronze_rows).read(), YEAR)
+            finished["bronze"] = self._lake.bronze().replace_partitions(bronze_rows)
             self._record("bronze", finished["bronze"])
 
         for layer, build in self._builders.items():

@@ -8,7 +8,10 @@ from outlay.queries.inputs import SILVER, load
 
 
 def largest_expenses_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest lines of each report year."""
+    """The ten largest lines of each report year.
+
+    Ties are broken by the other columns, so the list is the same on every run.
+    """
     return as_doubles(audit.largest_expenses(load(spark, data_dir, SILVER)))
 
 
@@ -22,7 +25,10 @@ LARGEST_EXPENSES_SQL = """
 
 
 def category_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median and tail of line amounts per category and report year."""
+    """The exact median and tail of line amounts per category and report year.
+
+    They stand beside the mean, which a few very large lines distort.
+    """
     return as_doubles(audit.amount_percentiles(load(spark, data_dir, SILVER)))
 
 
@@ -67,7 +73,10 @@ FIRST_DIGITS_SQL = """
 
 
 def audit_sample_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 100 points per report year, hitting expenses in proportion to their value."""
+    """A repeatable sample of 100 points per report year, hitting expenses in proportion to their value.
+
+    Every expense worth a hundredth of its year's spend is certain to be in it.
+    """
     return as_doubles(audit.monetary_unit_sample(load(spark, data_dir, SILVER)))
 
 
@@ -86,7 +95,10 @@ MONETARY_UNIT_SAMPLE_SQL = """
 
 
 def duplicate_claim_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of ids with the same vendor, item and amount within three days."""
+    """Pairs of ids with the same vendor, item and amount within three days.
+
+    Each pair may be one expense that was claimed twice.
+    """
     return as_doubles(claims.matching_claims(load(spark, data_dir, SILVER)))
 
 

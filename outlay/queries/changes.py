@@ -22,7 +22,11 @@ from outlay.sources.tables import distinct_values
 
 
 def merge_expense_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update, insert and delete bronze rows by id from the feed of corrections."""
+    """Update, insert and delete bronze rows by id from the feed of corrections.
+
+    An expense's latest correction wins, however the feed is ordered, so no report has to be reissued
+    for it.
+    """
     lake = Lake.scratch(spark)
     lake.bronze().overwrite(load(spark, data_dir, BRONZE))
     bronze.merge_corrections(lake, load(spark, data_dir, CORRECTIONS))
@@ -39,7 +43,10 @@ CORRECTED_BRONZE_SQL = f"""
 
 
 def expense_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of the corrected expenses, with the period in which it was valid."""
+    """Each version of the corrected expenses, with the period in which it was valid.
+
+    It answers an auditor's question of what an expense looked like at a given time.
+    """
     return bronze.store_history(Lake.scratch(spark), load(spark, data_dir, CORRECTIONS)).read()
 
 
@@ -54,7 +61,11 @@ VERSION_HISTORY_SQL = f"""
 
 
 def dedupe_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the most recently loaded row of each expense in bronze and the late deliveries."""
+    """Keep the most recently loaded row of each expense in bronze and the late deliveries.
+
+    This undoes the doubling that resent loads cause. ``copies`` counts the rows that each one stands
+    for.
+    """
     loads = load(spark, data_dir, BRONZE).unionByName(load(spark, data_dir, LATE))
     return bronze.store_latest_loads(Lake.scratch(spark), loads).read().select(*BRONZE_COLUMNS, "copies")
 
@@ -71,7 +82,10 @@ LATEST_LOADS_SQL = f"""
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the reissued reports would add, remove and change, with the effect on spend."""
+    """What the reissued reports would add, remove and change, with the effect on spend.
+
+    Nothing is written, so a restatement can be approved before it is loaded.
+    """
     restated = load(spark, data_dir, RESTATED)
     replaced = load(spark, data_dir, BRONZE).where(in_years(distinct_values(restated, YEAR)))
     return as_doubles(changes.compare_reports(replaced, restated))

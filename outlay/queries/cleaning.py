@@ -24,7 +24,12 @@ log = logging.getLogger(__name__)
 
 
 def silver_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bronze table into the typed silver table, row for row."""
+    """Clean the bronze table into the typed silver table, row for row.
+
+    Cost, quantity and date are parsed, the category is tidied, missing remarks are filled and the line
+    total is added. An unreadable cell becomes null and its row stays. The rows per year are logged
+    before and after.
+    """
     lake = lake_over_bronze(spark, data_dir)
     silver.build_silver(lake)
     return as_doubles(lake.silver().read().select(*SILVER_COLUMNS))
@@ -34,7 +39,10 @@ CLEANED_EXPENSES_SQL = f"SELECT {SILVER_FIELDS_SQL} FROM {cleaned_sql('bronze_ex
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the bronze rows with an unreadable cost, quantity or date in a table, with the reasons."""
+    """Keep the bronze rows with an unreadable cost, quantity or date in a table, with the reasons.
+
+    Silver shows such a cell only as null; this table keeps the text, so that it can be repaired.
+    """
     return silver.store_rejects(lake_over_bronze(spark, data_dir)).read().select(*BRONZE_COLUMNS, "reason")
 
 
@@ -47,7 +55,11 @@ REJECTED_ROWS_SQL = f"""
 
 
 def silver_strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish to silver only the report years in which every cell can be read."""
+    """Publish to silver only the report years in which every cell can be read.
+
+    Each year's verdict is returned with its numbers of unreadable cells. A failing year blocks no
+    other.
+    """
     return silver.build_silver_strictly(lake_over_bronze(spark, data_dir))
 
 
@@ -61,7 +73,10 @@ YEAR_VERDICTS_SQL = f"""
 
 
 def parse_configured_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read dates as ISO or else month first, showing which format each row needed."""
+    """Read dates as ISO or else month first, showing which format each row needed.
+
+    It shows what adding a format to the cleaning rules would recover, before silver is rebuilt with it.
+    """
     rules = CleaningRules(date_formats=(ISO_DATE, "MM/dd/yyyy"))
     return cleaning.explain_dates(load(spark, data_dir, BRONZE), rules)
 
@@ -81,7 +96,10 @@ DATES_BY_FORMAT_SQL = f"""
 
 
 def union_years_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the legacy and the current bronze table, whose layouts differ, into one silver layout."""
+    """Clean the legacy and the current bronze table, whose layouts differ, into one silver layout.
+
+    Each is cleaned by its own types first, so an expense gives the same row whichever table holds it.
+    """
     tables = {name: load(spark, data_dir, name) for name in (LEGACY, BRONZE)}
     counts = {name: table.count() for name, table in tables.items()}
     log.info("uniting %d rows: %s", sum(counts.values()), counts)

@@ -8,7 +8,10 @@ from outlay.sources.lake import Lake
 
 
 def approx_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a vendor sketch per year and category, and estimate distinct vendors at four levels."""
+    """Store a vendor sketch per year and category, and estimate distinct vendors at four levels.
+
+    Distinct counts cannot be added up, but sketches can, so the wider levels need no expense row.
+    """
     table = Lake.scratch(spark).gold("gold_vendor_sketches")
     table.overwrite(sketches.vendor_sketches(load(spark, data_dir, SILVER)))
     return sketches.distinct_vendors(table.read())

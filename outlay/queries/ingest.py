@@ -12,14 +12,22 @@ from outlay.sources.reports import ReportFiles
 
 
 def bronze_ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV reports, uncleaned, into the bronze table with file name, report year and load time."""
+    """Load the CSV reports, uncleaned, into the bronze table with file name, report year and load time.
+
+    Every cell stays text, so that no value is lost to a guessed type and cleaning can be redone later.
+    The rows per year are logged, and the stored table is returned.
+    """
     lake = Lake.scratch(spark, input_folder=landed_reports(spark, data_dir))
     bronze.ingest_reports(lake)
     return lake.bronze().read().select(*BRONZE_COLUMNS)
 
 
 def append_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the late deliveries to the bronze table by column name, keeping every row."""
+    """Append the late deliveries to the bronze table by column name, keeping every row.
+
+    Repeats stay, since bronze records what was delivered. A delivery that lacks a column would be
+    refused before anything is written. The row count is logged after each write.
+    """
     table = Lake.scratch(spark).bronze()
     table.overwrite(load(spark, data_dir, BRONZE))
     table.append(load(spark, data_dir, LATE))
@@ -32,7 +40,10 @@ BRONZE_WITH_LATE_ROWS_SQL = f"""
 
 
 def overwrite_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a table in the legacy layout by the current rows and columns; a rerun doubles nothing."""
+    """Replace a table in the legacy layout by the current rows and columns; a rerun doubles nothing.
+
+    This is how a table is migrated under its own name. The row count is logged after each write.
+    """
     table = Lake.scratch(spark).bronze()
     for name in (LEGACY, BRONZE, BRONZE):
         table.overwrite(load(spark, data_dir, name))
@@ -43,7 +54,10 @@ BRONZE_ROWS_SQL = f"SELECT {BRONZE_FIELDS_SQL} FROM bronze_expenses"
 
 
 def infer_report_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each report's values give each of its columns, which shows where types drift."""
+    """The type that each report's values give each of its columns, which shows where types drift.
+
+    One dollar sign is enough to turn a file's costs into text, which is why bronze infers nothing.
+    """
     files = ReportFiles.in_folder(spark, landed_reports(spark, data_dir))
     return report_checks.infer_column_types(files.headers(), files.records())
 
@@ -70,7 +84,10 @@ INFERRED_TYPES_SQL = f"""
 
 
 def validate_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each report's header for missing, unknown, misspelt and repeated names."""
+    """Check each report's header for missing, unknown, misspelt and repeated names.
+
+    A missing column would otherwise load silently as nulls. There is one row per file.
+    """
     return report_checks.check_headers(load(spark, data_dir, REPORT_LINES))
 
 
@@ -95,7 +112,10 @@ HEADER_FINDINGS_SQL = f"""
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the lines that do not fit their report's header, with line number and reason."""
+    """Set aside the lines that do not fit their report's header, with line number and reason.
+
+    Loading would shift or cut their fields, so they are stored for their senders to repair.
+    """
     return bronze.quarantine_lines(Lake.scratch(spark), load(spark, data_dir, REPORT_LINES)).read()
 
 

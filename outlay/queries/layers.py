@@ -13,7 +13,11 @@ from outlay.sources.lake import Lake
 
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the CSV reports through bronze and silver to all gold tables; return the combined summary."""
+    """Take the CSV reports through bronze and silver to all gold tables; return the combined summary.
+
+    Each layer is built from the stored one before it, every table is verified, and a second run would
+    replace what the first one wrote.
+    """
     lake = Lake.scratch(spark, input_folder=landed_reports(spark, data_dir))
     layers.run_layers(lake)
     return as_doubles(gold.gold_table(lake, gold.COMBINED_SUMMARY).read())
@@ -23,7 +27,10 @@ SUMMARY_OF_REPORTS_SQL = combined_summary_sql(cleaned_sql(f"({LOADED_REPORTS_SQL
 
 
 def resume_layers_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run after one year of silver, finish it from what is stored, and measure the layers."""
+    """Stop a run after one year of silver, finish it from what is stored, and measure the layers.
+
+    The second run shares nothing with the first but the lake, and rewrites no finished year.
+    """
     lake = Lake.scratch(spark)
     ResumableRun(lake, "backfill", gold.publish_category_loads).advance(load(spark, data_dir, BRONZE), max_steps=1)
     ResumableRun(lake, "backfill", gold.publish_category_loads).advance()
@@ -42,7 +49,11 @@ LAYER_TOTALS_SQL = f"""
 
 
 def reload_restated_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the reissued report years in every layer, leaving the other years untouched."""
+    """Replace the reissued report years in every layer, leaving the other years untouched.
+
+    Nothing of a replaced year survives. The load times in the result show which issue each year comes
+    from.
+    """
     lake = Lake.scratch(spark)
     for name in (BRONZE, RESTATED):
         layers.reload_years(lake, load(spark, data_dir, name), gold.publish_category_loads)
@@ -61,7 +72,11 @@ RESTATED_CATEGORY_LOADS_SQL = f"""
 
 
 def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring category spend up to date with the late deliveries, without rebuilding it."""
+    """Bring category spend up to date with the late deliveries, without rebuilding it.
+
+    Only the late rows are read, yet the figures equal those of a rebuild, and a batch applied twice
+    counts once.
+    """
     lake = Lake.scratch(spark)
     gold.add_batch(lake, load(spark, data_dir, BRONZE), batch_name=BRONZE)
     table = gold.add_batch(lake, load(spark, data_dir, LATE), batch_name=LATE, is_late=True)
@@ -77,7 +92,11 @@ REFRESHED_CATEGORY_SPEND_SQL = f"""
 
 
 def reconcile_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per report year that no row and no dollar is lost from bronze to the gold breakdowns."""
+    """Show per report year that no row and no dollar is lost from bronze to the gold breakdowns.
+
+    Each figure is read from the stored table that it describes, so a stale table shows as not
+    ``balanced``.
+    """
     lake = lake_over_bronze(spark, data_dir)
     silver.store_silver(lake)
     gold.publish_breakdowns(lake)

@@ -23,7 +23,10 @@ FIRST_HELD_OUT_YEAR = 2025
 
 
 def predict_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category of uncategorised expenses and of those in the newest reports."""
+    """Predict the category of uncategorised expenses and of those in the newest reports.
+
+    The model learns only from earlier reports, and its accuracy on the newest ones is logged.
+    """
     silver = load(spark, data_dir, SILVER).select("expenseid", YEAR, "items", "vendor", "category")
     model = CategoryModel.fit(silver.where(F.col(YEAR) < FIRST_HELD_OUT_YEAR))
     predicted = model.predict(silver.where(~is_labelled() | (F.col(YEAR) >= FIRST_HELD_OUT_YEAR)))
@@ -33,7 +36,11 @@ def predict_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the unit cost of expenses that lack one and of those in the newest reports."""
+    """Predict the unit cost of expenses that lack one and of those in the newest reports.
+
+    Spend totals skip a missing cost; this estimates what they miss. The model learns only from earlier
+    reports, and its error on the newest ones is logged.
+    """
     silver = load(spark, data_dir, SILVER).select("expenseid", YEAR, "items", "category", "vendor", "date", "cost")
     model = CostModel.fit(silver.where(F.col(YEAR) < FIRST_HELD_OUT_YEAR))
     predicted = model.predict(silver.where(F.col("cost").isNull() | (F.col(YEAR) >= FIRST_HELD_OUT_YEAR)))
@@ -43,24 +50,37 @@ def predict_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast monthly spend per category for the last full year, as a backtest, and for the next."""
+    """Forecast monthly spend per category for the last full year, as a backtest, and for the next.
+
+    The backtest's error is logged beside that of simply repeating the year before.
+    """
     forecast = forecast_spend(load(spark, data_dir, SILVER), FIRST_HELD_OUT_YEAR)
     log.info("backtest error %.2f; repeating the year before: %.2f", forecast.backtest_error, forecast.naive_error)
     return as_doubles(forecast.rows)
 
 
 def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group vendors into eight segments by their mix of categories, and store the segments' centres."""
+    """Group vendors into eight segments by their mix of categories, and store the segments' centres.
+
+    A vendor's distance to its centre tells how untypical of its segment it is.
+    """
     segmentation = segment_vendors(load(spark, data_dir, SILVER))
     Lake.scratch(spark).gold("gold_vendor_segment_centres", partition_by=()).overwrite(segmentation.centres)
     return as_doubles(segmentation.vendors)
 
 
 def vendor_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each vendor is for the items it sells, and each item's vendor-neutral log price."""
+    """How dear each vendor is for the items it sells, and each item's vendor-neutral log price.
+
+    Mean prices would only show who sells expensive things. A vendor effect of 0.1 means about ten
+    percent dearer.
+    """
     return price_levels(load(spark, data_dir, SILVER))
 
 
 def expense_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every expense by how unusual its category, vendor, item, amount and timing are together."""
+    """Score every expense by how unusual its category, vendor, item, amount and timing are together.
+
+    The highest scores go to review first, and ``main_signal`` says what to look at.
+    """
     return as_doubles(anomaly_scores(load(spark, data_dir, SILVER)))

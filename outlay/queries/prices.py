@@ -9,7 +9,10 @@ from outlay.queries.sql_parts import cents_quotient_sql
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly change in spend, split into price and volume."""
+    """Each category's yearly change in spend, split into price and volume.
+
+    It tells paying more from buying more, over the items that were bought in both years.
+    """
     return as_doubles(prices.price_and_volume_index(load(spark, data_dir, SILVER)))
 
 
@@ -44,7 +47,10 @@ PRICE_CHANGES_SQL = """
 
 
 def cheapest_vendor_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest vendor of each item per report year, and what buying only there would have saved."""
+    """The cheapest vendor of each item per report year, and what buying only there would have saved.
+
+    A vendor's price is its spend over its quantity, so large orders weigh more than small ones.
+    """
     return as_doubles(prices.cheapest_vendors(load(spark, data_dir, SILVER)))
 
 
@@ -62,7 +68,10 @@ CHEAPEST_VENDORS_SQL = f"""
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions: the same vendor, item and unit cost in three or more consecutive months."""
+    """Subscriptions: the same vendor, item and unit cost in three or more consecutive months.
+
+    Each unbroken run is one row, so forgotten subscriptions can be found and cancelled.
+    """
     return as_doubles(prices.subscriptions(load(spark, data_dir, SILVER)))
 
 

@@ -14,14 +14,21 @@ from outlay.sources.tables import SAMPLE_SIZE
 
 
 def verify_table_sample(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """The row count and a few rows of each report year of the silver table."""
+    """The row count and a few rows of each report year of the silver table.
+
+    A quick look after a load, which also shows a year that is missing or too small.
+    """
     silver = lake_over_silver(spark, data_dir).silver().read()
     shown = silver.select(YEAR, "expenseid", "items", "category", "total_cost", "date", "vendor")
     return as_doubles(quality.sample_by_year(shown, sample_size))
 
 
 def export_yearly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export silver as CSV, one folder per report year, and read it back."""
+    """Export silver as CSV, one folder per report year, and read it back.
+
+    The rows come back unchanged: null stays apart from empty text, and no space, quote or decimal is
+    lost.
+    """
     silver = load(spark, data_dir, SILVER).select(*SILVER_COLUMNS)
     folder = scratch_folder(spark, "export")
     export_by_year(silver, folder)
@@ -48,7 +55,10 @@ COLUMN_PROFILE_SQL = f"""
 
 
 def expense_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids on several rows, telling copies and resent rows from different expenses under one id."""
+    """The ids on several rows, telling copies and resent rows from different expenses under one id.
+
+    All three inflate transaction counts, but only copies and resent rows may simply be dropped.
+    """
     return as_doubles(quality.id_conflicts(load(spark, data_dir, SILVER)))
 
 
@@ -63,7 +73,10 @@ ID_CONFLICTS_SQL = """
 
 
 def expense_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges missing from the running expense numbers."""
+    """The ranges missing from the running expense numbers.
+
+    A gap points to expenses that were numbered but never loaded.
+    """
     return quality.id_gaps(load(spark, data_dir, SILVER))
 
 

@@ -20,7 +20,10 @@ def _edit_distance_sql(one: str, other: str) -> str:
 
 
 def category_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The common spelling to use for each category spelling that splits the summaries."""
+    """The common spelling to use for each category spelling that splits the summaries.
+
+    It is the commonest category within two edits, case aside.
+    """
     return as_doubles(spellings.category_suggestions(load(spark, data_dir, SILVER)))
 
 
@@ -64,7 +67,10 @@ VENDOR_CLUSTERS_SQL = rf"""
 
 
 def similar_item_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of item descriptions that share at least 80 percent of their words."""
+    """All pairs of item descriptions that share at least 80 percent of their words.
+
+    Such descriptions likely name the same thing, so their prices can be compared.
+    """
     return spellings.similar_items(load(spark, data_dir, SILVER))
 
 

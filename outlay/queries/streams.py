@@ -23,7 +23,10 @@ from outlay.streaming.sinks import BATCH
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each report file to the bronze table exactly once as it lands."""
+    """Add each report file to the bronze table exactly once as it lands.
+
+    Apart from the load times, the table ends up as a batch load of the same files would leave it.
+    """
     feed = Feed.of_reports(load(spark, data_dir, REPORT_LINES))
     job = jobs.ingest_reports(Lake.scratch(spark, input_folder=feed.inbox))
     return replay(job, feed).select(*BRONZE_COLUMNS)
@@ -43,7 +46,10 @@ FLAGGED_CLEANED_EXPENSES_SQL = f"""
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep category spend and each year's top category current as silver rows arrive."""
+    """Keep category spend and each year's top category current as silver rows arrive.
+
+    A category that is overtaken loses its ``is_top`` mark with the batch that overtakes it.
+    """
     feed = Feed.of_rows(load(spark, data_dir, SILVER).select(YEAR, "category", "expenseid", "cost", "total_cost"))
     job = jobs.summarise_categories(Lake.scratch(spark), feed.stream())
     return as_doubles(replay(job, feed).select(YEAR, "category", *FIGURES, "is_top"))
@@ -70,7 +76,10 @@ WEEKLY_SPEND_SQL = """
 
 
 def stream_dedupe_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each expense on once while loads and late deliveries stream in."""
+    """Pass each expense on once while loads and late deliveries stream in.
+
+    Copies agree in id and all fields, however far apart they arrive. Rows without an id all pass.
+    """
     loads, late = (Feed.of_rows(load(spark, data_dir, name)) for name in (BRONZE, LATE))
     job = jobs.drop_copies(Lake.scratch(spark), loads.stream().unionByName(late.stream()))
     return replay(job, loads, late).drop(BATCH)
@@ -85,7 +94,10 @@ DISTINCT_EXPENSES_SQL = f"""
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest state of each corrected expense from corrections that come in any order."""
+    """Keep the latest state of each corrected expense from corrections that come in any order.
+
+    A deleted expense stays as a marked row, so that an older upsert cannot revive it.
+    """
     feed = Feed.of_rows(load(spark, data_dir, CORRECTIONS))
     return replay(jobs.apply_corrections(Lake.scratch(spark), feed.stream()), feed).drop("bucket")
 
@@ -100,7 +112,10 @@ LATEST_CORRECTIONS_SQL = f"""
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each arriving expense that costs over 1.5 times its item's mean of the year before."""
+    """Alert on each arriving expense that costs over 1.5 times its item's mean of the year before.
+
+    The means are fixed before the stream starts, so the alerts do not depend on the order of arrival.
+    """
     silver = load(spark, data_dir, SILVER).select(*ALERT_COLUMNS)
     feed = Feed.of_rows(silver)
     job = jobs.alert_on_prices(Lake.scratch(spark), feed.stream(), history=silver)

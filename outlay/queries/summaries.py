@@ -11,7 +11,11 @@ from outlay.queries.sql_parts import FIGURES_SQL, combined_summary_sql, ranked_c
 
 
 def gold_combined_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish spend, transactions and mean cost per year and category, beside the year's top category."""
+    """Publish spend, transactions and mean cost per year and category, beside the year's top category.
+
+    This is the one table for a view over all years. Categories tied for the top each repeat the year's
+    rows. The table is verified and returned by year and category.
+    """
     table = gold.publish_combined_summary(lake_over_silver(spark, data_dir))
     return as_doubles(table.read()).orderBy(YEAR, "category")
 
@@ -20,7 +24,10 @@ COMBINED_SUMMARY_SQL = combined_summary_sql("silver_expenses")
 
 
 def gold_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each report year's own summary, with the spend of vendors named like a category."""
+    """Publish each report year's own summary, with the spend of vendors named like a category.
+
+    The table is partitioned by report year, so that one year can be published again without the others.
+    """
     table = gold.publish_yearly_summary(lake_over_silver(spark, data_dir))
     return as_doubles(table.read())
 
@@ -35,7 +42,10 @@ YEARLY_SUMMARY_SQL = f"""
 
 
 def gold_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the category, vendor, month, year and top-category tables, and measure each."""
+    """Publish the category, vendor, month, year and top-category tables, and measure each.
+
+    The first four must show the same total spend. Publishing again leaves the same rows.
+    """
     lake = lake_over_silver(spark, data_dir)
     gold.publish_gold(lake, with_summaries=False)
     return as_doubles(gold.measure_tables(lake))
@@ -58,7 +68,10 @@ GOLD_TABLE_MEASURES_SQL = """
 
 
 def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend, transactions and mean cost of each category over all report years."""
+    """Spend, transactions and mean cost of each category over all report years.
+
+    A transaction is a line with an id, and the mean is per line, whatever its quantity.
+    """
     return as_doubles(summaries.spend_figures(load(spark, data_dir, SILVER), ["category"]))
 
 
@@ -76,7 +89,10 @@ YEARLY_CATEGORY_SPEND_SQL = f"""
 
 
 def spend_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend with each vendor over all report years."""
+    """The spend with each vendor over all report years.
+
+    Spellings of one name count separately; ``vendor_name_clusters`` gathers them.
+    """
     return as_doubles(summaries.vendor_spend(load(spark, data_dir, SILVER), within=()))
 
 
@@ -97,7 +113,10 @@ YEARLY_VENDOR_SPEND_SQL = """
 
 
 def spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend of each calendar month across all reports, in month order."""
+    """The spend of each calendar month across all reports, in month order.
+
+    The month is that of the expense's date, and undated rows form a null month, which comes first.
+    """
     return as_doubles(summaries.month_spend(load(spark, data_dir, SILVER), within=())).orderBy("month")
 
 
@@ -108,7 +127,11 @@ MONTH_SPEND_SQL = """
 
 
 def spend_by_report_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend of each month within each yearly report, in order."""
+    """The spend of each month within each yearly report, in order.
+
+    A late or misdated claim stays in its report under its own month, so a report may show more than
+    twelve.
+    """
     return as_doubles(summaries.month_spend(load(spark, data_dir, SILVER))).orderBy(YEAR, "month")
 
 
@@ -162,7 +185,10 @@ CATEGORY_RANKS_SQL = f"""
 
 
 def monthly_spend_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category spend per report year, with the year's monthly spend as one JSON column."""
+    """Category spend per report year, with the year's monthly spend as one JSON column.
+
+    A dashboard can thus draw a year's curve from the summary row alone.
+    """
     return as_doubles(summaries.with_monthly_json(load(spark, data_dir, SILVER)))
 
 
@@ -181,7 +207,11 @@ MONTHLY_JSON_SQL = """
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend for every combination of report year, category and vendor, with all subtotals."""
+    """Spend for every combination of report year, category and vendor, with all subtotals.
+
+    ``rolled_up`` tells a subtotal from a real null: it adds 4 for the year, 2 for the category and 1
+    for the vendor.
+    """
     return as_doubles(summaries.cube(load(spark, data_dir, SILVER)))
 
 

@@ -8,7 +8,10 @@ from outlay.queries.inputs import SILVER, load
 
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's spend against the report year before, new and vanished categories included."""
+    """Each category's spend against the report year before, new and vanished categories included.
+
+    A category counts as zero in the year that lacks it.
+    """
     return as_doubles(trends.year_over_year(load(spark, data_dir, SILVER)))
 
 
@@ -43,7 +46,11 @@ YEAR_TO_DATE_SQL = """
 
 
 def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly report as a sheet: categories down, months across."""
+    """The yearly report as a sheet: categories down, months across.
+
+    Spend that is undated or dated in another year has a column of its own, so each row adds up to its
+    total.
+    """
     return as_doubles(trends.month_sheet(load(spark, data_dir, SILVER)))
 
 
@@ -59,7 +66,10 @@ MONTH_SHEET_SQL = f"""
 
 
 def spend_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each report year's total looked like at the end of each month in which it got rows."""
+    """What each report year's total looked like at the end of each month in which it got rows.
+
+    It explains why a figure reported earlier differs from today's.
+    """
     return as_doubles(trends.spend_known_by_load_month(load(spark, data_dir, SILVER)))
 
 
@@ -76,7 +86,10 @@ SPEND_KNOWN_BY_LOAD_MONTH_SQL = """
 
 
 def late_and_out_of_period_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each report is dated in another year, and how long expenses took to be loaded."""
+    """How much of each report is dated in another year, and how long expenses took to be loaded.
+
+    This is the cut-off check for closing a year.
+    """
     return as_doubles(trends.cut_off_check(load(spark, data_dir, SILVER)))
 
 

@@ -8,7 +8,10 @@ from outlay.queries.inputs import SILVER, load
 
 
 def top_vendors_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three vendors with the most spend in each category and report year, ties kept."""
+    """The three vendors with the most spend in each category and report year, ties kept.
+
+    The category's whole spend stands beside them, to show their weight.
+    """
     return as_doubles(vendors.top_vendors(load(spark, data_dir, SILVER)))
 
 
@@ -22,7 +25,10 @@ TOP_VENDORS_SQL = """
 
 
 def vendor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendors sorted into those that take 80 percent of spend, the next 15 percent, and the rest."""
+    """Vendors sorted into those that take 80 percent of spend, the next 15 percent, and the rest.
+
+    The first class is where negotiating pays.
+    """
     return as_doubles(vendors.pareto_classes(load(spark, data_dir, SILVER)))
 
 
@@ -40,7 +46,10 @@ PARETO_CLASSES_SQL = """
 
 
 def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each category depends on a few vendors in each report year."""
+    """How much each category depends on a few vendors in each report year.
+
+    ``concentration`` is the sum of the vendors' squared shares, and reaches 1 for a single source.
+    """
     return as_doubles(vendors.concentration(load(spark, data_dir, SILVER)))
 
 
@@ -56,7 +65,10 @@ CONCENTRATION_SQL = """
 
 
 def vendor_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's spend over the trailing thirty days."""
+    """Each vendor's spend over the trailing thirty days.
+
+    There is a row for each day with a purchase, on which a spending limit could have been passed.
+    """
     return as_doubles(vendors.rolling_spend(load(spark, data_dir, SILVER)))
 
 

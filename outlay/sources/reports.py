@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,7 +20,6 @@ from outlay.functions.csv_text import header_names
 from outlay.functions.text import is_blank
 from outlay.functions.years import Years, is_one_of
 from outlay.scale.joins import lookup_join
-from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize
 from outlay.sources.landing import LANDED_REPORT, landed_path, percent_decoded
 
@@ -50,9 +49,11 @@ def _lineage(path: Column) -> dict[str, Column]:
     return {"source_file": F.substring_index(path, "/", -1), YEAR: report_year(path)}
 
 
-def _is_wanted(file: Column, years: Years | None) -> Column:
-    is_report = file.rlike(_REPORT_FILE)
-    return is_report if years is None else is_report & is_one_of(report_year(report_path(file)), years)
+def _is_wanted(years: Years | None) -> Column:
+    """Whether a group's ``file`` is a report of these years. As an aggregate it is not tested on every line."""
+    file = F.first("file")
+    is_in_years = F.lit(True) if years is None else is_one_of(report_year(report_path(file)), years)
+    return (file.rlike(_REPORT_FILE) & is_in_years).alias("is_wanted")
 
 
 def _may_be_wanted(years: Years | None) -> Column:
@@ -84,15 +85,20 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, years: Y
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of each physical report file: ``file_path``, ``line_no`` from 1, and ``line_text``."""
-    lines = (
-        text_lines(spark.read, folder)
-        .where(_is_wanted(F.col("file"), years=None))
-        .withColumns({"seen": F.monotonically_increasing_id(), "one": F.lit(1)})
-    )
-    return ordered_scan(lines, ["file"], ["split_start", "seen"], sums=["one"]).select(
-        percent_decoded(F.col("file")).alias("file_path"), F.col("running_one").alias("line_no"), "line_text"
+    """The lines of each physical report file: ``file_path``, ``line_no`` from 1, and ``line_text``.
+
+    Lines are counted within their split as they are read, so they need not be sorted.
+    """
+    lines = materialize(text_lines(spark.read, folder).withColumn("seen", F.monotonically_increasing_id())).rows
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    splits = materialize(
+        lines.groupBy("file", "split_start")
+        .agg(F.count("*").alias("lines"), F.max("seen").alias("last_seen"), _is_wanted(years=None))
+        .where("is_wanted")
+        .withColumns({"offset": last_line_no - F.col("last_seen"), "file_path": percent_decoded(F.col("file"))})
     )
+    numbered = lookup_join(lines, splits, ["file", "split_start"])
+    return numbered.selectExpr("file_path", "seen + offset AS line_no", "line_text")
 
 
 class ReportFiles:
@@ -107,11 +113,7 @@ class ReportFiles:
             lines.where(((F.col("split_start") == 0) | is_skipped) & ~is_blank("line_text"))
             .withColumn("seen", F.monotonically_increasing_id())
             .groupBy("file", F.when(is_skipped, F.col("seen")).alias("skipped_at"))
-            # As an aggregate, the exact test of the path runs once per file and not once per line.
-            .agg(
-                header_names(F.min_by("line_text", "seen")).alias("fields"),
-                _is_wanted(F.first("file"), years).alias("is_wanted"),
-            )
+            .agg(header_names(F.min_by("line_text", "seen")).alias("fields"), _is_wanted(years))
             .where("is_wanted"),
             width=F.max(F.size("fields")),
         )

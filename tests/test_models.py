@@ -182,6 +182,19 @@ def test_vendor_segments(spark, data_dirs, tables):
     assert (own**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_centres_and_distances_cover_the_categories_that_k_means_leaves_out(spark):
+    spend = {"a": {"Fuel": 9, "Rare": 1}, "b": {"Fuel": 10}, "c": {"Meals": 10}}
+    rows = [
+        {"vendor": vendor, "category": category, "total_cost": Decimal(amount)}
+        for vendor, mix in spend.items()
+        for category, amount in mix.items()
+    ]
+    segmentation = segment_vendors(silver_rows(spark, *rows), segment_count=2, dimensions=2)
+    assert_same_rows(segmentation.centres.drop("segment"), [(2, "Fuel", 0.95), (2, "Rare", 0.05), (1, "Meals", 1.0)])
+    distances = dict(tuples(segmentation.vendors.select("vendor", "distance")))
+    assert distances == pytest.approx({"a": 0.005**0.5, "b": 0.005**0.5, "c": 0}, abs=1e-6)
+
+
 @pytest.mark.parametrize("mixes", [[(1, 2), (3, 6)], [(1, 2), (3, 6), (5, 0), (0, 1)]])
 def test_few_profiles_each_get_a_segment_and_equal_ones_share_it(spark, mixes):
     rows = [
