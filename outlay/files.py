@@ -1,13 +1,11 @@
-"""The few folder operations that DataFrames lack, on whichever file system a path names."""
+"""The few file operations that DataFrames lack, on whichever file system a path names."""
 
-import re
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_HIDDEN = re.compile(r"(^|/)[._]")
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -21,11 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+    """The sorted names directly inside a folder, without hidden ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -38,9 +37,18 @@ def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
             yield files.next().getPath().toString().removeprefix(root).lstrip("/")
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The relative path of one file that Spark would read. Markers and unfinished writes are not read."""
-    return next((path for path in file_paths(spark, folder) if path and not _HIDDEN.search(path)), None)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outlay.functions.csv_text import field_count, has_open_quote, header_names
 from outlay.functions.dates import ISO_DATE, parse_date_as
 from outlay.functions.text import is_blank
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import materialize
 
 EXPECTED_NAMES = ["expenseid", "category", "items", "cost", "quantity", "date", "remarks", "vendor"]
@@ -51,6 +51,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             F.min_by(field_count(text), "line_no").alias("expected_fields"),
         )
     )
+    counted = lines.where(~is_blank(text)).withColumn("found_fields", field_count(text))
     found, expected = F.col("found_fields"), F.col("expected_fields")
     reason = (
         F.when(has_open_quote(text), "open_quote")
@@ -58,7 +59,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(found > expected, "too_many_fields")
     )
     return (
-        lookup_join(lines.where(~is_blank(text)).withColumn("found_fields", field_count(text)), headers, ["file_path"])
+        lookup_joins(counted, Lookup.of_files(headers, ["file_path"]))
         .where("line_no > header_no")
         .select("file_path", "line_no", "line_text", expected, found, reason.alias("reason"))
         .where(F.col("reason").isNotNull())

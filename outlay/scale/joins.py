@@ -14,6 +14,7 @@ TILE_ROWS = 2_000
 # Any further key holds at most half a percent of the rows, and is joined without salt.
 _MAX_HOT_KEYS = 200
 _STRIPES = 100
+_FILE_LIST_ALLOWANCE = 100
 _HASH_TABLE_BYTES = 64 * 2**20
 
 
@@ -42,6 +43,16 @@ class Lookup:
     table: Stored
     keys: Sequence[str]
     how: str = "inner"
+    allowance: int = 1
+
+    @classmethod
+    def of_files(cls, table: Stored, keys: Sequence[str]) -> "Lookup":
+        """Facts about files, for their lines. Even a long list of files costs less than shuffling their content."""
+        return cls(table, keys, allowance=_FILE_LIST_ALLOWANCE)
+
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within ``allowance`` times the session's broadcast threshold."""
+        return self.table.byte_size <= self.allowance * _broadcast_limit(self.table.rows.sparkSession)
 
 
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
@@ -82,9 +93,9 @@ def lookup_joins(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     For the others, one pass over the key columns finds the hot keys. The rows of a hot key are then
     dealt out over all partitions, each of which gets a copy of that key's entry.
     """
-    limit = _broadcast_limit(rows.sparkSession)
-    small = [lookup for lookup in lookups if lookup.table.byte_size <= limit]
-    large = [lookup for lookup in lookups if lookup.table.byte_size > limit]
+    small, large = [], []
+    for lookup in lookups:
+        (small if lookup.fits_broadcast() else large).append(lookup)
     # The shuffles come first, while the rows are still narrow.
     if large:
         hot_hashes = _hot_key_hashes(rows, large)

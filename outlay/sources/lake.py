@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 from outlay.columns import YEAR
 from outlay.config import LakeConfig
-from outlay.files import child_names, qualified
+from outlay.files import qualified
 from outlay.scale.scratch import scratch_folder, shared_root
-from outlay.sources.tables import Schema, Table
+from outlay.sources.schemas import Schema
+from outlay.sources.tables import Table
 
 BY_YEAR = (YEAR,)
 
@@ -28,15 +29,10 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, config: LakeConfig) -> "Lake":
-        """The lake with all tables that earlier sessions stored under its location.
-
-        Without a metastore, Spark's catalog forgets its tables when the session ends.
-        """
+        """The lake with all tables that earlier sessions stored under its location, with or without a metastore."""
         lake = cls(spark, config)
-        if config.location:
-            for schema_name in (config.bronze_schema, config.silver_schema, config.gold_schema):
-                for name in child_names(spark, f"{config.location}/{schema_name}"):
-                    lake._table(schema_name, name).reopen()
+        for name in (config.bronze_schema, config.silver_schema, config.gold_schema):
+            lake._schema(name).reopen()
         return lake
 
     @classmethod
@@ -80,7 +76,8 @@ class Lake:
         """The location in full, since the catalog would read a relative path from its own folder."""
         return self.config.location and qualified(self.spark, self.config.location)
 
-    def _table(self, schema_name: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
-        location = self._location and f"{self._location}/{schema_name}"
-        schema = Schema(self.spark, self.config.catalog, schema_name, location)
-        return Table(schema, name, self.config.table_format, partition_by)
+    def _schema(self, name: str) -> Schema:
+        return Schema(self.spark, self.config.catalog, name, self._location and f"{self._location}/{name}")
+
+    def _table(self, schema_name: str, name: str, partition_by: tuple[str, ...]) -> Table:
+        return Table(self._schema(schema_name), name, self.config.table_format, partition_by)

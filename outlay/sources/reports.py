@@ -3,7 +3,8 @@
 Spark's CSV reader applies one layout to all files, by position. So the files are first scanned as
 plain text for their headers; then the CSV reader splits their lines into numbered fields, and each
 file's header says which number is which column. Large files are read in parallel splits, and the
-data lines are not shuffled as long as the list of headers is small enough to broadcast.
+data lines are not shuffled as long as the list of headers is small enough to broadcast, which by
+default holds for about a million files.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from outlay.columns import BRONZE_COLUMNS, RAW_COLUMNS, YEAR
 from outlay.functions.csv_text import header_names
 from outlay.functions.text import is_blank
 from outlay.functions.years import Years, is_one_of
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import materialize
 from outlay.sources.landing import LANDED_REPORT, landed_path, percent_decoded
 
@@ -97,7 +98,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .where("is_wanted")
         .withColumns({"offset": last_line_no - F.col("last_seen"), "file_path": percent_decoded(F.col("file"))})
     )
-    numbered = lookup_join(lines, splits, ["file", "split_start"])
+    numbered = lookup_joins(lines, Lookup.of_files(splits, ["file", "split_start"]))
     return numbered.selectExpr("file_path", "seen + offset AS line_no", "line_text")
 
 
@@ -159,7 +160,7 @@ class ReportFiles:
         cells = {name: F.get("fields", f"{name}_at") for name in known}
         cells["quanitity"] = F.coalesce(cells["quanitity"], cells.pop("quantity"))
         return (
-            lookup_join(self.records(), self._marks.narrowed(layouts), ["file"])
+            lookup_joins(self.records(), Lookup.of_files(self._marks.narrowed(layouts), ["file"]))
             .withColumns({**cells, "ingestion_timestamp": load_time()})
             .select(*BRONZE_COLUMNS)
         )

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.columns import YEAR
-from outlay.files import any_data_file
 from outlay.functions.years import Years, in_years, is_one_of
 from outlay.scale.scratch import materialize
+from outlay.sources.schemas import PLAIN_FORMATS, Definition, Schema, quoted
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 5
-# Formats that are only folders of files, without the transactions and row-level SQL of a table format.
-_PLAIN_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_BY_PARTITION = "('partitionOverwriteMode' = 'dynamic')"
 
 
 class LayoutMismatch(ValueError):
@@ -36,32 +33,6 @@ class Verification:
     sample: list[Row]
 
 
-def _quoted(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def _literal(value: int | None) -> str:
-    return "NULL" if value is None else f"{value:d}"
-
-
-@dataclass(frozen=True)
-class Schema:
-    """A catalog schema, created at ``location`` when a table first needs it."""
-
-    spark: SparkSession
-    catalog: str
-    name: str
-    location: str | None = None
-
-    def create(self) -> None:
-        """Create the schema if it is absent."""
-        statement = f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.catalog, self.name)}"
-        if self.location:
-            self.spark.sql(statement + " LOCATION {folder}", folder=self.location)
-        else:
-            self.spark.sql(statement)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table that need not exist yet. Every write matches columns by name.
@@ -80,12 +51,7 @@ class Table:
 
     @property
     def full_name(self) -> str:
-        return _quoted(self.schema.catalog, self.schema.name, self.name)
-
-    @property
-    def folder(self) -> str | None:
-        """Where the files are kept, unless that is left to the catalog."""
-        return self.schema.location and f"{self.schema.location}/{self.name}"
+        return self.schema.table_name(self.name)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -96,11 +62,16 @@ class Table:
         rows = self.spark.table(self.full_name)
         return rows if years is None else rows.where(in_years(years))
 
+    def as_stored(self) -> "Table":
+        """This table with the partition columns that the catalog has for it."""
+        lines = [row["col_name"] for row in self.spark.sql(f"DESCRIBE TABLE {self.full_name}").collect()]
+        section = dropwhile(lambda line: line != "# Partition Information", lines)
+        return replace(self, partition_by=tuple(line for line in section if line and not line.startswith("#")))
+
     def prepare(self, layout: StructType) -> list[str]:
         """Create the table for such rows, or check that it takes them; return its columns in order."""
         if not self.exists():
-            self._require_vacant_folder()
-            self._create(layout)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} {self._declare(layout).sql()}")
         columns = self.read().columns
         expected, offered = {name.lower() for name in columns}, {name.lower() for name in layout.names}
         if expected != offered:
@@ -112,29 +83,14 @@ class Table:
             raise LayoutMismatch(f"{self.full_name} is partitioned by {partitions}, not by {self.partition_by}")
         return columns
 
-    def as_stored(self) -> "Table":
-        """This table with the partition columns that the catalog has for it."""
-        lines = [row["col_name"] for row in self.spark.sql(f"DESCRIBE TABLE {self.full_name}").collect()]
-        section = dropwhile(lambda line: line != "# Partition Information", lines)
-        return replace(self, partition_by=tuple(line for line in section if line and not line.startswith("#")))
-
     def attach(self, path: str) -> "Table":
         """Register files that lie elsewhere under the table's name, to be read without copying them."""
         self.schema.create()
         self.spark.catalog.createTable(self.full_name, path=path, source=self.format)
-        self.as_stored()._recover_partitions()
+        if self._is_plain and self.as_stored().partition_by:
+            self.spark.catalog.recoverPartitions(self.full_name)
         return self
 
-    def reopen(self) -> None:
-        """Register the files that an earlier session left in the table's folder, if the catalog forgot them."""
-        if self.exists() or (path := any_data_file(self.spark, self.folder)) is None:
-            return
-        found = replace(self, partition_by=tuple(part.partition("=")[0] for part in path.split("/")[:-1]))
-        stored = self.spark.read.load(self.folder, self.format)
-        # A partition column that holds only null would get no type from its folder's name.
-        found._create(stored.withColumns({name: F.lit(0) for name in found.partition_by}).schema)
-        found._recover_partitions()
-
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and columns, and return its new row count.
 
@@ -143,9 +99,12 @@ class Table:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self._is_plain and len(self.partition_by) == 1 and self._has_layout_of(rows):
-            self.replace_partitions(rows, self._stored_partitions())
+            self._replace_exactly(rows, self._stored_partitions())
         else:
-            self._recreate(rows)
+            self._declare(rows.schema)
+            writer = rows.write.option("overwriteSchema", True)
+            writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
+            self._refresh()
         return self._report(written.get["rows"])
 
     def insert(self, rows: DataFrame) -> None:
@@ -158,32 +117,30 @@ class Table:
         self.insert(rows)
         return self.count()
 
-    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> list[int | None]:
+    def replace_partitions(self, rows: DataFrame) -> list[int | None]:
         """Replace the partitions that the rows fall in, and leave the files of all others alone.
 
-        Returns the values of the first partition column that got rows; those ``values`` that got
-        none are emptied. The rows may be derived from this very table.
+        Returns their values of the first partition column. The rows may be derived from this very table.
         """
         written = Observation()
         rows = self._conform(rows).observe(written, self._partition_values().alias("values"))
         if self._is_plain:
             # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
-            statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH {_BY_PARTITION}"
+            statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic')"
             rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
         else:
             rows.writeTo(self.full_name).overwritePartitions()
-        filled = {value for (value,) in written.get["values"]}
-        for value in set(values) - filled:
-            self._empty_partition(value)
         self._refresh()
-        return sorted(filled, key=_nulls_last)
+        return sorted((value for (value,) in written.get["values"]), key=_nulls_last)
 
     def store(self, rows: DataFrame, years: Years | None = None) -> "Table":
         """Make the rows the content of the given report years, or of the whole table."""
         if years is None:
             self.overwrite(rows)
+        elif self._is_plain:
+            self._replace_exactly(rows.where(in_years(years)), years)
         else:
-            self.replace_partitions(rows.where(in_years(years)), years)
+            self._conform(rows.where(in_years(years))).writeTo(self.full_name).overwrite(in_years(years))
         return self
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -223,68 +180,33 @@ class Table:
 
     @property
     def _is_plain(self) -> bool:
-        return self.format in _PLAIN_FILE_FORMATS
+        return self.format in PLAIN_FORMATS
+
+    def _declare(self, layout: StructType) -> Definition:
+        columns = {field.name: field.dataType.simpleString() for field in layout}
+        definition = Definition(self.format, columns, self.partition_by)
+        self.schema.declare(self.name, definition)
+        return definition
 
     def _has_layout_of(self, rows: DataFrame) -> bool:
         return self.exists() and self.as_stored() == self and dict(self.read().dtypes) == dict(rows.dtypes)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.prepare(rows.schema)))
+
     def _stored_partitions(self) -> list[int | None]:
         names = (name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect())
         return [None if name == _NULL_PARTITION else int(name) for name in names]
 
-    def _recreate(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self._require_vacant_folder()
-            self.schema.create()
-        writer = rows.write.option("overwriteSchema", True)
-        if self.folder:
-            writer = writer.options(path=self.folder, partitionOverwriteMode="static")
-        writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
-        if self.folder and self._is_plain:
-            # The catalog keeps a writer's options for all later writes.
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES {_BY_PARTITION}")
-        self._refresh()
-
-    def _require_vacant_folder(self) -> None:
-        if self.folder and any_data_file(self.spark, self.folder):
-            raise FileExistsError(
-                f"{self.folder} holds files, but the catalog has no table {self.full_name}; "
-                "if an earlier session wrote them, use Lake.open"
-            )
-
-    def _create(self, layout: StructType) -> None:
-        self.schema.create()
-        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
-        statement = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.format}"
-        if self.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})"
-        if self.folder:
-            self.spark.sql(statement + " LOCATION {folder}", folder=self.folder)
-        else:
-            self.spark.sql(statement)
-
-    def _recover_partitions(self) -> None:
-        if self.partition_by and self._is_plain:
-            self.spark.catalog.recoverPartitions(self.full_name)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*map(_quoted, self.prepare(rows.schema)))
-
     def _partition_values(self) -> Column:
         """An aggregate of the first partition column's values, each wrapped so that null is kept."""
         return F.collect_set(F.array(self.partition_by[0]))
 
-    def _empty_partition(self, value: int | None) -> None:
-        column, literal = _quoted(self.partition_by[0]), _literal(value)
-        if not self._is_plain:
-            self.spark.sql(f"DELETE FROM {self.full_name} WHERE {column} <=> {literal}")
-            return
-        if self.folder:
-            # The catalog would leave the files of a table with its own folder behind.
-            partition = f"{self.folder}/{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
-            nothing = self.read().limit(0).write.option("partitionOverwriteMode", "static")
-            nothing.save(partition, self.format, "overwrite", list(self.partition_by))
-        self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({column} = {literal})")
+    def _replace_exactly(self, rows: DataFrame, partitions: Collection[int | None]) -> None:
+        """Like ``replace_partitions``, also dropping those of the ``partitions`` for which no row arrives."""
+        for value in set(partitions) - set(self.replace_partitions(rows)):
+            partition = f"{quoted(self.partition_by[0])} = {_literal(value)}"
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({partition})")
 
     def _refresh(self) -> None:
         """Forget cached file listings: a streaming batch writes through a session of its own."""
@@ -295,6 +217,10 @@ class Table:
         return row_count
 
 
+def _literal(value: int | None) -> str:
+    return "NULL" if value is None else f"{value:d}"
+
+
 def _nulls_last(value: int | None) -> tuple[bool, int]:
     return value is None, value or 0
 

@@ -2,10 +2,12 @@
 
 import io
 import math
+import shutil
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -147,11 +149,13 @@ def files_by_year(table):
 
 
 def forget_tables(lake):
-    """Leave the lake as a new session without a metastore finds it: files, but no tables."""
+    """Leave the lake as a new session without a metastore finds it: files, but no schemas or tables."""
     config = lake.config
-    for schema in filter(lake.spark.catalog.databaseExists, (config.bronze_schema, config.silver_schema)):
-        for table in lake.spark.sql(f"SHOW TABLES IN {schema}").collect():
-            lake.spark.sql(f"DROP TABLE {schema}.{table.tableName}")
+    with TemporaryDirectory() as kept:
+        shutil.copytree(config.location, kept, dirs_exist_ok=True)
+        for schema in (config.bronze_schema, config.silver_schema, config.gold_schema):
+            lake.spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+        shutil.copytree(kept, config.location, dirs_exist_ok=True)
 
 
 @contextmanager

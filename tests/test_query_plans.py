@@ -27,6 +27,13 @@ def test_loading_and_cleaning_shuffle_nothing(spark, sample):
         assert not re.search(r"\bExchange|Python", physical_plan(rows))
 
 
+def test_lines_are_not_shuffled_for_a_list_of_files_beyond_the_usual_broadcast_limit(spark, sample):
+    folder = landed_reports(spark, sample)
+    for limit, is_shuffled in [("1k", False), ("10b", True)]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert ("Exchange hashpartitioning" in physical_plan(read_reports(spark, folder))) == is_shuffled
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -96,7 +96,7 @@ def test_a_lake_without_a_location_leaves_the_files_to_the_catalog(spark, lake,
     assert table.overwrite(rows.limit(1)) == 1
 
 
-@pytest.mark.parametrize("kept", [[2024, None], [None]])
+@pytest.mark.parametrize("kept", [[2024, None], [None], []])
 def test_a_later_session_finds_the_tables_as_they_were_left(spark, lake, table, rows, kept):
     table.store(rows.limit(0), years={2023, 2024} - set(kept))
     layout, stored = table.read().dtypes, tuples(table.read())
@@ -108,17 +108,22 @@ def test_a_later_session_finds_the_tables_as_they_were_left(spark, lake, table,
     assert reopened.store(rows, years=[2023]).count() == len(stored) + 1
     assert reopened.store(rows).count() == 4
 
+    reopened.overwrite(rows.drop("remarks").limit(1))
+    forget_tables(lake)
+    assert_same_rows(Lake.open(spark, lake.config).bronze().read().select("expenseid"), [(1,)])
+
 
 def test_files_that_the_catalog_does_not_know_are_never_overwritten(spark, lake, table, rows):
     forget_tables(lake)
     for write in (table.overwrite, table.append):
         with pytest.raises(FileExistsError, match="Lake.open"):
-            write(rows.limit(1))
-    assert spark.read.parquet(table.folder).count() == 4
+            write(rows.drop("vendor").limit(1))
+    assert_same_rows(Lake.open(spark, lake.config).bronze().read().select(*rows.columns), rows)
 
 
-def test_attached_files_keep_their_partitions(lake, table):
-    assert lake.silver().attach(table.folder).count_by_year() == {2023: 1, 2024: 2, None: 1}
+def test_attached_files_keep_their_partitions(lake, rows, tmp_path):
+    rows.write.parquet(str(tmp_path), "append", partitionBy="report_year")
+    assert lake.silver().attach(str(tmp_path)).count_by_year() == {2023: 1, 2024: 2, None: 1}
 
 
 def test_compaction_merges_small_files_only_and_keeps_every_row(spark, lake, rows):
