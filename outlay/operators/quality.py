@@ -125,19 +125,20 @@ def id_gaps(silver: DataFrame) -> DataFrame:
 
     Ids are packed into 64-bit bitmaps before the shuffle, which shrinks running numbers 64-fold.
     """
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda no: F.getbit("bitmap", no) == 1)
-    ids = F.transform(set_bits, lambda no: F.col("base") + no)
     words = (
         silver.where(F.col("expenseid").isNotNull())
         .groupBy((F.col("expenseid") - F.pmod("expenseid", F.lit(WORD_BITS))).alias("base"))
-        .agg(F.bit_or(single_bit(F.col("expenseid"))).alias("bitmap"))
-        .withColumn("first_id", F.col("base") + set_bits[0])
+        .agg(F.bit_or(single_bit(F.col("expenseid"))).alias("bitmap"), F.min("expenseid").alias("first_id"))
     )
+    lower, later_ids = F.col("base") + F.col("bit"), F.expr("bitmap >>> bit >>> 1")
+    # Subtracting one flips the bits up to the lowest that is set.
+    steps_to_next_id = F.bit_count(later_ids.bitwiseXOR(later_ids - 1))
+    higher = F.when(later_ids != 0, lower + steps_to_next_id).otherwise(F.col("next_first_id"))
     return (
         ordered_scan(words, groups=[], order=["base"], leads=["first_id"])
-        .withColumn("lower", ids)
-        .withColumn("higher", F.array_append(F.slice("lower", 2, WORD_BITS), F.col("next_first_id")))
-        .select(F.inline(F.arrays_zip("lower", "higher")))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit("bitmap", "bit") == 1)
+        .select(lower.alias("lower"), higher.alias("higher"))
         .where("higher - 1 > lower")
         .selectExpr("lower + 1 AS gap_start", "higher - 1 AS gap_end", "higher - 1 - lower AS missing_count")
     )

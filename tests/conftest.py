@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
+        # One test loses shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
