@@ -6,20 +6,35 @@ from pyspark.sql import functions as F
 from outlay.columns import YEAR
 from outlay.functions.numbers import whole_quotient
 from outlay.operators.summaries import total_spend
-from outlay.scale.joins import lookup_join, null_safe_join
+from outlay.scale.joins import join_per_year, lookup_join, null_safe_join
 from outlay.scale.ordering import exact_distribution, ordered_scan
 from outlay.scale.scratch import materialize
 
 _ID_BLOCK_BITS = 8
 
 
+def _contenders(priced: DataFrame, count: int) -> DataFrame:
+    """The few lines that may be among the ``count`` largest of their year, found without sorting.
+
+    A year's amounts are dealt into ``count`` piles. At least that many lines reach the lowest of the
+    piles' greatest amounts, so no line below it can make the list.
+    """
+    floors = (
+        priced.groupBy(YEAR, F.pmod(F.hash("total_cost"), F.lit(count)))
+        .agg(F.max("total_cost").alias("greatest"))
+        .groupBy(YEAR)
+        .agg(F.when(F.count("*") == count, F.min("greatest")).alias("floor"))
+    )
+    return join_per_year(priced, floors).where("floor IS NULL OR total_cost >= floor")
+
+
 def largest_expenses(silver: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` largest lines of each report year, in an order that leaves no choice."""
     details = ("expenseid", "date", "vendor", "items", "category")
-    # Spark cuts each input partition down to its own largest lines before the window's shuffle.
+    # Should many lines tie, Spark cuts each input partition down before the window's shuffle.
     by_amount = Window.partitionBy(YEAR).orderBy(F.desc("total_cost"), *map(F.asc_nulls_last, details))
     return (
-        silver.where(F.col("total_cost").isNotNull())
+        _contenders(silver.where(F.col("total_cost").isNotNull()), count)
         .select(YEAR, F.row_number().over(by_amount).alias("position"), *details, "total_cost")
         .where(F.col("position") <= count)
     )

@@ -10,7 +10,7 @@ from outlay.functions.money import sum_or_zero
 from outlay.functions.numbers import WORD_BITS, single_bit
 from outlay.functions.text import is_blank
 from outlay.operators.summaries import total_spend
-from outlay.scale.joins import lookup_join, null_safe_join
+from outlay.scale.joins import join_per_year, lookup_join
 from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize
 
@@ -147,11 +147,11 @@ def id_gaps(silver: DataFrame) -> DataFrame:
 def sample_by_year(rows: DataFrame, sample_size: int) -> DataFrame:
     """Up to ``sample_size`` random rows of each report year, beside the year's full row count."""
     details = [name for name in rows.columns if name != YEAR]
-    counts = F.broadcast(rows.groupBy(YEAR).agg(F.count("*").alias("row_count")))  # One row per year.
+    counts = rows.groupBy(YEAR).agg(F.count("*").alias("row_count"))
     # Only the rows with the lowest draws are sorted. The chance that too few remain is below 1e-30.
     shortlist = 10 * sample_size + 100
     return (
-        null_safe_join(rows.withColumn("draw", F.rand(seed=0)), counts, [YEAR])
+        join_per_year(rows.withColumn("draw", F.rand(seed=0)), counts)
         .where(F.col("draw") * F.col("row_count") < shortlist)
         .withColumn("sample_no", F.row_number().over(Window.partitionBy(YEAR).orderBy("draw")))
         .where(F.col("sample_no") <= sample_size)

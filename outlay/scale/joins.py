@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.columns import YEAR
 from outlay.scale.scratch import Stored, materialize
 
 TILE_ROWS = 2_000
@@ -25,6 +26,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_per_year(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Put figures with one row per report year beside the rows. So few rows can always be broadcast."""
+    return null_safe_join(rows, F.broadcast(figures), [YEAR])
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
