@@ -1,10 +1,11 @@
-"""Upkeep of tables that are partitioned by report year."""
+"""Upkeep of partitioned tables."""
 
 import logging
 
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
+from outlay.functions.years import is_one_of
 from outlay.sources.tables import Table, distinct_values
 
 log = logging.getLogger(__name__)
@@ -13,11 +14,14 @@ SMALL_FILE_BYTES = 4 * 2**20
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[int | None]:
-    """Merge the small files that appends leave behind, and return the report years that were rewritten.
+    """Merge the small files that appends leave behind, and return the partitions that were rewritten.
 
     A partition qualifies if it has several files that are small on average. The new files follow
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a large year is still written by many tasks.
     """
+    if not table.partition_by:
+        raise ValueError(f"{table.full_name} has no partitions and is rewritten whole by its job")
+    column = table.partition_by[0]
     scattered = (
         table.read()
         .select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
@@ -26,11 +30,12 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[int
         .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_bytes"))
         .where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
     )
-    years = distinct_values(scattered, YEAR)
-    if years:
-        table.replace_partitions(table.read(years).hint("rebalance", *table.partition_by))
-    log.info("%s: compacted the report years %s", table.full_name, years)
-    return years
+    partitions = distinct_values(scattered, column)
+    if partitions:
+        rows = table.read().where(is_one_of(F.col(column), partitions))
+        table.replace_partitions(rows.hint("rebalance", *table.partition_by))
+    log.info("%s: compacted %s %s", table.full_name, column, partitions)
+    return partitions
 
 
 def publish_year_views(table: Table) -> list[Table]:

@@ -49,7 +49,7 @@ def clean_expenses(lake: Lake, bronze: DataFrame) -> StreamingJob:
         return cleaning.clean_expenses(cleaning.mark_rejected(rows, rules), rules, keep=["rejected"])
 
     def rejected(rows: DataFrame) -> DataFrame:
-        return cleaning.rejected_rows(rows.drop(BATCH), rules)
+        return cleaning.rejected_rows(rows, rules)
 
     silver = lake.silver(partition_by=BY_YEAR_AND_BATCH)
     contents = {silver: cleaned, lake.silver(REJECTS, BY_YEAR_AND_BATCH): rejected}
@@ -127,7 +127,8 @@ def apply_corrections(
     only the buckets it has ids for: few, when it corrects recent expenses. Neither number may
     change once the table holds rows.
     """
-    id_range = whole_quotient(F.col("expenseid"), F.lit(ids_per_range))
+    id_number = F.coalesce(F.col("expenseid").try_cast("bigint"), F.xxhash64("expenseid"))
+    id_range = whole_quotient(id_number, F.lit(ids_per_range))
     valid = changes.valid_corrections(corrections).withColumn("bucket", F.pmod(id_range, F.lit(buckets)).cast("int"))
     state = lake.bronze("correction_state", partition_by=("bucket",))
     state.prepare(valid.schema)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from outlay import Lake
 from outlay.plans.silver import REJECTS
@@ -121,6 +122,14 @@ def test_only_a_newer_upsert_revives_a_deleted_expense(spark, through):
     )
 
 
+def test_corrections_may_have_text_ids(spark, through):
+    def with_text_id(change):
+        return corrections(spark, change).withColumn("expenseid", F.lit("E-8"))
+
+    state = through(jobs.apply_corrections, with_text_id({}), with_text_id({"change_id": 2, "cost": "11"}))
+    assert tuples(state.select("expenseid", "cost")) == [("E-8", "11")]
+
+
 def test_a_batch_rewrites_only_its_id_ranges_and_leaves_no_scratch_files(spark, lake, tmp_path):
     def state_files_after(*ids):
         corrections(spark, *({"change_id": n, "expenseid": n} for n in ids)).write.parquet(str(tmp_path), "append")
