@@ -44,11 +44,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

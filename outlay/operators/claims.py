@@ -75,7 +75,7 @@ def _burst_links(claims: DataFrame, max_days: int) -> DataFrame:
 
 def claim_cases(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """Each matched id with its case: all ids joined to it by chains of matches, named by the least."""
-    members = connected_components(_burst_links(_suspect_claims(silver, max_days), max_days))
+    members = connected_components(_burst_links(_suspect_claims(silver, max_days), max_days)).rows
     cases = materialize(
         members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )

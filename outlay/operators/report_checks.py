@@ -59,7 +59,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(found > expected, "too_many_fields")
     )
     return (
-        lookup_joins(counted, Lookup.of_files(headers, ["file_path"]))
+        lookup_joins(counted, Lookup(headers, ["file_path"], bulky_rows=True))
         .where("line_no > header_no")
         .select("file_path", "line_no", "line_text", expected, found, reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -103,7 +103,7 @@ def vendor_clusters(silver: DataFrame, min_typo_length: int = 8) -> DataFrame:
     """
     vendors = materialize(_usage(silver, "vendor").withColumn("form", letters_and_digits("vendor"))).rows
     long_forms = vendors.select("form").where(F.length("form") >= min_typo_length).distinct()
-    components = materialize(connected_components(_typo_links(long_forms)))
+    components = connected_components(_typo_links(long_forms))
     # A name without letters or digits equals no form, so it can name a cluster of its own.
     nodes = vendors.withColumn("node", _key(F.coalesce(F.nullif("form", F.lit("")), "vendor")))
     members = lookup_join(nodes, components, ["node"], "left").withColumn("cluster", F.coalesce("component", "node"))

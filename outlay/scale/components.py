@@ -37,17 +37,17 @@ def _contract(links: DataFrame, leaders: Stored) -> Stored:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Stored:
     """One row (``node``, ``component``) per end of the undirected edges (``source``, ``target``).
 
     A component is named after one of its nodes.
     """
     links = materialize(edges.select("source", "target"))
-    leaders = _choose_leaders(links.rows, pass_no=0)
-    labels = leaders.rows.withColumnRenamed("leader", "component")
-    pass_no = 0
-    while (links := _contract(links.rows, leaders)).row_count:
-        pass_no += 1
-        leaders = _choose_leaders(links.rows, pass_no)
-        labels = _follow(labels, leaders, "component")
-    return labels
+    passes = [_choose_leaders(links.rows, pass_no=0)]
+    while (links := _contract(links.rows, passes[-1])).row_count:
+        passes.append(_choose_leaders(links.rows, pass_no=len(passes)))
+    # Each pass has fewer nodes than the one before, so going backwards joins all nodes only once.
+    final = passes.pop()
+    while passes:
+        final = materialize(_follow(passes.pop().rows, final, "leader"))
+    return final.narrowed(final.rows.toDF("node", "component"))

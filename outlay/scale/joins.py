@@ -1,22 +1,24 @@
 """Joins that stay balanced under hot keys. In all of them a null key matches a null key."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
 from outlay.scale.scratch import Stored, materialize
 
 TILE_ROWS = 2_000
-# Any further key holds at most half a percent of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 200
+BULKY_BROADCAST_CEILING = 256 * 2**20
+_BULKY_ALLOWANCE = 100
 _STRIPES = 100
-_FILE_LIST_ALLOWANCE = 100
 _HASH_TABLE_BYTES = 64 * 2**20
+# The most counters that Spark's frequent-items sketch can have.
+_LARGEST_SKETCH = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,52 +46,73 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and how rows are joined to it: inner, left, left_semi or left_anti."""
+    """A table with one or a few rows per key, and how rows are joined to it: inner, left, left_semi or left_anti.
+
+    ``bulky_rows`` says that the rows are far costlier to shuffle than the table, as lines are beside
+    the list of their files. A larger table is then worth broadcasting.
+    """
 
     table: Stored
     keys: Sequence[str]
     how: str = "inner"
-    allowance: int = 1
-
-    @classmethod
-    def of_files(cls, table: Stored, keys: Sequence[str]) -> "Lookup":
-        """Facts about files, for their lines. Even a long list of files costs less than shuffling their content."""
-        return cls(table, keys, allowance=_FILE_LIST_ALLOWANCE)
+    bulky_rows: bool = False
 
     def fits_broadcast(self) -> bool:
-        """Whether the measured size is within ``allowance`` times the session's broadcast threshold."""
-        return self.table.byte_size <= self.allowance * _broadcast_limit(self.table.rows.sparkSession)
+        """Whether the measured size is within the session's threshold, or the raised one for bulky rows."""
+        limit = _broadcast_limit(self.table.rows.sparkSession)
+        if self.bulky_rows:
+            limit = max(limit, min(limit * _BULKY_ALLOWANCE, BULKY_BROADCAST_CEILING))
+        return self.table.byte_size <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """For each lookup, the hashes of the keys that alone would fill half of an average shuffle partition.
+def hot_key_salts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    """For each set of key columns, the number of salts that a key needs; None where no key is hot.
 
-    The input is sketched in stripes, so that no single task has to merge the sketches of all others.
+    A key is hot if it alone would fill half of an average shuffle partition, so there are fewer than two
+    per partition. The input is sketched in stripes, so that no task has to merge the sketches of all others.
     """
-    sketches = (F.call_function("approx_top_k", F.xxhash64(*each.keys), F.lit(_MAX_HOT_KEYS)) for each in lookups)
-    stripes = rows.groupBy(F.spark_partition_id() % _STRIPES).agg(F.count("*").alias("rows"), F.array(*sketches))
-    total, counts = 0, [Counter() for _ in lookups]
+    partitions = shuffle_partitions(rows.sparkSession)
+    counters = F.lit(min(max(16 * partitions, 10_000), _LARGEST_SKETCH))
+
+    def frequent(keys: Sequence[str]) -> Column:
+        sketch = F.call_function("approx_top_k", F.xxhash64(*keys), counters, counters)
+        return F.filter(sketch, lambda entry: entry["count"] * 8 * partitions > F.count("*"))
+
+    stripes = rows.groupBy(F.spark_partition_id() % _STRIPES).agg(F.count("*"), F.array(*map(frequent, key_sets)))
+    total, counts = 0, [Counter() for _ in key_sets]
     for _, stripe_rows, leaders in stripes.collect():
         total += stripe_rows
-        for counter, frequent in zip(counts, leaders):
-            counter.update(dict(frequent))
-    least = total / (2 * shuffle_partitions(rows.sparkSession))
-    return [[key for key, count in counter.items() if count > least] for counter in counts]
+        for counter, entries in zip(counts, leaders):
+            counter.update(dict(entries))
 
+    def salts(keys: Sequence[str], counter: Counter) -> Column | None:
+        tiers = defaultdict(list)
+        for key_hash, count in counter.items():
+            if (halves := count * 2 * partitions / total) > 1:
+                tiers[min(partitions, 2 ** math.ceil(math.log2(2 * halves)))].append(key_hash)
+        choices = [F.when(F.xxhash64(*keys).isin(hashes), number) for number, hashes in tiers.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None
 
-def _shuffled_lookup(rows: DataFrame, lookup: Lookup, hot_hashes: list[int]) -> DataFrame:
-    partitions = shuffle_partitions(rows.sparkSession)
-    # Left to itself, Spark would judge by the compressed files and might broadcast after all. A hash
-    # join spares the rows a sort, but must hold a partition of the table in memory.
-    strategy = "shuffle_hash" if lookup.table.byte_size <= partitions * _HASH_TABLE_BYTES else "merge"
+    return list(map(salts, key_sets, counts))
+
+
+def shuffle_strategy(table: Stored) -> str:
+    """The hint for joining a table that is too large to broadcast.
+
+    Left to itself, Spark would judge by the compressed files and might broadcast after all. A hash
+    join spares the other side a sort, but must hold a partition of the table in memory.
+    """
+    partitions = shuffle_partitions(table.rows.sparkSession)
+    return "shuffle_hash" if table.byte_size <= partitions * _HASH_TABLE_BYTES else "merge"
+
+
+def _shuffled_lookup(rows: DataFrame, lookup: Lookup, salts: Column | None) -> DataFrame:
     entries, keys = lookup.table.rows, lookup.keys
-    if hot_hashes:
+    if salts is not None:
         # The input partition is the salt: it separates exact copies, and any salt finds its entry.
-        is_hot = F.xxhash64(*keys).isin(hot_hashes)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-        rows = rows.withColumn("_salt", F.when(is_hot, F.col("_origin") % partitions).otherwise(0))
-        entries, keys = entries.withColumn("_salt", every_salt), [*keys, "_salt"]
-    return null_safe_join(rows, entries.hint(strategy), keys, lookup.how).drop("_salt")
+        rows = rows.withColumn("_salt", F.col("_origin") % salts)
+        entries, keys = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"]
+    return null_safe_join(rows, entries.hint(shuffle_strategy(lookup.table)), keys, lookup.how).drop("_salt")
 
 
 def lookup_joins(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -97,17 +120,17 @@ def lookup_joins(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A table is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
     For the others, one pass over the key columns finds the hot keys. The rows of a hot key are then
-    dealt out over all partitions, each of which gets a copy of that key's entry.
+    dealt out over partitions in proportion to their number, and each gets a copy of that key's entry.
     """
     small, large = [], []
     for lookup in lookups:
         (small if lookup.fits_broadcast() else large).append(lookup)
     # The shuffles come first, while the rows are still narrow.
     if large:
-        hot_hashes = _hot_key_hashes(rows, large)
+        needed = hot_key_salts(rows, [lookup.keys for lookup in large])
         rows = rows.withColumn("_origin", F.spark_partition_id())
-        for lookup, hashes in zip(large, hot_hashes):
-            rows = _shuffled_lookup(rows, lookup, hashes)
+        for lookup, salts in zip(large, needed):
+            rows = _shuffled_lookup(rows, lookup, salts)
         rows = rows.drop("_origin")
     for lookup in small:
         rows = null_safe_join(rows, F.broadcast(lookup.table.rows), lookup.keys, lookup.how)

@@ -98,7 +98,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .where("is_wanted")
         .withColumns({"offset": last_line_no - F.col("last_seen"), "file_path": percent_decoded(F.col("file"))})
     )
-    numbered = lookup_joins(lines, Lookup.of_files(splits, ["file", "split_start"]))
+    numbered = lookup_joins(lines, Lookup(splits, ["file", "split_start"], bulky_rows=True))
     return numbered.selectExpr("file_path", "seen + offset AS line_no", "line_text")
 
 
@@ -160,7 +160,7 @@ class ReportFiles:
         cells = {name: F.get("fields", f"{name}_at") for name in known}
         cells["quanitity"] = F.coalesce(cells["quanitity"], cells.pop("quantity"))
         return (
-            lookup_joins(self.records(), Lookup.of_files(self._marks.narrowed(layouts), ["file"]))
+            lookup_joins(self.records(), Lookup(self._marks.narrowed(layouts), ["file"], bulky_rows=True))
             .withColumns({**cells, "ingestion_timestamp": load_time()})
             .select(*BRONZE_COLUMNS)
         )
