@@ -77,6 +77,8 @@ def _targets(reach: int, symbol: int) -> tuple[int, int, float]:
         return _TARGET_REACH, symbol, AIMED if reach < 0 else 1.0
     if symbol == Symbol.ATTACK:
         return (reach, symbol, AIMED) if reach > 0 else (-_TARGET_REACH, symbol, 1.0)
+    if symbol == Symbol.PAUSE:
+        return reach, symbol, 1.0
     return 0 if symbol in _SENTENCE_ENDS else reach - (reach > 0) + (reach < 0), symbol, 1.0
 
 
