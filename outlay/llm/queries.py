@@ -1,5 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of tables, and SQL that states some of their results."""
 
+from dataclasses import astuple
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from outlay.llm.text_statistics import text_statistics
 from outlay.llm.token_counts import count_tokens
 from outlay.llm.token_files import read_token_files, with_checksums, write_token_files
 from outlay.llm.toxicity import THRESHOLD, learn_insults, score_toxicity
-from outlay.llm.url_filter import Rule, judge_urls
+from outlay.llm.url_filter import SOFT_TERMS, STRICT_TERMS, Rule, judge_urls
 from outlay.llm.warc import read_archive, write_archive
 from outlay.queries.inputs import load
 from outlay.scale.scratch import materialize, scratch_folder
@@ -43,6 +46,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+    WITH digested AS (
+        SELECT page_id, strlen(payload) AS payload_bytes, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+               min(page_id) OVER (PARTITION BY payload) AS first_page
+        FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+    SELECT page_id, payload_bytes,
+           array_to_string([
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, first_bit, 5))::INTEGER]
+               FOR first_bit IN range(1, 161, 5)], '') AS payload_digest,
+           if(page_id = first_page, 'response', 'revisit') AS record_type, nullif(first_page, page_id) AS refers_to
+    FROM digested
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context."""
     counts = count_tokens(load(spark, data_dir, DOCUMENTS), tokenizer_path(BYTE_BPE))
@@ -92,6 +109,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(load(spark, data_dir, PAGES), URL_RULES)
 
 
+URL_VERDICTS_SQL = rf"""
+    WITH rules (rule_verdict, rule_host, rule_path) AS (VALUES {", ".join(str(astuple(rule)) for rule in URL_RULES)}),
+    soft (term, weight) AS (VALUES {", ".join(map(str, SOFT_TERMS.items()))}),
+    parsed AS (
+        SELECT page_id, regexp_extract_all(lower(url_decode(url)), '\p{{L}}+') AS words,
+               translate(regexp_extract(url, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+               regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
+        FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)),
+    judged AS (
+        SELECT *, len(list_intersect(words, {STRICT_TERMS}))::INTEGER AS strict_hits,
+               (SELECT count(*)::INTEGER FROM soft WHERE list_contains(words, term)) AS soft_hits,
+               (SELECT coalesce(sum(weight), 0)::DOUBLE FROM soft WHERE list_contains(words, term)) AS soft_weight,
+               (SELECT arg_max([rule_host || rule_path, rule_verdict], len(rule_host || rule_path)) FROM rules
+                WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)) AS fit
+        FROM parsed)
+    SELECT page_id, host, path, fit[1] AS rule,
+           coalesce(fit[2], if(strict_hits > 0 OR soft_hits >= 2 AND soft_weight >= 2, 'block', 'allow')) AS verdict,
+           strict_hits, soft_hits, soft_weight
+    FROM judged
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(load(spark, data_dir, DOCUMENTS))
