@@ -4,28 +4,32 @@ The model is ``mean log cost(vendor, item) = item effect + vendor effect``, fitt
 with a ridge penalty that pulls vendors with few items toward zero. Given the vendor effects, an
 item's effect is a plain mean, so only the vendor effects are unknowns. They are found by
 preconditioned conjugate gradients: every vector is a table with one row per vendor, and a step
-costs two passes over the vendor-item pairs, in which numbers stand in for the names.
+costs two passes over the vendor-item pairs, in which numbers stand in for the names. The pairs are
+partitioned once for each pass, so a step shuffles only vectors.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.scale.joins import lookup_join
+from outlay.scale.joins import lookup_join, repeated_lookup
 from outlay.scale.scratch import Stored, materialize
 
 RIDGE = 1
 
 _VECTORS = ("pair_count", "effect", "residual", "direction")
 
+BesideLinks = Callable[[DataFrame], DataFrame]
+
 
-def _with_response(links: DataFrame, items: Stored, state: Stored) -> Stored:
+def _with_response(by_vendor: BesideLinks, by_item: BesideLinks, state: DataFrame) -> Stored:
     """Add the ``response``: how fast each vendor's residual falls as all effects move along ``direction``."""
-    directions = state.narrowed(state.rows.select("vendor_no", "direction"))
-    item_moves = lookup_join(links, directions, ["vendor_no"]).groupBy("item_no").agg(F.avg("direction"))
+    item_moves = by_vendor(state.select("vendor_no", "direction")).groupBy("item_no").agg(F.avg("direction"))
     response = F.col("direction") * (F.col("pair_count") + RIDGE) - F.col("absorbed")
     return materialize(
-        lookup_join(links, items.narrowed(item_moves.toDF("item_no", "absorbed")), ["item_no"])
-        .unionByName(state.rows, allowMissingColumns=True)
+        by_item(item_moves.toDF("item_no", "absorbed"))
+        .unionByName(state, allowMissingColumns=True)
         .groupBy("vendor_no")
         .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "absorbed")))
         .select("vendor_no", *_VECTORS, response.alias("response")),
@@ -33,7 +37,9 @@ def _with_response(links: DataFrame, items: Stored, state: Stored) -> Stored:
     )
 
 
-def _solve_vendor_effects(links: DataFrame, items: Stored, vendors: Stored, tolerance: float, max_steps: int) -> Stored:
+def _solve_vendor_effects(
+    by_vendor: BesideLinks, by_item: BesideLinks, vendors: Stored, tolerance: float, max_steps: int
+) -> Stored:
     """The ``effect`` of each ``vendor_no``, starting from the vendors' residuals at no effect."""
     # How far a vendor's effect is from the one that the current item effects call for.
     correction = F.col("residual") / (F.col("pair_count") + RIDGE)
@@ -49,7 +55,9 @@ def _solve_vendor_effects(links: DataFrame, items: Stored, vendors: Stored, tole
         # the direction in which the iteration is slowest.
         direction = correction - shift + F.col("direction") * (error / last_error)
         turned = state.withColumn("direction", direction).select("vendor_no", *_VECTORS)
-        stored, last_error = _with_response(links, items, stored.narrowed(turned)), error
+        previous, stored, last_error = stored, _with_response(by_vendor, by_item, turned), error
+        if previous is not vendors:
+            previous.discard()
         stride = error / stored.metrics["curvature"]
         state = stored.rows.withColumns(
             {
@@ -74,7 +82,11 @@ def price_levels(silver: DataFrame, tolerance: float = 0.0009, max_steps: int =
     vendors = materialize(beside_items.groupBy("vendor").agg(pair_count, residual).withColumn("vendor_no", number))
     links = materialize(lookup_join(beside_items, vendors, ["vendor"]).select("vendor_no", "item_no")).rows
 
-    effects = _solve_vendor_effects(links, items, vendors, tolerance, max_steps)
+    with (
+        repeated_lookup(links, "vendor_no", vendors.narrowed(vendors.rows.drop("vendor"))) as by_vendor,
+        repeated_lookup(links, "item_no", items.narrowed(items.rows.drop("items"))) as by_item,
+    ):
+        effects = _solve_vendor_effects(by_vendor, by_item, vendors, tolerance, max_steps)
     vendor_effects = lookup_join(vendors.rows, effects, ["vendor_no"]).select("vendor", "pair_count", "effect")
     item_effects = (
         lookup_join(pairs, vendors.narrowed(vendor_effects), ["vendor"])

@@ -43,11 +43,13 @@ def connected_components(edges: DataFrame) -> Stored:
     A component is named after one of its nodes.
     """
     links = materialize(edges.select("source", "target"))
-    passes = [_choose_leaders(links.rows, pass_no=0)]
-    while (links := _contract(links.rows, passes[-1])).row_count:
+    passes = []
+    while links.row_count:
         passes.append(_choose_leaders(links.rows, pass_no=len(passes)))
+        spent, links = links, _contract(links.rows, passes[-1])
+        spent.discard()
     # Each pass has fewer nodes than the one before, so going backwards joins all nodes only once.
-    final = passes.pop()
+    final = passes.pop() if passes else links
     while passes:
         final = materialize(_follow(passes.pop().rows, final, "leader"))
     return final.narrowed(final.rows.toDF("node", "component"))

@@ -3,7 +3,8 @@
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +97,7 @@ def hot_key_salts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Co
     return list(map(salts, key_sets, counts))
 
 
-def shuffle_strategy(table: Stored) -> str:
+def _shuffle_strategy(table: Stored) -> str:
     """The hint for joining a table that is too large to broadcast.
 
     Left to itself, Spark would judge by the compressed files and might broadcast after all. A hash
@@ -112,7 +113,7 @@ def _shuffled_lookup(rows: DataFrame, lookup: Lookup, salts: Column | None) -> D
         # The input partition is the salt: it separates exact copies, and any salt finds its entry.
         rows = rows.withColumn("_salt", F.col("_origin") % salts)
         entries, keys = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"]
-    return null_safe_join(rows, entries.hint(shuffle_strategy(lookup.table)), keys, lookup.how).drop("_salt")
+    return null_safe_join(rows, entries.hint(_shuffle_strategy(lookup.table)), keys, lookup.how).drop("_salt")
 
 
 def lookup_joins(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -142,6 +143,32 @@ def lookup_join(rows: DataFrame, table: Stored, keys: Sequence[str], how: str =
     return lookup_joins(rows, Lookup(table, keys, how))
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, like: Stored) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop: a function that joins the same rows to one table after another, on a key without nulls.
+
+    The tables are no larger than ``like``. If that is too large to broadcast, the rows are salted and
+    partitioned once and kept so, and each join shuffles only its table.
+    """
+    if Lookup(like, [key]).fits_broadcast():
+        yield lambda table: rows.join(F.broadcast(table), key)
+        return
+    (salts,) = hot_key_salts(rows, [[key]])
+    salts, keys = F.lit(1) if salts is None else salts, [key, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    dealt = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
+
+    def joined(table: DataFrame) -> DataFrame:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copies.hint(_shuffle_strategy(like)), keys).drop("_salt")
+
+    try:
+        dealt.count()
+        yield joined
+    finally:
+        dealt.unpersist()
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join where a key may have many distinct rows on both sides.
 

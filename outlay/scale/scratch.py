@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -34,12 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage. It lasts as long as its ``scratch_scope``, or else the application."""
+def _scoped_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_root(spark), f"outlay-{purpose}")
     if (scope := _open_scope.get()) is not None:
         scope.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on shared storage. It lasts as long as its ``scratch_scope``, or else the application."""
+    return _scoped_folder(spark, purpose).path
 
 
 @contextmanager
@@ -55,12 +59,16 @@ def scratch_scope() -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows on shared storage, with their number and the bytes of their texts as measured on writing."""
+    """Rows on shared storage, with their number and the bytes of their texts as measured on writing.
+
+    ``discard`` frees their scratch files before the scope ends, once nothing will read them again.
+    """
 
     rows: DataFrame
     row_count: int
     text_bytes: int
     metrics: dict[str, Any]
+    discard: Callable[[], None]
 
     @property
     def byte_size(self) -> int:
@@ -87,7 +95,8 @@ def _text_bytes(layout: StructType) -> Column:
 def materialize(rows: DataFrame, **metrics: Column) -> Stored:
     """Compute the rows once and cut their lineage. ``metrics`` are aggregates taken on the way."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = _scoped_folder(spark, "step")
+    path = f"{folder.path}/rows"
     observation = Observation()
     rows.observe(
         observation,
@@ -101,4 +110,11 @@ def materialize(rows: DataFrame, **metrics: Column) -> Stored:
         row_count=measured["row_count"],
         text_bytes=measured["text_bytes"] or 0,
         metrics={name: measured[name] for name in metrics},
+        discard=folder.remove,
     )
+
+
+def measure(rows: DataFrame, **metrics: Column) -> Stored:
+    """Like ``materialize`` for rows that are stored already, such as those of a table: nothing is copied."""
+    row_count, text_bytes, *others = rows.agg(F.count("*"), F.sum(_text_bytes(rows.schema)), *metrics.values()).first()
+    return Stored(rows, row_count, text_bytes or 0, dict(zip(metrics, others)), discard=lambda: None)
