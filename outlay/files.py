@@ -1,6 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-from collections.abc import Iterator
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -27,14 +27,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def file_paths(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths of all files below a folder, relative to it; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        root = qualified(spark, folder)
-        files = file_system.listFiles(location, True)
-        while files.hasNext():
-            yield files.next().getPath().toString().removeprefix(root).lstrip("/")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount() if file_system.exists(location) else 0
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of paths in a folder that fit a glob pattern."""
+    file_system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return len(file_system.globStatus(location) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -57,9 +65,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    """Rename a file or folder to a path that is still free."""
+    (file_system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -2,31 +2,32 @@
 
 A category's yearly level blends its own trend with its share of the overall trend, trusting its own
 more the more rows it has. Its season comes from row counts, which single large expenses do not
-distort, and flattens when there are few. Everything after the first aggregation works on one row
-per category and month.
+distort, as far as they are more uneven than chance would make them, and from the size of the amounts as
+far as that recurs from year to year. All years count, the recent ones most. Everything after the first
+aggregation works on one row per category and month.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
 from outlay.functions.dates import month_label
 from outlay.scale.scratch import materialize
 
-HISTORY_YEARS = 4
 # The weight of a year relative to the one after it.
 YEAR_DECAY = 0.6
-# The steepest yearly trend, as a share of the latest year; a thin first year would suggest more.
-MAX_GROWTH = 0.25
+# Imagined rows without any change, which hold back a trend that rests on few rows.
+FLAT_TREND_ROWS = 100
 # The rows at which a category's own trend counts as much as the overall one.
 OWN_TREND_ROWS = 20_000
-# Imagined rows added to every month, which pull a sparse category's season toward flat.
-FLAT_SEASON_ROWS = 30
-# A month with more than this many times its year's median rows is taken for a runaway load.
-SWOLLEN_MONTH_FACTOR = 4
+# The chi-square of the months' rows at which half of a season is believed; chance alone gives about 11.
+SEASON_CHI_SQUARE = 20
+# A month's usual deviation from the same month of other years: in log rows, after adding some rows to both.
+USUAL_LOG_DEVIATION = 0.6
+DEVIATION_PRIOR_ROWS = 30
 
 
 @dataclass(frozen=True)
@@ -38,36 +39,80 @@ class Forecast:
     naive_error: float
 
 
-def _without_spikes(months: DataFrame) -> DataFrame:
-    """The months with each swollen one scaled back to its year's median rows, so that it is not expected again."""
-    usual_rows = F.percentile("rows", 0.5).over(Window.partitionBy("category", "year"))
-    is_swollen = F.col("rows") > usual_rows * SWOLLEN_MONTH_FACTOR + FLAT_SEASON_ROWS
-    scale = F.when(is_swollen, usual_rows / F.col("rows")).otherwise(1)
-    return months.withColumns({name: F.col(name) * scale for name in ("rows", "spend")})
+def _steadied(history: DataFrame) -> DataFrame:
+    """Each month drawn toward the size it has in the median year, the more the farther it is from that.
+
+    So a runaway load is not expected again, while a peak that recurs stays. An imagined flat year breaks ties.
+    """
+    rows, expected = F.col("rows"), F.col("expected_rows")
+    ratios = F.collect_list(rows / F.col("usual_rows")).over(Window.partitionBy("target", "category", "month_no"))
+    ranked = F.sort_array(F.array_append(ratios, 1.0))
+    median = (F.get(ranked, F.floor((F.size(ranked) - 1) / 2)) + F.get(ranked, F.floor(F.size(ranked) / 2))) / 2
+    deviation = F.log((rows + DEVIATION_PRIOR_ROWS) / (expected + DEVIATION_PRIOR_ROWS)) / USUAL_LOG_DEVIATION
+    belief = F.exp(-deviation * deviation)
+    return (
+        history.withColumn("usual_rows", F.median(rows).over(Window.partitionBy("target", "category", "year")))
+        .withColumn("expected_rows", median * F.col("usual_rows"))
+        .withColumns({name: F.col(name) * (belief + (1 - belief) * expected / rows) for name in ("rows", "spend")})
+    )
 
 
 def _projected(yearly: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Each series carried forward to its target year by its median yearly step."""
+    """Each series carried forward to its target year by its mean step, which counts by its thinner year's rows."""
     series = Window.partitionBy(*keys).orderBy("year")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = (F.col("spend") - F.lag("spend").over(series)) / (F.col("year") - F.lag("year").over(series))
-    steepest = F.last("spend").over(whole) * MAX_GROWTH
-    slope = F.greatest(F.least(F.coalesce(F.percentile("step", 0.5).over(whole), F.lit(0)), steepest), -steepest)
-    carried = F.col("spend") + F.col("slope") * (F.col("target") - F.col("year"))
+    support = F.least("rows", F.lag("rows", default=0).over(series)) * F.col("weight")
+    slope = F.zeroifnull(F.sum(F.col("step") * F.col("support"))) / (F.sum("support") + FLAT_TREND_ROWS)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * F.col("weight") * F.col("rows")), F.sum(F.col("weight") * F.col("rows")))
+
+    carried = mean(F.col("spend")) + slope * mean(F.col("target") - F.col("year"))
+    stepped = yearly.withColumns({"step": step, "support": support})
+    return stepped.groupBy(*keys).agg(F.greatest(carried, F.lit(0)).alias(name))
+
+
+def _month_evidence(history: DataFrame) -> DataFrame:
+    """Each calendar month's rows over all years, and its ``excess`` of spend over what its rows usually cost."""
+    year = Window.partitionBy("target", "category", "year")
+    spend, excess = F.col("spend"), F.col("excess")
     return (
-        yearly.withColumn("step", step)
-        .withColumn("slope", slope)
-        .groupBy(*keys)
-        .agg(F.greatest(F.sum(carried * F.col("weight")) / F.sum("weight"), F.lit(0)).alias(name))
+        history.withColumn("year_spend", F.sum(spend).over(year))
+        .withColumn("excess", spend - F.col("year_spend") * F.col("rows") / F.sum("rows").over(year))
+        .groupBy("target", "category", "month_no")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("rows", "spend", "excess")),
+            F.sum(excess * excess).alias("squared_excess"),
+            F.sum(spend * F.col("year_spend")).alias("squared_spend"),
+        )
     )
 
 
+def _season() -> Column:
+    """A month's share of its year, from the evidence of all twelve."""
+
+    def total(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy("target", "category"))
+
+    chi_square = 12 * total(F.col("rows") ** 2) / total("rows") - total("rows")
+    belief = chi_square**2 / (chi_square**2 + SEASON_CHI_SQUARE**2)
+    by_rows = belief * F.zeroifnull("rows") / total("rows") + (1 - belief) / 12
+    # Zero if the years' excesses are unrelated, and one if they are in step like the years' totals.
+    recurrence = F.try_divide(
+        1 - F.try_divide(total("squared_excess"), total(F.col("excess") ** 2)),
+        1 - F.try_divide(total("squared_spend"), total("spend") ** 2),
+    )
+    recurring_share = F.least(F.greatest(recurrence, F.lit(0)), F.lit(1)) ** 2
+    by_amounts = recurring_share * F.try_divide("excess", total(F.abs("spend")))
+    return F.greatest(by_rows + F.zeroifnull(by_amounts), F.lit(0))
+
+
 def _yearly_levels(history: DataFrame) -> DataFrame:
-    """The expected spend of each category in each target year, with the rows it rests on."""
+    """The expected spend of each category in each target year."""
     yearly = history.groupBy("target", "category", "year", "weight").agg(
         F.greatest(F.sum("spend").cast("double"), F.lit(0)).alias("spend"), F.sum("rows").alias("rows")
     )
-    overall = yearly.groupBy("target", "year", "weight").agg(F.sum("spend").alias("spend"))
+    overall = yearly.groupBy("target", "year", "weight").agg(F.sum("spend").alias("spend"), F.sum("rows").alias("rows"))
     share = F.try_divide("weighted_spend", F.sum("weighted_spend").over(Window.partitionBy("target")))
     trust = F.col("history_rows") / (F.col("history_rows") + OWN_TREND_ROWS)
     level = trust * F.col("own") + (1 - trust) * F.coalesce(share, F.lit(0)) * F.col("overall")
@@ -76,7 +121,7 @@ def _yearly_levels(history: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("spend") * F.col("weight")).alias("weighted_spend"), F.sum("rows").alias("history_rows"))
         .join(_projected(yearly, ["target", "category"], "own"), ["target", "category"])
         .join(_projected(overall, ["target"], "overall"), "target")
-        .select("target", "category", level.alias("level"), "history_rows")
+        .select("target", "category", level.alias("level"))
     )
 
 
@@ -92,20 +137,13 @@ def forecast_spend(silver: DataFrame, backtest_year: int) -> Forecast:
         .agg(F.sum("total_cost").alias("spend"), F.count("*").alias("rows"))
     ).rows
     targets = F.explode(F.lit([backtest_year, backtest_year + 1]))
-    history = (
-        _without_spikes(months)
-        .withColumn("target", targets)
-        .where("year < target")
-        .withColumn("age", F.max("year").over(Window.partitionBy("target")) - F.col("year"))
-        .where(F.col("age") < HISTORY_YEARS)
-        .withColumn("weight", F.pow(F.lit(YEAR_DECAY), "age"))
-    )
-    seasons = history.groupBy("target", "category", "month_no").agg(F.sum("rows").alias("month_rows"))
+    age = F.max("year").over(Window.partitionBy("target")) - F.col("year")
+    earlier = months.withColumn("target", targets).where("year < target")
+    history = materialize(_steadied(earlier.withColumn("weight", F.pow(F.lit(YEAR_DECAY), age)))).rows
     known = months.groupBy("category", "month_no").agg(
         F.sum(F.when(F.col("year") == backtest_year, F.col("spend"))).alias("actual"),
         F.sum(F.when(F.col("year") == backtest_year - 1, F.col("spend"))).alias("year_before"),
     )
-    season = (F.zeroifnull("month_rows") + FLAT_SEASON_ROWS) / (F.col("history_rows") + 12 * FLAT_SEASON_ROWS)
     stored = materialize(
         months.where(F.col("year") < backtest_year)
         .select("category")
@@ -113,13 +151,13 @@ def forecast_spend(silver: DataFrame, backtest_year: int) -> Forecast:
         .withColumn("target", targets)
         .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(_yearly_levels(history), ["target", "category"], "left")
-        .join(seasons, ["target", "category", "month_no"], "left")
+        .join(_month_evidence(history), ["target", "category", "month_no"], "left")
         .join(known, ["category", "month_no"], "left")
         .select(
             "category",
             month_label(F.make_date("target", "month_no", F.lit(1))).alias("month"),
             F.when(F.col("target") == backtest_year, F.zeroifnull("actual")).alias("actual_spend"),
-            F.zeroifnull(F.col("level") * season).alias("forecast_spend"),
+            F.zeroifnull(F.col("level") * _season()).alias("forecast_spend"),
             F.zeroifnull("year_before").alias("year_before"),
         ),
         backtest_error=F.sum(F.abs(F.col("forecast_spend") - F.col("actual_spend"))),

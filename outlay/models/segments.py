@@ -1,8 +1,7 @@
 """Grouping vendors by the mix of categories bought from them, with k-means.
 
-A vendor's profile is the share of its spend in each category. K-means needs dense points, so it
-works on the leading categories; the rare ones beyond them hold next to nothing of any centre. The
-centres and distances that are reported cover all categories.
+A vendor's profile is the share of its spend in each category, kept as a sparse vector over all
+categories. Only the centres are dense.
 
 Equal points are clustered as one with a weight, so they always share a segment and the many
 single-category vendors cost nothing.
@@ -13,17 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join
 from outlay.scale.scratch import Stored, materialize
 
-LEADING_CATEGORIES = 256
+# Segments that explain less of the differences between vendors than this would mislead.
+LEAST_EXPLAINED_SHARE = 0.2
 _MAX_STARTS = 10
-_GOOD_ENOUGH_SHARE = 0.22
 
 
 @dataclass(frozen=True)
@@ -34,30 +34,36 @@ class Segmentation:
     centres: DataFrame
 
 
-def _profiles(silver: DataFrame) -> DataFrame:
-    """Each vendor's ``total_spend``, and its ``profile`` as a map from category to share."""
+def _profiles(silver: DataFrame) -> tuple[DataFrame, Stored]:
+    """Each vendor's ``total_spend`` and ``point``, its ``own`` share on each ``axis``; and the categories' axes."""
     purchases = silver.where("vendor IS NOT NULL AND category IS NOT NULL AND total_cost > 0")
+    spend = materialize(total_spend(purchases, ["vendor", "category"], "spend")).rows
+    axis = F.row_number().over(Window.orderBy("category")) - 1
+    axes = materialize(spend.select("category").distinct().withColumn("axis", axis))
     # Whole cents divide to the same double whenever the ratios are equal; dollars need not.
-    cents = (F.col("spend") * 100).cast("double")
-    profile = F.transform_values("cents", lambda _, part: part / F.col("total_cents"))
-    return materialize(
-        total_spend(purchases, ["vendor", "category"], "spend")
+    cents = (F.col("spend") * 100).cast("double").alias("cents")
+
+    def share(part: Column) -> Column:
+        return F.struct(part["axis"].alias("axis"), (part["cents"] / F.col("total_cents")).alias("own"))
+
+    vendors = materialize(
+        lookup_join(spend, axes, ["category"])
         .groupBy("vendor")
         .agg(
             F.sum("spend").alias("total_spend"),
             F.sum(cents).alias("total_cents"),
-            F.map_from_entries(F.collect_list(F.struct("category", cents))).alias("cents"),
+            F.sort_array(F.collect_list(F.struct("axis", cents))).alias("parts"),
         )
-        .select("vendor", "total_spend", profile.alias("profile"))
-    ).rows
+        .select("vendor", "total_spend", F.transform("parts", share).alias("point"))
+    )
+    return vendors.rows, axes
 
 
-def _with_points(vendors: DataFrame, dimensions: int) -> DataFrame:
-    """Add each vendor's dense ``point``: its shares of the leading categories."""
-    weights = vendors.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
-    leading = sorted(row["key"] for row in weights.orderBy(F.desc("weight"), "key").take(dimensions))
-    shares = (F.zeroifnull(F.try_element_at("profile", F.lit(category))) for category in leading)
-    return vendors.withColumn("point", F.array(*shares).cast("array<double>"))
+def _sparse_vector(dimensions: int) -> Column:
+    """The ``point`` as MLlib's sparse vector. JSON is the only way to one that needs no Python."""
+    fields = f"named_struct('type', 0, 'size', {dimensions}, 'indices', point.axis, 'values', point.own)"
+    text = F.to_json(F.struct(F.expr(fields).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _explained_share(model: KMeansModel, sizes: dict[int, int]) -> float:
@@ -67,7 +73,9 @@ def _explained_share(model: KMeansModel, sizes: dict[int, int]) -> float:
     return between / (between + model.summary.trainingCost)
 
 
-def _cluster(vendors: DataFrame, segment_count: int) -> Callable[[DataFrame], DataFrame]:
+def _cluster(
+    vendors: DataFrame, dimensions: int, segment_count: int, least_explained: float
+) -> Callable[[DataFrame], DataFrame]:
     """A rule that gives points their ``segment`` and leaves none empty.
 
     K-means can settle on a poor solution, so it is started again while it explains too little.
@@ -77,46 +85,48 @@ def _cluster(vendors: DataFrame, segment_count: int) -> Callable[[DataFrame], Da
     if wanted < 2:
         return lambda rows: rows.withColumn("segment", F.lit(0))
 
-    vector = array_to_vector("point")
-    features, models = points.rows.withColumn("features", vector), {}
+    vector = _sparse_vector(dimensions)
+    features = points.rows.withColumn("features", vector)
     for seed in range(_MAX_STARTS):
-        start = "random" if seed else "k-means||"
+        start = "random" if seed % 2 else "k-means||"
         k_means = KMeans(k=wanted, weightCol="count", predictionCol="segment", initMode=start, seed=seed, maxIter=100)
         model = k_means.fit(features)
         sizes = dict(model.transform(features).groupBy("segment").sum("count").collect())
-        if len(sizes) == wanted:
-            models[_explained_share(model, sizes)] = model
-            if max(models) >= _GOOD_ENOUGH_SHARE:
-                break
-    if not models:
-        raise ArithmeticError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")
-    return lambda rows: models[max(models)].transform(rows.withColumn("features", vector))
+        if len(sizes) == wanted and (wanted == points.row_count or _explained_share(model, sizes) >= least_explained):
+            return lambda rows: model.transform(rows.withColumn("features", vector))
+    raise ArithmeticError(f"{_MAX_STARTS} starts found no {wanted} segments that explain {least_explained:.0%}")
 
 
 def _centres(shares: DataFrame) -> Stored:
-    """Each segment's mean ``share`` per category, and the ``squared_length`` of that whole centre."""
+    """Each segment's mean ``share`` per axis, and the ``squared_length`` of that whole centre."""
     segment = Window.partitionBy("segment")
     return materialize(
-        shares.groupBy("segment", "category")
+        shares.groupBy("segment", "axis")
         .agg(F.sum("own").alias("summed"))
         # Every vendor's shares add up to one.
         .withColumn("vendor_count", F.round(F.sum("summed").over(segment)).cast("long"))
-        .selectExpr("segment", "vendor_count", "category", "summed / vendor_count AS share")
+        .selectExpr("segment", "vendor_count", "axis", "summed / vendor_count AS share")
         .withColumn("squared_length", F.sum(F.col("share") ** 2).over(segment))
     )
 
 
-def segment_vendors(silver: DataFrame, segment_count: int = 8, dimensions: int = LEADING_CATEGORIES) -> Segmentation:
-    """Segment the vendors that have positive spend in any category."""
-    vendors = _with_points(_profiles(silver), dimensions)
-    assign, shown = _cluster(vendors, segment_count), ("vendor", "total_spend", "segment")
-    shares = assign(vendors).select(*shown, F.explode("profile").alias("category", "own"))
+def segment_vendors(
+    silver: DataFrame, segment_count: int = 8, least_explained: float = LEAST_EXPLAINED_SHARE
+) -> Segmentation:
+    """Segment the vendors that have positive spend in any category.
+
+    It is an error if the segments explain less than ``least_explained`` of the profiles' scatter.
+    """
+    vendors, axes = _profiles(silver)
+    assign = _cluster(vendors, axes.row_count, segment_count, least_explained)
+    shown = ("vendor", "total_spend", "segment")
+    shares = assign(vendors).select(*shown, F.inline("point"))
     centres = _centres(shares)
 
     # A centre's squared length is its squared distance to an empty profile, which each own share then changes.
     own, share = F.col("own"), F.col("share")
     distance = F.sqrt(F.greatest(F.max("squared_length") + F.sum(own * (own - 2 * share)), F.lit(0.0)))
     return Segmentation(
-        vendors=lookup_join(shares, centres, ["segment", "category"]).groupBy(*shown).agg(distance.alias("distance")),
-        centres=centres.rows.drop("squared_length"),
+        vendors=lookup_join(shares, centres, ["segment", "axis"]).groupBy(*shown).agg(distance.alias("distance")),
+        centres=lookup_join(centres.rows, axes, ["axis"]).select("segment", "vendor_count", "category", "share"),
     )

@@ -7,7 +7,7 @@ before it leave unexplained:
    it, and a word whose products agree ("diesel") outvotes one whose products do not ("premium").
 2. The product itself, which is an item within a category, as far as it has rows to show that it
    differs from what its words suggest.
-3. A yearly drift.
+3. A yearly drift, which levels off smoothly far from the years in which a product was bought.
 4. The vendor, likewise as far as it has rows.
 
 The model is a table of words, one of products and one of vendors, which grow with the data and
@@ -29,8 +29,8 @@ PRODUCT_PRIOR_ROWS = 2
 VENDOR_PRIOR_ROWS = 8
 # Added to a word's squared deviations, so that a word seen in one product does not count as certain.
 WORD_PRIOR_SCATTER = 0.3
-# The drift is followed for this many years around a product's purchases; beyond, the date is likelier wrong.
-DRIFT_YEARS = 5
+# How fast the drift levels off, per year. The farther off a date is, the likelier it is wrong.
+DRIFT_DAMPING = 0.1
 
 
 def _words(products: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def _words(products: DataFrame) -> DataFrame:
 
 
 def _years_from_usual(year: Column) -> Column:
-    years = year - F.col("usual_year")
-    return F.when(F.abs(years) <= DRIFT_YEARS, years).otherwise(0)
+    """The years of drift between a product's usual year and another: nearly all of few, and less of each further."""
+    return F.zeroifnull(F.tanh((year - F.col("usual_year")) * DRIFT_DAMPING) / DRIFT_DAMPING)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,9 @@ class CostModel:
         )
         prices = ProductPrices.fit(purchases)
         excess, years = F.col("log_cost") - F.col("level"), _years_from_usual(F.col("year"))
-        sums = {"excess": excess, "years": years, "co_movement": excess * years, "squared_years": years * years}
+        # A row tells as much about the drift as the drift still moves in its year, so misdated ones tell little.
+        lever = years * (1 - (years * DRIFT_DAMPING) ** 2)
+        sums = {"excess": excess, "years": years, "co_movement": excess * lever, "squared_years": years * lever}
         vendors = materialize(
             lookup_joins(purchases, prices.levels(prices.products.rows.select(*PRODUCT)))
             .groupBy("vendor")

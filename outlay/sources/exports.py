@@ -3,20 +3,20 @@
 The files are plain RFC 4180 CSV: null is written as nothing and empty text as ``""``.
 """
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outlay.columns import YEAR
-from outlay.files import file_paths
+from outlay.files import count_files, count_matches
 
 # Values may hold line breaks, so a file is read by one task and has to stay small.
 ROWS_PER_FILE = 500_000
 
 # What a finished or an interrupted export leaves in its folder.
-_EXPORTED_FILE = re.compile(rf"_SUCCESS|(_temporary/.*/)?{YEAR}=[^/]+/part-[^/]+\.csv")
+_PARTS = f"{YEAR}=*/part-*.csv"
+_EXPORTED_FILES = ("_SUCCESS", _PARTS, f"_temporary/*/*/{_PARTS}", f"_temporary/*/_temporary/*/{_PARTS}")
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -31,9 +31,9 @@ _DIALECT = {
 
 def export_by_year(rows: DataFrame, folder: str) -> None:
     """Write the rows to a folder that is new, empty or an earlier export, which is then replaced."""
-    for path in file_paths(rows.sparkSession, folder):
-        if not _EXPORTED_FILE.fullmatch(path):
-            raise FileExistsError(f"{folder} is not an earlier export: it holds the file {path!r}")
+    spark = rows.sparkSession
+    if count_files(spark, folder) != sum(count_matches(spark, folder, pattern) for pattern in _EXPORTED_FILES):
+        raise FileExistsError(f"{folder} is not an earlier export: it holds other files")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.partitionBy(YEAR).csv(folder, mode="overwrite")
 

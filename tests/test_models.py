@@ -1,6 +1,7 @@
 """The models against simple baselines on held-out years, and against their defining equations."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
@@ -9,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from outlay.files import exists
 from outlay.models.anomalies import anomaly_scores
 from outlay.models.categories import CategoryModel
 from outlay.models.forecast import forecast_spend
@@ -17,7 +19,9 @@ from outlay.models.segments import segment_vendors
 from outlay.models.unit_costs import CostModel
 from outlay.queries import models
 from outlay.queries.inputs import SILVER, load, table_path
-from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings, silver_rows, tuples, values
+from outlay.scale.joins import hot_key_salts
+from outlay.scale.scratch import materialize
+from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, run_sql, settings, silver_rows, tuples, values
 
 NULL = "<null>"
 
@@ -118,6 +122,14 @@ def test_a_generic_item_is_priced_by_its_category_and_follows_the_drift(spark):
     assert dict(tuples(predicted.select("category", "predicted_cost"))) == pytest.approx(expected, rel=0.02)
 
 
+def test_the_drift_levels_off_without_a_cliff(spark):
+    bought = [{"date": date(2019 + age, 6, 1), "cost": 100 * Decimal("1.1") ** age} for age in range(3)]
+    asked = silver_rows(spark, *({"date": date(year, 6, 1)} for year in range(2021, 2040)))
+    predicted = CostModel.fit(silver_rows(spark, *bought * 25)).predict(asked).orderBy("date")
+    rises = np.diff(np.log(values(predicted, "predicted_cost")))
+    assert rises[0] == pytest.approx(np.log(1.1), rel=0.05) and (rises > 0).all() and (np.diff(rises) < 0).all()
+
+
 def test_models_learn_from_a_single_row(spark):
     known = silver_rows(spark, {"items": None, "vendor": None, "date": None})
     unseen = silver_rows(spark, {"category": None, "date": date(9999, 1, 1)})
@@ -158,6 +170,25 @@ def test_a_runaway_load_is_not_expected_again(spark):
     assert values(forecast.rows, "forecast_spend") == pytest.approx([100] * 24)
 
 
+@pytest.mark.parametrize(("more_rows", "larger_amounts"), [(10, 1), (1, 10)])
+def test_a_peak_that_recurs_is_season(spark, more_rows, larger_amounts):
+    def month_rows(year, month):
+        rows, amounts = (more_rows, larger_amounts) if month == 12 else (1, 1)
+        amount = Decimal(100 + 5 * (year - 2021)) * amounts
+        return [{"report_year": year, "date": date(year, month, 9), "total_cost": amount}] * 20 * rows
+
+    rows = (row for year in range(2021, 2026) for month in range(1, 13) for row in month_rows(year, month))
+    forecast = forecast_spend(silver_rows(spark, *rows), backtest_year=2025)
+    assert forecast.backtest_error < forecast.naive_error == 2100
+    assert values(forecast.rows.where("month = '2025-12'"), "forecast_spend") == [pytest.approx(24_000, rel=0.02)]
+
+
+def test_a_category_last_bought_long_ago_still_has_a_forecast(spark):
+    old = {"category": "Fax", "report_year": 2016, "date": date(2016, 3, 1)}
+    forecast = forecast_spend(silver_rows(spark, old, {}), backtest_year=2025)
+    assert min(values(forecast.rows, "forecast_spend")) > 0
+
+
 def test_the_backtest_does_not_see_its_own_year(spark, data_dirs, tmp_path):
     folders = (data_dirs["sample"], with_newest_year_changed(spark, data_dirs["sample"], tmp_path, "total_cost", "1"))
     forecasts = (models.forecast_category_spend(spark, folder) for folder in folders)
@@ -182,14 +213,26 @@ def test_vendor_segments(spark, data_dirs, tables):
     assert (own**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_centres_and_distances_cover_the_categories_that_k_means_leaves_out(spark):
+def test_vendors_that_differ_only_in_rare_categories_get_segments_of_their_own(spark):
+    shared = [{"vendor": str(vendor), "category": f"common {n}"} for vendor in range(8) for n in range(256)]
+    own = [{"vendor": str(vendor), "category": f"own {vendor}", "total_cost": Decimal(70)} for vendor in range(8)]
+    assert sorted(values(segment_vendors(silver_rows(spark, *shared, *own)).vendors, "segment")) == list(range(8))
+
+
+def test_segments_that_explain_too_little_are_an_error(spark):
+    unrelated = silver_rows(spark, *({"vendor": str(number), "category": str(number)} for number in range(12)))
+    with pytest.raises(ArithmeticError, match="20%"):
+        segment_vendors(unrelated, segment_count=2)
+
+
+def test_centres_and_distances_cover_rare_categories(spark):
     spend = {"a": {"Fuel": 9, "Rare": 1}, "b": {"Fuel": 10}, "c": {"Meals": 10}}
     rows = [
         {"vendor": vendor, "category": category, "total_cost": Decimal(amount)}
         for vendor, mix in spend.items()
         for category, amount in mix.items()
     ]
-    segmentation = segment_vendors(silver_rows(spark, *rows), segment_count=2, dimensions=2)
+    segmentation = segment_vendors(silver_rows(spark, *rows), segment_count=2)
     assert_same_rows(segmentation.centres.drop("segment"), [(2, "Fuel", 0.95), (2, "Rare", 0.05), (1, "Meals", 1.0)])
     distances = dict(tuples(segmentation.vendors.select("vendor", "distance")))
     assert distances == pytest.approx({"a": 0.005**0.5, "b": 0.005**0.5, "c": 0}, abs=1e-6)
@@ -225,6 +268,30 @@ def test_price_levels_solve_both_rules(spark, data_dirs, tables):
     assert list(vendors.effect) == pytest.approx(list(by_vendor.sum() / (by_vendor.size() + 1)), abs=0.001)
 
 
+def test_price_level_steps_neither_rescan_nor_reshuffle_the_pairs_and_free_their_files(spark, monkeypatch):
+    chance, scans, steps = random.Random(5), [], []
+    rows = [
+        {"vendor": chance.choice("aaabcde"), "items": chance.choice("uvwxyzzz"), "cost": Decimal(chance.randint(1, 99))}
+        for _ in range(25)
+    ]
+    broadcast = tuples(price_levels(silver_rows(spark, *rows)))
+
+    def stored_step(rows, **metrics):
+        stored = materialize(rows, **metrics)
+        if "curvature" in metrics:
+            steps.append((len(scans), physical_plan(rows), stored.rows.inputFiles()[0]))
+        return stored
+
+    monkeypatch.setattr("outlay.models.price_levels.materialize", stored_step)
+    monkeypatch.setattr("outlay.scale.joins.hot_key_salts", lambda *given: scans.append(1) or hot_key_salts(*given))
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(price_levels(silver_rows(spark, *rows)), broadcast)
+    scans_so_far, plans, files = zip(*steps)
+    assert len(steps) > 2 and len(set(scans_so_far)) == 1
+    assert all(len(re.findall(r"_salt.*ENSURE_REQUIREMENTS", plan)) == 2 for plan in plans)
+    assert [exists(spark, file) for file in files] == [False] * (len(steps) - 1) + [True]
+
+
 def test_price_levels_that_have_not_converged_are_an_error(spark, data_dirs):
     with pytest.raises(ArithmeticError):
         price_levels(load(spark, data_dirs["sample"], SILVER), max_steps=1)
