@@ -1,6 +1,11 @@
 """The column layouts of the layers."""
 
 YEAR = "report_year"
+# The last partition column of a table that a stream appends to.
+BATCH = "stream_batch"
+# All columns of a report under its own header, kept for reports that are loaded by name.
+DELIVERED = "delivered"
+OPTIONAL_COLUMNS = {DELIVERED}
 
 # What a report says about an expense. "quanitity" is how the reports spell it.
 EXPENSE_FIELDS = ("category", "items", "cost", "quanitity", "date", "remarks", "vendor")

@@ -51,7 +51,8 @@ def corrected_rows(winners: DataFrame) -> DataFrame:
 def apply_changes(bronze: DataFrame, winners: Stored) -> DataFrame:
     """Bronze rows with every changed id removed, or replaced by its winning upsert."""
     changed_ids = winners.narrowed(winners.rows.select("expenseid"))
-    return lookup_join(bronze, changed_ids, ["expenseid"], "left_anti").unionByName(corrected_rows(winners.rows))
+    unchanged = lookup_join(bronze, changed_ids, ["expenseid"], "left_anti")
+    return unchanged.unionByName(corrected_rows(winners.rows), allowMissingColumns=True)
 
 
 def version_history(corrections: DataFrame) -> DataFrame:

@@ -37,17 +37,18 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> Table:
 def merge_corrections(lake: Lake, corrections: DataFrame) -> Merge:
     """Apply each expense's latest correction to the bronze table.
 
-    Only the report years that lose or gain a row are rewritten. Merging twice equals merging once.
+    Only the report years that lose or gain a row are rewritten, all or nothing. Merging twice equals
+    merging once.
     """
-    target = lake.bronze()
+    target = lake.bronze().repair()
     id_type = target.read().schema["expenseid"].dataType
     valid = changes.valid_corrections(corrections)
     winners = materialize(changes.latest_changes(valid.withColumn("expenseid", valid["expenseid"].cast(id_type))))
 
     changed_ids = winners.narrowed(winners.rows.select("expenseid"))
     losing = lookup_join(target.read(), changed_ids, ["expenseid"], "left_semi")
-    years = distinct_values(losing.unionByName(changes.corrected_rows(winners.rows)), YEAR)
-    target.store(changes.apply_changes(target.read(years), winners), years)
+    years = distinct_values(losing.select(YEAR).union(changes.corrected_rows(winners.rows).select(YEAR)), YEAR)
+    target.rewrite_partitions(changes.apply_changes(target.read(years), winners), [(year,) for year in years])
     return Merge(years, target.count())
 
 

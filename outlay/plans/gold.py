@@ -16,7 +16,7 @@ from outlay.operators import summaries
 from outlay.operators.cleaning import clean_expenses
 from outlay.scale.concurrency import side_by_side
 from outlay.scale.joins import lookup_join, null_safe_join
-from outlay.scale.scratch import materialize
+from outlay.scale.scratch import Stored, materialize
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
@@ -31,6 +31,7 @@ YEARLY_SUMMARY = "gold_yearly_summary"
 COMBINED_SUMMARY = "gold_combined_summary"
 CATEGORY_LOADS = "gold_category_loads"
 RUNNING_CATEGORY_SPEND = "gold_running_category_spend"
+ABSORBED_BATCHES = "gold_absorbed_batches"
 
 # The five tables that reports are built on, with the column that holds their spend.
 SPEND_COLUMNS = {
@@ -126,30 +127,32 @@ def measure_tables(lake: Lake, names: Sequence[str] = tuple(SPEND_COLUMNS)) -> D
     return reduce(lambda united, measure: united.union(measure), measures)
 
 
+def _is_absorbed(lake: Lake, table: Table, batch_name: str) -> bool:
+    """Whether the table has taken the batch. Names go from its groups to a ledger before they are overwritten."""
+    if not table.repair().exists():
+        return False
+    ledger, names = lake.gold(ABSORBED_BATCHES, partition_by=()), table.read().selectExpr("last_batch AS batch")
+    ledger.prepare(names.schema)
+    ledger.insert(names.subtract(ledger.read()))
+    return not ledger.read().where(F.col("batch") == batch_name).isEmpty()
+
+
 def add_batch(lake: Lake, bronze_rows: DataFrame, batch_name: str, is_late: bool = False) -> Table:
     """Add a batch of raw rows to the running category table, without reading earlier expenses.
 
-    The table keeps additive subtotals, so its figures equal those of a rebuild. Each group lists the
-    batches it has absorbed; as that list is written with the figures, a batch applied again, or
-    retried after a failure, counts once.
+    The table keeps additive subtotals, so its figures equal those of a rebuild. The batch's name is written
+    together with the figures, all or nothing, so a batch applied again, or retried after a failure, counts once.
     """
-    keys = (YEAR, "category")
+    keys, name = (YEAR, "category"), F.lit(batch_name).alias("last_batch")
     late_rows = F.count_if(F.lit(is_late)).alias("late_rows")
-    totals = clean_expenses(bronze_rows, lake.config.cleaning).groupBy(*keys).agg(*summaries.subtotals(), late_rows)
-    batch = summaries.with_mean_cost(totals).withColumn("batches", F.lit([batch_name]))
-
-    def absorb(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        absorbed = stored.where(F.array_contains("batches", batch_name)).select(*keys)
-        return summaries.with_mean_cost(
-            stored.unionByName(null_safe_join(arriving, absorbed, keys, "left_anti"))
-            .groupBy(*keys)
-            .agg(
-                *summaries.merged_subtotals(),
-                F.sum("late_rows").alias("late_rows"),
-                F.sort_array(F.flatten(F.collect_list("batches"))).alias("batches"),
-            )
-        )
+    groups = clean_expenses(bronze_rows, lake.config.cleaning).groupBy(*keys)
+
+    def absorb(stored: DataFrame, arriving: Stored) -> DataFrame:
+        sums = (*summaries.merged_subtotals(), F.sum("late_rows").alias("late_rows"))
+        merged = stored.unionByName(arriving.rows).groupBy(*keys).agg(*sums, name)
+        return summaries.with_mean_cost(merged).hint("rebalance", YEAR)
 
     table = gold_table(lake, RUNNING_CATEGORY_SPEND)
-    table.upsert(batch, absorb)
+    if not _is_absorbed(lake, table, batch_name):
+        table.upsert(summaries.with_mean_cost(groups.agg(*summaries.subtotals(), late_rows, name)), absorb)
     return table

@@ -2,40 +2,70 @@
 
 import logging
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.columns import YEAR
+from outlay.columns import BATCH, YEAR
 from outlay.functions.years import is_one_of
+from outlay.scale.joins import null_safe_join
+from outlay.scale.scratch import materialize, scratch_scope
 from outlay.sources.tables import Table, distinct_values
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 4 * 2**20
+FOLDED_BYTES = 2**30
 
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[int | None]:
-    """Merge the small files that appends leave behind, and return the partitions that were rewritten.
-
-    A partition qualifies if it has several files that are small on average. The new files follow
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a large year is still written by many tasks.
-    """
-    if not table.partition_by:
-        raise ValueError(f"{table.full_name} has no partitions and is rewritten whole by its job")
-    column = table.partition_by[0]
-    scattered = (
+def _partition_sizes(table: Table, small_file_bytes: int) -> DataFrame:
+    size = F.col("file_size")
+    return (
         table.read()
         .select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
         .distinct()
         .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_bytes"))
-        .where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes))
+        .agg(F.count_if(size < small_file_bytes).alias("small_files"), F.sum(size).alias("bytes"))
     )
-    partitions = distinct_values(scattered, column)
-    if partitions:
-        rows = table.read().where(is_one_of(F.col(column), partitions))
-        table.replace_partitions(rows.hint("rebalance", *table.partition_by))
-    log.info("%s: compacted %s %s", table.full_name, column, partitions)
-    return partitions
+
+
+def _with_folds(sizes: DataFrame, table: Table, folded_bytes: int) -> DataFrame:
+    """Add the batch that a partition is ``folded_into``, if any. The newest may be replayed, so it stays apart."""
+    newest = max((partition[-1] for partition in table.partitions()), default=0)
+    foldable = F.when((F.col(BATCH) < newest) & (F.col("bytes") < folded_bytes), F.col(BATCH))
+    siblings = Window.partitionBy(*table.partition_by[:-1])
+    has_company = foldable.isNotNull() & (F.count(foldable).over(siblings) > 1)
+    return sizes.withColumn("folded_into", F.when(has_company, F.max(foldable).over(siblings)))
+
+
+def compact(
+    table: Table, small_file_bytes: int = SMALL_FILE_BYTES, folded_bytes: int = FOLDED_BYTES
+) -> list[int | None]:
+    """Merge the small files that appends leave behind, and return the years or other partitions rewritten.
+
+    A partition qualifies if it has several small files, whatever else it holds. In a table fed by a stream,
+    each year's finished batches are also folded into one partition, until that reaches ``folded_bytes``.
+    The new files follow ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a large year is still
+    written by many tasks.
+    """
+    if not table.partition_by:
+        raise ValueError(f"{table.full_name} has no partitions and is rewritten whole by its job")
+    columns, is_streamed = table.partition_by, table.partition_by[-1] == BATCH
+    sizes = _partition_sizes(table.repair(), small_file_bytes)
+    sizes = _with_folds(sizes, table, folded_bytes) if is_streamed else sizes.withColumn("folded_into", F.lit(None))
+    with scratch_scope():
+        chosen = sizes.where("small_files > 1 OR folded_into IS NOT NULL")
+        chosen = materialize(chosen.select(*columns, F.col("folded_into").cast("long"))).rows
+        if partitions := [tuple(row) for row in chosen.select(*columns).collect()]:
+            rows = table.read()
+            for name, wanted in zip(columns, zip(*partitions)):
+                rows = rows.where(is_one_of(F.col(name), set(wanted)))
+            rows = null_safe_join(rows, F.broadcast(chosen), columns)
+            if is_streamed:
+                rows = rows.withColumn(BATCH, F.coalesce("folded_into", BATCH))
+            table.rewrite_partitions(rows.drop("folded_into").hint("rebalance", *columns), emptied=partitions)
+        rewritten = distinct_values(chosen, columns[0])
+    log.info("%s: compacted %s %s", table.full_name, columns[0], rewritten)
+    return rewritten
 
 
 def publish_year_views(table: Table) -> list[Table]:

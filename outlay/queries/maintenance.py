@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from outlay.columns import BRONZE_COLUMNS
 from outlay.functions.money import as_doubles
 from outlay.plans import maintenance
-from outlay.queries.inputs import BRONZE, LATE, lake_over_silver, load
+from outlay.queries.inputs import BRONZE, LATE, SILVER, load
 from outlay.queries.sql_parts import BRONZE_FIELDS_SQL
 from outlay.sources.lake import Lake
 
@@ -27,7 +27,7 @@ COMPACTED_ROWS_SQL = f"SELECT {BRONZE_FIELDS_SQL} FROM (FROM bronze_expenses UNI
 
 def publish_year_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each report year of silver a view like ``expenses_2024``, and report what each one shows."""
-    silver = lake_over_silver(spark, data_dir).silver()
+    silver = Lake.scratch(spark).silver().store(load(spark, data_dir, SILVER))
 
     def named(name: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("view_name", F.lit(name))

@@ -1,7 +1,7 @@
 """Catalog schemas, and the definitions of their tables.
 
 Without a metastore, Spark's catalog forgets its tables when the session ends. So a schema with a
-location keeps each table's definition in a small file there, from which a later session restores it.
+location keeps a small file in each table's folder, from which a later session restores the table.
 """
 
 import json
@@ -9,11 +9,12 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from outlay.files import child_names, read_text, write_text
+from outlay.files import child_names, exists, read_text, write_text
 from outlay.scale.scratch import scratch_folder
 
 # Formats that are only folders of files, without the transactions of a table format.
 PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+_DEFINITION = "_definition.json"
 
 
 def quoted(*parts: str) -> str:
@@ -55,6 +56,8 @@ class Schema:
 
     def create(self) -> None:
         """Create the schema if it is absent."""
+        if self.spark.catalog.databaseExists(self.full_name):
+            return
         if self._forgotten_tables():
             raise FileExistsError(f"{self.location} holds tables of an earlier session; use Lake.open")
         statement = f"CREATE SCHEMA IF NOT EXISTS {self.full_name}"
@@ -63,11 +66,10 @@ class Schema:
         else:
             self.spark.sql(statement)
 
-    def declare(self, name: str, definition: Definition) -> None:
-        """Get ready for a table that is about to be created or redefined."""
-        self.create()
+    def record(self, name: str, definition: Definition) -> None:
+        """Keep a table's definition with its files, so that it is renamed and dropped with them."""
         if self.location:
-            write_text(self.spark, f"{self._definitions}/{name}.json", json.dumps(asdict(definition)))
+            write_text(self.spark, self._definition_file(name), json.dumps(asdict(definition)))
 
     def reopen(self) -> None:
         """Restore the schema and its tables, if the catalog has forgotten them."""
@@ -79,17 +81,16 @@ class Schema:
                 self._restore_table(name)
             self.spark.sql(f"ALTER SCHEMA {self.full_name} SET LOCATION {{folder}}", folder=self.location)
 
-    @property
-    def _definitions(self) -> str:
-        return f"{self.location}/_definitions"
+    def _definition_file(self, name: str) -> str:
+        return f"{self.location}/{name.lower()}/{_DEFINITION}"
 
     def _forgotten_tables(self) -> list[str]:
-        files = child_names(self.spark, self._definitions) if self.location else []
-        is_forgotten = files and not self.spark.catalog.databaseExists(self.full_name)
-        return [name.removesuffix(".json") for name in files] if is_forgotten else []
+        folders = child_names(self.spark, self.location) if self.location else []
+        is_forgotten = folders and not self.spark.catalog.databaseExists(self.full_name)
+        return [name for name in folders if is_forgotten and exists(self.spark, self._definition_file(name))]
 
     def _restore_table(self, name: str) -> None:
-        definition = Definition(**json.loads(read_text(self.spark, f"{self._definitions}/{name}.json")))
+        definition = Definition(**json.loads(read_text(self.spark, self._definition_file(name))))
         table, folder = self.table_name(name), f"{self.location}/{name.lower()}"
         self.spark.sql(f"CREATE TABLE {table} {definition.sql()}")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)

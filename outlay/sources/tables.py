@@ -1,4 +1,10 @@
-"""Catalog tables: overwrite, append, replace partitions, upsert and verify."""
+"""Catalog tables: overwrite, append, replace partitions, upsert and verify.
+
+Plain files have no transactions. So a write that cannot simply be repeated from its source goes to a
+staging table first, which is renamed once it is complete and only then swapped in. A failure before the
+rename leaves the old rows. After it, the new rows stay on storage until the swap is done, and the next
+write or ``Table.repair`` finishes the swap.
+"""
 
 import logging
 from collections.abc import Callable, Collection
@@ -9,21 +15,30 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.columns import YEAR
+from outlay.columns import OPTIONAL_COLUMNS, YEAR
+from outlay.files import child_names, move
 from outlay.functions.years import Years, in_years, is_one_of
-from outlay.scale.scratch import materialize
+from outlay.scale.scratch import Stored, materialize
 from outlay.sources.schemas import PLAIN_FORMATS, Definition, Schema, quoted
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 5
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Endings of a staging table's name: being written, ready to replace the table, ready to replace partitions.
+_DRAFT, _SUCCESSOR, _PATCH = "__draft", "__successor", "__patch"
+
+Partition = tuple[int | None, ...]
 
 
 class LayoutMismatch(ValueError):
     """A write was refused because the stored table has other columns or other partitions."""
 
 
+class UnfinishedWrite(RuntimeError):
+    """A table was read while its new rows are only partly swapped in."""
+
+
 @dataclass(frozen=True)
 class Verification:
     """What a stored table holds: its row count and a few of its rows."""
@@ -59,6 +74,8 @@ class Table:
 
     def read(self, years: Years | None = None) -> DataFrame:
         """The stored rows, or only those of some report years."""
+        if self._staging(_SUCCESSOR).exists() or self._staging(_PATCH).exists():
+            raise UnfinishedWrite(f"a write to {self.full_name} is not finished; if it was stopped, repair the table")
         rows = self.spark.table(self.full_name)
         return rows if years is None else rows.where(in_years(years))
 
@@ -68,20 +85,31 @@ class Table:
         section = dropwhile(lambda line: line != "# Partition Information", lines)
         return replace(self, partition_by=tuple(line for line in section if line and not line.startswith("#")))
 
-    def prepare(self, layout: StructType) -> list[str]:
-        """Create the table for such rows, or check that it takes them; return its columns in order."""
-        if not self.exists():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} {self._declare(layout).sql()}")
-        columns = self.read().columns
-        expected, offered = {name.lower() for name in columns}, {name.lower() for name in layout.names}
-        if expected != offered:
+    def partitions(self) -> list[Partition]:
+        """The values of every partition that the catalog has."""
+        return list(self._partition_folders())
+
+    def prepare(self, layout: StructType) -> StructType:
+        """Create the table for such rows, or check that it takes them; return its layout.
+
+        Rows may lack ``OPTIONAL_COLUMNS``, and the table gains one that they bring without being rewritten.
+        """
+        if not self.repair().exists():
+            self._create(layout)
+            return self.spark.table(self.full_name).schema
+        stored = self.spark.table(self.full_name).schema
+        expected, offered = ({name.lower() for name in each.names} for each in (stored, layout))
+        if (expected ^ offered) - OPTIONAL_COLUMNS:
             raise LayoutMismatch(
                 f"rows for {self.full_name} lack the columns {sorted(expected - offered)} "
                 f"and have the unknown columns {sorted(offered - expected)}"
             )
         if (partitions := self.as_stored().partition_by) != self.partition_by:
             raise LayoutMismatch(f"{self.full_name} is partitioned by {partitions}, not by {self.partition_by}")
-        return columns
+        for name in offered - expected:
+            self._alter(f"ADD COLUMN {quoted(name)} {layout[name].dataType.simpleString()}")
+            self.schema.record(self.name, self._definition(stored := self.spark.table(self.full_name).schema))
+        return stored
 
     def attach(self, path: str) -> "Table":
         """Register files that lie elsewhere under the table's name, to be read without copying them."""
@@ -92,24 +120,24 @@ class Table:
         return self
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table's rows and columns, and return its new row count.
-
-        A partitioned table whose columns stay the same keeps its old rows until all new ones are written.
-        """
+        """Replace the table's rows and columns, all or nothing, and return its new row count."""
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if self._is_plain and len(self.partition_by) == 1 and self._has_layout_of(rows):
-            self._replace_exactly(rows, self._stored_partitions())
-        else:
-            self._declare(rows.schema)
+        if not self._is_plain:
+            self.schema.create()
             writer = rows.write.option("overwriteSchema", True)
             writer.saveAsTable(self.full_name, self.format, "overwrite", list(self.partition_by))
-            self._refresh()
+            self.schema.record(self.name, self._definition(rows.schema))
+        elif self.repair().exists():
+            self._draft_of(rows, rows.schema)._rename_to(self._staging(_SUCCESSOR))
+            self.repair()
+        else:
+            self._create_from(rows, rows.schema)
         return self._report(written.get["rows"])
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._conform(rows).write.insertInto(self.full_name)
+        _conformed(rows, self.prepare(rows.schema)).write.insertInto(self.full_name)
         self._refresh()
 
     def append(self, rows: DataFrame) -> int:
@@ -120,10 +148,11 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> list[int | None]:
         """Replace the partitions that the rows fall in, and leave the files of all others alone.
 
-        Returns their values of the first partition column. The rows may be derived from this very table.
+        Returns their values of the first partition column. A write that is killed must be repeated, so
+        rows that are derived from this very table go through ``rewrite_partitions`` instead.
         """
         written = Observation()
-        rows = self._conform(rows).observe(written, self._partition_values().alias("values"))
+        rows = _conformed(rows, self.prepare(rows.schema)).observe(written, self._partition_values().alias("values"))
         if self._is_plain:
             # Only SQL honours the mode per statement; the DataFrame writer would clear the whole table.
             statement = f"INSERT OVERWRITE TABLE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic')"
@@ -133,25 +162,55 @@ class Table:
         self._refresh()
         return sorted((value for (value,) in written.get["values"]), key=_nulls_last)
 
+    def rewrite_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
+        """Like ``replace_partitions``, but no row is lost or doubled wherever the write is killed.
+
+        The partitions in ``emptied`` lose their rows even if no new ones fall in them.
+        """
+        layout = self.prepare(rows.schema)
+        if self._is_plain:
+            draft = self._draft_of(rows, layout)
+            if emptied:
+                draft._alter("ADD IF NOT EXISTS " + " ".join(map(self._clause, emptied)))
+            draft._rename_to(self._staging(_PATCH))
+            self.repair()
+        else:
+            values = F.array(*self.partition_by).cast("array<long>")
+            fixed = materialize(_conformed(rows, layout), filled=F.collect_set(values))
+            replaced = [F.lit(list(each)).cast("array<long>") for each in [*fixed.metrics["filled"], *emptied]]
+            fixed.rows.writeTo(self.full_name).overwrite(values.isin(replaced))
+
     def store(self, rows: DataFrame, years: Years | None = None) -> "Table":
         """Make the rows the content of the given report years, or of the whole table."""
         if years is None:
             self.overwrite(rows)
         elif self._is_plain:
-            self._replace_exactly(rows.where(in_years(years)), years)
+            for year in set(years) - set(self.replace_partitions(rows.where(in_years(years)))):
+                self._alter(f"DROP IF EXISTS {self._clause((year,))}")
         else:
-            self._conform(rows.where(in_years(years))).writeTo(self.full_name).overwrite(in_years(years))
+            rows = _conformed(rows.where(in_years(years)), self.prepare(rows.schema))
+            rows.writeTo(self.full_name).overwrite(in_years(years))
         return self
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the changes touch by ``merge(their rows, changes)``."""
-        if not self.exists():
-            self.prepare(changes.schema)
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, Stored], DataFrame]) -> None:
+        """Replace the partitions that the changes touch by ``merge(their rows, changes)``, all or nothing."""
+        if not self.repair().exists():
+            self._create(changes.schema)
         fixed = materialize(changes, partitions=self._partition_values())
-        touched = [value for (value,) in fixed.metrics["partitions"]]
-        if touched:
-            stored = self.read().where(is_one_of(F.col(self.partition_by[0]), touched))
-            self.replace_partitions(merge(stored, fixed.rows).hint("rebalance", *self.partition_by))
+        if touched := [value for (value,) in fixed.metrics["partitions"]]:
+            self.rewrite_partitions(merge(self.read().where(is_one_of(F.col(self.partition_by[0]), touched)), fixed))
+        fixed.discard()
+
+    def repair(self) -> "Table":
+        """Swap in the staged rows that are ready, if any. Only the table's one writer may do this."""
+        if (successor := self._staging(_SUCCESSOR)).exists():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+            successor._rename_to(self)
+            if self.as_stored().partition_by:
+                self._sync_partitions()
+        if (patch := self._staging(_PATCH)).exists():
+            self.as_stored()._take_partitions_of(patch)
+        return self
 
     def year_view(self, year: int | None) -> "Table":
         """Create or replace a view of one report year, named like ``expenses_2024``."""
@@ -173,7 +232,8 @@ class Table:
 
     def verify(self, sample_size: int = SAMPLE_SIZE) -> Verification:
         """Read the table back: its row count and ``sample_size`` of its rows."""
-        verification = Verification(self.full_name, self.count(), self.read().take(sample_size))
+        rows = self.read()
+        verification = Verification(self.full_name, self._report(rows.count()), rows.take(sample_size))
         for row in verification.sample:
             log.info("%s sample: %s", self.full_name, row)
         return verification
@@ -182,32 +242,71 @@ class Table:
     def _is_plain(self) -> bool:
         return self.format in PLAIN_FORMATS
 
-    def _declare(self, layout: StructType) -> Definition:
+    def _definition(self, layout: StructType) -> Definition:
         columns = {field.name: field.dataType.simpleString() for field in layout}
-        definition = Definition(self.format, columns, self.partition_by)
-        self.schema.declare(self.name, definition)
-        return definition
+        return Definition(self.format, columns, self.partition_by)
 
-    def _has_layout_of(self, rows: DataFrame) -> bool:
-        return self.exists() and self.as_stored() == self and dict(self.read().dtypes) == dict(rows.dtypes)
+    def _create(self, layout: StructType) -> None:
+        self.schema.create()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name} {self._definition(layout).sql()}")
+        self.schema.record(self.name, self._definition(layout))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*map(quoted, self.prepare(rows.schema)))
+    def _create_from(self, rows: DataFrame, layout: StructType) -> None:
+        self._create(layout)
+        _conformed(rows, self.spark.table(self.full_name).schema).write.insertInto(self.full_name)
+        self._refresh()
 
-    def _stored_partitions(self) -> list[int | None]:
-        names = (name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect())
-        return [None if name == _NULL_PARTITION else int(name) for name in names]
+    def _staging(self, ending: str) -> "Table":
+        return replace(self, name=self.name + ending)
+
+    def _draft_of(self, rows: DataFrame, layout: StructType) -> "Table":
+        draft = self._staging(_DRAFT)
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft.full_name}")
+        draft._create_from(rows, layout)
+        return draft
+
+    def _take_partitions_of(self, patch: "Table") -> None:
+        """A partition leaves the patch only by moving into this table, so this can be repeated after any failure."""
+        patch._sync_partitions()
+        source, target = patch._location(), self._location()
+        if folders := patch._partition_folders():
+            self._sync_partitions()
+            self._alter("DROP IF EXISTS " + ", ".join(map(self._clause, folders)))
+        for folder in folders.values():
+            if child_names(self.spark, f"{source}/{folder}"):
+                move(self.spark, f"{source}/{folder}", f"{target}/{folder}")
+        self._sync_partitions()
+        self.spark.sql(f"DROP TABLE {patch.full_name}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
+
+    def _rename_to(self, other: "Table") -> None:
+        self._alter(f"RENAME TO {quoted(self.schema.name, other.name)}")
+
+    def _sync_partitions(self) -> None:
+        self.spark.sql(f"REPAIR TABLE {self.full_name} SYNC PARTITIONS")
+
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
+        return {name: value for name, value, _ in details}["Location"]
+
+    def _partition_folders(self) -> dict[Partition, str]:
+        def value(level: str) -> int | None:
+            text = level.partition("=")[2]
+            return None if text == _NULL_PARTITION else int(text)
+
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        return {tuple(map(value, folder.split("/"))): folder for (folder,) in folders}
+
+    def _clause(self, partition: Partition) -> str:
+        values = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(self.partition_by, partition))
+        return f"PARTITION ({', '.join(values)})"
 
     def _partition_values(self) -> Column:
         """An aggregate of the first partition column's values, each wrapped so that null is kept."""
         return F.collect_set(F.array(self.partition_by[0]))
 
-    def _replace_exactly(self, rows: DataFrame, partitions: Collection[int | None]) -> None:
-        """Like ``replace_partitions``, also dropping those of the ``partitions`` for which no row arrives."""
-        for value in set(partitions) - set(self.replace_partitions(rows)):
-            partition = f"{quoted(self.partition_by[0])} = {_literal(value)}"
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION ({partition})")
-
     def _refresh(self) -> None:
         """Forget cached file listings: a streaming batch writes through a session of its own."""
         self.spark.catalog.refreshTable(self.full_name)
@@ -217,6 +316,13 @@ class Table:
         return row_count
 
 
+def _conformed(rows: DataFrame, layout: StructType) -> DataFrame:
+    """The rows with the columns of a layout in its order, null where they lack one."""
+    offered = {name.lower() for name in rows.columns}
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in layout if field.name.lower() not in offered}
+    return (rows.withColumns(absent) if absent else rows).selectExpr(*map(quoted, layout.names))
+
+
 def _literal(value: int | None) -> str:
     return "NULL" if value is None else f"{value:d}"
 

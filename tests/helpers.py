@@ -6,11 +6,13 @@ import shutil
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from outlay.queries.inputs import TABLES, table_path
@@ -125,10 +127,10 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=TABLES):
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
@@ -170,6 +172,21 @@ def settings(spark, changed):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def killed_at_call(owner, name, number):
+    """The block must be stopped by a made-up failure in place of that call of a function, counting from 1."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments):
+        if next(calls) == number:
+            raise ConnectionError("killed")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="killed"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 # Makes small inputs take the paths of large ones: no broadcasts, and partitions that stay apart.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

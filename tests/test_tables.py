@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from outlay import Lake
 from outlay.plans.maintenance import compact, publish_year_views
+from outlay.sources import tables
 from outlay.sources.exports import export_by_year, read_export
-from outlay.sources.tables import LayoutMismatch
+from outlay.sources.tables import LayoutMismatch, Table, UnfinishedWrite
 from tests.helpers import (
     assert_same_rows,
     bronze_rows,
     files_by_year,
     forget_tables,
+    killed_at_call,
     settings,
     silver_rows,
     tuples,
@@ -44,12 +46,46 @@ def test_overwriting_with_the_same_columns_leaves_no_old_year(table, rows):
     assert [table.overwrite(rows.limit(0)), table.count()] == [0, 0]
 
 
-def test_a_failed_overwrite_leaves_the_old_rows(table, rows):
+@pytest.mark.parametrize("partition_by", [("report_year",), ()], ids=["partitioned", "whole"])
+@pytest.mark.parametrize("column", ["cost", "new_column"])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, lake, rows, partition_by, column):
+    table = lake.bronze(partition_by=partition_by).store(rows)
+    layout = table.read().dtypes
     failing = F.when(F.col("report_year").isNull(), F.raise_error("disk full")).otherwise("1")
     with pytest.raises(Exception, match="disk full"):
-        table.overwrite(rows.repartition(3).withColumn("cost", failing))
+        table.overwrite(rows.repartition(3).withColumn(column, failing))
     assert_same_rows(table.read().select(*rows.columns), rows)
 
+    forget_tables(lake)
+    Lake.open(spark, lake.config)
+    assert table.read().dtypes == layout
+    assert_same_rows(table.read().select(*rows.columns), rows)
+    assert values(table.store(rows.withColumn(column, F.lit("1"))).read(), column) == ["1"] * 4
+
+
+def test_an_overwrite_that_is_killed_between_dropping_and_renaming_is_finished_later(spark, lake, table, rows):
+    with killed_at_call(Table, "_rename_to", 2):
+        table.overwrite(table.read().drop("vendor").where("report_year = 2024"))
+    forget_tables(lake)
+    Lake.open(spark, lake.config)
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+    assert table.repair().count_by_year() == {2024: 2} and "vendor" not in table.read().columns
+
+
+@pytest.mark.parametrize("is_new_session", [False, True])
+def test_an_upsert_that_is_killed_between_removing_and_replacing_loses_no_row(spark, lake, table, rows, is_new_session):
+    with killed_at_call(tables, "move", 2):
+        table.upsert(rows, lambda stored, changes: stored.unionByName(changes.rows))
+    assert spark.table(table.full_name).count() < 4
+    if is_new_session:
+        forget_tables(lake)
+        Lake.open(spark, lake.config)
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+    table.insert(rows)
+    assert_same_rows(table.read().select(*rows.columns), tuples(rows) * 3)
+
 
 def test_appending_matches_columns_by_name(table, rows):
     assert table.append(rows.select(*reversed(rows.columns))) == 8
@@ -138,6 +174,16 @@ def test_compaction_merges_small_files_only_and_keeps_every_row(spark, lake, row
     assert files_by_year(table)[2023] == before[2023]
 
 
+def test_tiny_files_beside_a_large_one_are_compacted(spark, lake):
+    def digests(count, files):
+        return spark.range(count, numPartitions=files).selectExpr("sha1(string(id)) AS text", "2024 AS report_year")
+
+    table = lake.bronze().store(digests(20_000, files=1))
+    table.insert(digests(20, files=20))
+    assert compact(table, small_file_bytes=10_000) == [2024]
+    assert (len(table.read().inputFiles()), table.count()) == (1, 20_020)
+
+
 def test_year_views_follow_their_table(table, rows):
     views = {view.name: view for view in publish_year_views(table)}
     assert list(views) == ["expenses_2023", "expenses_2024", "expenses_undated"]
