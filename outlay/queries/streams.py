@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.columns import BRONZE_COLUMNS, SILVER_COLUMNS, YEAR
+from outlay.columns import BATCH, BRONZE_COLUMNS, SILVER_COLUMNS, YEAR
 from outlay.functions.money import as_doubles
 from outlay.operators.prices import ALERT_COLUMNS
 from outlay.operators.summaries import FIGURES
@@ -19,7 +19,6 @@ from outlay.queries.sql_parts import (
 from outlay.sources.lake import Lake
 from outlay.streaming import jobs
 from outlay.streaming.replay import Feed, replay
-from outlay.streaming.sinks import BATCH
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

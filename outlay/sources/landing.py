@@ -1,55 +1,97 @@
 """Writing a table of report lines out as the CSV files they came from.
 
-Each report becomes a folder named after its encoded path. A long report is cut into parts, each
-starting with the header, so that no task has to write a whole report.
+Each report becomes a folder named after its year and a digest of its path, which may be of any length and
+script, and a manifest beside the folders keeps the paths. A long report is cut into parts, each starting
+with the header, so that no task has to write a whole report.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LINES_PER_PART = 100_000
-LANDED_REPORT = r"/report=([^/]+)/part=[^/]+/[^/]+$"
+from outlay.files import exists
+from outlay.functions.years import report_year
+from outlay.scale.joins import Lookup, lookup_joins
+from outlay.scale.scratch import materialize
 
+LINES_PER_PART = 1_000_000
+_REPORT_FOLDER = r"/report=((\d{4}|undated)_[0-9a-f]{64})"
+LANDED_REPORT = rf"{_REPORT_FOLDER}/part=[^/]+/[^/]+$"
+_MANIFEST = "_landed/paths"
 
-def percent_decoded(text: Column) -> Column:
-    """Undo the %-escapes of a path, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+def landed_year(file: Column) -> Column:
+    """The report year of a landed file."""
+    return F.regexp_extract(file, LANDED_REPORT, 2).try_cast("int")
 
-def landed_path(file: Column) -> Column:
-    """The original path of the report that a landed file is part of; null for any other file."""
-    encoded = F.nullif(F.regexp_extract(file, LANDED_REPORT, 1), F.lit(""))
-    # Escaped three times: on landing, as a partition value, and as a URI.
-    return F.url_decode(percent_decoded(percent_decoded(encoded)))
+
+def landing_folders(paths: Sequence[str]) -> list[str]:
+    """The folders in which those of the paths were landed that are landed reports."""
+    return sorted({found[1] for path in paths if (found := re.fullmatch(f"(.*){_REPORT_FOLDER}", path))})
+
+
+def _manifests(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    present = [path for folder in folders if exists(spark, path := f"{folder}/{_MANIFEST}")]
+    return spark.read.schema("report string, landed_path string").parquet(*present).distinct()
+
+
+def landed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``landed_path`` that each report in a folder came with, and the ``path`` at which it lies."""
+    path = F.concat(F.lit(f"{folder}/report="), "report")
+    return _manifests(spark, [folder]).select("landed_path", path.alias("path"))
+
+
+def with_landed_paths(files: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Add the original ``landed_path`` to each ``file`` that was landed in one of the folders; null to others."""
+    file, path = F.col("file"), F.col("landed_path")
+    orphaned = F.raise_error(F.concat(file, F.lit(" must be read from the folder that it was landed in")))
+    return (
+        files.withColumn("report", F.regexp_extract(file, LANDED_REPORT, 1))
+        .join(_manifests(files.sparkSession, folders), "report", "left")
+        .select(*files.columns, F.coalesce(path, F.when(F.col("report") != "", orphaned)).alias("landed_path"))
+    )
 
 
 def land_reports(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
+    lines: DataFrame,
+    folder: str,
+    subfolders: Sequence[str] = (),
+    lines_per_part: int = LINES_PER_PART,
+    manifest_folder: str | None = None,
 ) -> None:
     """Add the reports in ``lines`` (``file_path``, ``line_no``, ``line_text``) to a folder, as UTF-8.
 
-    ``subfolders`` names further columns, constant within a report, by which reports are filed.
+    ``subfolders`` names further columns, constant within a report, by which reports are filed. If they
+    are to be moved and read elsewhere, ``manifest_folder`` names that place.
     """
-    placed = lines.select(
-        *subfolders, "file_path", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text"
-    )
-    repeated_headers = (
-        placed.groupBy(*subfolders, "file_path", "part")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-        .withColumn("header", F.min("opening").over(Window.partitionBy("file_path")))
-        .where(F.col("opening.line_no") != F.col("header.line_no"))
-        .select(*subfolders, "file_path", "part", "header.*")
+    path = F.col("file_path")
+    year = F.coalesce(F.lpad(report_year(path), 4, "0"), F.lit("undated"))
+    report = F.concat_ws("_", year, F.sha2(path, 256)).alias("report")
+    part_no = F.floor(F.col("line_no") / lines_per_part).alias("part")
+    placed = lines.select(*subfolders, path, part_no, "line_no", "line_text")
+    parts = materialize(
+        placed.groupBy(path, "part")
+        .agg(F.min("line_no").alias("opening_no"))
+        .withColumn("line_no", F.min("opening_no").over(Window.partitionBy(path))),
+        later_parts=F.count_if(F.col("opening_no") != F.col("line_no")),
     )
+    if parts.metrics["later_parts"]:
+        later = parts.narrowed(parts.rows.where("opening_no != line_no").drop("opening_no"))
+        headers = lookup_joins(placed.drop("part"), Lookup(later, ["file_path", "line_no"], bulky_rows=True))
+        placed = placed.unionByName(headers)
+
+    manifest = parts.rows.where("opening_no = line_no").select(report, path.alias("landed_path"))
+    manifest.write.parquet(f"{manifest_folder or folder}/{_MANIFEST}", mode="append")
     part = [*subfolders, "report", "part"]
     (
-        placed.unionByName(repeated_headers)
-        .withColumn("report", F.url_encode("file_path"))
-        .repartition(*part)
+        placed.repartition(path, "part")
+        .select(*subfolders, report, "part", "line_no", "line_text")
         .sortWithinPartitions(*part, "line_no")
-        .select(*part, "line_text")
+        .drop("line_no")
         .write.mode("append")
         .partitionBy(*part)
         .text(folder)
     )
+    parts.discard()

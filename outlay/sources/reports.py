@@ -1,44 +1,55 @@
 """Reading CSV expense reports whose headers differ from file to file.
 
-Spark's CSV reader applies one layout to all files, by position. So the files are first scanned as
-plain text for their headers; then the CSV reader splits their lines into numbered fields, and each
-file's header says which number is which column. Large files are read in parallel splits, and the
-data lines are not shuffled as long as the list of headers is small enough to broadcast, which by
-default holds for about a million files.
+Spark's CSV reader applies one layout to all files, by position. So each file is first opened just for
+its header. Then a single pass splits all lines into numbered fields, and the file's header says which
+number is which column. Large files are read in parallel splits, and the data lines are not shuffled as
+long as the list of headers is small enough to broadcast, which holds for some hundred thousand files.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from outlay.columns import BRONZE_COLUMNS, RAW_COLUMNS, YEAR
+from outlay.columns import BRONZE_COLUMNS, DELIVERED, RAW_COLUMNS, YEAR
 from outlay.functions.csv_text import header_names
 from outlay.functions.text import is_blank
-from outlay.functions.years import Years, is_one_of
+from outlay.functions.years import Years, is_one_of, report_year
 from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import materialize
-from outlay.sources.landing import LANDED_REPORT, landed_path, percent_decoded
+from outlay.sources.landing import LANDED_REPORT, landed_year, landing_folders, with_landed_paths
+
+log = logging.getLogger(__name__)
 
 # A report is a .csv file, compressed or not, or a folder of headered parts that is named like one.
 _PART_OF_CSV_FOLDER = r"(?i)(?<=\.csv)/[^/]+$"
-_REPORT_FILE = rf"{_PART_OF_CSV_FOLDER}|\.csv(\.gz|\.bz2)?$|{LANDED_REPORT}"
-_POSSIBLE_FILE_NAMES = "{*.[cC][sS][vV]*,part-*}"
-_ONLY_CONTROL_CHARACTERS = r"^[\x00-\x20]*\z"
+_REPORT_FILE = rf"{_PART_OF_CSV_FOLDER}|\.csv(\.(gz|gzip|bz2|deflate|zst|zstd|lz4|snappy))?$|{LANDED_REPORT}"
+_UNREADABLE_ARCHIVE = r"(?i)\.csv\.(zip|7z|rar|xz|lzma|lzo|br|z|tgz|tar(\.\w+)?)$"
+_ALL_FILES = {"recursiveFileLookup": "true"}
+POSSIBLE_REPORTS = _ALL_FILES | {"pathGlobFilter": "{*.[cC][sS][vV]*,part-*}"}
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# The low bits of a monotonically increasing id count the rows of its partition.
+_ROW_IN_PARTITION = 2**33 - 1
 
-def report_path(file: Column) -> Column:
-    """The path of the report that a physical file belongs to."""
-    return F.coalesce(landed_path(file), percent_decoded(F.regexp_replace(file, _PART_OF_CSV_FOLDER, "")))
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the %-escapes of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def literal_path(path: Column) -> Column:
+    """The path by which Spark's readers open exactly this file, whatever wildcards its name has."""
+    return F.regexp_replace(path, r"[\\*?\[\]{}]", r"\\$0")
 
 
-def report_year(path: Column) -> Column:
-    """The first four consecutive digits of a report's file name; null if there are none."""
-    return F.regexp_extract(F.substring_index(path, "/", -1), r"\d{4}", 0).try_cast("int")
+def report_path(file: Column) -> Column:
+    """The path of the report that a physical file belongs to, unless it was landed."""
+    return percent_decoded(F.regexp_replace(file, _PART_OF_CSV_FOLDER, ""))
 
 
 def load_time() -> Column:
@@ -46,15 +57,12 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _lineage(path: Column) -> dict[str, Column]:
-    return {"source_file": F.substring_index(path, "/", -1), YEAR: report_year(path)}
+def _lineage(path: Column, year: int | None) -> dict[str, Column]:
+    return {"source_file": F.substring_index(path, "/", -1), YEAR: report_year(path) if year is None else F.lit(year)}
 
 
-def _is_wanted(years: Years | None) -> Column:
-    """Whether a group's ``file`` is a report of these years. As an aggregate it is not tested on every line."""
-    file = F.first("file")
-    is_in_years = F.lit(True) if years is None else is_one_of(report_year(report_path(file)), years)
-    return (file.rlike(_REPORT_FILE) & is_in_years).alias("is_wanted")
+def _year_of(file: Column) -> Column:
+    return F.when(file.rlike(LANDED_REPORT), landed_year(file)).otherwise(report_year(report_path(file)))
 
 
 def _may_be_wanted(years: Years | None) -> Column:
@@ -67,35 +75,60 @@ def _may_be_wanted(years: Years | None) -> Column:
     file = F.col("_metadata.file_path")
     tests = [file.contains(f"{year:04d}") for year in years if year is not None]
     if None in years:
-        tests.append(report_year(report_path(file)).isNull())
+        tests.append(_year_of(file).isNull())
     return reduce(or_, tests, F.lit(False))
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, years: Years | None = None) -> DataFrame:
-    """The lines of the files below a folder that may be reports: ``file``, ``split_start`` and ``line_text``."""
+def _split_by_split(spark: SparkSession, split_bytes: str) -> SparkSession:
+    """A copy of the session in which every partition of a file scan is one split of one file."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for key in (_SPLIT_BYTES, "spark.sql.files.openCostInBytes"):
+        session.conf.set(key, split_bytes)
+    return session
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], years: Years | None) -> DataFrame:
+    """The lines of files: ``file``, ``split_start``, ``line_text``, and ``seen``, which rises as they are read."""
     return (
-        reader.schema("value string")
-        .text(folder, recursiveFileLookup=True, pathGlobFilter=_POSSIBLE_FILE_NAMES)
+        spark.read.schema("value string")
+        .options(**options)
+        .text(list(paths))
         .where(_may_be_wanted(years))
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
+            F.monotonically_increasing_id().alias("seen"),
         )
     )
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line, after which its task stops reading.
+
+    That is the half of ``limit`` that works per partition, which DataFrames do not offer on its own.
+    """
+    spark, per_partition = lines.sparkSession, lines.limit(1)._jdf.queryExecution().analyzed().child()
+    firsts = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, per_partition)
+    return DataFrame(firsts, spark).where("split_start = 0").hint("rebalance")
+
+
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each physical report file: ``file_path``, ``line_no`` from 1, and ``line_text``.
 
     Lines are counted within their split as they are read, so they need not be sorted.
     """
-    lines = materialize(text_lines(spark.read, folder).withColumn("seen", F.monotonically_increasing_id())).rows
+    lines = materialize(_lines(spark, [folder], POSSIBLE_REPORTS, years=None)).rows
     last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    # As an aggregate, the pattern is not tested on every line.
+    is_report = F.first("file").rlike(_REPORT_FILE).alias("is_report")
     splits = materialize(
         lines.groupBy("file", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("seen").alias("last_seen"), _is_wanted(years=None))
-        .where("is_wanted")
+        .agg(F.count("*").alias("lines"), F.max("seen").alias("last_seen"), is_report)
+        .where("is_report")
         .withColumns({"offset": last_line_no - F.col("last_seen"), "file_path": percent_decoded(F.col("file"))})
     )
     numbered = lookup_joins(lines, Lookup(splits, ["file", "split_start"], bulky_rows=True))
@@ -105,72 +138,97 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 class ReportFiles:
     """A fixed set of report files whose headers have been read. Files that land later are not in it."""
 
-    def __init__(self, lines: DataFrame, folder: str | None = None, years: Years | None = None):
-        """Take the files that ``text_lines`` found; without a folder, they are opened one by one."""
-        self._spark, self._folder, self._years = lines.sparkSession, folder, years
-        # The CSV reader skips lines of only tabs or control characters, so they are picked up here.
-        is_skipped = (F.col("line_text") < "!") & F.col("line_text").rlike(_ONLY_CONTROL_CHARACTERS)
-        self._marks = materialize(
-            lines.where(((F.col("split_start") == 0) | is_skipped) & ~is_blank("line_text"))
-            .withColumn("seen", F.monotonically_increasing_id())
-            .groupBy("file", F.when(is_skipped, F.col("seen")).alias("skipped_at"))
-            .agg(header_names(F.min_by("line_text", "seen")).alias("fields"), _is_wanted(years))
-            .where("is_wanted"),
-            width=F.max(F.size("fields")),
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        folders: Sequence[str],
+        years: Years | None = None,
+        any_name: bool = False,
+    ):
+        """The reports at or below the ``paths``. Landed ones are known by the manifests in the ``folders``.
+
+        A report in an archive that Spark cannot unpack is an error, and other files that are named
+        almost like reports are logged.
+        """
+        self._spark, self._scan = spark, (paths, _ALL_FILES if any_name else POSSIBLE_REPORTS, years)
+        file = F.col("file")
+        is_report, is_packed = F.lit(any_name) | file.rlike(_REPORT_FILE), file.rlike(_UNREADABLE_ARCHIVE)
+        whole_files = _lines(_split_by_split(spark, "1t"), *self._scan)
+        found = materialize(
+            with_landed_paths(_first_lines(whole_files), folders)
+            .where(F.lit(True) if years is None else is_one_of(_year_of(file), years))
+            .select(file, F.coalesce("landed_path", report_path(file)).alias("file_path"), "line_text"),
+            width=F.max(F.size(header_names(F.col("line_text")))),
+            packed=F.min(F.when(is_packed, file)),
+            ignored=F.count_if(~is_report),
+            first_ignored=F.min(F.when(~is_report, file)),
         )
+        if found.metrics["packed"]:
+            raise ValueError(f"Spark cannot read {found.metrics['packed']}; unpack it or compress it with gzip")
+        if found.metrics["ignored"]:
+            log.warning("%(ignored)d files are not taken for reports, such as %(first_ignored)s", found.metrics)
+        self._found = found.narrowed(found.rows.where(is_report))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, years: Years | None = None) -> "ReportFiles":
         """The reports anywhere below a folder, or only those of some report years."""
-        return cls(text_lines(spark.read, folder, years), folder, years)
+        return cls(spark, [folder], [folder], years)
+
+    @classmethod
+    def named(cls, spark: SparkSession, paths: Sequence[str]) -> "ReportFiles":
+        """The reports at these paths, whatever they are called. A path that is given twice counts once."""
+        paths = list(dict.fromkeys(path.rstrip("/") for path in paths))
+        if hidden := [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]:
+            raise ValueError(f"Spark does not read files that are named like {hidden[0]}")
+        return cls(spark, paths, landing_folders(paths), any_name=True)
 
     def headers(self) -> DataFrame:
         """One row per physical ``file``, with its report's ``file_path`` and its column ``names``."""
-        return self._marks.rows.where(F.col("skipped_at").isNull()).select(
-            "file", report_path(F.col("file")).alias("file_path"), F.col("fields").alias("names")
-        )
+        return self._found.rows.select("file", "file_path", header_names(F.col("line_text")).alias("names"))
 
     def records(self) -> DataFrame:
         """One row per data line: its physical ``file`` and its ``fields``, null where empty or missing.
 
         Only the lines of files that ``headers`` lists belong to the set.
         """
-        skipped = self._marks.rows.where(F.col("skipped_at").isNotNull()).select("file", "fields")
-        if not self._marks.row_count:
-            return skipped
-        # With a declared column left unread, short and long lines take the parser's fast path.
-        declared = [f"field_{number}" for number in range(self._marks.metrics["width"] + 1)]
+        text, numbers = F.col("line_text"), range(self._found.metrics["width"] or 1)
+        is_header = (F.col("split_start") == 0) & (F.col("seen").bitwiseAND(_ROW_IN_PARTITION) == 0)
+        layout = ", ".join(f"field_{number} string" for number in numbers)
+        # Most lines have no quotes, and splitting those is several times faster than parsing them.
+        parsed = F.when(text.contains('"'), F.from_csv(text, layout, {"escape": '"'})).alias("parsed")
+        split = F.when(~text.contains('"'), F.split(text, ",")).alias("split")
+        fields = (F.coalesce(F.get("split", number), f"parsed.field_{number}") for number in numbers)
         return (
-            self._spark.read.schema(", ".join(f"{name} string" for name in declared))
-            .csv(self._paths(), header=True, escape='"', recursiveFileLookup=True, pathGlobFilter=_POSSIBLE_FILE_NAMES)
-            .where(_may_be_wanted(self._years))
-            .select(F.col("_metadata.file_path").alias("file"), F.array(*declared[:-1]).alias("fields"))
-            .union(skipped)
+            _lines(_split_by_split(self._spark, self._spark.conf.get(_SPLIT_BYTES)), *self._scan)
+            .where(~is_header & ~is_blank(text))
+            .select("file", parsed, split)
+            .select("file", F.array(*(F.when(field != "", field) for field in fields)).alias("fields"))
         )
 
-    def bronze_rows(self) -> DataFrame:
-        """The data lines as uncleaned text in the bronze layout, all with the same load time."""
+    def bronze_rows(self, year: int | None = None, with_delivered: bool = False) -> DataFrame:
+        """The data lines as uncleaned text in the bronze layout, all with the same load time.
+
+        ``year`` overrides the years in the files' names. ``with_delivered`` adds the column ``delivered``:
+        the ``name`` and ``value`` of every column in the file's own header, known or not.
+        """
         known = (*RAW_COLUMNS, "quantity")
         lowered = F.transform("names", lambda name: F.lower(name))
         layouts = self.headers().select(
             "file",
+            "names",
             *((F.array_position(lowered, name) - 1).cast("int").alias(f"{name}_at") for name in known),
-            *(value.alias(name) for name, value in _lineage(F.col("file_path")).items()),
+            *(value.alias(name) for name, value in _lineage(F.col("file_path"), year).items()),
         )
         cells = {name: F.get("fields", f"{name}_at") for name in known}
         cells["quanitity"] = F.coalesce(cells["quanitity"], cells.pop("quantity"))
+        own = F.transform("names", lambda name, at: F.struct(name.alias("name"), F.get("fields", at).alias("value")))
         return (
-            lookup_joins(self.records(), Lookup(self._marks.narrowed(layouts), ["file"], bulky_rows=True))
+            lookup_joins(self.records(), Lookup(self._found.narrowed(layouts), ["file"], bulky_rows=True))
             .withColumns({**cells, "ingestion_timestamp": load_time()})
-            .select(*BRONZE_COLUMNS)
+            .select(*BRONZE_COLUMNS, *[own.alias(DELIVERED)] * with_delivered)
         )
 
-    def _paths(self) -> Sequence[str]:
-        if self._folder:
-            return [self._folder]
-        literal_path = F.regexp_replace(percent_decoded(F.col("file")), r"[\\*?\[\]{}]", r"\\$0")
-        return [row[0] for row in self._marks.rows.select(literal_path).distinct().collect()]
-
 
 def read_reports(spark: SparkSession, folder: str, years: Years | None = None) -> DataFrame:
     """All reports below a folder as uncleaned text in the bronze layout."""
@@ -183,8 +241,6 @@ def read_typed_report(spark: SparkSession, path: str, year: int | None = None) -
     The types vary from file to file, which ``clean_expenses`` evens out. ``year`` overrides the
     year in the file's name.
     """
-    lineage = _lineage(report_path(F.col("_metadata.file_path")))
-    if year is not None:
-        lineage[YEAR] = F.lit(year)
+    lineage = _lineage(report_path(F.col("_metadata.file_path")), year)
     report = spark.read.csv(path, header=True, inferSchema=True, escape='"')
     return report.withColumns({**lineage, "ingestion_timestamp": load_time()})

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.columns import RAW_COLUMNS, TEXT_BRONZE_LAYOUT
+from outlay.columns import BATCH, EXPENSE_FIELDS, RAW_COLUMNS, TEXT_BRONZE_LAYOUT
 from outlay.functions.numbers import whole_quotient
 from outlay.operators import changes, cleaning, prices, summaries, trends
 from outlay.plans.silver import REJECTS
 from outlay.scale.concurrency import side_by_side
-from outlay.scale.joins import null_safe_join
-from outlay.scale.scratch import materialize
+from outlay.scale.joins import Lookup, lookup_joins, null_safe_join
+from outlay.scale.scratch import Stored, materialize
 from outlay.sources.lake import Lake
-from outlay.sources.reports import ReportFiles, text_lines
-from outlay.streaming.sinks import BATCH, BY_YEAR_AND_BATCH, StreamingJob, append_batch, batched_layout
+from outlay.sources.reports import POSSIBLE_REPORTS, ReportFiles, literal_path
+from outlay.streaming.sinks import BY_YEAR_AND_BATCH, StreamingJob, append_batch, batched_layout, compact_now_and_then
 
 FILES_PER_BATCH = 10_000
 STATE_BUCKETS = 4096
 IDS_PER_RANGE = 2**20
+_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
 
 
 def arriving_rows(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -34,10 +35,13 @@ def ingest_reports(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> Stream
     bronze = lake.bronze(partition_by=BY_YEAR_AND_BATCH)
     bronze.prepare(batched_layout(StructType.fromDDL(TEXT_BRONZE_LAYOUT)))
 
-    def write(lines: DataFrame, batch_no: int) -> None:
-        append_batch(bronze, ReportFiles(lines).bronze_rows(), batch_no)
+    def write(files: DataFrame, batch_no: int) -> None:
+        reports = ReportFiles(lake.spark, [path for (path,) in files.collect()], [lake.input_folder])
+        append_batch(bronze, reports.bronze_rows(), batch_no)
 
-    arriving = text_lines(lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch), lake.input_folder)
+    # The stream carries only the names of the new files, at most ``files_per_batch`` of them.
+    reader = lake.spark.readStream.options(**POSSIBLE_REPORTS, maxFilesPerTrigger=files_per_batch)
+    arriving = reader.load(lake.input_folder, "binaryFile", _FILE_LAYOUT).select(literal_path(F.col("path")))
     return StreamingJob.writing(lake, bronze, arriving, write)
 
 
@@ -83,8 +87,9 @@ def summarise_weeks(lake: Lake, silver: DataFrame) -> StreamingJob:
     weeks = lake.gold("gold_weekly_spend", partition_by=("calendar_year",))
     weeks.prepare(totals.schema)
 
-    def revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
-        return null_safe_join(stored, revised, ["week_start", "category"], "left_anti").unionByName(revised)
+    def revise(stored: DataFrame, revised: Stored) -> DataFrame:
+        unchanged = null_safe_join(stored, revised.rows, ["week_start", "category"], "left_anti")
+        return unchanged.unionByName(revised.rows).hint("rebalance", "calendar_year")
 
     def write(rows: DataFrame, _: int) -> None:
         weeks.upsert(rows, revise)
@@ -95,27 +100,40 @@ def summarise_weeks(lake: Lake, silver: DataFrame) -> StreamingJob:
 def drop_copies(lake: Lake, bronze: DataFrame) -> StreamingJob:
     """Append each distinct expense once, however far apart its copies arrive. Rows without id all pass.
 
-    The state grows with the distinct expenses, so a large feed should use the RocksDB state store.
+    The state holds an id, a SHA-256 and a count per distinct expense, and none of its text. A large feed
+    should keep it in the RocksDB state store.
     """
-    # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a row that is sent
-    # very often burdens no single task. The clock stands still within a batch: a group that a batch
-    # updates is new exactly if all its sightings share one time.
-    rows = bronze.select(*RAW_COLUMNS, F.current_timestamp().alias("batch_time"))
-    first_arrivals = (
-        rows.where(F.col("expenseid").isNotNull())
-        .groupBy(*RAW_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
-    anonymous = rows.where(F.col("expenseid").isNull())
-    passed = first_arrivals.select(*RAW_COLUMNS).union(anonymous.select(*RAW_COLUMNS))
+    # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a row that is sent very often
+    # burdens no single task. An expense is new if the batch holds all the copies that were ever seen of it.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPENSE_FIELDS)), 256)).alias("digest")
+    rows, has_id = bronze.select(*RAW_COLUMNS, digest), F.col("expenseid").isNotNull()
+    sightings = rows.where(has_id).groupBy("expenseid", "digest").agg(F.count("*").alias("ever_seen"))
     output = lake.bronze("distinct_expenses", partition_by=(BATCH,))
-    output.prepare(batched_layout(passed.schema))
+    output.prepare(batched_layout(rows.drop("digest").schema))
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        append_batch(output, batch, batch_no)
-
-    return StreamingJob.writing(lake, output, passed, write, "update")
+        # Rows without id are grouped only with near neighbours, and each is passed on as often as it came.
+        passes = F.when(has_id, (F.col("copies") == F.col("ever_seen")).cast("int")).otherwise(F.col("copies"))
+        passed = (
+            batch.withColumn("origin", F.when(~has_id, F.shiftright(F.monotonically_increasing_id(), 16)))
+            .groupBy("expenseid", "digest", "origin")
+            .agg(
+                F.count_if(F.isnull("ever_seen")).alias("copies"),
+                *(F.first(name, ignorenulls=True).alias(name) for name in ("ever_seen", *EXPENSE_FIELDS)),
+            )
+            .select(*RAW_COLUMNS, F.explode(F.array_repeat(F.lit(0), passes.cast("int"))))
+        )
+        append_batch(output, passed.select(*RAW_COLUMNS), batch_no)
+
+    return StreamingJob.writing(lake, output, rows.unionByName(sightings, allowMissingColumns=True), write, "update")
+
+
+def keep_latest(stored: DataFrame, arriving: Stored) -> DataFrame:
+    """The stored changes with the arriving ones where those are later. Rows of other ids pass unshuffled."""
+    ids = arriving.narrowed(arriving.rows.select("expenseid"))
+    rivals = lookup_joins(stored, Lookup(ids, ["expenseid"], "left_semi", bulky_rows=True))
+    others = lookup_joins(stored, Lookup(ids, ["expenseid"], "left_anti", bulky_rows=True))
+    return others.unionByName(changes.latest_changes(rivals.unionByName(arriving.rows)).hint("rebalance", "bucket"))
 
 
 def apply_corrections(
@@ -133,11 +151,9 @@ def apply_corrections(
     state = lake.bronze("correction_state", partition_by=("bucket",))
     state.prepare(valid.schema)
 
-    def keep_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return changes.latest_changes(stored.unionByName(arriving))
-
-    def write(rows: DataFrame, _: int) -> None:
-        state.upsert(rows, keep_latest)
+    def write(rows: DataFrame, batch_no: int) -> None:
+        state.upsert(changes.latest_changes(rows), keep_latest)
+        compact_now_and_then(state, batch_no)
 
     return StreamingJob.writing(lake, state, valid, write)
 

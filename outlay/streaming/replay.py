@@ -45,7 +45,8 @@ class Feed:
     def of_reports(cls, lines: DataFrame, deliveries: int = DELIVERIES) -> "Feed":
         """All the report lines, as deliveries of whole CSV reports."""
         feed = cls._empty(lines)
-        land_reports(lines.withColumn("delivery", _delivery(["file_path"], deliveries)), feed.waiting, ["delivery"])
+        dealt = lines.withColumn("delivery", _delivery(["file_path"], deliveries))
+        land_reports(dealt, feed.waiting, ["delivery"], manifest_folder=feed.inbox)
         return feed
 
     def stream(self) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from outlay.columns import YEAR
+from outlay.columns import BATCH, YEAR
+from outlay.plans.maintenance import compact
 from outlay.scale.scratch import scratch_scope
 from outlay.sources.lake import Lake
 from outlay.sources.tables import Table
 
-BATCH = "stream_batch"
 BY_YEAR_AND_BATCH = (YEAR, BATCH)
+BATCHES_BETWEEN_COMPACTIONS = 100
 
 
 def batched_layout(layout: StructType) -> StructType:
@@ -26,14 +27,21 @@ def batched_layout(layout: StructType) -> StructType:
     return StructType([*layout, StructField(BATCH, LongType())])
 
 
+def compact_now_and_then(table: Table, batch_no: int) -> None:
+    """Keep the files and partitions of a stream's table in proportion to its rows and not to its batches."""
+    if batch_no and batch_no % BATCHES_BETWEEN_COMPACTIONS == 0:
+        compact(table)
+
+
 def append_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
     """Add a batch to a table partitioned by ``BATCH``. A repeated batch replaces its own partitions."""
-    if batch_no == 0 and not table.read().where(F.col(BATCH) > 0).isEmpty():
+    if batch_no == 0 and any(partition[-1] for partition in table.partitions()):
         raise RuntimeError(
             f"{table.full_name} holds batches that the stream's checkpoint does not know; "
             "restore the checkpoint or start with a new table"
         )
     table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_no)))
+    compact_now_and_then(table, batch_no)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,11 @@ def test_loading_and_cleaning_shuffle_nothing(spark, sample):
         assert not re.search(r"\bExchange|Python", physical_plan(rows))
 
 
+def test_reports_are_scanned_in_full_once_and_no_line_is_sorted(spark, sample):
+    plan = executed_plan(read_reports(spark, landed_reports(spark, sample)))
+    assert len(re.findall("FileScan (text|csv)", plan)) == 1 and "Sort" not in plan
+
+
 def test_lines_are_not_shuffled_for_a_list_of_files_beyond_the_usual_broadcast_limit(spark, sample):
     folder = landed_reports(spark, sample)
     for limit, is_shuffled in [("1k", False), ("10b", True)]:

@@ -1,14 +1,20 @@
 """Reading real CSV files. The damaged lines in here are made up for the tests."""
 
 import gzip
+import zlib
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from outlay.columns import BRONZE_COLUMNS, RAW_COLUMNS
 from outlay.operators.cleaning import clean_expenses
 from outlay.operators.report_checks import check_headers, infer_column_types, malformed_lines
+from outlay.queries import ingest, streams
+from outlay.queries.inputs import REPORT_LINES, table_path
+from outlay.queries.layers import run_all_layers
+from outlay.scale.concurrency import side_by_side
 from outlay.sources.landing import land_reports
 from outlay.sources.reports import ReportFiles, numbered_lines, read_reports, read_typed_report
 from tests.helpers import AS_IF_LARGE, HEADER, LINES, assert_same_rows, frame, settings, tuples, values, write_report
@@ -46,6 +52,36 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert set(values(read_reports(spark, str(tmp_path), years=[1999, 2022, None]), "report_year")) == {2022, None}
 
 
+def test_no_report_is_skipped_silently(spark, tmp_path, caplog):
+    content = f"{HEADER}\n{LINE}".encode()
+    (tmp_path / "a.csv.zst").write_bytes(pa.compress(content, "zstd", asbytes=True))
+    (tmp_path / "b.csv.deflate").write_bytes(zlib.compress(content))
+    write_report(tmp_path, "c.csv.bak", LINE)
+    assert sorted(values(read_reports(spark, str(tmp_path)), "source_file")) == ["a.csv.zst", "b.csv.deflate"]
+    assert "c.csv.bak" in caplog.text
+    (tmp_path / "d.csv.zip").write_bytes(b"PK")
+    with pytest.raises(ValueError, match="d.csv.zip"):
+        read_reports(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="_e.csv"):
+        ReportFiles.named(spark, [str(write_report(tmp_path, "_e.csv", LINE))])
+
+
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    lines = lines_of(spark, "", HEADER, LINE)
+    land_reports(lines, str(tmp_path))
+    assert tuples(read_reports(spark, str(tmp_path)).select(*RAW_COLUMNS)) == [(None,) * 8] * 2
+    assert values(check_headers(lines), "data_lines") == [2]
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # Cut off far from its start, the archive fails any reader that gets there.
+    (tmp_path / "r.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *[LINE] * 2_000_000]).encode(), 1)[:-100])
+    files = ReportFiles.in_folder(spark, str(tmp_path))
+    assert values(files.headers(), "names") == [HEADER.split(",")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.records().count()
+
+
 def test_fields_stay_as_written(spark, tmp_path):
     lines = {
         '1," a, ""b"" ",back\\': ("1", ' a, "b" ', "back\\"),
@@ -126,17 +162,30 @@ def test_a_report_with_inferred_types_is_cleaned_like_one_in_text(spark, tmp_pat
 def test_landing_writes_the_lines_exactly_and_in_order(spark, tmp_path):
     texts = [HEADER, ' 1,"é, ""x""" ', "", *(f"{number},z" for number in range(300))]
     land_reports(lines_of(spark, *texts).repartition(3), str(tmp_path))
-    (landed,) = tmp_path.rglob("part-*")
+    (landed,) = tmp_path.glob("report=*/*/part-*")
     assert landed.read_text(encoding="utf-8").splitlines() == texts
 
 
 def test_a_long_report_lands_in_parts_that_each_start_with_the_header(spark, tmp_path):
     land_reports(lines_of(spark, HEADER, *[LINE] * 24), str(tmp_path), lines_per_part=10)
-    assert [part.read_text().splitlines()[0] for part in tmp_path.rglob("part-*")] == [HEADER] * 3
+    assert [part.read_text().splitlines()[0] for part in tmp_path.glob("report=*/*/part-*")] == [HEADER] * 3
     bronze = read_reports(spark, str(tmp_path)).select(*RAW_COLUMNS, "source_file")
     assert tuples(bronze) == [(*CELLS, "ExpenseReport_2024.csv")] * 24
 
 
+def test_reports_land_and_load_under_any_path(spark, tmp_path):
+    paths = ["raw/Отдел закупок и снабжения/ExpenseReport_2024.csv", "r" * 291 + "_2023.csv", "a%20b*/_{x}\n0007"]
+    for path in paths:
+        lines_of(spark, HEADER, LINE, path=path).write.parquet(table_path(tmp_path, REPORT_LINES), "append")
+    runs = (ingest.bronze_ingest_reports, streams.stream_bronze_ingest, ingest.infer_report_schemas, run_all_layers)
+    batch, streamed, types, summary = side_by_side(spark, lambda query: query(spark, str(tmp_path)), runs)
+    expected = [(*CELLS, path.rpartition("/")[2], year) for path, year in zip(paths, (2024, 2023, 7))]
+    for bronze in (batch, streamed):
+        assert_same_rows(bronze.drop("ingestion_timestamp"), expected)
+    assert set(values(types, "file_path")) == set(paths)
+    assert sorted(values(summary, "report_year")) == [7, 2023, 2024]
+
+
 def test_malformed_lines_get_the_first_reason_that_applies(spark):
     lines = lines_of(spark, "a,b,c", '1,"x,y",3', '1,"x,3', "1,2", "1,2", '1,"",3,4', "  ", ",,", '1,2,3"')
     assert sorted(tuples(malformed_lines(lines).select("line_no", "found_fields", "reason"))) == [

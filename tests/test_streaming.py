@@ -7,10 +7,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from outlay import Lake
+from outlay.operators.changes import valid_corrections
+from outlay.plans.maintenance import compact
 from outlay.plans.silver import REJECTS
+from outlay.scale.scratch import materialize
+from outlay.sources import tables
 from outlay.sources.tables import Table
-from outlay.streaming import jobs
-from tests.helpers import assert_same_rows, bronze_rows, corrections, silver_rows, tuples, values, write_report
+from outlay.streaming import jobs, sinks
+from tests.helpers import (
+    assert_same_rows,
+    bronze_rows,
+    corrections,
+    killed_at_call,
+    physical_plan,
+    silver_rows,
+    tuples,
+    values,
+    write_report,
+)
 
 
 @pytest.fixture
@@ -26,7 +40,7 @@ def failing_once(monkeypatch):
 
     def run(job):
         with monkeypatch.context() as patch:
-            for name in ("overwrite", "replace_partitions"):
+            for name in ("overwrite", "replace_partitions", "rewrite_partitions"):
                 patch.setattr(Table, name, and_die(getattr(Table, name)))
             with pytest.raises(StreamingQueryException, match="lost after the write"):
                 job().drain()
@@ -102,11 +116,55 @@ def test_a_late_claim_revises_a_week_long_past(spark, through):
     )
 
 
-def test_copies_are_dropped_across_restarts(spark, through):
+def test_copies_are_dropped_across_restarts(spark, lake, through):
     first = bronze_rows(spark, {"vendor": None}, {"vendor": None}, {"expenseid": None})
     second = bronze_rows(spark, {"vendor": None, "report_year": 2025}, *[{"cost": "11"}] * 2, {"expenseid": None})
     passed = through(jobs.drop_copies, first, second)
     assert_same_rows(passed.select("expenseid", "cost"), [(1, "10"), (1, "11"), (None, "10"), (None, "10")])
+    state = spark.read.format("statestore").load(lake.checkpoint_for(lake.bronze("distinct_expenses")))
+    remembered = [(expenseid, len(digest), *value) for (expenseid, digest), value, _ in state.collect()]
+    assert sorted(remembered) == [(1, 32, 2), (1, 32, 3)]
+
+
+def test_finished_batches_are_folded_and_a_replayed_one_still_doubles_nothing(spark, lake, tmp_path, monkeypatch):
+    def deliver(number):
+        rows = bronze_rows(spark, *({"expenseid": number, "report_year": year} for year in (2024, None)))
+        rows.coalesce(1).write.parquet(str(tmp_path), "append")
+        return jobs.clean_expenses(lake, jobs.arriving_rows(spark, str(tmp_path), files_per_batch=1))
+
+    *_, job = map(deliver, range(4))
+    job.drain()
+    assert len(job.table.partitions()) == len(job.table.read().inputFiles()) == 8
+    assert compact(job.table) == [2024, None]
+    assert set(job.table.partitions()) == {(2024, 2), (None, 2), (2024, 3), (None, 3)}
+    assert len(job.table.read().inputFiles()) == 4
+
+    monkeypatch.setattr(sinks, "BATCHES_BETWEEN_COMPACTIONS", 4)
+    with killed_at_call(tables, "move", 2):
+        deliver(4).drain()
+    deliver(5).drain()
+    assert sorted(values(job.table.read(), "expenseid")) == sorted([*range(6)] * 2)
+    assert {batch for _, batch in job.table.partitions()} == {3, 4, 5}
+
+
+def test_corrections_survive_a_kill_while_their_state_is_swapped(spark, lake, tmp_path):
+    def deliver(*ids):
+        corrections(spark, *({"change_id": n, "expenseid": n} for n in ids)).write.parquet(str(tmp_path), "append")
+        return jobs.apply_corrections(lake, jobs.arriving_rows(spark, str(tmp_path)), ids_per_range=100)
+
+    deliver(1, 101).drain()
+    with killed_at_call(tables, "move", 1):
+        deliver(2, 102).drain()
+    (job := deliver(3)).drain()
+    assert sorted(values(job.table.read(), "expenseid")) == [1, 2, 3, 101, 102]
+
+
+def test_a_correction_batch_shuffles_only_its_own_ids(spark):
+    changed = valid_corrections(corrections(spark, {}, {"expenseid": 2})).withColumn("bucket", F.lit(0))
+    merged = jobs.keep_latest(materialize(changed).rows, materialize(changed.where("expenseid = 2")))
+    passing, _, compared = physical_plan(merged).partition("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in passing and "LeftAnti" in passing and "LeftAnti" not in compared
+    assert "LeftSemi" in compared.rpartition("Exchange hashpartitioning")[2]
 
 
 def test_only_a_newer_upsert_revives_a_deleted_expense(spark, through):
@@ -141,7 +199,7 @@ def test_a_batch_rewrites_only_its_id_ranges_and_leaves_no_scratch_files(spark,
     folders = set(shared.iterdir())
     before, after = state_files_after(1, 101), state_files_after(102)
     assert after[1] == before[1]
-    assert after[101] == after[102] != before[101]
+    assert after[101] != before[101] and Path(after[101]).parent == Path(after[102]).parent
     assert set(shared.iterdir()) == folders
 
 
