@@ -1,55 +1,64 @@
 """Spend that has been incurred but not yet claimed, for closing a month's books."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.dates import month_label, month_number, month_start
-from outlay.scale.joins import null_safe_join
+from outlay.functions.dates import month_number
+from outlay.functions.money import sum_or_zero
+from outlay.functions.numbers import whole_quotient
 from outlay.scale.scratch import materialize
 
-SETTLED_AFTER_MONTHS = 12
+OPEN_MONTHS = 12
 
 
-def _completion(settled: DataFrame, settled_after: int) -> DataFrame:
-    """Per category, the ``known_share`` of a month's spend at each ``age`` in months."""
-    category = Window.partitionBy("category")
-    ages = F.explode(F.sequence(F.lit(0), F.lit(settled_after)))
-    return (
-        settled.withColumn("age", ages)
-        .groupBy("category", "age")
-        .agg(F.sum(F.when(F.col("lag") <= F.col("age"), F.col("spend"))).cast("double").alias("known"))
-        .select("category", "age", (F.col("known") / F.max("known").over(category)).alias("known_share"))
-    )
+def _last_regular_month(rows_per_month: Mapping[int, int]) -> int:
+    """The newest load month that follows another one, or else the busiest, so that a stray time does not count."""
+    regular = [month for month in rows_per_month if month - 1 in rows_per_month]
+    busiest = max(rows_per_month, key=lambda month: (rows_per_month[month], month), default=0)
+    return max([busiest, *regular])
 
 
-def late_claim_accruals(silver: DataFrame, settled_after: int = SETTLED_AFTER_MONTHS) -> DataFrame:
-    """The spend still to be claimed for each category and recent month, as of the newest load.
+def late_claim_accruals(silver: DataFrame, closing: date | None = None, open_months: int = OPEN_MONTHS) -> DataFrame:
+    """The spend still to be claimed for every category and open month, from the loads up to ``closing``'s month.
 
-    A month is settled once ``settled_after`` further months have been loaded. Settled months show
-    what share of a category's spend is usually known at each age, and a recent month is grossed up
-    by that share. Refunds are left out, and so are rows loaded before their month or after it
-    settled, which are likelier misdated than late. Without a share to go by, the accrual is null.
+    By default that is the last month of regular loading. The months before the open ones show the
+    ``known_share`` of a category's spend that is usually loaded at each age, however late the rest comes.
+    Only months since the first load can show it. A month's final spend is expected to be what is known of
+    it plus the unknown share of a usual month, and the ``accrual`` is the unknown share of that (Benktander's
+    method), so a month without any claim has one too. Refunds are left out, and a claim that is loaded before
+    its month is known from the start. Without a share to go by, the accrual is null.
     """
-    lag = F.col("loaded") - month_number("month")
     cells = materialize(
         silver.where("date IS NOT NULL AND total_cost > 0")
-        .groupBy("category", month_start("date").alias("month"), month_number("ingestion_timestamp").alias("loaded"))
-        .agg(F.sum("total_cost").alias("spend"))
-        .withColumn("lag", lag),
-        newest_load=F.max("loaded"),
-    )
-    age = F.lit(cells.metrics["newest_load"] or 0) - month_number("month")
-    timely = cells.rows.where(F.col("lag").between(0, settled_after))
-    recent = (
-        timely.where(age < settled_after)
-        .groupBy("category", "month", age.alias("age"))
-        .agg(F.sum("spend").alias("known_spend"))
-    )
-    shares = _completion(timely.where(age >= settled_after), settled_after)
-    return null_safe_join(recent, shares, ["category", "age"], "left").select(
-        "category",
-        month_label("month").alias("month"),
-        "known_spend",
-        "known_share",
-        (F.col("known_spend") * (1 / F.col("known_share") - 1)).alias("accrual"),
+        .groupBy("category", month_number("date").alias("month"), month_number("ingestion_timestamp").alias("loaded"))
+        .agg(F.sum("total_cost").alias("spend"), F.count("*").alias("rows"))
+    ).rows
+    loads = dict(cells.groupBy("loaded").sum("rows").dropna().collect())
+    last = closing.year * 12 + closing.month if closing else _last_regular_month(loads)
+    settled = range(min(loads, default=last), last - open_months + 1)
+
+    month, spend, age = F.col("month"), F.col("spend"), F.col("age")
+    is_settled = month.between(settled.start, settled.stop - 1)
+    share = F.col("settled_by_then") / F.col("settled")
+    expected = F.col("known_spend") + (1 - share) * F.col("settled") / max(len(settled), 1)
+    label = F.format_string("%04d-%02d", whole_quotient(last - age - 1, F.lit(12)), (last - age - 1) % 12 + 1)
+    return (
+        cells.where(F.col("loaded") <= last)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(open_months - 1))))
+        .groupBy("category", "age")
+        .agg(
+            sum_or_zero(F.when(month == last - age, spend)).alias("known_spend"),
+            sum_or_zero(F.when(is_settled & (F.col("loaded") - month <= age), spend)).alias("settled_by_then"),
+            F.sum(F.when(is_settled, spend)).cast("double").alias("settled"),
+        )
+        .select(
+            "category",
+            label.alias("month"),
+            "known_spend",
+            share.alias("known_share"),
+            ((1 - share) * expected).alias("accrual"),
+        )
     )

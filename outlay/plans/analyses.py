@@ -13,7 +13,7 @@ from outlay.models.forecast import forecast_spend
 from outlay.models.price_levels import price_levels
 from outlay.models.segments import segment_vendors
 from outlay.models.unit_costs import CostModel
-from outlay.operators import audit, claims, prices, quality, sketches, spellings, summaries, trends, vendors
+from outlay.operators import audit, claims, prices, quality, refunds, sketches, spellings, summaries, trends, vendors
 from outlay.operators.accruals import late_claim_accruals
 from outlay.operators.cleaning import mark_rejected, with_numeric_ids
 from outlay.scale.scratch import scratch_scope
@@ -119,6 +119,7 @@ _AUDIT = (
     Analysis("split_purchases", audit.split_purchases, "purchases claimed in parts below 1,000 dollars each"),
     Analysis("duplicate_claim_pairs", claims.matching_claims, "equal charges under two ids within three days"),
     Analysis("duplicate_claim_groups", claims.claim_cases, "chains of such claims joined into cases"),
+    Analysis("match_refunds_to_purchases", refunds.match_refunds, "the purchases behind each refund", _numbered_silver),
     Analysis("expense_anomaly_scores", anomaly_scores, "how unusual each expense is, and why"),
 )
 _MODELS = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.functions.money import as_doubles
-from outlay.operators import audit, claims
+from outlay.operators import audit, claims, refunds
 from outlay.queries.inputs import SILVER, load
 
 
@@ -140,3 +140,34 @@ SPLIT_PURCHASES_SQL = """
            max(total_cost)::DOUBLE AS largest_amount, sum(total_cost)::DOUBLE AS total_spend
     FROM expenses WHERE total_cost < 1000 GROUP BY vendor, items, date HAVING sum(total_cost) >= 1000
 """
+
+
+def match_refunds_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each refund against the earlier purchases of its item from its vendor, the latest first.
+
+    A row without a purchase is a refunded amount that nothing bought before explains.
+    """
+    return as_doubles(refunds.match_refunds(load(spark, data_dir, SILVER)))
+
+
+REFUNDED_PURCHASES_SQL = """
+    WITH entries AS (
+        SELECT vendor, items, date, expenseid, sum(total_cost) AS value,
+               row_number() OVER so_far AS place, sum(sum(total_cost)) OVER so_far AS level
+        FROM (SELECT vendor, items, date, expenseid, total_cost FROM silver_expenses) WHERE COLUMNS(*) IS NOT NULL
+        GROUP BY vendor, items, date, expenseid HAVING value <> 0
+        WINDOW so_far AS (PARTITION BY vendor, items ORDER BY date, sum(total_cost) < 0, expenseid)),
+    looking_back AS (
+        SELECT vendor, items, refund.expenseid AS refund_id, refund.date AS refund_date, -refund.value AS refunded,
+               earlier.expenseid AS purchase_id, earlier.date AS purchase_date,
+               min(earlier.level) OVER (PARTITION BY vendor, items, refund.place ORDER BY earlier.place DESC)
+                   - greatest(earlier.level - earlier.value, refund.level) AS amount
+        FROM (FROM entries WHERE value < 0) refund
+        LEFT JOIN (SELECT * RENAME (vendor AS seller, items AS sold) FROM entries) earlier
+            ON (seller, sold) = (vendor, items) AND earlier.place < refund.place)
+    SELECT * EXCLUDE (refunded) REPLACE (amount::DOUBLE AS amount) FROM looking_back WHERE amount > 0
+    UNION ALL BY NAME
+    SELECT vendor, items, refund_id, refund_date, (refunded - sum(greatest(amount, 0)))::DOUBLE AS amount
+    FROM looking_back GROUP BY vendor, items, refund_id, refund_date, refunded
+    HAVING refunded > sum(greatest(looking_back.amount, 0))
+"""

@@ -112,15 +112,27 @@ def late_claim_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACCRUALS_SQL = """
     WITH lines AS (
-        SELECT category, date, total_cost, date_diff('month', date, ingestion_timestamp::DATE) AS lag,
-               date_diff('month', date, (max(ingestion_timestamp) OVER ())::DATE) AS age
-        FROM silver_expenses WHERE date IS NOT NULL AND total_cost > 0 QUALIFY lag BETWEEN 0 AND 12),
-    recent AS (
-        SELECT category, strftime(date, '%Y-%m') AS month, age, sum(total_cost)::DOUBLE AS known_spend
-        FROM lines WHERE age < 12 GROUP BY ALL)
-    SELECT recent.category, month, known_spend,
-           (sum(total_cost) FILTER (lag <= recent.age))::DOUBLE / sum(total_cost)::DOUBLE AS known_share,
-           known_spend * (1 / known_share - 1) AS accrual
-    FROM recent LEFT JOIN lines settled ON settled.age >= 12 AND settled.category IS NOT DISTINCT FROM recent.category
-    GROUP BY recent.category, month, known_spend
+        SELECT category, date_trunc('month', date) AS incurred, date_trunc('month', ingestion_timestamp) AS loaded,
+               total_cost
+        FROM silver_expenses WHERE date IS NOT NULL AND total_cost > 0),
+    loads AS (
+        SELECT loaded, loaded - INTERVAL 1 MONTH = lag(loaded) OVER (ORDER BY loaded)
+                       OR row_number() OVER (ORDER BY count(*) DESC, loaded DESC) = 1 AS is_regular
+        FROM lines GROUP BY loaded),
+    books AS (SELECT min(loaded) AS opening, max(loaded) FILTER (is_regular) AS closing FROM loads),
+    aged AS (
+        SELECT *, closing - to_months(age::INTEGER) AS open_month,
+               incurred BETWEEN opening AND closing - INTERVAL 12 MONTH AS is_settled
+        FROM lines, books, range(12) ages (age) WHERE loaded <= closing),
+    summed AS (
+        SELECT category, strftime(open_month, '%Y-%m') AS month,
+               coalesce(sum(total_cost) FILTER (incurred = open_month), 0)::DOUBLE AS known_spend,
+               (sum(total_cost) FILTER (is_settled))::DOUBLE AS settled,
+               coalesce(sum(total_cost) FILTER (is_settled AND date_diff('month', incurred, loaded) <= age), 0)::DOUBLE
+                   / settled AS known_share,
+               date_diff('month', min(opening), min(closing)) - 11 AS settled_months
+        FROM aged GROUP BY category, open_month)
+    SELECT category, month, known_spend, known_share,
+           (1 - known_share) * (known_spend + (1 - known_share) * settled / settled_months) AS accrual
+    FROM summed
 """

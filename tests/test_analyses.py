@@ -1,5 +1,7 @@
 """The analyses on a lake that was loaded from CSV reports, and the rules of some on a few made-up rows."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -10,11 +12,12 @@ from outlay import Lake
 from outlay.operators import audit, prices, quality
 from outlay.operators.accruals import late_claim_accruals
 from outlay.operators.cleaning import mark_rejected
+from outlay.operators.refunds import match_refunds
 from outlay.plans import bronze, silver
 from outlay.plans.analyses import ANALYSES, publish_analysis
 from outlay.queries.inputs import landed_reports
 from outlay.scale.concurrency import side_by_side
-from tests.helpers import assert_same_rows, bronze_rows, silver_rows, tuples, values
+from tests.helpers import AS_IF_LARGE, assert_same_rows, bronze_rows, settings, silver_rows, tuples, values
 
 
 def test_every_analysis_can_be_published_from_loaded_reports(spark, data_dirs):
@@ -22,8 +25,7 @@ def test_every_analysis_can_be_published_from_loaded_reports(spark, data_dirs):
     bronze.ingest_reports(lake)
     silver.store_silver(lake)
     tables = side_by_side(spark, partial(publish_analysis, lake), ANALYSES)
-    # Which months are still open for accruals depends on the day of the load.
-    assert {table.name for table in tables if table.read().isEmpty()} <= {"gold_late_claim_accruals"}
+    assert not any(table.read().isEmpty() for table in tables)
 
 
 def test_a_changed_date_format_raises_an_alarm_and_a_stray_cell_does_not(spark):
@@ -46,15 +48,47 @@ def test_resent_rows_overstate_spend_but_reused_and_missing_ids_do_not(spark):
     assert tuples(quality.repeated_spend(rows)) == [(2024, "Travel", 60, 2, 20, 40)]
 
 
-def test_a_recent_month_is_grossed_up_by_what_was_known_of_settled_ones(spark):
-    def claim(day, loaded_after_days, amount, category="Travel"):
-        loaded = datetime.combine(day, datetime.min.time()) + timedelta(loaded_after_days)
-        return {"date": day, "ingestion_timestamp": loaded, "total_cost": Decimal(amount), "category": category}
+def claim(day, loaded_after_days, amount, category="Travel"):
+    loaded = datetime.combine(day, datetime.min.time()) + timedelta(loaded_after_days)
+    return {"date": day, "ingestion_timestamp": loaded, "total_cost": Decimal(amount), "category": category}
 
-    settled, recent = date(2022, 5, 1), date(2024, 3, 1)
-    history = [claim(settled, 3, 80), claim(settled, 40, 20), claim(settled, 500, 999), claim(settled, 40, -20)]
-    rows = silver_rows(spark, *history, claim(recent, 3, 40), claim(recent, 3, 7, "New"))
-    assert_same_rows(late_claim_accruals(rows), [("New", "2024-03", 7, None, None), ("Travel", "2024-03", 40, 0.8, 10)])
+
+def test_accruals_count_very_late_claims_cover_every_open_month_and_ignore_a_stray_load_time(spark):
+    # The ten settled months hold 100 dollars: 60 claimed at once, 20 a month late, and 20 sixteen months late.
+    settled, recent = date(2022, 6, 1), date(2024, 3, 1)
+    history = [claim(settled, 3, 60), claim(settled, 40, 20), claim(settled, 500, 20), claim(settled, 40, -20)]
+    rows = [*history, claim(recent, 3, 46), claim(recent, 3, 7, "New")]
+    quiet = [f"2023-{month:02d}" for month in range(4, 13)] + ["2024-01", "2024-02"]
+    expected = [
+        ("Travel", "2024-03", 46, 0.6, 0.4 * (46 + 0.4 * 10)),
+        *(("Travel", month, 0, 0.8, 0.2 * 0.2 * 10) for month in quiet),
+        ("New", "2024-03", 7, None, None),
+        *(("New", month, 0, None, None) for month in quiet),
+    ]
+    for stray in ([], [claim(recent, 2200, 999)]):
+        assert_same_rows(late_claim_accruals(silver_rows(spark, *rows, *stray)), expected)
+    earlier = late_claim_accruals(silver_rows(spark, *rows), closing=date(2022, 7, 31), open_months=1)
+    assert_same_rows(earlier, [("Travel", "2022-07", 0, 0.75, 0.25 * 0.25 * 80)])
+
+
+@pytest.mark.parametrize("band_entries", [3, 1000])
+def test_refunds_are_matched_alike_when_a_group_spans_many_slices_and_bands(spark, band_entries):
+    chance = random.Random(4)
+    amounts = [chance.choice([-9, -3, -1, 1, 2, 8]) for _ in range(300)] + [40, -500, 5]
+    entries = [(chance.choice(["hot"] * 5 + ["a", "b", "z"]), number, amount) for number, amount in enumerate(amounts)]
+    dollars, taken = defaultdict(list), Counter()
+    for items, number, amount in entries:
+        dollars[items] += [number] * amount
+        taken.update((items, number, dollars[items].pop() if dollars[items] else None) for _ in range(-amount))
+
+    rows = (
+        {"items": items, "expenseid": day, "date": date(2024, 1, 1) + timedelta(day), "total_cost": Decimal(amount)}
+        for items, day, amount in entries
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "9"}):
+        matches = match_refunds(silver_rows(spark, *rows), band_entries)
+        found = tuples(matches.selectExpr("items", "refund_id", "purchase_id", "int(amount)"))
+    assert_same_rows(found, [(*parties, amount) for parties, amount in taken.items()])
 
 
 def test_a_purchase_is_split_only_by_different_expenses_below_the_limit(spark):
