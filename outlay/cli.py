@@ -72,16 +72,22 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", commands.backfill, reports)
     backfill.add_argument("--name", required=True, help="the run to start or to continue")
     backfill.add_argument("--max-steps", type=int, help="stop after this many years of silver or gold")
+    load = command("load", commands.load_named_reports)
+    load.add_argument("paths", nargs="+", help="CSV files with a header")
+    load.add_argument("--year", type=int, required=True, help="the report year that they replace")
     command("append", commands.append_reports, reports)
     command("restate", commands.restate_reports, reports)
     command("correct", commands.apply_corrections).add_argument("path", help="Parquet files with the corrections")
     command("reconcile", commands.reconcile)
     command("verify", commands.verify_table, table).add_argument("--rows", type=int, default=SAMPLE_SIZE)
     command("compact", commands.compact_table, table)
+    command("repair", commands.repair_table, table)
     command("views", commands.publish_views, table)
     analyse = command("analyse", commands.publish_analyses)
     analyse.add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME", help="one of the analyses below")
     analyse.epilog = "analyses:\n" + "\n".join(f"  {name:30}{each.purpose}" for name, each in ANALYSES.items())
+    star = command("star", commands.load_star, reports)
+    star.add_argument("--load", type=int, required=True, help="the load's number; applying it again changes nothing")
     command("watch", commands.watch_reports, reports, trigger)
     stream = command("stream", commands.run_stream, trigger)
     stream.add_argument("job", choices=commands.STREAMING_JOBS)

@@ -5,8 +5,9 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from outlay.columns import SILVER_COLUMNS, YEAR
+from outlay.operators.cleaning import clean_expenses
 from outlay.operators.report_checks import check_headers
-from outlay.plans import bronze, gold, layers, maintenance, silver
+from outlay.plans import bronze, gold, layers, maintenance, silver, star
 from outlay.plans.analyses import publish_analysis
 from outlay.plans.resume import ResumableRun
 from outlay.sources.exports import export_by_year
@@ -41,7 +42,7 @@ def _require_none(findings: dict[str, DataFrame]) -> None:
 
 
 def _named_table(lake: Lake, arguments: Namespace) -> Table:
-    return LAYERS[arguments.layer](lake, arguments.table).as_stored()
+    return LAYERS[arguments.layer](lake, arguments.table)
 
 
 def _run(job: StreamingJob, interval: str | None) -> None:
@@ -97,6 +98,11 @@ def backfill(lake: Lake, arguments: Namespace) -> None:
     print("finished" if run.advance(reports, arguments.max_steps) else "steps remain; run it again to continue")
 
 
+def load_named_reports(lake: Lake, arguments: Namespace) -> None:
+    """Make report files of any name the whole of one report year, in every layer."""
+    layers.load_named_reports(lake, arguments.paths, arguments.year)
+
+
 def append_reports(lake: Lake, _: Namespace) -> None:
     """Add late reports to bronze, and bring their years up to date in silver and gold."""
     layers.append_rows(lake, read_reports(lake.spark, lake.input_folder))
@@ -123,8 +129,13 @@ def verify_table(lake: Lake, arguments: Namespace) -> None:
 
 
 def compact_table(lake: Lake, arguments: Namespace) -> None:
-    """Merge a table's small files."""
-    maintenance.compact(_named_table(lake, arguments))
+    """Merge a table's small files, and the finished batches of a stream's table."""
+    maintenance.compact(_named_table(lake, arguments).repair().as_stored())
+
+
+def repair_table(lake: Lake, arguments: Namespace) -> None:
+    """Finish a write that was killed while it swapped its new rows in."""
+    _named_table(lake, arguments).repair().count()
 
 
 def publish_views(lake: Lake, arguments: Namespace) -> None:
@@ -139,6 +150,12 @@ def publish_analyses(lake: Lake, arguments: Namespace) -> None:
         publish_analysis(lake, name).read().show(SHOWN_ROWS)
 
 
+def load_star(lake: Lake, arguments: Namespace) -> None:
+    """Clean the reports and add them to the star schema as one load."""
+    cleaned = clean_expenses(read_reports(lake.spark, lake.input_folder), lake.config.cleaning)
+    star.add_load(lake, cleaned, arguments.load).count()
+
+
 def watch_reports(lake: Lake, arguments: Namespace) -> None:
     """Append the reports that have landed since the last call to the bronze table."""
     _run(jobs.ingest_reports(lake), arguments.every)

@@ -1,6 +1,6 @@
 """Jobs that span all three layers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from outlay.plans.bronze import ingest_reports, merge_corrections
 from outlay.plans.silver import REJECTS, store_rejects, store_silver
 from outlay.scale.concurrency import side_by_side
 from outlay.sources.lake import Lake
+from outlay.sources.reports import ReportFiles
 from outlay.sources.tables import Table, Verification, distinct_values
 
 Publisher = Callable[[Lake, Years | None], list[Table]]
@@ -47,6 +48,15 @@ def reload_years(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.p
     return years
 
 
+def load_named_reports(lake: Lake, paths: Sequence[str], year: int, publish: Publisher = gold.publish_gold) -> None:
+    """Make the reports at these paths, whatever they are called, the whole of one year in every layer.
+
+    Bronze also keeps all columns of their own headers, in ``delivered``. Other years' files stay as they are.
+    """
+    lake.bronze().store(ReportFiles.named(lake.spark, paths).bronze_rows(year, with_delivered=True), [year])
+    refresh_years(lake, [year], publish)
+
+
 def append_rows(lake: Lake, bronze_rows: DataFrame, publish: Publisher = gold.publish_gold) -> list[int | None]:
     """Add late rows to bronze, refresh the report years that they belong to, and return those years."""
     years = distinct_values(bronze_rows, YEAR)

@@ -1,15 +1,29 @@
 """Queries that run, resume, reload and reconcile all three layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from outlay.columns import YEAR
+from outlay.columns import DELIVERED, YEAR
 from outlay.functions.money import as_doubles
-from outlay.operators.summaries import FIGURES
+from outlay.functions.years import in_years, report_year
+from outlay.operators.summaries import FIGURES, total_spend
 from outlay.plans import gold, layers, silver
 from outlay.plans.resume import ResumableRun
 from outlay.queries.inputs import BRONZE, LATE, RESTATED, lake_over_bronze, landed_reports, load
-from outlay.queries.sql_parts import FIGURES_SQL, LOADED_REPORTS_SQL, cleaned_sql, combined_summary_sql
+from outlay.queries.sql_parts import (
+    BOTH_LOADS_SQL,
+    COUNTED_REPORTS_SQL,
+    FIGURES_SQL,
+    LOADED_REPORTS_SQL,
+    cleaned_sql,
+    combined_summary_sql,
+)
 from outlay.sources.lake import Lake
+from outlay.sources.landing import landed_folders
+from outlay.sources.reports import read_reports
+from outlay.sources.tables import distinct_values
+
+STATED_YEAR = 2024
 
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +40,42 @@ def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARY_OF_REPORTS_SQL = combined_summary_sql(cleaned_sql(f"({LOADED_REPORTS_SQL})"))
 
 
+def load_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dated reports, then reload one year from a list of paths that also names the undated ones.
+
+    The result describes each stored report. ``value_count`` counts the filled fields of all its own
+    columns, which bronze keeps for the reports that were loaded by name.
+    """
+    lake, folder = Lake.scratch(spark), landed_reports(spark, data_dir)
+    landed = landed_folders(spark, folder).withColumn(YEAR, report_year(F.col("landed_path")))
+    dated = read_reports(spark, folder, distinct_values(landed.dropna(), YEAR))
+    layers.reload_years(lake, dated, gold.publish_category_loads)
+    paths = [row["path"] for row in landed.where(in_years([STATED_YEAR, None])).collect()]
+    layers.load_named_reports(lake, paths, STATED_YEAR, gold.publish_category_loads)
+
+    report = [YEAR, "source_file"]
+    values = F.sum(F.array_size(F.array_compact(f"{DELIVERED}.value"))).alias("value_count")
+    counts = lake.bronze().read().groupBy(*report).agg(F.count("*").alias("row_count"), values)
+    years = gold.gold_table(lake, gold.CATEGORY_LOADS).read().groupBy(YEAR)
+    return as_doubles(
+        counts.join(total_spend(lake.silver().read(), report, "total_spend"), report, "left").join(
+            years.agg(F.sum("total_spend").alias("year_spend")), YEAR, "left"
+        )
+    )
+
+
+STORED_REPORTS_SQL = f"""
+    WITH stated AS (
+        SELECT coalesce(report_year, {STATED_YEAR}) AS report_year, source_file, filled_fields, total_cost
+        FROM {cleaned_sql(f"({COUNTED_REPORTS_SQL})")})
+    SELECT report_year, source_file, count(*) AS row_count,
+           (sum(filled_fields) FILTER (report_year = {STATED_YEAR}))::BIGINT AS value_count,
+           sum(total_cost)::DOUBLE AS total_spend,
+           (sum(sum(total_cost)) OVER (PARTITION BY report_year))::DOUBLE AS year_spend
+    FROM stated GROUP BY report_year, source_file
+"""
+
+
 def resume_layers_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after one year of silver, finish it from what is stored, and measure the layers.
 
@@ -83,11 +133,9 @@ def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(table.read().select(YEAR, "category", *FIGURES, "late_rows"))
 
 
-_BOTH_BATCHES = """(
-    SELECT *, false AS is_late FROM bronze_expenses UNION ALL BY NAME SELECT *, true AS is_late FROM late_expenses)"""
 REFRESHED_CATEGORY_SPEND_SQL = f"""
     SELECT report_year, category, {FIGURES_SQL}, count(*) FILTER (is_late) AS late_rows
-    FROM {cleaned_sql(_BOTH_BATCHES)} GROUP BY report_year, category
+    FROM {cleaned_sql(BOTH_LOADS_SQL)} GROUP BY report_year, category
 """
 
 

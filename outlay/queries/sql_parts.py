@@ -90,16 +90,20 @@ def _cell_sql(name: str) -> str:
     return f"nullif(fields[list_position(lowered, '{name}')], '')"
 
 
-LOADED_REPORTS_SQL = f"""
+COUNTED_REPORTS_SQL = f"""
     WITH {SPLIT_LINES_SQL}
     SELECT {_cell_sql("expenseid")} AS expenseid, {_cell_sql("category")} AS category,
            {_cell_sql("items")} AS items, {_cell_sql("cost")} AS cost,
            coalesce({_cell_sql("quanitity")}, {_cell_sql("quantity")}) AS quanitity,
            {_cell_sql("date")} AS date, {_cell_sql("remarks")} AS remarks, {_cell_sql("vendor")} AS vendor,
            string_split(file_path, '/')[-1] AS source_file,
-           try_cast(regexp_extract(source_file, '[0-9]{{4}}') AS INTEGER) AS report_year
+           try_cast(regexp_extract(source_file, '[0-9]{{4}}') AS INTEGER) AS report_year,
+           len([field FOR field IN fields[:len(names)] IF field <> '']) AS filled_fields
     FROM records JOIN headers USING (file_path)
 """
+LOADED_REPORTS_SQL = f"SELECT * EXCLUDE (filled_fields) FROM ({COUNTED_REPORTS_SQL})"
+BOTH_LOADS_SQL = """(
+    SELECT *, false AS is_late FROM bronze_expenses UNION ALL BY NAME SELECT *, true AS is_late FROM late_expenses)"""
 
 VALID_CORRECTIONS_SQL = """(
     SELECT DISTINCT * FROM expense_corrections

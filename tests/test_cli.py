@@ -4,7 +4,7 @@ import pytest
 
 from outlay.cli import main
 from outlay.plans import gold
-from tests.helpers import bronze_rows, corrections, forget_tables, tuples, values, write_report
+from tests.helpers import bronze_rows, corrections, files_by_year, forget_tables, tuples, values, write_report
 
 
 @pytest.fixture
@@ -76,6 +76,23 @@ def test_restatements_late_reports_and_corrections_reach_gold(spark, outlay, lak
     assert yearly_spend(lake) == {2024: 50, None: 1}
 
 
+def test_named_files_replace_a_stated_year_and_keep_their_own_columns(spark, outlay, lake, reports, tmp_path):
+    assert outlay("restate", reports) == 0
+    before = [files_by_year(table)[None] for table in (lake.bronze(), lake.silver())]
+    first = write_report(tmp_path, "expenses_q1.csv", "7,$4,2,Apollo", header="ExpenseID,Cost,Quantity,Project")
+    second = write_report(tmp_path, "export 1999.txt", "8,fuel,diesel,$3,1,,,Pump")
+    assert [outlay("load", first, second, "--year", 2024) for _ in range(2)] == [0, 0]
+    assert yearly_spend(lake) == {2024: 11, None: 1}
+    assert [files_by_year(table)[None] for table in (lake.bronze(), lake.silver())] == before
+
+    forget_tables(lake)
+    corrections(spark, {"expenseid": 8, "cost": "$40"}).write.parquet(str(tmp_path / "feed"))
+    assert [outlay("correct", tmp_path / "feed"), outlay("append", reports), outlay("repair", "bronze")] == [0, 0, 0]
+    assert yearly_spend(lake) == {2024: 58, None: 2}
+    (delivered,) = values(lake.bronze().read([2024]).where("source_file = 'expenses_q1.csv'"), "delivered")
+    assert delivered == [("ExpenseID", "7"), ("Cost", "$4"), ("Quantity", "2"), ("Project", "Apollo")]
+
+
 def test_a_table_fed_by_a_stream_can_be_maintained(spark, outlay, lake, tmp_path, caplog):
     bronze_rows(spark, {}, {"expenseid": 2}).repartition(2).write.parquet(str(tmp_path / "inbox"))
     for command in (["stream", "clean", tmp_path / "inbox"], ["compact", "silver"], ["views", "silver"]):

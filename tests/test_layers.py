@@ -5,9 +5,19 @@ import pytest
 from outlay import Lake
 from outlay.operators import summaries
 from outlay.operators.cleaning import clean_expenses
-from outlay.plans import bronze, gold, layers, silver
+from outlay.plans import bronze, gold, layers, silver, star
 from outlay.plans.resume import ResumableRun
-from tests.helpers import assert_same_rows, bronze_rows, corrections, files_by_year, tuples, values, write_report
+from outlay.sources import tables as stored_tables
+from tests.helpers import (
+    assert_same_rows,
+    bronze_rows,
+    corrections,
+    files_by_year,
+    killed_at_call,
+    tuples,
+    values,
+    write_report,
+)
 
 
 @pytest.fixture
@@ -161,10 +171,12 @@ def test_a_batch_counts_once_and_leaves_other_years_alone(spark, lake, rows):
     )
     table = gold.add_batch(lake, rows, "first")
     before = files_by_year(table)[2023]
-    # As if a first attempt had committed one year and then failed.
-    gold.add_batch(lake, late.where("report_year IS NULL"), "late", is_late=True)
+    # A first attempt commits one year and then fails.
+    with killed_at_call(stored_tables, "move", 2):
+        gold.add_batch(lake, late, "late", is_late=True)
     for _ in range(2):
         gold.add_batch(lake, late, "late", is_late=True)
+    gold.add_batch(lake, rows, "first")
 
     rebuilt = summaries.category_spend(clean_expenses(rows.union(late)))
     assert_same_rows(table.read().select(*rebuilt.columns), rebuilt)
@@ -191,3 +203,17 @@ def test_merging_rewrites_only_the_years_concerned_and_can_be_repeated(spark, la
         [(1, 2023, "10"), (None, 2024, "TBD"), (2, 2025, "8")],
     )
     assert files_by_year(table)[2023] == before
+
+
+def test_a_load_of_the_star_keeps_earlier_keys_and_files_and_can_be_repeated(spark, lake, rows):
+    facts = star.add_load(lake, clean_expenses(rows), load_no=1)
+    members, files = set(tuples(star.stored_members(lake))), set(facts.read().inputFiles())
+    late = clean_expenses(bronze_rows(spark, {"vendor": "Aardvark Air"}, {"vendor": None}))
+    with killed_at_call(stored_tables.Table, "replace_partitions", 1):
+        star.add_load(lake, late, load_no=2)
+    once, twice = (tuples(star.add_load(lake, late, load_no=2).read()) for _ in range(2))
+
+    assert_same_rows(once, twice)
+    assert len(once) == 7 and files < set(facts.read().inputFiles())
+    added = [("vendor", None, len(members) + 1, 2), ("vendor", "Aardvark Air", len(members) + 2, 2)]
+    assert_same_rows(star.stored_members(lake), [*members, *added])

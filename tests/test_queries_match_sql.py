@@ -14,6 +14,7 @@ from outlay.queries import (
     prices,
     quality,
     spellings,
+    star,
     streams,
     summaries,
     trends,
@@ -93,6 +94,9 @@ STATEMENTS = {
     spellings.category_spelling_fixes: spellings.CATEGORY_SUGGESTIONS_SQL,
     spellings.vendor_name_clusters: spellings.VENDOR_CLUSTERS_SQL,
     spellings.similar_item_descriptions: spellings.SIMILAR_ITEMS_SQL,
+    star.gold_star_schema: star.STAR_MEMBERS_SQL,
+    layers.load_named_reports: layers.STORED_REPORTS_SQL,
+    audit.match_refunds_to_purchases: audit.REFUNDED_PURCHASES_SQL,
     streams.stream_silver_clean: streams.FLAGGED_CLEANED_EXPENSES_SQL,
     streams.stream_gold_summary: streams.FLAGGED_TOP_CATEGORIES_SQL,
     streams.stream_weekly_spend: streams.WEEKLY_SPEND_SQL,
