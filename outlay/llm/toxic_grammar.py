@@ -23,7 +23,7 @@ Symbol = IntEnum(
 
 # A clause of weight w is abusive with probability 1 - exp(-w), so 0.7 is about even odds.
 INSULT_WEIGHT = 1.2
-MILD_INSULT_WEIGHT = 0.45
+MILD_INSULT_WEIGHT = 0.5
 THREAT_WEIGHT = 0.55
 AIMED = 1.6
 DENIED = 0.2

@@ -1,15 +1,17 @@
 """Scoring documents for toxicity with the clause grammar, and extending its lexicon from labelled documents."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import count
+from dataclasses import dataclass
+from itertools import count, starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.documents import TRAINING_ROWS, keyed_texts, labelled_sample, without
-from outlay.llm.toxic_grammar import INSULT_WEIGHT, INSULTS, WORD_PATTERN, ClauseScorer
+from outlay.llm.toxic_grammar import INSULT_WEIGHT, INSULTS, MILD_INSULT_WEIGHT, WORD_PATTERN, ClauseScorer
 from outlay.llm.workers import map_texts
 from outlay.scale.scratch import materialize, scratch_scope
 
@@ -19,26 +21,57 @@ _LEAST_PRECISION = 0.6
 _CHANCE_FINDS = 0.1
 
 
-def _evidence(toxic: Column | int, clean: Column | int, base_rate: float, log=math.log) -> Column | float:
+@dataclass(frozen=True)
+class _Record:
+    """The toxic texts that have a word, and the number of clean ones."""
+
+    word: str
+    texts: list[int]
+    clean: int
+
+
+def _evidence(toxic: Column | int, clean: Column | int, base_rate: float) -> Column | float:
     """The log likelihood ratio of a word's own share of toxic texts against the share that any word has."""
+    log = F.log if isinstance(toxic, Column) else math.log
     share = (toxic + 1e-9) / (toxic + clean + 2e-9)
     return toxic * log(share / base_rate) + clean * log((1 - share) / (1 - base_rate))
 
 
-def _independent_cases(candidates: Iterable[Row], accepts) -> Iterator[tuple[str, int, int]]:
-    """The words, strongest first, that ``accepts(toxic, clean)`` once near copies count as a single case.
+def _significant(candidates: Iterable[_Record], base_rate: float, vocabulary: int) -> Iterator[_Record]:
+    """The words, strongest first, whose record is too toxic for chance once near copies count as one case.
 
     Every rare word of a much-copied toxic text looks toxic. But its copies all hold the same insults, so
     texts that the words accepted so far already explain count once for each combination of those words.
     """
     combination_of, new_numbers = {}, count()
-    for word, clean, texts in candidates:
-        explained = [combination_of[text] for text in texts if text in combination_of]
-        cases = len(texts) - len(explained) + len(set(explained))
-        if accepts(cases, clean):
+    for record in sorted(candidates, key=lambda each: (-_evidence(len(each.texts), each.clean, base_rate), each.word)):
+        explained = [combination_of[text] for text in record.texts if text in combination_of]
+        toxic = len(record.texts) - len(explained) + len(set(explained))
+        cases = toxic + record.clean
+        # By Zipf's law, about one word in n (n + 1) occurs in n texts.
+        peers = max(vocabulary / (cases * (cases + 1)), 1)
+        is_precise = toxic / cases >= max(_LEAST_PRECISION, base_rate)
+        if is_precise and _evidence(toxic, record.clean, base_rate) >= math.log(peers / _CHANCE_FINDS):
             refined = {combination: next(new_numbers) for combination in {None, *explained}}
-            combination_of |= {text: refined[combination_of.get(text)] for text in texts}
-            yield word, cases, clean
+            combination_of |= {text: refined[combination_of.get(text)] for text in record.texts}
+            yield record
+
+
+def _weights(records: list[_Record]) -> dict[str, float]:
+    """Each word's weight by the odds that a text with no other insult is toxic. Two words always suffice.
+
+    A single word has too few such texts, so its own are pooled with those of the whole lexicon.
+    """
+    insults_in = Counter(text for record in records for text in record.texts)
+    lone_share = (Counter(insults_in.values())[1] + 1) / (insults_in.total() + 1)
+    usual_clean = sum(record.clean for record in records) / max(len(records), 1)
+
+    def weight(record: _Record) -> float:
+        clean = (record.clean + usual_clean) / 2
+        odds = len(record.texts) * lone_share / clean if clean else math.inf
+        return min(max(math.log1p(odds), MILD_INSULT_WEIGHT), INSULT_WEIGHT)
+
+    return {record.word: max(weight(record), INSULTS.get(record.word, 0)) for record in records}
 
 
 def learn_insults(
@@ -48,7 +81,7 @@ def learn_insults(
 
     Spark counts the words of at most ``max_rows`` labelled documents, and the best ``max_candidates`` are
     examined. A word is taken if chance is unlikely to have given any word of its frequency so toxic a
-    record, and it weighs by the share of its texts that are toxic. Unless both labels occur, nothing is added.
+    record. Unless both labels occur, nothing is added.
     """
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
     words = labelled_sample(docs.select("doc_id", "text"), labels, max_rows).select(
@@ -64,29 +97,17 @@ def learn_insults(
         if not all(counts.metrics.values()):
             return dict(INSULTS)
         base_rate = counts.metrics["toxic"] / sum(counts.metrics.values())
-        strongest_first = (F.desc(_evidence(toxic, clean, base_rate, F.log)), "word")
+        strongest_first = (F.desc(_evidence(toxic, clean, base_rate)), "word")
         promising = counts.rows.where((toxic > 1) & (toxic / (toxic + clean) >= max(_LEAST_PRECISION, base_rate)))
         candidates = (
             words.where("label = 1")
             .join(F.broadcast(promising.orderBy(*strongest_first).limit(max_candidates)), "word")
             .groupBy("word", "toxic", "clean")
             .agg(F.collect_set("doc_id").alias("texts"))
-            .select("word", "clean", "texts")
+            .select("word", "texts", "clean")
             .collect()
         )
-    candidates.sort(key=lambda row: (-_evidence(len(row.texts), row.clean, base_rate), row.word))
-
-    def accepts(cases: int, counterexamples: int) -> bool:
-        # By Zipf's law, about one word in n (n + 1) occurs in n texts.
-        texts = cases + counterexamples
-        peers = max(counts.row_count / (texts * (texts + 1)), 1)
-        is_significant = _evidence(cases, counterexamples, base_rate) >= math.log(peers / _CHANCE_FINDS)
-        return is_significant and cases / texts >= max(_LEAST_PRECISION, base_rate)
-
-    return INSULTS | {
-        word: min(INSULT_WEIGHT, -math.log((counterexamples + 1) / (cases + counterexamples + 2)))
-        for word, cases, counterexamples in _independent_cases(candidates, accepts)
-    }
+    return INSULTS | _weights(list(_significant(starmap(_Record, candidates), base_rate, counts.row_count)))
 
 
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = INSULTS) -> DataFrame:
