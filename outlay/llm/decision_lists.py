@@ -45,8 +45,11 @@ def _covers(rule: Rule, matrix: np.ndarray) -> np.ndarray:
 
 
 def _best_threshold(matrix: np.ndarray, is_bad: np.ndarray) -> Threshold | None:
-    """The test with the highest FOIL gain among all that fall midway between two values of a feature."""
-    best, best_gain = None, 0.0
+    """The test with the highest FOIL gain among all that fall midway between two values of a feature.
+
+    Of equally good tests, the one in the relatively widest gap is the safest on unseen texts.
+    """
+    merits = {}
     for name, values in zip(FEATURES, matrix.T):
         order = np.argsort(values)
         values = values[order]
@@ -55,10 +58,10 @@ def _best_threshold(matrix: np.ndarray, is_bad: np.ndarray) -> Threshold | None:
         sides = {False: (rows_below, bad_below), True: (len(values) - rows_below, is_bad.sum() - bad_below)}
         for above, (rows, bad) in sides.items():
             gains = bad * np.log(np.maximum(bad, 1) / rows / is_bad.mean())
-            if gains.max(initial=0) > best_gain:
-                cut = cuts[gains.argmax()]
-                best, best_gain = Threshold(name, above, float(values[cut : cut + 2].mean())), gains.max()
-    return best
+            if gains.max(initial=0) > 0:
+                low, high = values[cuts[gains.argmax()] :][:2]
+                merits[Threshold(name, above, float(low + high) / 2)] = gains.max(), (high - low) / (high + low)
+    return max(merits, key=merits.get, default=None)
 
 
 def _grow(matrix: np.ndarray, is_bad: np.ndarray) -> Rule:
@@ -76,7 +79,9 @@ def _prune(rule: Rule, matrix: np.ndarray, is_bad: np.ndarray, least_precision:
         covered = _covers(prefix, matrix)
         return is_bad[covered].sum() - least_precision * covered.sum()
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    best = max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    # A later test of a feature in the same direction is the stricter one.
+    return tuple({(test.feature, test.above): test for test in best}.values())
 
 
 def learn_decision_list(

@@ -15,6 +15,8 @@ from outlay.llm.documents import keyed_texts, labelled_sample
 from outlay.llm.workers import map_texts
 
 REPEAT_WINDOW = 8
+# Variety is counted in stretches of this many words, since any text has fewer new words the longer it gets.
+VARIETY_STRETCH = 50
 _BATCH_BYTES = 2**18
 _CHARACTER_CLASSES = {
     "n_symbols": b"#*$%&|<>",
@@ -28,7 +30,7 @@ _COUNTS = (
     *_CHARACTER_CLASSES,
     "n_lines",
     "n_dup_lines",
-    "n_distinct_words",
+    "n_fresh_words",
     "n_doubled_words",
     "n_repeat_words",
 )
@@ -47,7 +49,7 @@ _RATIOS = {
     "stops_per_word": ("n_stops", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "fresh_word_share": ("n_fresh_words", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -84,6 +86,8 @@ def _word_counts(content: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     spellings = cut_strings(content[in_word], word_offsets).dictionary_encode().indices.to_numpy()
     texts = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(first_words))
     words = texts << 32 | spellings.astype(np.uint64)
+    places = np.arange(len(words))
+    stretches = places - (places - first_words[texts]) % VARIETY_STRETCH
 
     def like_the_one_before(values: np.ndarray) -> np.ndarray:
         return counts_between(np.append(False, values[1:] == values[:-1]), first_words)
@@ -91,7 +95,7 @@ def _word_counts(content: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     return {
         "n_words": np.diff(first_words),
         "word_chars": np.diff(word_offsets[first_words]) - counts_between(content & 0xC0 == 0x80, offsets),
-        "n_distinct_words": np.diff(first_words) - like_the_one_before(np.sort(words)),
+        "n_fresh_words": np.diff(first_words) - like_the_one_before(np.sort(stretches << 32 | spellings)),
         "n_doubled_words": like_the_one_before(words),
         "n_repeat_words": counts_between(_in_repeated_window(words), first_words),
     }
@@ -114,8 +118,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """One row of exact counts per input row, beside its ``doc_id`` and ``text_hash``. Nothing is shuffled.
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts lines with a word, and ``n_dup_lines``
-    those equal to an earlier one. ``n_doubled_words`` equal the word before them, and ``n_repeat_words`` lie
-    in a run of eight words that the text has more than once. A null or empty text has zeros throughout.
+    those equal to an earlier one. ``n_fresh_words`` are the first of their kind in their stretch of fifty,
+    ``n_doubled_words`` equal the word before them, and ``n_repeat_words`` lie in a run of eight words that
+    the text has more than once. A null or empty text has zeros throughout.
     """
     return map_texts(keyed_texts(docs), count_batch, ", ".join(f"{name} long" for name in _COUNTS), _BATCH_BYTES)
 
