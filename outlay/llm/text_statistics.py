@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm.arrays import counts_between, cut_strings, flat_bytes, offsets_of
 from outlay.llm.documents import keyed_texts, labelled_sample
-from outlay.llm.workers import map_texts
+from outlay.llm.workers import measure_texts
 
 REPEAT_WINDOW = 8
 # Variety is counted in stretches of this many words, since any text has fewer new words the longer it gets.
@@ -114,6 +114,11 @@ def count_batch(texts: pa.StringArray) -> dict[str, np.ndarray]:
     return {name: counts[name] for name in _COUNTS}
 
 
+def with_counts(rows: DataFrame) -> DataFrame:
+    """The rows with the counts of ``text_statistics`` in place of their ``text``."""
+    return measure_texts(rows, count_batch, ", ".join(f"{name} long" for name in _COUNTS), _BATCH_BYTES)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """One row of exact counts per input row, beside its ``doc_id`` and ``text_hash``. Nothing is shuffled.
 
@@ -122,7 +127,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_doubled_words`` equal the word before them, and ``n_repeat_words`` lie in a run of eight words that
     the text has more than once. A null or empty text has zeros throughout.
     """
-    return map_texts(keyed_texts(docs), count_batch, ", ".join(f"{name} long" for name in _COUNTS), _BATCH_BYTES)
+    return with_counts(keyed_texts(docs))
 
 
 def feature(name: str) -> Column:

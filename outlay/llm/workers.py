@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outlay.files import TemporaryFolder, qualified, write_bytes
 from outlay.scale.scratch import shared_root
@@ -82,7 +83,7 @@ def map_texts(
 ) -> DataFrame:
     """Replace ``text`` by the ``columns`` (in DDL) that ``measure`` derives from each batch of texts.
 
-    All other columns travel through Python unchanged, so select only those that are needed.
+    Results leave Python batch by batch, so they may be large. All other columns travel through Python too.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,3 +93,21 @@ def map_texts(
 
     others = [f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text"]
     return map_partitions(docs, run, ", ".join([*others, columns]))
+
+
+def measure_texts(
+    docs: DataFrame,
+    measure: Callable[[pa.StringArray], dict[str, pa.Array | np.ndarray]],
+    columns: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Like ``map_texts`` for small results. The other columns stay in the JVM, so they may be of any size and type."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        batches = text_batches([pa.record_batch({"text": texts})], batch_bytes)
+        return pa.concat_arrays([pa.record_batch(measure(batch["text"])).to_struct_array() for batch in batches])
+
+    ship_library(docs.sparkSession)
+    # Otherwise a later filter would be pushed below the measures and take them a second time.
+    measures = F.arrow_udf(run, columns).asNondeterministic()
+    return docs.withColumn("text", measures("text")).select(*docs.drop("text").columns, "text.*")
