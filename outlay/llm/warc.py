@@ -6,6 +6,7 @@ become revisit records. Files are written under temporary names and renamed when
 manifest that lists them is renamed into place last. Readers see only what the manifest lists.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha1, sha256
@@ -143,11 +144,21 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     """Arrow's access to a folder that Hadoop has spelt out in full."""
     if folder.startswith("file:"):
         return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
+def _publish(file_system: FileSystem, temporary: str, final: str, size: int) -> None:
+    """Give a file its final name. An earlier attempt may have put the same bytes there, which HDFS will not replace."""
+    try:
+        file_system.move(temporary, final)
+    except OSError:
+        if file_system.get_file_info(final).size != size:
+            raise
+        file_system.delete_file(temporary)
 
 
 def _write_shard(shard: int, pending: Iterator[bytes], folder: str, layout: ArchiveLayout) -> Iterator[dict]:
-    """Write a shard's files and describe each. Another attempt would replace them with the same bytes."""
+    """Write a shard's files and describe each."""
     file_system, root = _file_system(folder)
     file_system.create_dir(root)
     record, part = next(pending, None), 0
@@ -161,7 +172,7 @@ def _write_shard(shard: int, pending: Iterator[bytes], folder: str, layout: Arch
                 stream.write(record)
                 checksum.update(record)
                 size, written, record = size + len(record), written + 1, next(pending, None)
-        file_system.move(temporary, f"{root}/{name}")
+        _publish(file_system, temporary, f"{root}/{name}", size)
         yield {"file": name, "shard": shard, "records": written, "bytes": size, "sha256": checksum.hexdigest()}
         part += 1
 
