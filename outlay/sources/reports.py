@@ -9,7 +9,7 @@ long as the list of headers is small enough to broadcast, which holds for some h
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -79,17 +79,22 @@ def _may_be_wanted(years: Years | None) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def _split_by_split(spark: SparkSession, split_bytes: str) -> SparkSession:
-    """A copy of the session in which every partition of a file scan is one split of one file."""
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Spark never frees a session that has observed a write, so a stream must not make one per batch."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for key, value in settings - session.conf.getAll.items():
         session.conf.set(key, value)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    for key in (_SPLIT_BYTES, "spark.sql.files.openCostInBytes"):
-        session.conf.set(key, split_bytes)
     return session
 
 
+def _split_by_split(spark: SparkSession, split_bytes: str) -> SparkSession:
+    """A copy of the session in which every partition of a file scan is one split of one file."""
+    never_packed = dict.fromkeys([_SPLIT_BYTES, "spark.sql.files.openCostInBytes"], split_bytes)
+    return _session_with(spark, frozenset((spark.conf.getAll | never_packed).items()))
+
+
 def _lines(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], years: Years | None) -> DataFrame:
     """The lines of files: ``file``, ``split_start``, ``line_text``, and ``seen``, which rises as they are read."""
     return (

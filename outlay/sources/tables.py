@@ -169,6 +169,8 @@ class Table:
         """
         layout = self.prepare(rows.schema)
         if self._is_plain:
+            if self._detail("Type") != "MANAGED":
+                raise PermissionError(f"the files of {self.full_name} were attached and are not the lake's to replace")
             draft = self._draft_of(rows, layout)
             if emptied:
                 draft._alter("ADD IF NOT EXISTS " + " ".join(map(self._clause, emptied)))
@@ -268,7 +270,7 @@ class Table:
     def _take_partitions_of(self, patch: "Table") -> None:
         """A partition leaves the patch only by moving into this table, so this can be repeated after any failure."""
         patch._sync_partitions()
-        source, target = patch._location(), self._location()
+        source, target = patch._detail("Location"), self._detail("Location")
         if folders := patch._partition_folders():
             self._sync_partitions()
             self._alter("DROP IF EXISTS " + ", ".join(map(self._clause, folders)))
@@ -287,9 +289,9 @@ class Table:
     def _sync_partitions(self) -> None:
         self.spark.sql(f"REPAIR TABLE {self.full_name} SYNC PARTITIONS")
 
-    def _location(self) -> str:
+    def _detail(self, label: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
-        return {name: value for name, value, _ in details}["Location"]
+        return {name: value for name, value, _ in details}[label]
 
     def _partition_folders(self) -> dict[Partition, str]:
         def value(level: str) -> int | None:

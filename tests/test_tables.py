@@ -160,6 +160,14 @@ def test_files_that_the_catalog_does_not_know_are_never_overwritten(spark, lake,
 def test_attached_files_keep_their_partitions(lake, rows, tmp_path):
     rows.write.parquet(str(tmp_path), "append", partitionBy="report_year")
     assert lake.silver().attach(str(tmp_path)).count_by_year() == {2023: 1, 2024: 2, None: 1}
+    with pytest.raises(PermissionError):
+        lake.silver().rewrite_partitions(rows)
+
+
+def test_partitions_are_rewritten_under_a_location_that_needs_escaping(spark, lake, rows, tmp_path):
+    table = Lake(spark, replace(lake.config, location=str(tmp_path / "a lake 100%"))).bronze().store(rows)
+    table.rewrite_partitions(table.read([2024]).limit(1), emptied=[(None,), (1999,)])
+    assert table.count_by_year() == {2023: 1, 2024: 1}
 
 
 def test_compaction_merges_small_files_only_and_keeps_every_row(spark, lake, rows):
