@@ -7,6 +7,8 @@ What remains of the groups that span slices is then divided into bands of levels
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+from decimal import Decimal
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from outlay.operators.summaries import total_spend
 from outlay.scale.joins import lookup_join
 from outlay.scale.ordering import ordered_scan
 from outlay.scale.scratch import materialize
+from outlay.scale.shipping import ship_library
 
 BAND_ENTRIES = 100_000
 _GROUP = ("vendor", "items")
@@ -27,42 +30,57 @@ _PARTIES = ("refund_id", "refund_date", "purchase_id", "purchase_date")
 _ROWS_PER_BATCH = 10_000
 
 
-def _settled(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Walk each partition's entries with a stack of purchases per key, giving the ``amount`` of each pairing.
+class _Ledger:
+    """The purchases and refunds of one key that are not yet set against each other, as (id, date, amount)."""
+
+    def __init__(self) -> None:
+        self.purchases: list[tuple] = []
+        self.refunds: list[tuple] = []
+
+    def book(self, expenseid: int, day: date, value: Decimal) -> Iterator[tuple]:
+        """Take the next entry, and give the ``_PARTIES`` and amount of each pairing that it makes."""
+        if value > 0:
+            self.purchases.append((expenseid, day, value))
+        owed = max(-value, 0)
+        while owed and self.purchases:
+            *purchase, left = self.purchases.pop()
+            taken = min(left, owed)
+            yield expenseid, day, *purchase, taken
+            owed -= taken
+            if left > taken:
+                self.purchases.append((*purchase, left - taken))
+        if owed:
+            self.refunds.append((expenseid, day, owed))
+
+    def rests(self, is_open: bool) -> Iterator[tuple]:
+        """Like pairings, but with one party missing. Purchases matter only if more refunds may follow."""
+        yield from ((expenseid, day, None, None, owed, is_open) for expenseid, day, owed in self.refunds)
+        if is_open:
+            yield from ((None, None, *purchase, is_open) for purchase in self.purchases)
+
+
+def _settle_partition(rows: Iterable[tuple], key_width: int) -> Iterator[tuple]:
+    """Only a partition's first and last key can go on in another one, so only their rests are open."""
+    last_key, ledger = (), _Ledger()
+    for number, (key, entries) in enumerate(groupby(rows, lambda row: row[:key_width])):
+        yield from (last_key + rest for rest in ledger.rests(is_open=number == 1))
+        last_key, ledger = key, _Ledger()
+        for entry in entries:
+            yield from ((*key, *pairing, False) for pairing in ledger.book(*entry[key_width:]))
+    yield from (last_key + rest for rest in ledger.rests(is_open=True))
 
-    What a refund cannot cover has no purchase, and what is left of a purchase has no refund. Such a rest is
-    ``open`` where its key may go on in another partition, and a purchase's rest is given only then.
-    """
-    width = len(keys)
+
+def _settled(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairings that each partition can make among its own entries, and the rests, marked if ``open``."""
     parties = map("{} AS {}".format, ("expenseid", "date") * 2, _PARTIES)
     layout = entries.selectExpr(*keys, *parties, "value AS amount", "true AS open").schema.toNullable()
-    arrow_layout = to_arrow_schema(layout)
-
-    def pairings(rows: Iterable[tuple]) -> Iterator[tuple]:
-        held_back = []
-        for number, (key, own) in enumerate(groupby(rows, lambda row: row[:width])):
-            # The key before this one has ended here, so it is open only if it was also the partition's first.
-            yield from ((*rest, number == 1) for is_refund, *rest in held_back if is_refund or number == 1)
-            stack, held_back = [], []
-            for *party, value in (row[width:] for row in own):
-                while value < 0 and stack:
-                    *purchase, left = stack.pop()
-                    yield *key, *party, *purchase, min(left, -value), False
-                    if left > -value:
-                        stack.append((*purchase, left + value))
-                    value = min(value + left, 0)
-                if value > 0:
-                    stack.append((*party, value))
-                elif value < 0:
-                    held_back.append((True, *key, *party, None, None, -value))
-            held_back += [(False, *key, None, None, *purchase) for purchase in stack]
-        yield from ((*rest, True) for _, *rest in held_back)
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pairings(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found = _settle_partition((row for batch in batches for row in zip(*batch.to_pydict().values())), len(keys))
         while some := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_layout)
+            yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(layout))
 
+    ship_library(entries.sparkSession)
     ordered = entries.sortWithinPartitions(*keys, *_ORDER)
     return ordered.select(*keys, "expenseid", "date", "value").mapInArrow(settle, layout)
 

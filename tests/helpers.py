@@ -3,6 +3,7 @@
 import io
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -191,6 +192,17 @@ def killed_at_call(owner, name, number):
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def run_while_losing_shuffles(spark, queries, data_dir, losses=20, seconds_between=1.5):
+    """Futures of the queries' results, computed while Spark is told again and again that all shuffle output is gone."""
+    environment = spark.sparkContext._jsc.sc().env()
+    with settings(spark, AS_IF_LARGE), ThreadPoolExecutor(len(queries)) as pool:
+        running = {query: pool.submit(lambda each: each(spark, data_dir).toArrow(), query) for query in queries}
+        for _ in range(losses):
+            if wait(running.values(), timeout=seconds_between).not_done:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return running
+
+
 def physical_plan(rows):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()

@@ -1,11 +1,9 @@
 """Jobs that rely on partition ids, row numbers or measures taken while writing must survive lost shuffle output."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from outlay.queries import audit, changes, layers, spellings, streams, vendors
-from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.helpers import assert_same_rows, run_sql, run_while_losing_shuffles
 
 STATEMENTS = {
     audit.item_cost_outliers: audit.COST_OUTLIERS_SQL,
@@ -16,24 +14,11 @@ STATEMENTS = {
     streams.stream_dedupe_expenses: streams.DISTINCT_EXPENSES_SQL,
     vendors.vendor_pareto: vendors.PARETO_CLASSES_SQL,
 }
-SECONDS_BETWEEN_LOSSES = 1.5
-MAX_LOSSES = 20
 
 
 @pytest.fixture(scope="module")
 def results(spark, data_dirs):
-    """The queries' results, computed while Spark is told again and again that all shuffle output is gone."""
-    environment = spark.sparkContext._jsc.sc().env()
-
-    def run(query):
-        return query(spark, data_dirs["odd"]).toArrow()
-
-    with settings(spark, AS_IF_LARGE), ThreadPoolExecutor(len(STATEMENTS)) as pool:
-        running = {query: pool.submit(run, query) for query in STATEMENTS}
-        for _ in range(MAX_LOSSES):
-            if wait(running.values(), timeout=SECONDS_BETWEEN_LOSSES).not_done:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    return running
+    return run_while_losing_shuffles(spark, STATEMENTS, data_dirs["odd"])
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
