@@ -21,11 +21,10 @@ from xxhash import xxh3_64_intdigest
 
 from outlay.llm.arrays import counts_between, cut_lists, cut_strings, flat_bytes, flat_values, offsets_of, positions_in
 from outlay.llm.encoding import Encoder, encoder_of, share_vocabulary
-from outlay.llm.workers import balanced_spans, map_partitions, map_texts, text_batches
+from outlay.llm.workers import BATCH_BYTES, balanced_spans, map_partitions, map_texts, text_batches
 
 CHUNK_BYTES = 512
 SHARED_TEXT_BYTES = 2**23
-_BATCH_BYTES = 2**22
 _HASH_WINDOW = 16
 _LEAST_SHARED_BYTES = 64
 _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
@@ -208,7 +207,7 @@ def encode_documents(
         return {"token_ids": ids, "decoded": codec.decode(ids)} if with_decoded else {"token_ids": ids}
 
     columns = "token_ids array<int>" + ", decoded string" * with_decoded
-    return map_texts(docs.select("doc_id", "text"), encode, columns, _BATCH_BYTES)
+    return map_texts(docs.select("doc_id", "text"), encode, columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -221,7 +220,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_of(vocabulary.value)
         for batch in batches:
-            for start, stop in balanced_spans(4 * batch["token_ids"].value_lengths().to_numpy(), _BATCH_BYTES):
+            for start, stop in balanced_spans(4 * batch["token_ids"].value_lengths().to_numpy(), BATCH_BYTES):
                 part = batch[start:stop]
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": codec.decode(part["token_ids"])})
 

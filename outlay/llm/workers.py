@@ -18,6 +18,7 @@ from outlay.files import TemporaryFolder, qualified, write_bytes
 from outlay.scale.scratch import shared_root
 
 BATCH_BYTES = 2**21
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
@@ -31,8 +32,11 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in the executors' Python workers, and have Spark send them small batches."""
+    # By default Spark sends up to 64 MB at a time, of which the JVM and the worker each keep several copies.
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "6m")
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -62,7 +66,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -107,7 +111,7 @@ def measure_texts(
         batches = text_batches([pa.record_batch({"text": texts})], batch_bytes)
         return pa.concat_arrays([pa.record_batch(measure(batch["text"])).to_struct_array() for batch in batches])
 
-    ship_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     # Otherwise a later filter would be pushed below the measures and take them a second time.
     measures = F.arrow_udf(run, columns).asNondeterministic()
     return docs.withColumn("text", measures("text")).select(*docs.drop("text").columns, "text.*")
