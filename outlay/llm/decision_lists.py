@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.documents import TRAINING_ROWS, without
-from outlay.llm.text_statistics import FEATURES, feature, text_statistics, training_matrix
+from outlay.llm.documents import TRAINING_ROWS, packed_texts
+from outlay.llm.text_statistics import FEATURES, feature, training_matrix, with_counts
 
 LEAST_WORDS = 20
 MOST_REPEAT_PERCENT = 30
@@ -138,5 +138,5 @@ def apply_quality_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFra
 
 
 def drop_poor_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The documents that pass all rules, with all their columns. Repeated rows share one fate."""
-    return without(docs, apply_quality_rules(text_statistics(docs), rules).where(~F.col("kept")))
+    """The documents that pass all rules, with all their columns, in one pass without a shuffle."""
+    return apply_quality_rules(with_counts(packed_texts(docs)), rules).where("kept").select("document.*")

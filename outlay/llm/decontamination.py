@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.llm.documents import ROW_KEY, keyed_texts, without
+from outlay.llm.documents import ROW_KEY, keyed_texts, listed_rows
 from outlay.scale.joins import Lookup, lookup_joins, shuffle_partitions
 from outlay.scale.scratch import Stored, materialize
 
@@ -289,4 +289,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns. Repeated rows share one fate."""
-    return without(docs, find_benchmark_passages(docs, benchmark, matching))
+    contaminated = find_benchmark_passages(docs, benchmark, matching).select(*ROW_KEY).distinct()
+    return listed_rows(docs, materialize(contaminated), "left_anti")

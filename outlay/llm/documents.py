@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.scale.joins import Lookup, lookup_joins
-from outlay.scale.scratch import Stored, materialize
+from outlay.scale.scratch import Stored
 
 TRAINING_ROWS = 50_000
 # Together these tell rows apart even where ids are null or repeated.
@@ -37,12 +37,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``keyed_texts`` beside the whole ``document`` as one column, where no name in it can clash with another."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("document"))
+
+
 def listed_rows(docs: DataFrame, keys: Stored, how: str) -> DataFrame:
     """The documents whose ``ROW_KEY`` is (left_semi) or is not (left_anti) listed, with all their columns."""
-    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    packed = packed_texts(docs).drop("text")
     return lookup_joins(packed, Lookup(keys, ROW_KEY, how, bulky_rows=True)).select("document.*")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``ROW_KEY`` is not among the rejected, with all their columns, whatever their names."""
-    return listed_rows(docs, materialize(rejected.select(*ROW_KEY).distinct()), "left_anti")

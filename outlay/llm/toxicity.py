@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.documents import TRAINING_ROWS, keyed_texts, labelled_sample, without
+from outlay.llm.documents import TRAINING_ROWS, labelled_sample, packed_texts
 from outlay.llm.toxic_grammar import INSULT_WEIGHT, INSULTS, MILD_INSULT_WEIGHT, WORD_PATTERN, ClauseScorer
-from outlay.llm.workers import map_texts
+from outlay.llm.workers import measure_texts
 from outlay.scale.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
@@ -110,21 +110,25 @@ def learn_insults(
     return INSULTS | _weights(list(_significant(starmap(_Record, candidates), base_rate, counts.row_count)))
 
 
-def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = INSULTS) -> DataFrame:
-    """Per input row: ``doc_id``, ``text_hash``, the ``score`` from 0 to 1, and the number of matched ``clauses``.
-
-    Only the text enters its score, and one without a matched clause, such as a null or empty one, scores 0.
-    Null and repeated ids are passed on, other columns are ignored, and no rows give no rows. Nothing is shuffled.
-    """
+def _scored(rows: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     scorer = ClauseScorer(insults)
 
     def score(texts: pa.StringArray) -> dict[str, pa.Array]:
         scores, clauses = zip(*map(scorer.score, texts.to_pylist()))
         return {"score": pa.array(scores, pa.float64()), "clauses": pa.array(clauses, pa.int64())}
 
-    return map_texts(keyed_texts(docs), score, "score double, clauses long")
+    return measure_texts(rows, score, "score double, clauses long")
+
+
+def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = INSULTS) -> DataFrame:
+    """Per input row: ``doc_id``, the ``score`` from 0 to 1, and the number of matched ``clauses``.
+
+    Only the text enters its score, and one without a matched clause, such as a null or empty one, scores 0.
+    Null and repeated ids are passed on, other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    """
+    return _scored(docs.select("doc_id", "text"), insults)
 
 
 def drop_toxic(docs: DataFrame, insults: Mapping[str, float] = INSULTS, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with all their columns. Repeated rows share one fate."""
-    return without(docs, score_toxicity(docs, insults).where(F.col("score") >= threshold))
+    """The documents that score below the threshold, with all their columns, in one pass without a shuffle."""
+    return _scored(packed_texts(docs), insults).where(F.col("score") < threshold).select("document.*")

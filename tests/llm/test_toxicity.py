@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from outlay.llm.toxic_grammar import INSULTS, ClauseScorer
 from outlay.llm.toxicity import drop_toxic, learn_insults, score_toxicity
 from outlay.llm.transducers import Transducer
-from tests.helpers import assert_same_rows
+from outlay.scale.scratch import materialize
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import documents, labels, odd_rows, prose
 
 SCORER = ClauseScorer(INSULTS)
@@ -74,9 +75,11 @@ def test_harmless_clauses(text):
 
 def test_odd_rows_score_zero_and_stay(spark):
     rows = odd_rows()
-    assert_same_rows(score_toxicity(documents(spark, rows)).drop("text_hash"), [(key, 0.0, 0) for key, _ in rows])
+    assert_same_rows(score_toxicity(documents(spark, rows)), [(key, 0.0, 0) for key, _ in rows])
     toxic = [(None, "you idiot"), (101, f"{prose(1, 30_000)} scum"), (500, "moron"), (500, "moron")]
-    assert_same_rows(drop_toxic(documents(spark, rows + toxic)), documents(spark, rows))
+    kept = drop_toxic(materialize(documents(spark, rows + toxic).drop("odd.name")).rows)
+    assert_same_rows(kept, documents(spark, rows).drop("odd.name"))
+    assert physical_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(kept)
 
 
 def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
