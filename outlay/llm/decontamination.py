@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.documents import ROW_KEY, keyed_texts, listed_rows
-from outlay.scale.joins import Lookup, lookup_joins, shuffle_partitions
+from outlay.scale.joins import Lookup, lookup_joins, null_safe_join, shuffle_partitions
 from outlay.scale.scratch import Stored, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_TILE = [*ROW_KEY, "tile"]
 _WINDOW = [*ROW_KEY, "start", "length", "item", "item_weight"]
 
 
@@ -174,15 +175,15 @@ def _prepare(benchmark: DataFrame, matching: Matching) -> _Benchmark:
 
 def _suspect_tiles(docs: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     """The ``words`` that each tile's windows span, for the tiles with enough benchmark shingles for a match."""
-    shingles = _shingles(docs.select("doc_id", _words()), ["doc_id"], matching.shingle_words)
+    sized = docs.select("doc_id", _words()).withColumn("size", F.size("words") - matching.shingle_words + 1)
+    shingles = _shingles(sized, ["doc_id", "size"], matching.shingle_words)
     own_tile = F.expr(f"int(position DIV {benchmark.tile})")
     suspects = materialize(
         _beside(shingles, benchmark.weights, ["shingle"], "left_semi")
-        .select("doc_id", F.explode(F.sequence(F.greatest(own_tile - 1, F.lit(0)), own_tile)).alias("tile"))
+        .select("doc_id", "size", F.explode(F.sequence(F.greatest(own_tile - 1, F.lit(0)), own_tile)).alias("tile"))
         .groupBy("doc_id", "tile")
-        .count()
-        # The first tile of a document that is shorter than every item can match with fewer shingles.
-        .where((F.col("count") / benchmark.sizes[0] >= matching.similarity) | (F.col("tile") == 0))
+        .agg((F.count("*") / F.least(F.min("size"), F.lit(benchmark.sizes[0]))).alias("best_possible"))
+        .where(F.col("best_possible") >= matching.similarity)
         .groupBy("doc_id")
         .agg(F.collect_list("tile").alias("tiles"))
     )
@@ -192,28 +193,28 @@ def _suspect_tiles(docs: DataFrame, benchmark: _Benchmark, matching: Matching) -
         return F.struct(tile.alias("tile"), F.slice("words", tile * benchmark.tile + 1, span).alias("words"), *ROW_KEY)
 
     worded = _beside(keyed_texts(docs), suspects, ["doc_id"]).select(*ROW_KEY, "tiles", _words())
-    # A stated count keeps Spark from merging partitions that are small only before the windows are made.
-    tiles = worded.select(F.inline(F.transform("tiles", cut))).distinct()
-    return tiles.repartition(shuffle_partitions(docs.sparkSession), *ROW_KEY, "tile")
+    return materialize(worded.select(F.inline(F.transform("tiles", cut))).distinct()).rows
 
 
 def _windows(tiles: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     """The ``fingerprint`` of each window that could match, as the difference of two running totals of votes."""
-    votes, keys = _Votes.for_up_to(2 * benchmark.tile), [*ROW_KEY, "tile"]
-    so_far = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    votes = _Votes.for_up_to(2 * benchmark.tile)
+    # A stated count keeps Spark from merging partitions that are small only before the windows are made.
+    tiles = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+    so_far = Window.partitionBy(*_TILE).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [F.count("weight"), *map(F.sum, votes.of(F.col("shingle")))]
     summed = (
-        _beside(_shingles(tiles, keys, matching.shingle_words), benchmark.weights, ["shingle"], "left")
-        .select(*keys, "position", "shingle", F.array(*(total.over(so_far) for total in totals)).alias("totals"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "shingle", "totals"))).alias("steps"))
+        _beside(_shingles(tiles, _TILE, matching.shingle_words), benchmark.weights, ["shingle"], "left")
+        .select(*_TILE, "position", F.array(*(total.over(so_far) for total in totals)).alias("totals"))
+        .groupBy(*_TILE)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "totals"))).alias("steps"))
         .select(
-            *keys,
-            F.col("steps.shingle").alias("shingles"),
+            *_TILE,
+            F.size("steps").alias("available"),
             F.concat(F.array_repeat(F.lit(0).cast("long"), len(totals)), F.flatten("steps.totals")).alias("totals"),
         )
     )
-    available, offset, length = F.size("shingles"), F.col("offset"), F.col("length")
+    available, offset, length = F.col("available"), F.col("offset"), F.col("length")
 
     def in_window(total: int) -> Column:
         return F.col("totals")[(offset + length) * len(totals) + total] - F.col("totals")[offset * len(totals) + total]
@@ -225,23 +226,24 @@ def _windows(tiles: DataFrame, benchmark: _Benchmark, matching: Matching) -> Dat
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(available - length, F.lit(benchmark.tile - 1)))))
         .where(in_window(0) / length >= matching.similarity)
         .withColumn("fingerprint", votes.majority([in_window(total) for total in range(1, len(totals))], length))
-        .drop("totals")
+        .drop("totals", "available")
     )
 
 
-def _verified(candidates: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
+def _verified(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     """The candidates with the exact ``similarity`` of their window and item, if it is high enough."""
-    window_shingles = candidates.withColumn("start", F.col("tile") * benchmark.tile + F.col("offset")).select(
-        *_WINDOW, "tile", F.explode(F.slice("shingles", F.col("offset") + 1, F.col("length"))).alias("shingle")
-    )
-    counted = window_shingles.groupBy(*_WINDOW, "tile", "shingle").agg(F.count("*").alias("copies"))
+    words = F.slice("words", F.col("offset") + 1, F.col("length") + matching.shingle_words - 1)
+    start = F.col("tile") * benchmark.tile + F.col("offset")
+    windows = null_safe_join(candidates, tiles, _TILE).withColumns({"words": words, "start": start})
+    shingles = _shingles(windows.repartition(*ROW_KEY, "start"), _WINDOW, matching.shingle_words)
+    counted = shingles.groupBy(*_WINDOW, "shingle").agg(F.count("*").alias("copies"))
     weighted = _beside(counted, benchmark.weights, ["shingle"], "left")
     weight = F.coalesce("weight", F.lit(1.0))
     shared = F.sum(weight * F.least("copies", F.zeroifnull("item_copies")))
     similarity = F.round(shared / (F.sum(weight * F.col("copies")) + F.col("item_weight") - shared), 9)
     return (
         _beside(weighted, benchmark.item_shingles, ["item", "shingle"], "left")
-        .groupBy(*_WINDOW, "tile")
+        .groupBy(*_WINDOW)
         .agg(similarity.alias("similarity"))
         .where(F.col("similarity") >= matching.similarity)
     )
@@ -258,9 +260,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, matching: Mat
     The benchmark's tables are broadcast if their measured size allows, and are joined with salt otherwise.
     """
     prepared = _prepare(benchmark, matching)
-    windows = _windows(_suspect_tiles(docs, prepared, matching), prepared, matching)
+    tiles = _suspect_tiles(docs, prepared, matching)
+    candidates = materialize(within_radius(_windows(tiles, prepared, matching), prepared.index, matching)).rows
     best = (
-        _verified(within_radius(windows, prepared.index, matching), prepared, matching)
+        _verified(candidates, tiles, prepared, matching)
         .groupBy(*ROW_KEY, "item", "length")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best"))
     )
