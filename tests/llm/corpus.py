@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "  leading and  double   spaces \n\n trailing  ",
     "it's  they'll\n'tis 3.14 1,000,000 ...!?",
-    "no\xa0break \xa0   em　 \x85\nspace \x1c \x00 nul",
-    "İSTANBUL ΟΔΟΣ é ́x 日本語のテキスト 👩‍👩‍👧 ﻿ �",
+    "no\xa0break \xa0 \u2003 em\u3000 \x85\nspace \x1c \x00 nul",
+    "İSTANBUL ΟΔΟΣ e\u0301 \u0301x 日本語のテキスト 👩\u200d👩\u200d👧 \ufeff \ufffd",
     "before<|endoftext|>after <|endoftext|> <|startoftext|> <|endof",
     "x" * 3000,
     "ab " * 700,
