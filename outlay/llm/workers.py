@@ -1,12 +1,6 @@
 """Running this package's Arrow functions on the executors, in batches of bounded size."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator
-from importlib.resources import files as package_files
-from importlib.resources.abc import Traversable
-from threading import Lock
-from uuid import uuid4
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -14,41 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.files import TemporaryFolder, qualified, write_bytes
-from outlay.scale.scratch import shared_root
+from outlay.scale.shipping import ship_library
 
 BATCH_BYTES = 2**21
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_shipped_to: set[str] = set()
-_shipping = Lock()
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
-
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, and have Spark send them small batches."""
+    ship_library(spark)
     # By default Spark sends up to 64 MB at a time, of which the JVM and the worker each keep several copies.
     if spark.conf.get(_TRANSFER_BYTES, None) is None:
         spark.conf.set(_TRANSFER_BYTES, "6m")
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-            for name, source in _sources(package_files("outlay"), "outlay"):
-                archive.writestr(name, source)
-        path = f"{TemporaryFolder(spark, shared_root(spark), 'outlay-code').path}/outlay-{uuid4().hex}.zip"
-        write_bytes(spark, path, content.getvalue())
-        context.addPyFile(qualified(spark, path))
-        _shipped_to.add(context.applicationId)
 
 
 def balanced_spans(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
