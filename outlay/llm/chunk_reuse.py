@@ -21,10 +21,13 @@ from xxhash import xxh3_64_intdigest
 
 from outlay.llm.arrays import counts_between, cut_lists, cut_strings, flat_bytes, flat_values, offsets_of, positions_in
 from outlay.llm.encoding import Encoder, encoder_of, share_vocabulary
-from outlay.llm.workers import BATCH_BYTES, balanced_spans, map_partitions, map_texts, text_batches
+from outlay.llm.workers import balanced_spans, map_partitions, map_texts, text_batches
 
 CHUNK_BYTES = 512
 SHARED_TEXT_BYTES = 2**23
+# Stitching takes some twenty bytes per byte of text, and each repair searches all remembered pieces.
+_BATCH_BYTES = 2**20
+_REMEMBERED_BYTES = 12 * 2**20
 _HASH_WINDOW = 16
 _LEAST_SHARED_BYTES = 64
 _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
@@ -127,7 +130,7 @@ class ChunkCodec:
 
 @lru_cache(maxsize=2)
 def _codec_of(definition: str) -> ChunkCodec:
-    return ChunkCodec(encoder_of(definition))
+    return ChunkCodec(encoder_of(definition, _REMEMBERED_BYTES))
 
 
 def _packed(lists: pa.ListArray) -> pa.BinaryArray:
@@ -177,7 +180,7 @@ def encode_shared_chunks(docs: DataFrame, vocabulary: Broadcast, chunk_bytes: in
             yield pa.record_batch({"text": chunks.filter(is_wanted)})
 
     def encode(chunks: pa.StringArray) -> dict[str, pa.Array]:
-        return {"chunk": chunks, "ids": _packed(encoder_of(vocabulary.value).encode(chunks))}
+        return {"chunk": chunks, "ids": _packed(encoder_of(vocabulary.value, _REMEMBERED_BYTES).encode(chunks))}
 
     distinct = map_partitions(texts, fetch, "text string").distinct()
     return {chunk: bytes(ids) for chunk, ids in map_texts(distinct, encode, "chunk string, ids binary").collect()}
@@ -207,7 +210,7 @@ def encode_documents(
         return {"token_ids": ids, "decoded": codec.decode(ids)} if with_decoded else {"token_ids": ids}
 
     columns = "token_ids array<int>" + ", decoded string" * with_decoded
-    return map_texts(docs.select("doc_id", "text"), encode, columns)
+    return map_texts(docs.select("doc_id", "text"), encode, columns, _BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -220,7 +223,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_of(vocabulary.value)
         for batch in batches:
-            for start, stop in balanced_spans(4 * batch["token_ids"].value_lengths().to_numpy(), BATCH_BYTES):
+            for start, stop in balanced_spans(4 * batch["token_ids"].value_lengths().to_numpy(), _BATCH_BYTES):
                 part = batch[start:stop]
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": codec.decode(part["token_ids"])})
 

@@ -149,9 +149,9 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=2)
-def encoder_of(definition: str) -> Encoder:
+def encoder_of(definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> Encoder:
     """The worker's encoder for a tokenizer. It runs on one thread, since Spark runs a worker per core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # Arrow's own allocator would hold on to the outgrown copies of the remembered pieces.
     pa.set_memory_pool(pa.system_memory_pool())
-    return Encoder(definition)
+    return Encoder(definition, remembered_bytes)
