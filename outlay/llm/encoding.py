@@ -2,11 +2,13 @@
 
 A *safe boundary* is a place where the tokenizer provably starts afresh, so that the two sides can be
 encoded apart. With the pre-tokenizers recognised here that holds wherever a space or line feed follows
-a character that is not white space. Any other tokenizer gets whole texts, which is slower but as exact.
+a character that is not white space, and where a full stop or comma follows one of a to z. Any other
+tokenizer gets whole texts, which is slower but as exact.
 """
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +23,11 @@ from outlay.llm.arrays import cut_lists, cut_strings, flat_bytes, flat_values, s
 from outlay.llm.workers import balanced_spans
 
 REMEMBERED_BYTES = 48 * 2**20
-_CALL_BYTES = 2**11
+_CALL_BYTES = 2**12
 _ID_LISTS = pa.list_(pa.int32())
 
 # The white space of Unicode beyond ASCII.
-_WIDE_SPACES = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+_WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
 # Steps of a tokenizer that never look across a safe boundary.
@@ -58,7 +60,7 @@ def _has_safe_boundaries(definition: dict) -> bool:
         and all(_BYTE_MAPPING.items() <= step.items() for step in later)
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -84,7 +86,9 @@ class Encoder:
         """The ascending positions of all safe boundaries in the texts, their own ends included."""
         is_cut = np.zeros(len(content) + 1, bool)
         if self.cuts_safely:
-            is_cut[1:-1] = ((content[1:] == 0x20) | (content[1:] == 0x0A)) & (content[:-1] > 0x20)
+            before, after = content[:-1], content[1:]
+            is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+            is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - ord("a") < 26)
             after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
             endings = content[after_wide - 2].astype(np.uint16) << 8 | content[after_wide - 1]
             is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False

@@ -26,8 +26,9 @@ from outlay.llm.workers import balanced_spans
 from tests.helpers import AS_IF_LARGE, assert_same_rows, physical_plan, settings, table_of, tuples
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r'.|<>1sA\xa0\x85 　́\x1cΣ日😀", "  ", "the", "'ll", "<|endoftext|>", "ing" * 7]
-TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=60).map("".join), max_size=5)
+FRAGMENTS = [*" \n\t\r'.,|<>1sA\xa0\x85\u2003\u3000\u0301\x1cΣ日😀", "  ", "the", "'ll", "<|endoftext|>", "ing" * 7]
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=60).map("".join)
+TRICKY_TEXTS = st.lists(TRICKY_TEXT, max_size=5)
 
 
 def definition(name):
