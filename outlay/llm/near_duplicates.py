@@ -37,9 +37,9 @@ _LINK_COLUMNS = "source long, target long"
 
 @dataclass(frozen=True)
 class Sharding:
-    """About how many fingerprints live in one shard, and how many one tree of shards spans."""
+    """About how many shards a tree is cut into, and the most fingerprints that one tree should span."""
 
-    shard_points: int = 2**14
+    shards_per_tree: int = 32
     tree_points: int = 2**19
 
 
@@ -89,8 +89,8 @@ def _routed(distinct: Stored, max_distance: int, sharding: Sharding) -> DataFram
     masks = agreement_masks(bits, max_distance)
     points = distinct.rows.select("fingerprint")
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_POINTS).toArrow()[0].to_numpy().view(np.uint64)
-    shards_per_tree = max(distinct.row_count / 2**bits / sharding.shard_points, 1)
-    top = VantageTree(sample, math.ceil(len(sample) / shards_per_tree))
+    # Splits are uneven, so a leaf holds about two thirds of the most that it may.
+    top = VantageTree(sample, math.ceil(1.5 * len(sample) / sharding.shards_per_tree))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
