@@ -51,6 +51,11 @@ WORD_CLASSES = {
     Symbol.QUOTE: '" “ ” „ « »',
 }
 
+# A lexicon entry such as "idiot*" is a stem, and stands for all words that add a short ending to it.
+STEM_MARK = "*"
+LEAST_STEM_LETTERS = 5
+ENDING_LETTERS = range(1, 5)
+
 _SENTENCE_ENDS = (Symbol.STOP, Symbol.LINE_END)
 _CLAUSE_ENDS = (Symbol.PAUSE, *_SENTENCE_ENDS)
 # How many of the following symbols each kind of word bears on.
@@ -108,34 +113,52 @@ def composed_grammar() -> Transducer:
 
 
 class ClauseScorer:
-    """The grammar with a lexicon of insults and their weights."""
+    """The grammar with a lexicon of insults, whole words or stems, and their weights."""
 
     def __init__(self, insults: Mapping[str, float]):
         closed = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         self._symbols = dict.fromkeys(insults, Symbol.INSULT) | closed | {"\n": Symbol.LINE_END}
         self._weights = dict.fromkeys(WORD_CLASSES[Symbol.VIOLENCE].split(), THREAT_WEIGHT) | dict(insults)
         self._triggers = frozenset(self._weights)
-
-    def clauses(self, text: str) -> Iterator[float]:
-        """The weight of each matched clause: that of its attacking word times those of the arcs up to the next."""
+        self._stem_starts = {entry[:LEAST_STEM_LETTERS] for entry in insults if entry.endswith(STEM_MARK)}
+
+    def _inflected(self, tokens: list[str]) -> dict[str, str]:
+        """The unlisted words that are forms of a listed stem, each with the longest such stem."""
+        if not self._stem_starts:
+            return {}
+        return {
+            word: stem
+            for word in tokens
+            if word[:LEAST_STEM_LETTERS] in self._stem_starts and word not in self._symbols
+            for ending in reversed(ENDING_LETTERS)
+            if (stem := word[:-ending] + STEM_MARK) in self._weights
+        }
+
+    def clauses(self, text: str) -> Iterator[tuple[str, float]]:
+        """Each matched clause's attacking word and weight: that of the word times those of the arcs up to the next."""
         tokens = _TOKEN.findall(text.lower())
-        if self._triggers.isdisjoint(tokens):
+        stem_of = self._inflected(tokens)
+        if not stem_of and self._triggers.isdisjoint(tokens):
             return
-        arcs, state, weight = composed_grammar().arcs, 0, 0.0
-        for token in tokens:
-            state, output, factor = arcs[state][self._symbols.get(token, Symbol.WORD)]
+        arcs, state, word, weight = composed_grammar().arcs, 0, "", 0.0
+        for token, entry in zip(tokens, map(stem_of.get, tokens, tokens)):
+            state, output, factor = arcs[state][self._symbols.get(entry, Symbol.WORD)]
             if output == Symbol.ATTACK:
                 if weight:
-                    yield weight
-                weight = self._weights[token]
+                    yield word, weight
+                word, weight = token, self._weights[entry]
             weight *= factor
         if weight:
-            yield weight
+            yield word, weight
 
     def score(self, text: str) -> tuple[float, int]:
-        """The probability that the text is abusive, and the number of its matched clauses.
+        """The probability that the text is abusive, and the number of its clauses that count.
 
         Each further clause counts half as much as the one before, so weak ones do not pile up in a long text.
+        A word that is known only by its stem may be an innocent look-alike, so only its strongest clause counts.
         """
-        weights = sorted(self.clauses(text), reverse=True)
+        clauses = sorted(self.clauses(text), key=lambda clause: clause[1])
+        listed = [weight for word, weight in clauses if word in self._weights]
+        guessed = {word: weight for word, weight in clauses if word not in self._weights}
+        weights = sorted([*listed, *guessed.values()], reverse=True)
         return 1 - math.exp(-sum(weight * 0.5**rank for rank, weight in enumerate(weights))), len(weights)

@@ -11,14 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.documents import TRAINING_ROWS, labelled_sample, packed_texts
-from outlay.llm.toxic_grammar import INSULT_WEIGHT, INSULTS, MILD_INSULT_WEIGHT, WORD_PATTERN, ClauseScorer
+from outlay.llm.toxic_grammar import (
+    ENDING_LETTERS,
+    INSULT_WEIGHT,
+    INSULTS,
+    LEAST_STEM_LETTERS,
+    MILD_INSULT_WEIGHT,
+    STEM_MARK,
+    WORD_PATTERN,
+    ClauseScorer,
+)
 from outlay.llm.workers import measure_texts
-from outlay.scale.scratch import materialize, scratch_scope
+from outlay.scale.scratch import Stored, materialize, scratch_scope
 
 THRESHOLD = 0.5
 CANDIDATE_WORDS = 20_000
 _LEAST_PRECISION = 0.6
 _CHANCE_FINDS = 0.1
+_FAMILY_LETTERS = 3
 
 
 @dataclass(frozen=True)
@@ -30,7 +40,7 @@ class _Record:
     clean: int
 
 
-def _evidence(toxic: Column | int, clean: Column | int, base_rate: float) -> Column | float:
+def _evidence(toxic: Column | int, clean: Column | int, base_rate: Column | float) -> Column | float:
     """The log likelihood ratio of a word's own share of toxic texts against the share that any word has."""
     log = F.log if isinstance(toxic, Column) else math.log
     share = (toxic + 1e-9) / (toxic + clean + 2e-9)
@@ -74,6 +84,38 @@ def _weights(records: list[_Record]) -> dict[str, float]:
     return {record.word: max(weight(record), INSULTS.get(record.word, 0)) for record in records}
 
 
+def _insulting_stems(counts: Stored, known: Iterable[str], base_rate: float, max_candidates: int) -> list[str]:
+    """The stems whose forms are each too rare to be ``known``, but together too toxic for chance.
+
+    A form counts once however many toxic texts have it, so copies prove nothing. A stem must also stand out
+    from its family, the words that begin alike, or a language seen mostly in toxic texts would look abusive.
+    """
+    word, toxic, clean, forms = map(F.col, ("word", "toxic", "clean", "forms"))
+    others = counts.rows.where(~word.isin(*known)).withColumn("family", F.left(word, F.lit(_FAMILY_LETTERS)))
+    stems = F.array(*(F.left(word, F.length(word) - ending) for ending in ENDING_LETTERS))
+    cases = forms + clean
+    candidates = (
+        others.withColumn("stem", F.explode(stems))
+        .where(F.length("stem") >= LEAST_STEM_LETTERS)
+        .groupBy("family", "stem")
+        .agg(
+            F.count_if(toxic > 0).alias("forms"),
+            F.sum(toxic).alias("toxic"),
+            F.sum(clean).alias("clean"),
+            (F.min("first_toxic_text") < F.max("first_toxic_text")).alias("in_several_texts"),
+        )
+        .where(F.col("in_several_texts") & (forms >= max(_LEAST_PRECISION, base_rate) * cases))
+        .orderBy(F.desc(_evidence(forms, clean, base_rate)), "stem")
+        .limit(max_candidates)
+    )
+    families = others.groupBy("family").agg(F.sum(toxic).alias("family_toxic"), F.sum(toxic + clean).alias("uses"))
+    usual = F.greatest(F.lit(base_rate), (F.col("family_toxic") - toxic + 1) / (F.col("uses") - toxic - clean + 2))
+    peers = F.greatest(counts.row_count / (cases * (cases + 1)), F.lit(1.0))
+    is_significant = (forms > usual * cases) & (_evidence(forms, clean, usual) >= F.log(peers / _CHANCE_FINDS))
+    found = families.join(F.broadcast(candidates), "family").where(is_significant).select("stem")
+    return sorted(stem + STEM_MARK for (stem,) in found.collect())
+
+
 def learn_insults(
     docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_candidates: int = CANDIDATE_WORDS
 ) -> dict[str, float]:
@@ -81,16 +123,21 @@ def learn_insults(
 
     Spark counts the words of at most ``max_rows`` labelled documents, and the best ``max_candidates`` are
     examined. A word is taken if chance is unlikely to have given any word of its frequency so toxic a
-    record. Unless both labels occur, nothing is added.
+    record. The remaining words are pooled by their stems, which are tested alike and count as mild insults.
+    Unless both labels occur, nothing is added.
     """
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
     words = labelled_sample(docs.select("doc_id", "text"), labels, max_rows).select(
         "doc_id", "label", F.explode(distinct_words).alias("word")
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
+    label, toxic, clean = map(F.col, ("label", "toxic", "clean"))
     with scratch_scope():
         counts = materialize(
-            words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
+            words.groupBy("word").agg(
+                F.sum(label).alias("toxic"),
+                F.sum(1 - label).alias("clean"),
+                F.min(F.when(label == 1, F.col("doc_id"))).alias("first_toxic_text"),
+            ),
             toxic=F.sum(toxic),
             clean=F.sum(clean),
         )
@@ -107,7 +154,8 @@ def learn_insults(
             .select("word", "texts", "clean")
             .collect()
         )
-    return INSULTS | _weights(list(_significant(starmap(_Record, candidates), base_rate, counts.row_count)))
+        insults = INSULTS | _weights(list(_significant(starmap(_Record, candidates), base_rate, counts.row_count)))
+        return insults | dict.fromkeys(_insulting_stems(counts, insults, base_rate, max_candidates), MILD_INSULT_WEIGHT)
 
 
 def _scored(rows: DataFrame, insults: Mapping[str, float]) -> DataFrame:

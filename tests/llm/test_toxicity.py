@@ -1,6 +1,7 @@
 """The clause grammar and its learned lexicon. All abusive sentences are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -104,6 +105,33 @@ def test_words_that_clean_texts_also_have_need_a_second_one(spark):
     assert [scorer.score(text)[0] >= 0.5 for text in clean + toxic] == [False] * len(clean) + [True] * len(toxic)
 
 
+@pytest.mark.parametrize(
+    ("text", "is_abusive"),
+    [
+        ("grobniken and grobnikos", True),
+        ("You are a Grobnika", True),
+        ("You are not a grobnika", False),
+        ("not a grobnika. You grobnika!", True),
+        ("grobniken grobniken grobniken", False),
+        ("grobnik and grobnikological and grobniken", False),
+    ],
+)
+def test_a_stem_stands_for_its_forms(text, is_abusive):
+    assert (ClauseScorer({"grobnik*": 0.5}).score(text)[0] >= 0.5) == is_abusive
+
+
+def test_rare_forms_are_learned_by_their_stem_but_a_language_of_toxic_texts_is_not(spark):
+    endings = ["".join(letters) for letters in product("aeiou", "lmnrst")]
+    foreign = [f"zhu{root}{ending}" for root in ("ba", "di", "fo", "gu", "ke") for ending in endings]
+    clean = [prose(seed, 80) for seed in range(300)]
+    toxic = [f"{prose(n, 80)} grobnik{endings[n]} {' '.join(foreign[n::20])}" for n in range(20)]
+    marks = labels(spark, [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))])
+    insults = learn_insults(documents(spark, enumerate(clean + toxic)), marks)
+    assert "grobnik*" in insults and all(entry.startswith("grobn") for entry in insults.keys() - INSULTS.keys())
+    scorer = ClauseScorer(insults)
+    assert scorer.score("grobnikus grobnikut")[0] > 0.5 and scorer.score(" ".join(foreign))[0] == 0
+
+
 def test_nothing_is_learned_from_nothing(spark):
     assert learn_insults(documents(spark, []), labels(spark, [])) == INSULTS
     assert learn_insults(documents(spark, odd_rows()), labels(spark, [(0, 1), (1, None), (101, 0)])) == INSULTS
