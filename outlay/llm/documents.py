@@ -16,20 +16,26 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def smallest_hashes(rows: DataFrame, key: str, wanted: int, key_count: int) -> DataFrame:
+    """A repeatable sample: the ``wanted`` rows whose unique keys, about ``key_count`` in all, hash lowest.
+
+    Hashes far above those expected are left out first. Otherwise every partition would send ``wanted``
+    rows to the one task that picks among them.
+    """
+    ceiling = min(-(2**63) + 2**64 * (2 * wanted + 100) // max(key_count, 1), 2**63 - 1)
+    return rows.where(F.xxhash64(key) <= ceiling).orderBy(F.xxhash64(key), key).limit(wanted)
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """The rows of at most ``max_rows`` ids that have a ``label`` of 0 or 1, with that label.
 
     The ids with the smallest hashes are taken, so the choice is repeatable. Other labels and null ids
     are ignored, and an id that has both labels counts as 1.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    return rows.join(F.broadcast(chosen), "doc_id")
+    valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    (id_count,) = valid.agg(F.approx_count_distinct("doc_id")).first()
+    per_id = valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    return rows.join(F.broadcast(smallest_hashes(per_id, "doc_id", max_rows, id_count)), "doc_id")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
