@@ -6,7 +6,8 @@ so every near pair meets exactly where one of the two lives. A shard searches wi
 sends on only enough links to keep its groups connected. The sample affects the balance, never the result.
 
 Triangle bounds prune less the deeper a tree is. Beyond ``tree_points`` fingerprints there is therefore a
-forest: near pairs agree on some blocks of bits, and each value of such blocks has its own shards.
+forest: near pairs agree on some blocks of bits, and each value of such blocks has its own shards. A huge
+family of near copies can still crowd a shard, which is then cut into tiles that each fit a task.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from outlay.llm.documents import ROW_KEY, keyed_texts, listed_rows
+from outlay.llm.documents import ROW_KEY, keyed_texts, listed_rows, smallest_hashes
 from outlay.llm.vantage_trees import Neighbourhood, VantageTree
 from outlay.llm.workers import map_partitions, map_texts
 from outlay.scale.components import connected_components
@@ -37,10 +38,11 @@ _LINK_COLUMNS = "source long, target long"
 
 @dataclass(frozen=True)
 class Sharding:
-    """About how many shards a tree is cut into, and the most fingerprints that one tree should span."""
+    """About how many shards a tree is cut into, and the most fingerprints that a tree spans and a task holds."""
 
     shards_per_tree: int = 32
     tree_points: int = 2**19
+    task_points: int = 2**19
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -88,7 +90,8 @@ def _routed(distinct: Stored, max_distance: int, sharding: Sharding) -> DataFram
     bits = math.ceil(math.log2(max(distinct.row_count / sharding.tree_points, 1)))
     masks = agreement_masks(bits, max_distance)
     points = distinct.rows.select("fingerprint")
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_POINTS).toArrow()[0].to_numpy().view(np.uint64)
+    sampled = smallest_hashes(points, "fingerprint", _SAMPLE_POINTS, distinct.row_count)
+    sample = sampled.toArrow()[0].to_numpy().view(np.uint64)
     # Splits are uneven, so a leaf holds about two thirds of the most that it may.
     top = VantageTree(sample, math.ceil(1.5 * len(sample) / sharding.shards_per_tree))
 
@@ -114,6 +117,21 @@ def _routed(distinct: Stored, max_distance: int, sharding: Sharding) -> DataFram
     )
 
 
+def split_crowded_shards(routed: DataFrame, task_points: int) -> DataFrame:
+    """Deal the residents of each ``shard`` that has over ``task_points`` to tiles, which become shards themselves.
+
+    A resident ``visits`` the tiles after its own and a guest visits them all, so the same fingerprints meet.
+    """
+    needed = routed.where("NOT visits").groupBy("shard").agg(F.ceil(F.count("*") / task_points).alias("tiles"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    return (
+        lookup_join(routed, materialize(needed.where("tiles > 1")), ["shard"], "left")
+        .withColumn("home", F.when(~F.col("visits"), F.pmod(F.xxhash64("fingerprint"), tiles)))
+        .withColumn("tile", F.explode(F.sequence(F.zeroifnull("home"), tiles - 1)))
+        .selectExpr("xxhash64(shard, tile) AS shard", "NOT tile <=> home AS visits", "fingerprint")
+    )
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
     """The fingerprints of sorted batches, in stretches of the same shard and role."""
     for batch in filter(len, batches):
@@ -138,9 +156,11 @@ def spanning_links(distinct: Stored, max_distance: int, sharding: Sharding = Sha
             elif shard == home:
                 yield from (as_batch(*residents.links_from(guests)) for _, guests in stretches)
 
+    routed = _routed(distinct, max_distance, sharding)
+    if distinct.row_count > sharding.task_points:
+        routed = split_crowded_shards(routed, sharding.task_points)
     # A stated count keeps Spark from merging partitions that are small in bytes but not in work.
-    partitions = shuffle_partitions(distinct.rows.sparkSession)
-    shards = _routed(distinct, max_distance, sharding).repartition(partitions, "shard")
+    shards = routed.repartition(shuffle_partitions(routed.sparkSession), "shard")
     return map_partitions(shards.sortWithinPartitions("shard", "visits"), search, _LINK_COLUMNS)
 
 

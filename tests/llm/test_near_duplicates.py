@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from outlay.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_groups,
     spanning_links,
+    split_crowded_shards,
 )
 from outlay.llm.vantage_trees import VantageTree
 from outlay.scale.scratch import materialize
@@ -55,7 +57,9 @@ def points():
     return sorted(map(signed, {*scattered, *partners, *chain, *cloud}))
 
 
-@pytest.mark.parametrize("sharding", [Sharding(1), Sharding(), Sharding(8, tree_points=150)])
+@pytest.mark.parametrize(
+    "sharding", [Sharding(1), Sharding(), Sharding(8, tree_points=150), Sharding(2, tree_points=500, task_points=60)]
+)
 def test_links_connect_what_all_near_pairs_do(spark, points, sharding):
     links = tuples(spanning_links(materialize(table_of(spark, fingerprint=points)), 4, sharding))
     pairs = near_pairs(points)
@@ -63,6 +67,16 @@ def test_links_connect_what_all_near_pairs_do(spark, points, sharding):
     assert len(set(links)) < len(pairs) / 4
 
 
+def test_a_crowded_shard_is_cut_into_tiles_in_which_the_same_fingerprints_meet(spark):
+    routed = spark.range(700).selectExpr("7L AS shard", "id >= 600 AS visits", "id AS fingerprint")
+    tiled = tuples(split_crowded_shards(routed, task_points=100))
+    home = {point: tile for tile, visits, point in tiled if not visits}
+    present = {(tile, point) for tile, _, point in tiled}
+    assert home.keys() == set(range(600)) and max(Counter(home.values()).values()) < 130
+    for one, other in combinations(range(700), 2):
+        assert one not in home or (home[one], other) in present or (home.get(other), one) in present
+
+
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(1).integers(0, 2**64, 8000, np.uint64)
     tree = VantageTree(points, leaf_points=32)
