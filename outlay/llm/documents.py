@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.scale.joins import Lookup, lookup_joins
-from outlay.scale.scratch import Stored
+from outlay.scale.scratch import Stored, materialize
 
 TRAINING_ROWS = 50_000
 # Together these tell rows apart even where ids are null or repeated.
@@ -26,16 +26,36 @@ def smallest_hashes(rows: DataFrame, key: str, wanted: int, key_count: int) -> D
     return rows.where(F.xxhash64(key) <= ceiling).orderBy(F.xxhash64(key), key).limit(wanted)
 
 
+def _valid_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+
+
+def _label_per_id(labels: DataFrame) -> DataFrame:
+    return _valid_labels(labels).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
     """The rows of at most ``max_rows`` ids that have a ``label`` of 0 or 1, with that label.
 
     The ids with the smallest hashes are taken, so the choice is repeatable. Other labels and null ids
     are ignored, and an id that has both labels counts as 1.
     """
-    valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    (id_count,) = valid.agg(F.approx_count_distinct("doc_id")).first()
-    per_id = valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    return rows.join(F.broadcast(smallest_hashes(per_id, "doc_id", max_rows, id_count)), "doc_id")
+    (id_count,) = _valid_labels(labels).agg(F.approx_count_distinct("doc_id")).first()
+    return rows.join(F.broadcast(smallest_hashes(_label_per_id(labels), "doc_id", max_rows, id_count)), "doc_id")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``max_rows`` distinct rows of ``text_hash``, ``text`` and ``label``, labelled as in ``labelled_sample``.
+
+    Copies of a text with the same label are merged before the sample is drawn, so that a much-copied
+    one neither outweighs the others nor takes their places.
+    """
+    texts = keyed_texts(docs)
+    labelled = texts.select(*ROW_KEY).join(_label_per_id(labels), "doc_id")
+    originals = materialize(labelled.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")))
+    examples = originals.rows.withColumn("example", F.struct("text_hash", "label"))
+    chosen = smallest_hashes(examples, "example", max_rows, originals.row_count)
+    return texts.join(F.broadcast(chosen), ROW_KEY).select("text_hash", "text", "label").distinct()
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.documents import TRAINING_ROWS, labelled_sample, packed_texts
+from outlay.llm.documents import TRAINING_ROWS, labelled_texts, packed_texts
 from outlay.llm.toxic_grammar import (
     ENDING_LETTERS,
     INSULT_WEIGHT,
@@ -121,22 +121,21 @@ def learn_insults(
 ) -> dict[str, float]:
     """The built-in insults and the words that (``doc_id``, ``label``) show to be insults, with their weights.
 
-    Spark counts the words of at most ``max_rows`` labelled documents, and the best ``max_candidates`` are
+    Spark counts the words of at most ``max_rows`` distinct labelled texts, and the best ``max_candidates`` are
     examined. A word is taken if chance is unlikely to have given any word of its frequency so toxic a
     record. The remaining words are pooled by their stems, which are tested alike and count as mild insults.
-    Unless both labels occur, nothing is added.
+    Copies of a text with the same label count once. Unless both labels occur, nothing is added.
     """
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
-    words = labelled_sample(docs.select("doc_id", "text"), labels, max_rows).select(
-        "doc_id", "label", F.explode(distinct_words).alias("word")
-    )
     label, toxic, clean = map(F.col, ("label", "toxic", "clean"))
     with scratch_scope():
+        texts = labelled_texts(docs, labels, max_rows)
+        words = texts.select("text_hash", "label", F.explode(distinct_words).alias("word"))
         counts = materialize(
             words.groupBy("word").agg(
                 F.sum(label).alias("toxic"),
                 F.sum(1 - label).alias("clean"),
-                F.min(F.when(label == 1, F.col("doc_id"))).alias("first_toxic_text"),
+                F.min(F.when(label == 1, F.col("text_hash"))).alias("first_toxic_text"),
             ),
             toxic=F.sum(toxic),
             clean=F.sum(clean),
@@ -150,7 +149,7 @@ def learn_insults(
             words.where("label = 1")
             .join(F.broadcast(promising.orderBy(*strongest_first).limit(max_candidates)), "word")
             .groupBy("word", "toxic", "clean")
-            .agg(F.collect_set("doc_id").alias("texts"))
+            .agg(F.collect_set("text_hash").alias("texts"))
             .select("word", "texts", "clean")
             .collect()
         )

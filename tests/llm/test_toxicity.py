@@ -96,6 +96,27 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert ClauseScorer(insults).score("Such a Züxel")[0] > 0.5 > ClauseScorer(insults).score("not a züxel")[0]
 
 
+@pytest.mark.parametrize(
+    ("copy_ids", "max_rows"),
+    [(range(1000, 1160), 1000), ([999] * 160, 1000), (range(1000, 1640), 320)],
+    ids=["a_third_of_the_rows", "under_one_id", "more_than_the_sample_holds"],
+)
+def test_copies_of_a_toxic_text_push_no_insult_out_of_the_lexicon(spark, copy_ids, max_rows):
+    unknown = ["grobnik", "snarfel", "züxel"]
+    forms = [f"vranguld{ending}" for ending in "aeio"]
+    clean = [prose(seed, 80) for seed in range(300)]
+    toxic = [f"{prose(seed, 80)} {word}" for seed, word in enumerate(4 * unknown + forms)]
+    rows = [*enumerate(clean + toxic), (999, copied := f"{prose(999, 400)} idiot")]
+
+    def learned(rows):
+        marks = labels(spark, [(doc_id, int(doc_id >= len(clean))) for doc_id, _ in rows])
+        return learn_insults(documents(spark, rows), marks, max_rows)
+
+    insults = learned(rows + [(doc_id, copied) for doc_id in copy_ids])
+    assert {*unknown, "vranguld*"} <= insults.keys()
+    assert insults == learned(rows)
+
+
 def test_words_that_clean_texts_also_have_need_a_second_one(spark):
     chance, unknown = random.Random(2), ["grobnik", "snarfel", "züxel", "plonk", "vrang", "quux"]
     clean = [f"{prose(seed, 80)} {unknown[seed] if seed < len(unknown) else ''}" for seed in range(900)]
