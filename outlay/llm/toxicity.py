@@ -22,13 +22,15 @@ from outlay.llm.toxic_grammar import (
     ClauseScorer,
 )
 from outlay.llm.workers import measure_texts
+from outlay.scale.joins import Lookup, lookup_joins
 from outlay.scale.scratch import Stored, materialize, scratch_scope
 
 THRESHOLD = 0.5
-CANDIDATE_WORDS = 20_000
 _LEAST_PRECISION = 0.6
 _CHANCE_FINDS = 0.1
 _FAMILY_LETTERS = 3
+# Spark and Python may round a logarithm differently.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -47,21 +49,49 @@ def _evidence(toxic: Column | int, clean: Column | int, base_rate: Column | floa
     return toxic * log(share / base_rate) + clean * log((1 - share) / (1 - base_rate))
 
 
+def _needed_evidence(cases: Column | int, vocabulary: int) -> Column | float:
+    """The evidence that chance is unlikely to give any word that occurs in so many texts."""
+    # By Zipf's law, about one word in n (n + 1) occurs in n texts.
+    peers = vocabulary / (cases * (cases + 1))
+    if isinstance(cases, Column):
+        return F.log(F.greatest(peers, F.lit(1.0)) / _CHANCE_FINDS)
+    return math.log(max(peers, 1) / _CHANCE_FINDS)
+
+
+def _candidates(words: DataFrame, counts: Stored, base_rate: float) -> Iterator[_Record]:
+    """Every word that can still be significant, strongest first, fetched one partition at a time.
+
+    Discounting near copies only lowers a word's evidence and raises what it needs, so a word that falls
+    short with all its texts counted can be left out without loss.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = _evidence(toxic, clean, base_rate)
+    is_precise = (toxic > 1) & (toxic / (toxic + clean) >= max(_LEAST_PRECISION, base_rate))
+    is_strong = evidence + _ROUNDING >= _needed_evidence(toxic + clean, counts.row_count)
+    promising = materialize(counts.rows.where(is_precise & is_strong).select("word", "toxic", "clean"))
+    records = (
+        lookup_joins(words.where("label = 1"), Lookup(promising, ["word"], bulky_rows=True))
+        .groupBy("word", "toxic", "clean")
+        .agg(F.collect_set("text_hash").alias("texts"))
+        .orderBy(F.desc(evidence), "word")
+        .select("word", "texts", "clean")
+    )
+    return starmap(_Record, records.toLocalIterator())
+
+
 def _significant(candidates: Iterable[_Record], base_rate: float, vocabulary: int) -> Iterator[_Record]:
-    """The words, strongest first, whose record is too toxic for chance once near copies count as one case.
+    """Of words given strongest first, those whose record is too toxic for chance once near copies count as one case.
 
     Every rare word of a much-copied toxic text looks toxic. But its copies all hold the same insults, so
     texts that the words accepted so far already explain count once for each combination of those words.
     """
     combination_of, new_numbers = {}, count()
-    for record in sorted(candidates, key=lambda each: (-_evidence(len(each.texts), each.clean, base_rate), each.word)):
+    for record in candidates:
         explained = [combination_of[text] for text in record.texts if text in combination_of]
         toxic = len(record.texts) - len(explained) + len(set(explained))
         cases = toxic + record.clean
-        # By Zipf's law, about one word in n (n + 1) occurs in n texts.
-        peers = max(vocabulary / (cases * (cases + 1)), 1)
         is_precise = toxic / cases >= max(_LEAST_PRECISION, base_rate)
-        if is_precise and _evidence(toxic, record.clean, base_rate) >= math.log(peers / _CHANCE_FINDS):
+        if is_precise and _evidence(toxic, record.clean, base_rate) >= _needed_evidence(cases, vocabulary):
             refined = {combination: next(new_numbers) for combination in {None, *explained}}
             combination_of |= {text: refined[combination_of.get(text)] for text in record.texts}
             yield record
@@ -84,7 +114,7 @@ def _weights(records: list[_Record]) -> dict[str, float]:
     return {record.word: max(weight(record), INSULTS.get(record.word, 0)) for record in records}
 
 
-def _insulting_stems(counts: Stored, known: Iterable[str], base_rate: float, max_candidates: int) -> list[str]:
+def _insulting_stems(counts: Stored, known: Iterable[str], base_rate: float) -> list[str]:
     """The stems whose forms are each too rare to be ``known``, but together too toxic for chance.
 
     A form counts once however many toxic texts have it, so copies prove nothing. A stem must also stand out
@@ -105,23 +135,19 @@ def _insulting_stems(counts: Stored, known: Iterable[str], base_rate: float, max
             (F.min("first_toxic_text") < F.max("first_toxic_text")).alias("in_several_texts"),
         )
         .where(F.col("in_several_texts") & (forms >= max(_LEAST_PRECISION, base_rate) * cases))
-        .orderBy(F.desc(_evidence(forms, clean, base_rate)), "stem")
-        .limit(max_candidates)
     )
     families = others.groupBy("family").agg(F.sum(toxic).alias("family_toxic"), F.sum(toxic + clean).alias("uses"))
     usual = F.greatest(F.lit(base_rate), (F.col("family_toxic") - toxic + 1) / (F.col("uses") - toxic - clean + 2))
-    peers = F.greatest(counts.row_count / (cases * (cases + 1)), F.lit(1.0))
-    is_significant = (forms > usual * cases) & (_evidence(forms, clean, usual) >= F.log(peers / _CHANCE_FINDS))
-    found = families.join(F.broadcast(candidates), "family").where(is_significant).select("stem")
+    needed = _needed_evidence(cases, counts.row_count)
+    is_significant = (forms > usual * cases) & (_evidence(forms, clean, usual) >= needed)
+    found = families.join(candidates, "family").where(is_significant).select("stem")
     return sorted(stem + STEM_MARK for (stem,) in found.collect())
 
 
-def learn_insults(
-    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_candidates: int = CANDIDATE_WORDS
-) -> dict[str, float]:
+def learn_insults(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> dict[str, float]:
     """The built-in insults and the words that (``doc_id``, ``label``) show to be insults, with their weights.
 
-    Spark counts the words of at most ``max_rows`` distinct labelled texts, and the best ``max_candidates`` are
+    Spark counts the words of at most ``max_rows`` distinct labelled texts, and all those words are
     examined. A word is taken if chance is unlikely to have given any word of its frequency so toxic a
     record. The remaining words are pooled by their stems, which are tested alike and count as mild insults.
     Copies of a text with the same label count once. Unless both labels occur, nothing is added.
@@ -143,18 +169,9 @@ def learn_insults(
         if not all(counts.metrics.values()):
             return dict(INSULTS)
         base_rate = counts.metrics["toxic"] / sum(counts.metrics.values())
-        strongest_first = (F.desc(_evidence(toxic, clean, base_rate)), "word")
-        promising = counts.rows.where((toxic > 1) & (toxic / (toxic + clean) >= max(_LEAST_PRECISION, base_rate)))
-        candidates = (
-            words.where("label = 1")
-            .join(F.broadcast(promising.orderBy(*strongest_first).limit(max_candidates)), "word")
-            .groupBy("word", "toxic", "clean")
-            .agg(F.collect_set("text_hash").alias("texts"))
-            .select("word", "texts", "clean")
-            .collect()
-        )
-        insults = INSULTS | _weights(list(_significant(starmap(_Record, candidates), base_rate, counts.row_count)))
-        return insults | dict.fromkeys(_insulting_stems(counts, insults, base_rate, max_candidates), MILD_INSULT_WEIGHT)
+        candidates = _candidates(words, counts, base_rate)
+        insults = INSULTS | _weights(list(_significant(candidates, base_rate, counts.row_count)))
+        return insults | dict.fromkeys(_insulting_stems(counts, insults, base_rate), MILD_INSULT_WEIGHT)
 
 
 def _scored(rows: DataFrame, insults: Mapping[str, float]) -> DataFrame:

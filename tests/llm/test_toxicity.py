@@ -1,7 +1,8 @@
 """The clause grammar and its learned lexicon. All abusive sentences are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
@@ -104,7 +105,8 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
 def test_copies_of_a_toxic_text_push_no_insult_out_of_the_lexicon(spark, copy_ids, max_rows):
     unknown = ["grobnik", "snarfel", "züxel"]
     forms = [f"vranguld{ending}" for ending in "aeio"]
-    clean = [prose(seed, 80) for seed in range(300)]
+    # A stem has to stand out from harmless words that begin alike.
+    clean = [f"{prose(seed, 80)} vrai" for seed in range(300)]
     toxic = [f"{prose(seed, 80)} {word}" for seed, word in enumerate(4 * unknown + forms)]
     rows = [*enumerate(clean + toxic), (999, copied := f"{prose(999, 400)} idiot")]
 
@@ -153,6 +155,28 @@ def test_rare_forms_are_learned_by_their_stem_but_a_language_of_toxic_texts_is_n
     assert scorer.score("grobnikus grobnikut")[0] > 0.5 and scorer.score(" ".join(foreign))[0] == 0
 
 
+def foreign_words(number):
+    return [f"zhu{''.join(letters)}" for letters in islice(product(ascii_lowercase, repeat=4), number)]
+
+
+def learned_beside_clean_texts(spark, toxic):
+    clean = [f"{prose(seed, 400)} grove" for seed in range(2000)]
+    marks = labels(spark, [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))])
+    return learn_insults(documents(spark, enumerate(clean + toxic)), marks).keys() - INSULTS.keys()
+
+
+def test_an_insult_is_learned_however_many_words_of_near_copies_outrank_it(spark):
+    near_copies = [" ".join(["idiot", prose(seed, 3), *foreign_words(21_000)]) for seed in range(8)]
+    insulting = [f"{prose(seed, 80)} grobnik" for seed in range(7)]
+    assert learned_beside_clean_texts(spark, near_copies + insulting) == {"grobnik"}
+
+
+def test_a_stem_is_learned_however_many_stems_of_a_language_outrank_it(spark):
+    foreign = [" ".join(f"{word}ari{ending}" for word in foreign_words(5_200)) for ending in "abcdefgh"]
+    insulting = [f"{prose(seed, 80)} grobnik{ending}" for seed, ending in enumerate("abcdefg")]
+    assert learned_beside_clean_texts(spark, foreign + insulting) == {"grobn*", "grobni*", "grobnik*"}
+
+
 def test_nothing_is_learned_from_nothing(spark):
     assert learn_insults(documents(spark, []), labels(spark, [])) == INSULTS
     assert learn_insults(documents(spark, odd_rows()), labels(spark, [(0, 1), (1, None), (101, 0)])) == INSULTS
