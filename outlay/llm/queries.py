@@ -92,7 +92,10 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, verbatim or slightly changed."""
+    """Whether each document holds benchmark items, verbatim or with a similarity of 0.8 in five-word shingles.
+
+    One changed word in the middle hides an item of under 49 words whose shingles no other item shares.
+    """
     return flag_contaminated(load(spark, data_dir, DOCUMENTS), load(spark, data_dir, BENCHMARK))
 
 

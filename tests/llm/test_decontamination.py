@@ -91,6 +91,13 @@ def test_passages_are_those_that_a_full_comparison_finds(spark, size):
         assert_same_rows(found.drop("text_hash"), expected)
 
 
+def test_one_changed_word_in_the_middle_hides_an_item_of_under_49_words(spark):
+    items = [(words, prose(words, words)) for words in (48, 49)]
+    texts = [text for _, item in items for text in (item, changed(item, 24))]
+    found = find_benchmark_passages(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), [(0, 48, 1.0), (2, 49, 1.0), (3, 49, 0.8)])
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, blocks=4)])
 def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, matching):
     chance, item = random.Random(1), -0x1234_5678_9ABC_DEF0
