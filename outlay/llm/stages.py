@@ -47,9 +47,14 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row (``doc_id``, ``n_tokens``, ``token_ids``) per document. A null or empty text has no tokens."""
-    encoded = encode_documents(docs, tokenizer_path(BYTE_BPE))
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Per document: ``doc_id``, ``n_tokens``, ``token_ids``, and ``decoded_sha256``, the digest of their decoded text.
+
+    A null or empty text has no tokens, and decodes to the empty text.
+    """
+    encoded = encode_documents(docs, tokenizer_path(BYTE_BPE), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str) -> DataFrame:
