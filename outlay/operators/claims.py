duplicate_claim_pairs: sift claims in one shuffle

Symptom: Ten times the expenses took 37 times the shuffle and 15 times the CPU.
Evidence: The list of periods with a possible match grew with the table. Past the broadcast limit, looking it up added a third scan and a 144 MB shuffle of all claims to the 47 MB shuffle that built it (2.4 million rows).
Fix: Shuffle claims once by charge and keep those that match a neighbour in date order. Only very frequent charges are looked up, in a list bounded by the number of partitions, and they skip the sort. duplicate_claim_groups shares this step.
Effect: at 1 GB of input CPU 485 -> 358 s, shuffle 2.42 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.61 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 773 MB; at 6 GB of input CPU 1600 -> 1101 s, shuffle 15.79 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 3.73 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 421 -> 324 s, shuffle 2.35 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.59 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 671 MB.

@@ -1,38 +1,70 @@
 """Expenses that may have been claimed twice.
 
 Two claims match when their ids differ, their vendor, item and amount are equal, and their dates
-are close. Few claims have a match, so a first pass over hashes sifts out the rest, and only the
-remaining rows are shuffled with their texts.
+are close. Few claims have a match, so one shuffle by charge sifts out the rest, and only the
+remaining rows are joined.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.scale.components import connected_components
-from outlay.scale.joins import lookup_join, tiled_join
-from outlay.scale.scratch import materialize
+from outlay.scale.joins import lookup_join, shuffle_partitions, tiled_join
+from outlay.scale.scratch import Stored, materialize
 
 MAX_DAYS_APART = 3
 _CHARGE = ("vendor", "items", "total_cost")
+# Enough buckets that few other claims share one with a very frequent charge.
+_BUCKETS_PER_PARTITION = 64
+
+
+def _crowded_buckets(claims: DataFrame, partitions: int) -> Stored:
+    """The buckets that would fill over an eighth of an average shuffle partition: fewer than eight per partition."""
+    sizes = materialize(claims.groupBy("bucket").count(), total=F.sum("count"))
+    return materialize(sizes.rows.where(F.col("count") * 8 * partitions > sizes.metrics["total"]).select("bucket"))
+
+
+def _matching_neighbours(claims: DataFrame, max_days: int) -> DataFrame:
+    """The distinct claims that match the one before or after them when a charge's claims are put in order.
+
+    Two ids come closest where no further claim of either lies between them. Both of those claims have a
+    neighbour with another id that is at least as near, so both are kept.
+    """
+    # The amount leads because it settles most comparisons of the sort without a look at the texts.
+    in_order = Window.partitionBy("total_cost", "vendor", "items").orderBy("day", "expenseid")
+    day, expenseid = F.col("day"), F.col("expenseid")
+    day_before, id_before = F.lag(day).over(in_order), F.lag(expenseid).over(in_order)
+    day_after, id_after = F.lead(day).over(in_order), F.lead(expenseid).over(in_order)
+    matches_before = (id_before != expenseid) & (day <= day_before + max_days)
+    matches_after = (id_after != expenseid) & (day_after <= day + max_days)
+    return (
+        claims.withColumn("has_match", matches_before | matches_after)
+        .where("has_match")
+        # The first and the last copy of a claim may both be left, and are neighbours now.
+        .withColumn("is_repeat", day_before.eqNullSafe(day) & id_before.eqNullSafe(expenseid))
+        .where("NOT is_repeat")
+        .select(*claims.columns)
+    )
 
 
 def _suspect_claims(silver: DataFrame, max_days: int) -> DataFrame:
-    """Every distinct claim that has a match, among a few that have none.
+    """Distinct claims that include, for each charge, the closest match of every two ids.
 
-    The calendar is cut into periods. A claim belongs to its own period and to the one ``max_days``
-    later, so two matching claims share the period of the later one.
+    Charges are counted in buckets of their hashes. The claims of a crowded bucket may be too many for
+    one task to put in order, so all of them are kept.
     """
-    period_days = 4 * (max_days + 1)
-    periods = (F.xxhash64(*_CHARGE, F.floor((F.col("day") + ahead) / period_days)) for ahead in (0, max_days))
+    partitions = shuffle_partitions(silver.sparkSession)
     claims = (
         silver.dropna(subset=["expenseid", "vendor", "items", "date"])
         .where("total_cost > 0")
         .select(*_CHARGE, F.unix_date("date").alias("day"), "expenseid")
-        .withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
+        .withColumn("bucket", F.pmod(F.xxhash64(*_CHARGE), F.lit(_BUCKETS_PER_PARTITION * partitions)))
     )
-    has_two_ids = (F.min("expenseid") < F.max("expenseid")).alias("has_two_ids")
-    contested = materialize(claims.groupBy("period").agg(has_two_ids).where("has_two_ids").select("period"))
-    return materialize(lookup_join(claims, contested, ["period"], "left_semi").drop("period").distinct()).rows
+    crowded = _crowded_buckets(claims, partitions)
+    frequent = lookup_join(claims, crowded, ["bucket"], "left_semi").drop("bucket")
+    others = lookup_join(claims, crowded, ["bucket"], "left_anti").drop("bucket")
+    # Stored apart, since beside the far larger shuffle Spark would merge the frequent claims into very few tasks.
+    return materialize(_matching_neighbours(others, max_days)).rows.unionByName(materialize(frequent.distinct()).rows)
 
 
 def matching_claims(silver: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:

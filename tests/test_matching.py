@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations, groupby
+from unittest.mock import patch
 
 import pytest
 
 from outlay.operators import claims, spellings
-from tests.helpers import assert_same_rows, linked_groups, silver_rows, tuples, values
+from tests.helpers import AS_IF_LARGE, assert_same_rows, linked_groups, settings, silver_rows, tuples, values
 
 
 def edit_distance(one, other):
@@ -126,6 +128,46 @@ def test_claims_match_on_whichever_days_they_fall(spark, max_days):
     assert_same_rows(claims.claim_cases(silver, max_days), cases)
 
 
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def test_rare_and_frequent_charges_match_alike_despite_repeats_and_nulls(spark, size):
+    chance = random.Random(9)
+    charges = [("", 5), (" ", 5), ("Pen", 5), ("pen", 5), ("pen", 7), *((f"item {n}", 1 + n % 9) for n in range(200))]
+    claimed = [
+        (place + chance.randrange(3), chance.randrange(14), items, amount)
+        for place, (items, amount) in enumerate(charges)
+        for _ in range(chance.randint(1, 6))
+    ]
+    claimed += [(chance.randrange(1000, 1100), chance.randrange(900), "coffee", 2) for _ in range(200)]
+    expected = {}
+    for (one, day, *charge), (other, other_day, *other_charge) in combinations(sorted(claimed), 2):
+        if one != other and charge == other_charge and (apart := abs(day - other_day)) <= 3:
+            least, greatest = expected.get((one, other), (apart, 0))
+            expected[one, other] = min(least, apart), max(greatest, charge[1])
+
+    rows = [claim(*each) | {"total_cost": Decimal(amount)} for *each, amount in claimed]
+    ignored = [{name: None} for name in ("expenseid", "vendor", "items", "date", "total_cost")]
+    ignored += [{"total_cost": Decimal(0)}, {"total_cost": Decimal(-5)}]
+    rows += [claim(expenseid, 0) | change for change in ignored for expenseid in (5000, 5001)]
+    silver = silver_rows(spark, *rows, *chance.choices(rows, k=len(rows)))
+    with settings(spark, size):
+        pairs, cases = tuples(claims.matching_claims(silver)), tuples(claims.claim_cases(silver))
+        assert claims.matching_claims(silver_rows(spark)).isEmpty()
+    assert sorted(pairs) == sorted((*pair, *match) for pair, match in expected.items())
+    assert_same_rows(cases, [(member, min(case), len(case)) for case in linked_groups(expected) for member in case])
+
+
+def test_the_list_joined_to_all_claims_holds_only_frequent_charges_however_many_claims_match(spark):
+    twice = [claim(number, number % 2, f"item {number // 2}") for number in range(4000)]
+    silver = silver_rows(spark, *twice, *[claim(-1, 0, "coffee")] * 1000)
+    with (
+        patch.object(claims, "lookup_join", wraps=claims.lookup_join) as looked_up,
+        patch.object(claims, "tiled_join", wraps=claims.tiled_join) as paired,
+    ):
+        assert claims.matching_claims(silver).count() == 2000
+    assert {call.args[1].row_count for call in looked_up.call_args_list} == {1}
+    assert paired.call_args.args[0].count() == len(twice) + 1
+
+
 def test_a_charge_claimed_very_often_is_one_case_without_forming_its_pairs(spark):
     silver = spark.range(200_000).selectExpr(
         "id AS expenseid",
