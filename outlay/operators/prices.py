recurring_charges: find runs of months in one shuffle

Symptom: A 41 MB table caused 242 MB of shuffle, written and read.
Evidence: Monthly totals barely shrink the rows (2.44 to 2.21 million), and they were shuffled twice with their texts: 122 MB by charge and month, then 120 MB by charge for the window.
Fix: Group by a session window over months. Spark still totals each month before the shuffle, so a frequent charge stays small, and it merges neighbouring months without a second one.
Effect: at 1 GB of input CPU 388 -> 291 s, shuffle 2.41 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 1467 -> 1059 s, shuffle 14.29 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 336 -> 342 s, shuffle 2.36 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.columns import YEAR
-from outlay.functions.dates import month_label, month_start
+from outlay.functions.dates import month_label, month_number, month_start
 from outlay.functions.money import divide_to_cents
 from outlay.scale.joins import lookup_join
 from outlay.scale.scratch import Stored
@@ -85,25 +85,32 @@ def cheapest_vendors(silver: DataFrame) -> DataFrame:
 
 
 def subscriptions(silver: DataFrame, min_months: int = 3) -> DataFrame:
-    """Unbroken runs of months in which a vendor charged the same unit cost for the same item."""
-    charge = ("vendor", "items", "cost")
-    # Counting back one month per earlier charge leads to the same month throughout an unbroken run.
-    run = F.add_months("month", -F.row_number().over(Window.partitionBy(*charge).orderBy("month")))
+    """Unbroken runs of months in which a vendor charged the same unit cost for the same item.
+
+    A run is a session window. Spark totals each month before it shuffles and merges neighbouring
+    months afterwards, so one shuffle is enough however often a charge occurs.
+    """
+    # With a month counted as one second, the gap reaches the next month but not the one after.
+    run = F.session_window(F.timestamp_seconds(month_number("date")), "1.5 seconds")
+    # All months are reckoned from this aggregate: Spark would apply a filter on the window alone before merging.
+    first = F.min(month_start("date"))
+    month_count = F.unix_seconds("run.end").cast("int") - month_number("first")
     return (
         silver.where(_DATED_CHARGE)
-        .groupBy(*charge, month_start("date").alias("month"))
-        .agg(F.count("*").alias("row_count"), F.sum("total_cost").alias("spend"))
-        .withColumn("run", run)
-        .groupBy(*charge, "run")
-        .agg(
-            month_label(F.min("month")).alias("first_month"),
-            month_label(F.max("month")).alias("last_month"),
-            F.count("*").cast("int").alias("month_count"),
-            F.sum("row_count").alias("row_count"),
-            F.sum("spend").alias("total_spend"),
+        # The cost leads because it settles most comparisons of the sort without a look at the texts.
+        .groupBy("cost", "vendor", "items", run.alias("run"))
+        .agg(first.alias("first"), F.count("*").alias("row_count"), F.sum("total_cost").alias("total_spend"))
+        .select(
+            "vendor",
+            "items",
+            "cost",
+            month_label("first").alias("first_month"),
+            month_label(F.add_months("first", month_count - 1)).alias("last_month"),
+            month_count.alias("month_count"),
+            "row_count",
+            "total_spend",
         )
         .where(F.col("month_count") >= min_months)
-        .drop("run")
     )
 
 

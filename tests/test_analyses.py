@@ -111,6 +111,40 @@ def test_a_subscription_is_found_in_whichever_months_it_runs(spark):
     assert sorted(found) == sorted(f"{first} (0, 1, 2)" for first in range(70))
 
 
+def monthly(*months, **change):
+    return [{"date": date.fromisoformat(f"{month}-28")} | change for month in months]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_subscriptions_count_repeats_skip_nulls_and_end_at_an_empty_month(spark, zone):
+    winter = ("2023-12", "2024-01", "2024-02")
+    ignored = [{name: None} for name in ("vendor", "items", "date", "cost")] + [{"cost": Decimal(0)}]
+    silver = silver_rows(
+        spark,
+        *monthly(*winter, *winter, "2024-04", "2024-05", "2024-06", "2024-07", "2024-09", items="plan"),
+        *monthly("2024-03", "2024-03", "2024-04", items="Plan"),
+        *monthly("2024-03", items="plan", cost=Decimal("10.0001")),
+        *monthly("2024-05", items="plan", total_cost=None),
+        *monthly("0001-01", "0001-02", "0001-03", items="", total_cost=None, expenseid=None),
+        *monthly("9999-10", "9999-11", "9999-12", items=" "),
+        *(row for change in ignored for row in monthly(*winter, **change)),
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": zone}):
+        assert prices.subscriptions(silver_rows(spark)).isEmpty()
+        assert sorted(tuples(prices.subscriptions(silver.repartition(3)).drop("vendor", "cost"))) == [
+            ("", "0001-01", "0001-03", 3, 3, None),
+            (" ", "9999-10", "9999-12", 3, 3, 30),
+            ("plan", "2023-12", "2024-02", 3, 6, 60),
+            ("plan", "2024-04", "2024-07", 4, 5, 40),
+        ]
+
+
+@pytest.mark.parametrize("condition", ["first_month = '2024-01'", "last_month = '2024-04'", "month_count = 4"])
+def test_a_filter_on_subscriptions_sees_whole_runs(spark, condition):
+    silver = silver_rows(spark, *monthly("2024-01", "2024-02", "2024-03", "2024-04"))
+    assert values(prices.subscriptions(silver).where(condition), "row_count") == [4]
+
+
 @pytest.mark.parametrize("points", [1, 7, 100])
 def test_the_audit_sample_hits_the_same_expenses_however_their_ids_are_spaced(spark, points):
     amounts = [1 + number**2 % 37 for number in range(150)]

@@ -63,6 +63,10 @@ def test_the_table_is_scanned_once_and_aggregated_before_the_first_shuffle(spark
     assert "partial_" in plan.split("FileScan")[0].rsplit("Exchange hashpartitioning", 1)[1]
 
 
+def test_subscriptions_are_found_in_one_shuffle(spark, sample):
+    assert executed_plan(prices.recurring_charges(spark, sample)).count("Exchange") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, sample):
     plan = physical_plan(summaries.spend_by_vendor(spark, sample))
     assert "ReadSchema: struct<total_cost:decimal(18,2),vendor:string>" in plan
